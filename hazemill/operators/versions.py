@@ -1,0 +1,22 @@
+"""Last writer wins, for tables in which a key may have any number of rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hazemill.operators.joins import Lookup
+
+
+def keep_newest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """For each key, keep all the rows of its highest ``version``.
+
+    Rows whose version is null are the originals, and stay only while their key has no other.
+    Only the versioned rows are aggregated. The originals, which are most of the table, stream
+    past the winners without being sorted or grouped.
+    """
+    stamp = F.struct(*version)
+    versioned = rows.where(F.col(version[0]).isNotNull())
+    winners = Lookup(versioned.groupBy(*keys).agg(F.max(stamp).alias("_newest")), keys)
+    newest = F.col("_newest")
+    return winners.attach(rows).where(newest.isNull() | (newest == stamp)).drop("_newest")

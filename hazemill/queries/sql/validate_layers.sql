@@ -1,0 +1,5 @@
+-- uses: typed_projection, distinct_messages
+SELECT timestamp::DATE AS date, count(*) AS raw_count, count(*) - count(pm25) AS raw_pm25_nulls,
+       count(*) - count(message_id) AS analytics_count, count(message_id) = 0 AS counts_match
+FROM (FROM typed_projection UNION ALL BY NAME FROM distinct_messages)
+GROUP BY ALL

@@ -1,0 +1,121 @@
+"""Generated readings for a list of stations, to try the jobs out before real extracts exist.
+
+Every random value is a hash of the seed, station and time. A reading is thus the same whatever
+the partitioning, and whether its day is generated alone or as part of a month.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hazemill.functions import clock
+from hazemill.functions.numeric import normal_draw, uniform_draw
+from hazemill.operators.enrich import add_calendar_factors
+from hazemill.operators.profiles import attach_profiles, hours_of
+from hazemill.rules import SCHEDULED, STANDARD, Rules
+from hazemill.schema import TEXT_COLUMNS, WEATHER
+
+_CALENDAR = "rush_factor * weekend_factor"
+
+# Standard generator: each measure's level, and the standard deviation of the noise added to it.
+GAUSSIAN_MEASURES = {
+    "pm25": (f"base_pm25 * {_CALENDAR}", 10.0),
+    "pm10": (f"1.8 * base_pm25 * {_CALENDAR}", 15.0),
+    "no2": (f"30 * {_CALENDAR}", 8.0),
+    "o3": ("40", 12.0),
+    "so2": ("10", 3.0),
+    "co": ("0.8 * rush_factor", 0.2),
+    "temperature": ("22", 5.0),
+    "humidity": ("60", 15.0),
+}
+
+# Scheduled generator: each measure's level, and the range of the uniform draw it is multiplied by.
+UNIFORM_MEASURES = {
+    "pm25": (f"base_pm25 * {_CALENDAR}", 0.7, 1.3),
+    "pm10": (f"base_pm10 * {_CALENDAR}", 0.6, 1.4),
+    "no2": (f"base_no2 * {_CALENDAR}", 0.8, 1.2),
+    "o3": ("1", 20.0, 80.0),
+    "so2": ("1", 5.0, 20.0),
+    "co": ("1", 0.5, 2.0),
+    "temperature": ("1", 10.0, 35.0),
+    "humidity": ("1", 40.0, 90.0),
+}
+
+# The share of values that each generator leaves missing.
+MISSING_RATES = {
+    STANDARD: {"pm25": 0.05, "no2": 0.03, "o3": 0.02},
+    SCHEDULED: {"pm25": 0.05, "no2": 0.03},
+}
+
+
+def _reading_key(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "station_id", "timestamp")
+
+
+def _station_hours(
+    stations: DataFrame, type_profiles: DataFrame, period: clock.Period, rules: Rules, seed: int
+) -> DataFrame:
+    typed = stations.select("station_id", "station_type")
+    hours = hours_of(attach_profiles(typed, type_profiles, strict=True), period)
+    return (
+        add_calendar_factors(hours.withColumn("timestamp", clock.hour_start()), rules.rush_hours)
+        .withColumn("timestamp", F.col("timestamp").cast("string"))
+        .withColumn("key", _reading_key(seed))
+    )
+
+
+def _as_reported(measure: str, value: Column) -> Column:
+    """A value as an instrument gives it: within physical bounds, and with few decimals."""
+    if measure != "temperature":
+        value = F.greatest(value, F.lit(0.0))
+    if measure == "humidity":
+        value = F.least(value, F.lit(100.0))
+    scale = 10.0 if measure in WEATHER else 100.0
+    return (F.rint(value * scale) / scale).alias(measure)
+
+
+def gaussian_readings(
+    stations: DataFrame, type_profiles: DataFrame, period: clock.Period, seed: int = 0
+) -> DataFrame:
+    """A complete reading for each station and hour: a level plus normal noise."""
+    key = F.col("key")
+    measures = (
+        _as_reported(name, F.expr(level) + spread * normal_draw(key, name))
+        for name, (level, spread) in GAUSSIAN_MEASURES.items()
+    )
+    hours = _station_hours(stations, type_profiles, period, STANDARD, seed)
+    return hours.select(*TEXT_COLUMNS, *measures)
+
+
+def uniform_readings(
+    stations: DataFrame, type_profiles: DataFrame, period: clock.Period, seed: int = 0
+) -> DataFrame:
+    """A complete reading for each station and hour: a level times uniform noise."""
+    key = F.col("key")
+    measures = (
+        _as_reported(name, F.expr(level) * (low + (high - low) * uniform_draw(key, name)))
+        for name, (level, low, high) in UNIFORM_MEASURES.items()
+    )
+    hours = _station_hours(stations, type_profiles, period, SCHEDULED, seed)
+    return hours.select(*TEXT_COLUMNS, *measures)
+
+
+def blank_values(readings: DataFrame, rates: Mapping[str, float], seed: int = 0) -> DataFrame:
+    """Set each named measure to null at its own rate, independently of the others."""
+    key = _reading_key(seed)
+    return readings.withColumns(
+        {m: F.when(uniform_draw(key, f"{m}/missing") >= rate, F.col(m)) for m, rate in rates.items()}
+    )
+
+
+def generate_readings(
+    stations: DataFrame,
+    type_profiles: DataFrame,
+    period: clock.Period,
+    rules: Rules = STANDARD,
+    seed: int = 0,
+) -> DataFrame:
+    """Raw readings with gaps, from the preset's generator. A type without a profile is an error."""
+    generator = {STANDARD: gaussian_readings, SCHEDULED: uniform_readings}[rules]
+    return blank_values(generator(stations, type_profiles, period, seed), MISSING_RATES[rules], seed)
