@@ -9,10 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.functions import clock
-from hazemill.functions.numeric import double_sql, percent, percent_sql
+from hazemill.functions.numeric import (
+    double_sql,
+    percent,
+    percent_sql,
+    row_count_sql,
+    row_mean_sql,
+    row_sum_sql,
+)
 from hazemill.operators.joins import Lookup
-from hazemill.operators.readings import hourly_means, plausible_pm25
+from hazemill.operators.readings import plausible_pm25, station_days
 from hazemill.rules import STANDARD, UNHEALTHY_PM25
+from hazemill.storage.scratch import checkpoint
 
 
 def district_rollup(readings: DataFrame, stations: DataFrame) -> DataFrame:
@@ -50,17 +58,16 @@ def background_increment(
 ) -> DataFrame:
     """What local sources add at each station, over its district's background in the same hours."""
     is_background = F.col("station_type").eqNullSafe(background_type)
-    bases = Lookup(stations.where(is_background).select("station_id", "district_id"), ["station_id"])
-    keys = ["district_id", "hour_number"]
-    background = (
-        bases.attach(hourly_means(bases.attach(readings, "left_semi"), "pm25"))
-        .groupBy(*keys)
-        .agg(F.avg("pm25").alias("background"))
-    )
-    local = hourly_means(readings, "pm25").join(stations.where(~is_background), "station_id")
+    listed = stations.select("station_id", "district_id", "station_type")
+    days = checkpoint(station_days(readings, "avg(pm25)", "pm25").join(listed, "station_id"))
+    keys = ["district_id", "date"]
+    means = F.expr(f"array({', '.join(f'avg(hours[{hour}])' for hour in range(24))}) as backgrounds")
     return (
-        Lookup(background, keys)
-        .attach(local, "inner")
+        Lookup(days.where(is_background).groupBy(*keys).agg(means), keys)
+        .attach(days.where(~is_background), "inner")
+        .selectExpr(*listed.columns, "backgrounds", "posexplode(hours) as (hour, pm25)")
+        .withColumn("background", F.expr("backgrounds[hour]"))
+        .where("pm25 is not null and background is not null")
         .groupBy("station_id", "district_id", "station_type")
         .agg(
             F.count("*").alias("matched_hours"),
@@ -87,21 +94,20 @@ def traffic_restriction_effect(
     """
     if not 0 <= effectiveness <= 1:
         raise ValueError(f"effectiveness is a share from 0 to 1, not {effectiveness}")
-    in_rush = F.expr("pmod(hour_number, 24)").isin(*rush_hours)
-    excess = "avg(pm25) filter (where restricted) - avg(pm25) filter (where not restricted)"
+    day = [f"hours[{hour}]" for hour in range(24)]
+    rush = [day[hour] for hour in rush_hours]
+    calm = [hour for hour in day if hour not in rush]
+    uplift = F.when(~clock.is_weekend("date"), F.expr(f"{row_mean_sql(rush)} - {row_mean_sql(calm)}"))
     by_station = (
-        hourly_means(plausible_pm25(readings), "pm25")
-        .withColumn("date", clock.date_of_hour())
-        .withColumn("restricted", in_rush & ~clock.is_weekend("date"))
-        .groupBy("station_id", "date")
+        station_days(plausible_pm25(readings), "avg(pm25)")
+        .withColumns({"uplift": uplift, "rush_hours": F.expr(row_count_sql(rush))})
+        .groupBy("station_id")
         .agg(
-            F.count("*").alias("hours"),
-            F.sum("pm25").alias("total"),
-            F.expr(f"if({excess} is null, 0, count_if(restricted)) as rush_hours"),
-            F.expr(f"count_if(restricted) * ({excess}) as excess"),
+            F.expr(f"sum({row_count_sql(day)}) as hours"),
+            F.expr(f"sum({row_sum_sql(day)}) as total"),
+            F.expr("sum(rush_hours) filter (where uplift is not null) as rush_hours"),
+            F.expr("sum(rush_hours * uplift) as excess"),
         )
-        .groupBy("station_id")
-        .agg(*(F.sum(name).alias(name) for name in ("hours", "total", "rush_hours", "excess")))
     )
     districts = (
         by_station.join(stations, "station_id")

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazemill.functions import aqi, clock
-from hazemill.functions.numeric import TOLERANCE, double_sql, rounded
-from hazemill.operators.readings import hourly_means, per_measure, timed
+from hazemill.functions.numeric import TOLERANCE, double_sql, rounded, row_count_sql, row_mean_sql
+from hazemill.functions.planning import computed_once
+from hazemill.operators.readings import hourly_means, per_measure, station_days, timed
 from hazemill.operators.runs import consecutive_run
 from hazemill.rules import UNHEALTHY_PM25, VALID_DAY_HOURS
 from hazemill.schema import MEASURES
@@ -62,13 +63,13 @@ def ozone_daily_max_8h(readings: DataFrame, length: int = 8, required: int = 6)
 
     A period counts if ``required`` of its hours have a value.
     """
-    periods = (f"filter (where hour between {h} and {h + length - 1})" for h in range(25 - length))
-    levels = ", ".join(f"if(count(o3) {p} >= {required}, avg(o3) {p}, null)" for p in periods)
+    levels = []
+    for first in range(25 - length):
+        period = [f"hours[{hour}]" for hour in range(first, first + length)]
+        levels.append(f"if({row_count_sql(period)} >= {required}, {row_mean_sql(period)}, null)")
     return (
-        hourly_means(readings, "o3")
-        .withColumn("hour", F.expr("pmod(hour_number, 24)"))
-        .groupBy("station_id", clock.date_of_hour().alias("date"))
-        .agg(F.expr(f"array_compact(array({levels})) as levels"))
+        station_days(readings, "avg(o3)", "o3")
+        .withColumn("levels", computed_once(F.expr(f"array_compact(array({', '.join(levels)}))")))
         .selectExpr(
             "station_id", "date", "size(levels) as valid_periods", "array_max(levels) as max_8h_o3"
         )
@@ -115,7 +116,7 @@ def multi_pollutant_index(readings: DataFrame, specs: Mapping[str, MeasureSpec])
         .selectExpr(
             "station_id",
             "timestamp",
-            f"{' + '.join(f'int({m} is not null)' for m in MEASURES)} as scored",
+            f"{row_count_sql(MEASURES)} as scored",
             "overall_index",
             f"case {' '.join(leaders)} end as dominant",
         )

@@ -13,8 +13,8 @@ from hazemill.functions.numeric import TOLERANCE, double_sql
 from hazemill.functions.series import cusum_alarms
 from hazemill.operators.joins import Lookup
 from hazemill.operators.percentiles import Distributions
-from hazemill.operators.profiles import hours_of
-from hazemill.operators.readings import hourly_means, per_measure, timed
+from hazemill.operators.profiles import on_each_date
+from hazemill.operators.readings import hourly_means, per_measure, station_days, timed
 from hazemill.operators.runs import value_runs
 from hazemill.rules import VALID_DAY_HOURS
 from hazemill.schema import KEY_POLLUTANTS
@@ -25,18 +25,12 @@ _NORMAL_QUARTILE = 0.6745
 
 def station_hour_grid(readings: DataFrame, stations: DataFrame, period: clock.Period) -> DataFrame:
     """Every hour in which a listed station should report, with the readings that came."""
-    keys = ["station_id", "hour_number"]
-    counts = (
-        timed(readings.where(period.covers()), "station_id")
-        .groupBy("station_id", clock.hour_number().alias("hour_number"))
-        .count()
-    )
-    grid = hours_of(stations.select("station_id", "station_type"), period)
-    return grid.join(counts, keys, "left").select(
-        "station_id",
-        "station_type",
-        clock.hour_start().alias("hour_start"),
-        F.expr("coalesce(count, 0) as readings"),
+    counts = station_days(readings.where(period.covers()), "count(*)")
+    return (
+        on_each_date(stations.select("station_id", "station_type"), period)
+        .join(counts, ["station_id", "date"], "left")
+        .selectExpr("*", "posexplode(coalesce(hours, array_repeat(0L, 24))) as (hour, readings)")
+        .select("station_id", "station_type", clock.at_hour().alias("hour_start"), "readings")
     )
 
 
@@ -70,17 +64,16 @@ def station_completeness(
 
 def outage_gaps(readings: DataFrame) -> DataFrame:
     """Each stretch of clock hours in which a station sent nothing, between two in which it did."""
-    hours = timed(readings, "station_id").select("station_id", clock.hour_number().alias("hour"))
-    following = F.lead("hour").over(Window.partitionBy("station_id").orderBy("hour"))
+    following = F.lead("hour_number").over(Window.partitionBy("station_id").orderBy("hour_number"))
     return (
-        hours.distinct()
+        hourly_means(readings.withColumn("sent", F.lit(1)), "sent")
         .withColumn("resumed", following)
-        .where("resumed > hour + 1")
+        .where("resumed > hour_number + 1")
         .select(
             "station_id",
-            clock.hour_start("hour + 1").alias("gap_start"),
+            clock.hour_start("hour_number + 1").alias("gap_start"),
             clock.hour_start("resumed").alias("gap_end"),
-            F.expr("bigint(resumed - hour - 1) as missing_hours"),
+            F.expr("bigint(resumed - hour_number - 1) as missing_hours"),
         )
     )
 

@@ -1,14 +1,14 @@
 """Distributions, correlations and trends of the measures. All take raw, unfilled readings."""
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.functions.numeric import rounded_sql
 from hazemill.functions.series import robust_trend
-from hazemill.operators.moments import cov, moments
+from hazemill.operators.joins import Lookup
 from hazemill.operators.percentiles import Distributions
 from hazemill.operators.readings import daily_means, per_measure
 from hazemill.schema import KEY_POLLUTANTS, MEASURES
@@ -17,6 +17,8 @@ from hazemill.sources.specs import MeasureSpec
 COMPLIANCE_PERCENTILES = {"p50": 0.5, "p90": 0.9, "p98": 0.98}
 NETWORK_PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
+_ORDERED = sorted(MEASURES)
+
 
 def station_percentiles(readings: DataFrame, measures: Sequence[str] = KEY_POLLUTANTS) -> DataFrame:
     """The exact median and high percentiles of each measure at each station."""
@@ -41,39 +43,42 @@ def measure_correlations(readings: DataFrame, specs: Mapping[str, MeasureSpec])
     """Pearson's correlation of each two measures by station type, over their plausible values.
 
     Each pair uses all the rows in which its own two values are usable. Rather than repeat every
-    reading for every pair, the readings are grouped by which measures they have. The moments of
-    those few groups are then pooled for each pair.
+    reading for every pair, the readings are summed by which measures they have, and each pair then
+    adds up the groups that have it. Taking off the type's means first keeps those sums accurate.
     """
     usable = readings.withColumns(
         {name: F.expr(f"if({spec.plausible_sql()}, {name}, null)") for name, spec in specs.items()}
     )
+    means = usable.groupBy("station_type").agg(*(F.avg(m).alias(f"mean_{m}") for m in MEASURES))
     present = " + ".join(f"if({m} is null, 0, {1 << bit})" for bit, m in enumerate(MEASURES))
-    groups = moments(usable.withColumn("present", F.expr(present)), ["station_type", "present"], MEASURES)
-
-    def side(measure: str, label: str) -> str:
-        figures = (f"{figure}_{measure} as {figure}_{label}" for figure in ("mean", "min", "max"))
-        return f"'{measure}' as measure_{label}, {cov(measure, measure)} as {cov(label, label)}, {', '.join(figures)}"
-
-    pairs = ", ".join(
-        f"struct({side(a, 'a')}, {side(b, 'b')}, {cov(a, b)} as {cov('a', 'b')})"
-        for a, b in combinations(sorted(MEASURES), 2)
-    )
-    keys = ["station_type", "measure_a", "measure_b"]
-    pair = f"over (partition by {', '.join(keys)})"
-    parts = (
-        groups.selectExpr("station_type", "n", f"inline(array({pairs}))")
-        .withColumn("n", F.expr(f"if({cov('a', 'b')} is null, null, n)"))
-        .selectExpr("*", *(f"mean_{v} - sum(n * mean_{v}) {pair} / sum(n) {pair} as off_{v}" for v in "ab"))
+    singles = (f"{how}({m}) as {how}_{m}" for m in MEASURES for how in ("sum", "min", "max"))
+    products = (f"sum({a} * {b}) as {a}_{b}" for a, b in combinations_with_replacement(_ORDERED, 2))
+    groups = (
+        Lookup(means, ["station_type"], match_nulls=True)
+        .attach(usable)
+        .selectExpr(
+            "station_type", f"{present} as present", *(f"{m} - mean_{m} as {m}" for m in MEASURES)
+        )
+        .groupBy("station_type", "present")
+        .agg(*map(F.expr, ("count(*) as n", *singles, *products)))
     )
 
-    def pooled(a: str, b: str) -> str:
-        return f"sum(n * ({cov(a, b)} + off_{a} * off_{b}))"
+    def side(m: str) -> str:
+        return f"named_struct('sum', sum_{m}, 'squares', {m}_{m}, 'min', min_{m}, 'max', max_{m})"
 
-    both = "filter (where n > 0)"
-    varies = " and ".join(f"min(min_{v}) {both} < max(max_{v}) {both}" for v in "ab")
-    pearson = f"try_divide({pooled('a', 'b')}, sqrt({pooled('a', 'a')}) * sqrt({pooled('b', 'b')}))"
-    return parts.groupBy(*keys).agg(
-        F.expr("coalesce(sum(n), 0) as pairs"), F.expr(f"if({varies}, {pearson}, null) as correlation")
+    pairs = [f"'{a}', '{b}', {side(a)}, {side(b)}, {a}_{b}" for a, b in combinations(_ORDERED, 2)]
+    stacked = f"stack({len(pairs)}, {', '.join(pairs)}) as (measure_a, measure_b, a, b, product)"
+    varies = " and ".join(f"min({v}.min) < max({v}.max)" for v in "ab")
+    spreads = " * ".join(f"sqrt(sum({v}.squares) - pow(sum({v}.sum), 2) / sum(n))" for v in "ab")
+    pearson = f"try_divide(sum(product) - sum(a.sum) * sum(b.sum) / sum(n), {spreads})"
+    return (
+        groups.selectExpr("station_type", "n", stacked)
+        .withColumns({name: F.expr(f"if(product is null, null, {name})") for name in "nab"})
+        .groupBy("station_type", "measure_a", "measure_b")
+        .agg(
+            F.expr("coalesce(sum(n), 0) as pairs"),
+            F.expr(f"if({varies}, {pearson}, null) as correlation"),
+        )
     )
 
 

@@ -44,6 +44,11 @@ def hour_start(number: str = "hour_number") -> Column:
     return F.expr(f"{_EPOCH} + make_dt_interval(0, {number})")
 
 
+def at_hour(date: str = "date", hour: str = "hour") -> Column:
+    """The time at which an hour of a date begins."""
+    return hour_start(f"unix_date({date}) * 24 + {hour}")
+
+
 def date_of_hour(number: str = "hour_number") -> Column:
     """The date on which a numbered hour lies."""
     return F.expr(f"date_from_unix_date(cast(floor(({number}) / 24) as int))")
@@ -96,17 +101,16 @@ class Period:
         return self.days * 24
 
     @property
-    def first_hour(self) -> int:
-        return (self.start - dt.date(1970, 1, 1)).days * 24
+    def last(self) -> dt.date:
+        return self.start + dt.timedelta(days=self.days - 1)
 
-    @property
-    def last_hour(self) -> int:
-        return self.first_hour + self.hours - 1
+    def dates(self) -> Column:
+        """A generator that repeats a row for each date of the period."""
+        return F.expr(f"explode(transform(sequence(0, {self.days - 1}), n -> date'{self.start}' + n))")
 
     def covers(self, text: str = "timestamp") -> Column:
         """Whether a real time, still written as text, lies in the period.
 
         Such text sorts in time order, so Parquet can skip row groups by this comparison.
         """
-        last = self.start + dt.timedelta(days=self.days - 1)
-        return F.col(text).between(f"{self.start} 00:00:00", f"{last} 23:59:59")
+        return F.col(text).between(f"{self.start} 00:00:00", f"{self.last} 23:59:59")

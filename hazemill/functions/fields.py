@@ -1,5 +1,7 @@
 """The fields of a CSV line, and the values in them. Arguments are column names or SQL."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,13 +32,21 @@ def value_sql(field: str) -> str:
     return f"if({field} in {MISSING_TOKENS!r}, null, {field})"
 
 
-def numeric_sql(*values: str) -> str:
-    """SQL that tells whether all the texts are null or finite decimal numbers."""
+def number_sql(text: str) -> str:
+    """SQL for a text as a double, null if it is none."""
+    return f"try_cast({text} as double)"
+
+
+def numeric_sql(numbers: Mapping[str, str]) -> str:
+    """SQL that tells whether all of some texts are null or finite decimal numbers.
+
+    ``numbers`` maps each text to its :func:`number_sql`, or to a column that already holds that.
+    """
     finite = (
-        f"({value} is null or abs(try_cast({value} as double)) < double('inf') is true)"
-        for value in values
+        f"({text} is null or abs({number}) < double('inf') is true)"
+        for text, number in numbers.items()
     )
-    plain = f"concat_ws('', {', '.join(values)}) rlike r'{_NUMBER_CHARACTERS}'"
+    plain = f"concat_ws('', {', '.join(numbers)}) rlike r'{_NUMBER_CHARACTERS}'"
     return f"({' and '.join((plain, *finite))})"
 
 

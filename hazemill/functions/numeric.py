@@ -1,6 +1,7 @@
 """Rounding, ratios and repeatable random draws."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +36,21 @@ def percent(part: str, whole: str) -> Column:
     return F.expr(percent_sql(part, whole))
 
 
+def row_count_sql(values: Sequence[str]) -> str:
+    """SQL for how many of one row's ``values`` are not null."""
+    return f"({' + '.join(f'int({value} is not null)' for value in values)})"
+
+
+def row_sum_sql(values: Sequence[str]) -> str:
+    """SQL for the sum of one row's ``values``, skipping nulls."""
+    return f"({' + '.join(f'coalesce({value}, 0D)' for value in values)})"
+
+
+def row_mean_sql(values: Sequence[str]) -> str:
+    """SQL for the mean of one row's ``values``, skipping nulls. It is null if they all are."""
+    return f"try_divide({row_sum_sql(values)}, {row_count_sql(values)})"
+
+
 def clamp(value: Column, low: float | None = None, high: float | None = None) -> Column:
     """``value`` limited to the given bounds. Null stays null."""
     limited = value if low is None else F.greatest(value, F.lit(low))

@@ -13,27 +13,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.functions import clock
-from hazemill.functions.numeric import clamp
+from hazemill.functions.numeric import clamp, row_count_sql, row_mean_sql
 from hazemill.models.linear import LinearModel
-from hazemill.operators.profiles import hours_of
-from hazemill.operators.readings import hourly_means, plausible_pm25, timed
+from hazemill.operators.readings import plausible_pm25, station_days, timed
 from hazemill.rules import PLAUSIBLE_PM25, UNHEALTHY_PM25
 from hazemill.storage.files import Location
 
 _EVENING = 18
-
-
-def _earlier(*keys: str) -> str:
-    """SQL for the window of a station's earlier dates."""
-    partition = ", ".join(("station_id", *keys))
-    frame = "range between unbounded preceding and 1 preceding"
-    return f"over (partition by {partition} order by unix_date(date) {frame})"
+_EARLIER = """over (partition by station_id order by date
+                    rows between unbounded preceding and 1 preceding)"""
 
 
 def _before(readings: DataFrame, date: dt.date) -> DataFrame:
     return readings.where(F.col("timestamp") < str(date))
 
 
+def _with_coming(days: DataFrame, date: dt.date) -> DataFrame:
+    """Station-days, and for each station one more on ``date`` about which nothing is known."""
+    coming = days.select("station_id").distinct().withColumn("date", F.lit(date))
+    return days.unionByName(coming, allowMissingColumns=True)
+
+
 def _named(columns: dict[str, str]) -> list[str]:
     return [f"{sql} as {name}" for name, sql in columns.items()]
 
@@ -55,26 +55,24 @@ class HourlyForecast:
         "was_weekend": "last_weekend",
         "weekend_share": "usual_weekend",
         "last_day": "last_level - usual_level",
-        "last_evening": "last_evening_level - usual_level",
-        "last_evening_excess": "greatest(last_evening_level - usual_level - 0.7, 0D)",
+        "last_evening": "last_evening_level - usual_evening",
+        "last_evening_excess": "greatest(last_evening_level - usual_evening - 0.7, 0D)",
     }
 
     @classmethod
     def fit(cls, readings: DataFrame, before: dt.date) -> HourlyForecast:
         """Learn from the raw readings dated before ``before``."""
-        examples = cls._add_features(cls._hours(_before(readings, before)))
-        return cls(LinearModel.fit(examples, "level - usual_level", list(cls.FEATURES)))
+        examples = cls._add_features(cls._days(_before(readings, before)))
+        return cls(LinearModel.fit(examples, "log1p(pm25) - usual_level", list(cls.FEATURES)))
 
     def back_test(self, readings: DataFrame, start: dt.date) -> DataFrame:
         """The measured and forecast PM2.5 of each station-hour from ``start`` that has a past."""
-        return self._apply(self._hours(readings), start)
+        return self._apply(self._days(readings), start).where("actual_pm25 is not null")
 
     def forecast(self, readings: DataFrame, date: dt.date) -> DataFrame:
         """The forecast for all 24 hours of ``date``, for each station with earlier readings."""
-        known = self._hours(_before(readings, date))
-        coming = hours_of(known.select("station_id").distinct(), clock.Period(date, 1))
-        hours = known.unionByName(coming, allowMissingColumns=True)
-        return self._apply(hours, date).drop("actual_pm25")
+        days = _with_coming(self._days(_before(readings, date)), date)
+        return self._apply(days, date).drop("actual_pm25")
 
     def save(self, folder: Location) -> None:
         self.regression.save(folder)
@@ -83,47 +81,51 @@ class HourlyForecast:
     def load(cls, folder: Location) -> HourlyForecast:
         return cls(LinearModel.load(folder))
 
-    def _apply(self, hours: DataFrame, start: dt.date) -> DataFrame:
+    def _apply(self, days: DataFrame, start: dt.date) -> DataFrame:
         estimate = F.expm1(F.col("usual_level") + self.regression.predict())
         return (
-            self._add_features(hours)
+            self._add_features(days)
             .where(F.col("date") >= start)
             .select(
                 "station_id",
-                clock.hour_start().alias("hour_start"),
+                clock.at_hour().alias("hour_start"),
                 F.col("pm25").alias("actual_pm25"),
                 clamp(estimate, *PLAUSIBLE_PM25).alias("forecast_pm25"),
             )
         )
 
     @staticmethod
-    def _hours(readings: DataFrame) -> DataFrame:
-        return hourly_means(plausible_pm25(readings), "pm25")
+    def _days(readings: DataFrame) -> DataFrame:
+        return station_days(plausible_pm25(readings), "avg(pm25)")
 
     @classmethod
-    def _add_features(cls, hours: DataFrame) -> DataFrame:
-        same_day = "over (partition by station_id, date)"
+    def _add_features(cls, days: DataFrame) -> DataFrame:
+        """Features for each hour. The windows run over days, which are only then split up."""
+        levels = [f"level_{hour}" for hour in range(24)]
         # The 1 added to the count pulls a shape that rests on few days towards a flat one.
-        shape = f"sum(level - day_level) {_earlier('hour')} / (count(level) {_earlier('hour')} + 1)"
-        evening = f"avg(if(hour >= {_EVENING}, level - coalesce(usual_shape, 0), null)) {same_day}"
+        shapes = (f"sum({h} - level) {_EARLIER} / (count({h}) {_EARLIER} + 1)" for h in levels)
         return (
-            hours.withColumn("date", clock.date_of_hour())
-            .withColumn("weekend", clock.is_weekend("date"))
-            .selectExpr("*", "pmod(hour_number, 24) as hour", "log1p(pm25) as level")
-            .repartition("station_id")
-            .selectExpr("*", f"avg(level) {same_day} as day_level")
-            .selectExpr("*", f"{shape} as usual_shape")
-            .selectExpr("*", f"coalesce({evening}, day_level) as evening_level")
+            days.withColumn("weekend", clock.is_weekend("date"))
+            .selectExpr("*", *(f"log1p(hours[{hour}]) as {h}" for hour, h in enumerate(levels)))
+            .selectExpr(
+                "*",
+                f"{row_count_sql(levels)} as n",
+                f"{row_mean_sql(levels)} as level",
+                f"{row_mean_sql(levels[_EVENING:])} as evening",
+            )
             .selectExpr(
                 "*",
-                f"avg(level) {_earlier()} as usual_level",
-                f"avg(int(weekend)) {_earlier()} as usual_weekend",
-                f"last(day_level) {_earlier()} as last_level",
-                f"last(evening_level) {_earlier()} as last_evening_level",
-                f"last(weekend) {_earlier()} as last_weekend",
+                f"array({', '.join(shapes)}) as shapes",
+                f"sum(n * level) {_EARLIER} / sum(n) {_EARLIER} as usual_level",
+                f"avg(evening) {_EARLIER} as usual_evening",
+                f"avg(int(weekend)) {_EARLIER} as usual_weekend",
+                f"last(level) {_EARLIER} as last_level",
+                f"last(evening) {_EARLIER} as last_evening_level",
+                f"last(weekend) {_EARLIER} as last_weekend",
             )
             .where("usual_level is not null")
-            .selectExpr("*", *_named(cls.FEATURES))
+            .selectExpr("*", "posexplode(shapes) as (hour, usual_shape)")
+            .selectExpr("*", "hours[hour] as pm25", *_named(cls.FEATURES))
         )
 
 
@@ -137,14 +139,14 @@ class UnhealthyDayWarning:
     regression: LinearModel
 
     FEATURES = {
-        "usual_peak": f"avg(peak) {_earlier()}",
-        "usual_level": f"avg(level) {_earlier()}",
-        "unhealthy_odds": f"""ln(count_if(was_unhealthy) {_earlier()} + 0.5D)
-                              - ln(count_if(not was_unhealthy) {_earlier()} + 0.5D)""",
-        "last_peak": f"last(peak) {_earlier()}",
-        "last_level": f"last(level) {_earlier()}",
-        "last_evening": f"last(coalesce(evening, level)) {_earlier()}",
-        "was_weekend": f"last(weekend) {_earlier()}",
+        "usual_peak": f"avg(peak) {_EARLIER}",
+        "usual_level": f"avg(level) {_EARLIER}",
+        "unhealthy_odds": f"""ln(count_if(was_unhealthy) {_EARLIER} + 0.5D)
+                              - ln(count_if(not was_unhealthy) {_EARLIER} + 0.5D)""",
+        "last_peak": f"last(peak) {_EARLIER}",
+        "last_level": f"last(level) {_EARLIER}",
+        "last_evening": f"last(coalesce(evening, level)) {_EARLIER}",
+        "was_weekend": f"last(weekend) {_EARLIER}",
         "is_weekend": "weekend",
     }
 
@@ -160,9 +162,7 @@ class UnhealthyDayWarning:
 
     def forecast(self, readings: DataFrame, date: dt.date) -> DataFrame:
         """The probability for ``date``, for each station with earlier readings."""
-        known = self._days(_before(readings, date))
-        coming = known.select("station_id").distinct().withColumn("date", F.lit(date))
-        days = known.unionByName(coming, allowMissingColumns=True)
+        days = _with_coming(self._days(_before(readings, date)), date)
         return self._apply(days, date).drop("was_unhealthy")
 
     def save(self, folder: Location) -> None:

@@ -1,21 +1,35 @@
-"""A linear or logistic model that Spark ML fits and a plain column expression applies."""
+"""A linear or logistic model, fitted from sums over the rows and applied as a column."""
 
 from __future__ import annotations
 
 import dataclasses
-import math
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.functions.numeric import double_sql
+from hazemill.operators.moments import sum_over_batches
 from hazemill.storage.files import Location
+from hazemill.storage.scratch import checkpoint
 
-# Just enough of a ridge penalty to keep the fit unique when features repeat each other.
-_RIDGE = 1e-4
+# A ridge penalty worth less than one example. It keeps the fit finite and unique when features
+# repeat each other, all outcomes are alike or there are no examples at all.
+_RIDGE = 0.1
+_MAX_PASSES = 30
+_SETTLED = 1e-4
+
+
+def _newton_terms(weights: np.ndarray, logistic: bool, batch: np.ndarray) -> np.ndarray:
+    """A batch's share of the loss's Hessian, with its negative gradient as one more column."""
+    labels, features = batch[:, 0], batch[:, 1:]
+    fitted, curvature = features @ weights, 1.0
+    if logistic:
+        fitted = (1 + np.tanh(fitted / 2)) / 2
+        curvature = fitted * (1 - fitted)
+    return np.column_stack([(features.T * curvature) @ features, features.T @ (labels - fitted)])
 
 
 @dataclasses.dataclass(frozen=True)
@@ -30,24 +44,23 @@ class LinearModel:
     def fit(
         cls, rows: DataFrame, label: str, features: Sequence[str], logistic: bool = False
     ) -> LinearModel:
-        """Fit to the rows that have a label. With nothing to learn from, the model is a constant."""
+        """Fit to all rows with a label by Newton's method. A linear model takes a single pass."""
         columns = (f"coalesce(double({name}), 0D) as {name}" for name in features)
-        examples = rows.selectExpr(f"double({label}) as label", *columns).dropna().persist()
-        try:
-            varies = (f"min({name}) < max({name})" for name in ("label", *features))
-            count, total, label_varies, *usable = examples.selectExpr(
-                "count(*)", "coalesce(sum(label), 0D)", *varies
-            ).first()
-            names = [name for name, is_usable in zip(features, usable) if is_usable]
-            if not label_varies or not names:
-                odds = (total + 0.5) / (count - total + 0.5) if logistic else None
-                return cls(math.log(odds) if logistic else total / max(count, 1), {}, logistic)
-            vectors = VectorAssembler(inputCols=names, outputCol="features").transform(examples)
-            family = "binomial" if logistic else "gaussian"
-            fitted = GeneralizedLinearRegression(family=family, regParam=_RIDGE).fit(vectors)
-        finally:
-            examples.unpersist()
-        return cls(fitted.intercept, dict(zip(names, fitted.coefficients.tolist())), logistic)
+        examples = rows.selectExpr(f"double({label}) as label", "1D as intercept", *columns)
+        examples = examples.where("label is not null")
+        if logistic:
+            examples = checkpoint(examples)
+        size = len(features) + 1
+        weights = np.zeros(size)
+        for _ in range(_MAX_PASSES if logistic else 1):
+            terms = partial(_newton_terms, weights, logistic)
+            sums = sum_over_batches(examples, terms, (size, size + 1))
+            hessian, descent = sums[:, :-1] + _RIDGE * np.eye(size), sums[:, -1] - _RIDGE * weights
+            step = np.linalg.solve(hessian, descent)
+            weights = weights + step
+            if np.abs(step).max() < _SETTLED:
+                break
+        return cls(float(weights[0]), dict(zip(features, weights[1:].tolist())), logistic)
 
     def predict(self) -> Column:
         """The fitted value, or for a logistic model the probability."""

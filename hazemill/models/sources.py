@@ -5,7 +5,8 @@ non-negative blend of a few source profiles. A free factorisation has many equal
 none of them named. Here each profile starts from, and stays tied to, a typical fingerprint.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -14,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.functions import clock
-from hazemill.functions.numeric import percent_sql
+from hazemill.functions.numeric import percent_sql, row_count_sql
 from hazemill.models.by_type import EMITTED
+from hazemill.operators.moments import sum_over_batches
 from hazemill.operators.readings import plausible_pm25, timed
 from hazemill.rules import STANDARD
 from hazemill.storage.scratch import checkpoint
@@ -49,7 +51,7 @@ def source_apportionment(
 
     @F.pandas_udf("shares array<double>, misfit double")
     def apportion(mix: pd.DataFrame) -> pd.DataFrame:
-        amounts, misfit = _blend(*_weighted(mix), profiles)
+        amounts, misfit = _blend(*_weighted(mix.to_numpy(dtype=float)), profiles)
         shares = amounts / amounts.sum(1, keepdims=True)
         return pd.DataFrame({"shares": list(shares), "misfit": misfit})
 
@@ -84,7 +86,6 @@ def _samples(readings: DataFrame) -> DataFrame:
     part = f"""case when hour(timestamp) in {STANDARD.rush_hours} then 'rush'
                     when hour(timestamp) < 7 then 'night'
                     when hour(timestamp) < 17 then 'day' else 'evening' end"""
-    measured = " + ".join(f"int({m} is not null)" for m in EMITTED)
     return (
         timed(plausible_pm25(readings), "station_id")
         .groupBy("station_id", clock.date_of(), F.expr(part))
@@ -92,7 +93,7 @@ def _samples(readings: DataFrame) -> DataFrame:
             F.count("*").alias("readings"),
             *(F.expr(f"avg({m}) filter (where {m} >= 0) as {m}") for m in EMITTED),
         )
-        .where(f"pm25 > 0 and {measured} >= 3")
+        .where(f"pm25 > 0 and {row_count_sql(EMITTED)} >= 3")
         .select("station_id", "readings", *EMITTED)
     )
 
@@ -106,21 +107,8 @@ def fit_profiles(samples: DataFrame, fingerprints: np.ndarray, passes: int = PAS
     sources, pollutants = fingerprints.shape
     profiles = fingerprints
     for _ in range(passes):
-
-        def normal_equations(batches: Iterator[pd.DataFrame], current=profiles) -> Iterator[pd.DataFrame]:
-            for mix in batches:
-                values, weights = _weighted(mix)
-                amounts, _ = _blend(values, weights, current)
-                gram = np.einsum("np,ns,nt->pst", weights, amounts, amounts)
-                moment = np.einsum("np,ns->ps", weights * values, amounts)
-                terms = np.concatenate([gram, moment[:, :, None]], axis=2).ravel()
-                yield pd.DataFrame({"position": np.arange(len(terms)), "term": terms})
-
-        parts = samples.select(*EMITTED).mapInPandas(normal_equations, "position long, term double")
-        totals = sorted(parts.groupBy("position").sum("term").collect())
-        if not totals:
-            break
-        system = np.array([total for _, total in totals]).reshape(pollutants, sources, sources + 1)
+        terms = partial(_normal_equations, profiles)
+        system = sum_over_batches(samples.select(*EMITTED), terms, (pollutants, sources, sources + 1))
         gram, moment = system[:, :, :-1], system[:, :, -1]
         tie = ANCHOR * np.einsum("pss->ps", gram) + 1e-9
         tied = gram + tie[:, :, None] * np.eye(sources)
@@ -130,21 +118,29 @@ def fit_profiles(samples: DataFrame, fingerprints: np.ndarray, passes: int = PAS
     return profiles
 
 
-def _weighted(mix: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _normal_equations(profiles: np.ndarray, mix: np.ndarray) -> np.ndarray:
+    values, weights = _weighted(mix)
+    amounts, _ = _blend(values, weights, profiles)
+    pairs = zip(weights.T, values.T)
+    return np.array([(amounts.T * w) @ np.column_stack([amounts, v]) for w, v in pairs])
+
+
+def _weighted(mix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Samples' values, and weights that make errors relative. A missing value has no weight."""
-    values = mix[list(EMITTED)].to_numpy(dtype=float)
-    floor = 0.1 * values[:, :1] * np.mean(list(FINGERPRINTS.values()), axis=0)
-    return np.nan_to_num(values), np.nan_to_num((values + floor) ** -2.0)
+    floor = 0.1 * mix[:, :1] * np.mean(list(FINGERPRINTS.values()), axis=0)
+    return np.nan_to_num(mix), np.nan_to_num((mix + floor) ** -2.0)
 
 
-def _blend(values: np.ndarray, weights: np.ndarray, profiles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _blend(
+    values: np.ndarray, weights: np.ndarray, profiles: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Each sample's best non-negative amounts of the sources, and its relative misfit.
 
     With so few sources, the exact optimum is found by solving for every subset of them.
     """
     sources = len(profiles)
     gram = np.einsum("np,sp,tp->nst", weights, profiles, profiles) * (1 + 1e-4 * np.eye(sources))
-    moment = np.einsum("np,sp->ns", weights * values, profiles)
+    moment = (weights * values) @ profiles.T
     amounts, best_gain = np.zeros_like(moment), np.zeros(len(values))
     for size in range(1, sources + 1):
         for subset in map(list, combinations(range(sources), size)):
@@ -154,5 +150,5 @@ def _blend(values: np.ndarray, weights: np.ndarray, profiles: np.ndarray) -> tup
             gain = (trial * moment).sum(1)
             better = (trial >= 0).all(1) & (gain > best_gain)
             amounts[better], best_gain[better] = trial[better], gain[better]
-    squares = weights * (values - np.einsum("ns,sp->np", amounts, profiles)) ** 2
+    squares = weights * (values - amounts @ profiles) ** 2
     return amounts, np.sqrt(squares.sum(1) / (weights > 0).sum(1))

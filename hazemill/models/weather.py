@@ -1,18 +1,18 @@
 """PM2.5 as it would have been under typical weather."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.functions import clock
-from hazemill.functions.numeric import double_sql
 from hazemill.operators.joins import Lookup
 from hazemill.operators.readings import plausible_pm25, timed
+from hazemill.schema import WEATHER
 from hazemill.storage.scratch import checkpoint
 
 # Weather outside these inclusive ranges, in °C and percent, is an instrument's fault.
 PLAUSIBLE_WEATHER = {"temperature": (-50.0, 60.0), "humidity": (0.0, 100.0)}
-# Each station's fit borrows this many hours' worth of evidence from the whole network.
-BORROWED_HOURS = 240
+# Each station's fit borrows this many readings' worth of evidence from the whole network.
+BORROWED_READINGS = 240
 
 # The sums of products of anomalies that the fit needs: t(emperature), h(umidity) and y, ln PM2.5.
 _PRODUCTS = ("tt", "th", "hh", "ty", "hy")
@@ -23,34 +23,22 @@ def weather_normalised_pm25(readings: DataFrame) -> DataFrame:
 
     Typical weather is the station's mean for the hour of day. For each station, ln(PM2.5) is
     regressed on temperature and humidity among like hours (the same hour of day, weekday or
-    weekend), so the daily and weekly cycles of emissions are not mistaken for weather. Each hour
+    weekend), so the daily and weekly cycles of emissions are not mistaken for weather. Each value
     is then scaled back to typical weather. What remains in ``normalised_pm25`` is emissions, and
     weather that the stations do not measure, such as wind.
     """
-    hours = checkpoint(_anomalies(readings))
-    sums = checkpoint(
-        hours.groupBy("station_id").agg(
-            F.count("y").alias("n"), *(F.expr(f"sum({a} * {b}) as {a}{b}") for a, b in _PRODUCTS)
-        )
-    )
-    network = sums.selectExpr(*(f"coalesce(try_divide(sum({p}), sum(n)), 0D)" for p in _PRODUCTS))
-    # The ridge term keeps the slopes near 0 where the weather hardly varies.
-    pooled = (
-        f"coalesce({p}, 0D) + {double_sql(BORROWED_HOURS * mean + (p[0] == p[1]))} as {p}"
-        for p, mean in zip(_PRODUCTS, network.first())
+    sound = {n: F.when(F.col(n).between(*limits), F.col(n)) for n, limits in PLAUSIBLE_WEATHER.items()}
+    usable = timed(plausible_pm25(readings), "station_id").withColumns(
+        sound | {"hour": F.hour("timestamp")}
     )
-    slopes = sums.selectExpr("station_id", *pooled).selectExpr(
-        "station_id",
-        "(hh * ty - th * hy) / (tt * hh - th * th) as per_degree",
-        "(tt * hy - th * ty) / (tt * hh - th * th) as per_percent",
-    )
-    effect = "coalesce(per_degree * warmer, 0D) + coalesce(per_percent * damper, 0D)"
+    effect = """coalesce(per_degree * (temperature - typical_temperature[hour]), 0D)
+                + coalesce(per_percent * (humidity - typical_humidity[hour]), 0D)"""
     return (
-        Lookup(slopes, ["station_id"])
-        .attach(hours)
-        .groupBy("station_id", "date")
+        Lookup(_fit_stations(usable), ["station_id"])
+        .attach(usable)
+        .groupBy("station_id", clock.date_of().alias("date"))
         .agg(
-            F.count("*").alias("hours"),
+            F.count("*").alias("readings"),
             F.avg("pm25").alias("observed_pm25"),
             F.expr(f"avg(pm25 * exp(-({effect}))) as normalised_pm25"),
         )
@@ -58,32 +46,36 @@ def weather_normalised_pm25(readings: DataFrame) -> DataFrame:
     )
 
 
-def _anomalies(readings: DataFrame) -> DataFrame:
-    """Hourly means, with their departures from typical weather and from like hours."""
-    weather = (
-        F.avg(F.when(F.col(name).between(*limits), F.col(name))).alias(name)
-        for name, limits in PLAUSIBLE_WEATHER.items()
-    )
-    same_hour = "over (partition by station_id, hour)"
-    like_hours = "over (partition by station_id, hour, weekend, complete)"
+def _fit_stations(usable: DataFrame) -> DataFrame:
+    """Each station's typical weather by hour of day, and the slopes of ln(PM2.5) on it."""
     fitted = {"t": "temperature", "h": "humidity", "y": "ln(pm25)"}
-    return (
-        timed(plausible_pm25(readings), "station_id")
-        .groupBy("station_id", clock.date_of().alias("date"), F.hour("timestamp").alias("hour"))
-        .agg(F.avg("pm25").alias("pm25"), *weather)
-        .withColumn("weekend", clock.is_weekend("date"))
-        .withColumn("complete", F.expr(f"{' + '.join(fitted.values())} is not null"))
-        .selectExpr(
-            "*",
-            f"temperature - avg(temperature) {same_hour} as warmer",
-            f"humidity - avg(humidity) {same_hour} as damper",
-        )
-        .selectExpr(
-            "station_id",
-            "date",
-            "pm25",
-            "warmer",
-            "damper",
-            *(f"if(complete, {v} - avg({v}) {like_hours}, null) as {name}" for name, v in fitted.items()),
+    complete = "temperature is not null and humidity is not null and pm25 > 0"
+    like_hours = (
+        usable.selectExpr("*", *(f"if({complete}, {sql}, null) as {v}" for v, sql in fitted.items()))
+        .groupBy("station_id", "hour", clock.is_weekend())
+        .agg(
+            F.count("y").alias("n"),
+            *(F.expr(f"count(y) * covar_pop({a}, {b}) as {a}{b}") for a, b in _PRODUCTS),
+            *(F.expr(f"{how}({w}) as {how}_{w}") for w in WEATHER for how in ("sum", "count")),
         )
     )
+
+    def typical(w: str) -> Column:
+        hours = (f"filter (where hour = {hour})" for hour in range(24))
+        means = ", ".join(f"try_divide(sum(sum_{w}) {h}, sum(count_{w}) {h})" for h in hours)
+        return F.expr(f"array({means}) as typical_{w}")
+
+    sums = (F.expr(f"coalesce(sum({name}), 0) as {name}") for name in ("n", *_PRODUCTS))
+    stations = checkpoint(like_hours.groupBy("station_id").agg(*sums, *map(typical, WEATHER)))
+    network = stations.selectExpr(*(f"coalesce(try_divide(sum({p}), sum(n)), 0)" for p in _PRODUCTS))
+    # The 1 on the diagonal keeps the slopes near 0 where the weather hardly varies.
+    pooled = {
+        p: F.col(p) + (BORROWED_READINGS * mean + (p[0] == p[1]))
+        for p, mean in zip(_PRODUCTS, network.first())
+    }
+    return stations.withColumns(pooled).selectExpr(
+        "station_id",
+        *(f"typical_{w}" for w in WEATHER),
+        "(hh * ty - th * hy) / (tt * hh - th * th) as per_degree",
+        "(tt * hy - th * ty) / (tt * hh - th * th) as per_percent",
+    )

@@ -4,9 +4,11 @@ No group is ever gathered: its rows reduce to means and covariances, and the lin
 done on that one row, in column expressions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,3 +60,25 @@ def sweep(groups: DataFrame, variables: Sequence[str], pivots: Sequence[str]) ->
             cells.append(f"{cell} as {cov(a, b)}")
         groups = groups.selectExpr(*others, *cells)
     return groups
+
+
+def sum_over_batches(
+    rows: DataFrame, terms: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """Add up a small array over all rows, such as the normal equations of one global model.
+
+    ``terms`` gets a batch of the rows' double columns as a matrix, with NaN for null, and gives an
+    array of the fixed ``shape``. Each task sums its batches, and Spark sums the tasks.
+    """
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
+        for batch in batches:
+            total += terms(batch.to_tensor(null_to_nan=True).to_numpy())
+        yield pa.record_batch({"position": np.arange(total.size), "term": total.ravel()})
+
+    parts = rows.mapInArrow(partial_sums, "position long, term double")
+    total = np.zeros(shape)
+    for position, term in parts.groupBy("position").sum("term").collect():
+        total.flat[position] = term
+    return total

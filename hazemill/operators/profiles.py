@@ -12,12 +12,11 @@ from hazemill.schema import READING_COLUMNS
 PROFILED = ("pm25", "pm10", "no2")
 
 
-def hours_of(stations: DataFrame, period: Period) -> DataFrame:
-    """Each station's row once for every ``hour_number`` of the period."""
+def on_each_date(stations: DataFrame, period: Period) -> DataFrame:
+    """Each station's row once for every ``date`` of the period."""
     # A station list is small on disk, and is spread out before it grows by hundreds of times.
     tasks = stations.sparkSession.sparkContext.defaultParallelism
-    hours = F.expr(f"explode(sequence({period.first_hour}, {period.last_hour}))")
-    return stations.repartition(tasks, "station_id").withColumn("hour_number", hours)
+    return stations.withColumn("date", period.dates()).repartition(tasks, "station_id", "date")
 
 
 def attach_profiles(rows: DataFrame, type_profiles: DataFrame, strict: bool = False) -> DataFrame:

@@ -1,10 +1,13 @@
 """The usual first steps from raw readings: parsed times, usable rows, hourly and daily means."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazemill import schema
 from hazemill.functions import clock
+from hazemill.functions.planning import computed_once
 from hazemill.rules import PLAUSIBLE_PM25
 
 
@@ -28,9 +31,7 @@ def add_date(readings: DataFrame) -> DataFrame:
 def timed(readings: DataFrame, *required: str) -> DataFrame:
     """The readings with a real time, parsed, and with a value in every ``required`` column."""
     present = readings.dropna(subset=list(required)) if required else readings
-    # Catalyst would copy a plain expression into the filter and so parse every time twice. It
-    # does not move a filter past the generator that makes its column.
-    parsed = present.withColumn("timestamp", F.explode(F.array(clock.real_time())))
+    parsed = present.withColumn("timestamp", computed_once(clock.real_time()))
     return parsed.where("timestamp is not null")
 
 
@@ -39,16 +40,32 @@ def plausible_pm25(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("pm25").between(*PLAUSIBLE_PM25))
 
 
+def station_days(readings: DataFrame, aggregate: str, *required: str) -> DataFrame:
+    """``station_id``, ``date`` and ``hours``: an array of a SQL aggregate for each clock hour.
+
+    A day as one row is 24 times fewer rows to hash and shuffle than its hours would be.
+    """
+    hours = ", ".join(f"{aggregate} filter (where hour = {hour})" for hour in range(24))
+    return (
+        timed(readings, "station_id", *required)
+        .withColumn("hour", F.hour("timestamp"))
+        .groupBy("station_id", clock.date_of().alias("date"))
+        .agg(F.expr(f"array({hours}) as hours"))
+    )
+
+
 def hourly_means(readings: DataFrame, measure: str) -> DataFrame:
     """``station_id``, ``hour_number`` and the mean of ``measure`` for each hour that has one.
 
-    However often a station reports, it has at most 8,784 of these rows a year. That is what
-    makes it safe to run a window over one station's hours.
+    However often a station reports, it has at most 8,784 of these rows a year, which makes it safe
+    to run a window over one station's hours. They come partitioned by station, ready for that.
     """
     return (
-        timed(readings, "station_id", measure)
-        .groupBy("station_id", clock.hour_number().alias("hour_number"))
-        .agg(F.avg(measure).alias(measure))
+        station_days(readings, f"avg({measure})", measure)
+        .repartition("station_id")
+        .selectExpr("station_id", "date", f"posexplode(hours) as (hour, {measure})")
+        .where(f"{measure} is not null")
+        .selectExpr("station_id", "unix_date(date) * 24 + hour as hour_number", measure)
     )
 
 
@@ -61,7 +78,9 @@ def daily_means(readings: DataFrame, measure: str) -> DataFrame:
     )
 
 
-def per_measure(rows: DataFrame, keys: list[str], measures, **columns: str) -> DataFrame:
+def per_measure(
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], **columns: str
+) -> DataFrame:
     """Unpivot to one row per measure, named in ``measure_name``.
 
     Each keyword gives an output column as SQL, in which ``{m}`` stands for the measure.

@@ -100,7 +100,7 @@ def _chunks(rows: int, columns: int) -> Iterator[slice]:
 
 
 def _squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.maximum((a * a).sum(1)[:, None] - 2 * np.einsum("ik,jk->ij", a, b) + (b * b).sum(1), 0)
+    return np.maximum((a * a).sum(1)[:, None] - 2 * a @ b.T + (b * b).sum(1), 0)
 
 
 def _cells_within(centres: np.ndarray, vectors: np.ndarray, reach: np.ndarray) -> Iterator[np.ndarray]:

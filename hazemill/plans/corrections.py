@@ -42,16 +42,15 @@ class CorrectedReadings:
         if self.table.exists():
             days = days_of(add_date(corrections))
             stored = self.table.read(days)
-            untouched = stored.where("correction_id is null")
-            corrections = corrections.unionByName(
-                stored.where("correction_id is not null").drop("date")
-            )
+            earlier = stored.where("correction_id is not null").drop("date")
+            winners = Lookup(latest_corrections(corrections.unionByName(earlier)), _KEY)
+            untouched = winners.attach(stored, "left_anti")
+            self.table.rewrite(add_date(winners.table).to(stored.schema), days, kept=untouched)
         else:
-            days, untouched = None, add_date(as_declared(self._raw))
-        winners = Lookup(latest_corrections(corrections), _KEY)
-        survivors = winners.attach(untouched, "left_anti")
-        rows = survivors.unionByName(add_date(winners.table), allowMissingColumns=True)
-        self.table.rewrite(rows, days)
+            winners = Lookup(latest_corrections(corrections), _KEY)
+            untouched = winners.attach(as_declared(self._raw), "left_anti")
+            rows = untouched.unionByName(winners.table, allowMissingColumns=True)
+            self.table.replace(add_date(rows))
         log.info("applied corrections to %s", self.table.folder)
 
     def read(self) -> DataFrame:

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from hazemill.functions import clock
 from hazemill.operators.joins import Lookup
 from hazemill.operators.readings import add_date, as_declared
-from hazemill.operators.versions import keep_newest
 from hazemill.schema import READING_COLUMNS
 from hazemill.sources import extracts
-from hazemill.storage.tables import days_of
+from hazemill.storage.tables import Day, days_of
 from hazemill.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -45,15 +44,29 @@ class DeliveredReadings:
                 *READING_COLUMNS, "file_name as source_file", "delivered_at", "date"
             )
             days = days_of(lines.where(placed))
-            candidates = self.table.with_stored(rows, days)
-            newest = keep_newest(candidates, ["station_id", "date"], ["delivered_at", "source_file"])
-            self.table.rewrite(newest, days)
+            self._merge(rows, days)
         log.info("merged deliveries into %d days of %s", len(days), self.table.folder)
 
     def read(self) -> DataFrame:
         """The readings, with the ``source_file`` of each. It is null in the starting history."""
         return self.table.read().select(*READING_COLUMNS, "source_file")
 
+    def _merge(self, rows: DataFrame, days: list[Day]) -> None:
+        """Keep each station-day's rows from its newest file, whether stored or new.
+
+        Only delivered rows are aggregated. The history streams past the winners unsorted.
+        """
+        keys, origin = ["station_id", "date"], "struct(delivered_at, source_file)"
+        delivered = self.table.with_stored(rows, days).where("source_file is not null")
+        newest = Lookup(delivered.groupBy(*keys).agg(F.expr(f"max({origin}) as newest")), keys)
+
+        def current(candidates: DataFrame) -> DataFrame:
+            judged = newest.attach(candidates)
+            return judged.where(f"newest is null or newest = {origin}").drop("newest")
+
+        kept = current(self.table.read(days)) if self.table.exists() else None
+        self.table.rewrite(current(rows), days, kept=kept)
+
     def _set_aside(self, rejected: DataFrame, unplaced: DataFrame, arrivals: Lookup) -> None:
         """Store these files' rejects under their day of arrival, instead of any from before."""
         unplaced_lines = unplaced.selectExpr(

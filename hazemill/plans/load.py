@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hazemill.analytics.quality import null_audit
 from hazemill.errors import DataError
-from hazemill.functions.fields import numeric_sql, quoted_name
+from hazemill.functions.fields import number_sql, numeric_sql, quoted_name
 from hazemill.schema import READING_COLUMNS, READINGS, TEXT_COLUMNS
 from hazemill.sources import extracts
 from hazemill.storage import exports
@@ -116,7 +116,8 @@ def _all_columns(parsed: DataFrame, also_inferred: Sequence[str]) -> DataFrame:
     inferred = [*also_inferred, *headers]
     if not inferred:
         return rows
-    tests = (f"bool_and({numeric_sql(quoted_name(name))}) is not false" for name in inferred)
+    numeric = (numeric_sql({text: number_sql(text)}) for text in map(quoted_name, inferred))
+    tests = (f"bool_and({test}) is not false" for test in numeric)
     return rows.withColumns(
         {
             name: F.col(quoted_name(name))

@@ -8,6 +8,11 @@ import re
 from importlib import resources
 
 
+def exists(name: str) -> bool:
+    """Whether there is a statement of this name."""
+    return resources.files(__name__).joinpath(f"{name}.sql").is_file()
+
+
 def statement(name: str) -> str:
     """The SQL of a result, made self-contained by prefixing all that it uses."""
     parts: dict[str, str] = {}

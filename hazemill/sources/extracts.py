@@ -17,16 +17,18 @@ the eleven reading columns
     a map of the file's other columns to their text.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from hazemill.errors import DataError
-from hazemill.functions.fields import numeric_sql, split_fields, value_sql
+from hazemill.functions.fields import number_sql, numeric_sql, split_fields, value_sql
+from hazemill.functions.planning import computed_once
 from hazemill.operators.joins import Lookup
 from hazemill.schema import MEASURES, READING_COLUMNS, TEXT_COLUMNS
 from hazemill.session import WHOLE_FILE_BYTES
@@ -34,6 +36,9 @@ from hazemill.storage.files import Location
 
 _DECLARED = f"array{READING_COLUMNS!r}"
 _LAYOUT = ("header", "width", "positions", "extra_positions", "file_problem")
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_BYTE_ORDER_MARK = "x'EFBBBF'"
+_TASK_BYTES = 32 << 20
 
 
 def _file_name() -> Column:
@@ -78,18 +83,23 @@ def _bind(lines: DataFrame) -> DataFrame:
         *(f"get(fields, positions[{i}]) as {name}" for i, name in enumerate(READING_COLUMNS)),
         f"transform_values(extra_positions, (_, i) -> {value_sql('get(fields, i)')}) as extras",
     )
-    texts = picked.withColumns({name: F.expr(value_sql(name)) for name in READING_COLUMNS})
-    return texts.selectExpr(
-        "file_name",
-        "line",
-        "is_header",
-        f"""case when is_header then file_problem
-                 when found != width then format_string('has %d fields, not %d', found, width)
-                 when not {numeric_sql(*MEASURES)} then 'a measure is not a finite number'
-            end as problem""",
-        *TEXT_COLUMNS,
-        *(f"try_cast({name} as double) as {name}" for name in MEASURES),
-        "extras",
+    numbers = {name: f"{name}_number" for name in MEASURES}
+    problem = f"""case when is_header then file_problem
+                       when found != width then format_string('has %d fields, not %d', found, width)
+                       when not {numeric_sql(numbers)} then 'a measure is not a finite number' end"""
+    return (
+        picked.withColumns({name: F.expr(value_sql(name)) for name in READING_COLUMNS})
+        .selectExpr("*", *(f"{number_sql(text)} as {number}" for text, number in numbers.items()))
+        .withColumn("problem", computed_once(F.expr(problem)))
+        .selectExpr(
+            "file_name",
+            "line",
+            "is_header",
+            "problem",
+            *TEXT_COLUMNS,
+            *(f"{number} as {name}" for name, number in numbers.items()),
+            "extras",
+        )
     )
 
 
@@ -105,55 +115,64 @@ def parse_contents(files: DataFrame) -> DataFrame:
     return _bind(lines.withColumn("line", F.expr(line)))
 
 
-def text_lines(text: DataFrame) -> DataFrame:
-    """``file_name``, ``block`` and ``line`` from a batch or streaming text source."""
-    return text.select(
+def scan_pieces(
+    spark: SparkSession, folder: str, reader: Callable[[], DataFrameReader | DataStreamReader]
+) -> DataFrame:
+    """The ``text`` of a folder's files, from a batch or a streaming reader.
+
+    A small CSV file comes in one piece, with a null ``block``, which brings its header along for
+    free. A large or compressed one comes line by line, from as many tasks as it has blocks.
+    """
+    limit = WHOLE_FILE_BYTES.of(spark)
+    is_small = F.expr(f"_metadata.file_size <= {limit} and endswith(_metadata.file_name, '.csv')")
+    files = reader().format("binaryFile").schema(_BINARY_FILE).load(folder).where(is_small)
+    lines = reader().text(folder, lineSep="\n").where(~is_small)
+    content = f"string(if(startswith(content, {_BYTE_ORDER_MARK}), substr(content, 4), content))"
+    return lines.select(
         _file_name(),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.expr(_without_cr_sql("value")).alias("line"),
-    )
+        F.expr("_metadata.file_block_start as block"),
+        F.expr(f"{_without_cr_sql('value')} as text"),
+    ).union(files.select(_file_name(), F.lit(None), F.expr(content)))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """The parsed form of :func:`text_lines`. A file may be split over any number of tasks."""
-    headers = (
+def parse_pieces(pieces: DataFrame) -> DataFrame:
+    """The parsed lines of a batch of :func:`scan_pieces`."""
+    whole = pieces.where("block is null").selectExpr("file_name", "text as content")
+    lines = pieces.where("block is not null").selectExpr("*", "nullif(text, '') as line")
+    headers = Lookup(
         lines.withColumn("position", F.monotonically_increasing_id())
         .where("block = 0")
         .groupBy("file_name")
-        .agg(F.expr("min_by(line, position) filter (where line != '') as header"))
+        .agg(F.expr("min_by(line, position) filter (where line is not null) as header"))
+        .transform(_add_layout),
+        ["file_name"],
     )
-    placed = Lookup(_add_layout(headers), ["file_name"]).attach(lines, "inner")
-    return _bind(placed.withColumn("line", F.expr("nullif(line, '')")))
+    parsed = parse_contents(whole)
+    return parsed if headers.is_empty() else parsed.union(_bind(headers.attach(lines, "inner")))
 
 
-def _listed_names(text: DataFrame) -> DataFrame:
-    names = [unquote(path.rpartition("/")[2]) for path in text.inputFiles()]
-    return text.sparkSession.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+def empty_files(listing: DataFrame) -> tuple[DataFrame, int]:
+    """Parsed lines that reject the files of zero bytes, and how many files there are in all.
 
-
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Parsed lines that reject the files of zero bytes, which Spark lists but never scans."""
-    listing = spark.read.format("binaryFile").load(folder)
-    names = _listed_names(listing).join(listing.select(_file_name()), "file_name", "left_anti")
-    return parse_contents(names.withColumn("content", F.lit("")))
+    ``listing`` is a file source over the folder. Spark lists empty files but never scans them.
+    """
+    names = [unquote(path.rpartition("/")[2]) for path in listing.inputFiles()]
+    listed = listing.sparkSession.createDataFrame(pa.table({"file_name": pa.array(names, "string")}))
+    empty = listed.join(listing.select(_file_name()), "file_name", "left_anti")
+    return parse_contents(empty.withColumn("content", F.lit(""))), len(names)
 
 
 def read_extracts(spark: SparkSession, folder: str) -> DataFrame:
-    """The parsed lines of all files in a folder. Raises ``FileNotFoundError`` if it has none.
-
-    A small file is read in one piece, which brings its header along for free. A large one is
-    split among tasks, and its header is joined to its lines.
-    """
-    whole = spark.read.text(folder, wholetext=True) if Location(spark, folder).exists() else None
-    if whole is None or not whole.inputFiles():
+    """The parsed lines of all files in a folder. Raises ``FileNotFoundError`` if it has none."""
+    location = Location(spark, folder)
+    if not location.exists():
+        raise FileNotFoundError(f"no folder {folder}")
+    empty, files = empty_files(spark.read.load(folder, "binaryFile"))
+    if not files:
         raise FileNotFoundError(f"no extracts in {folder}")
-    is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES.of(spark)
-    small = whole.where(is_small).select(
-        _file_name(), F.regexp_replace("value", "^﻿", "").alias("content")
-    )
-    parsed = parse_contents(small).unionByName(empty_files(spark, folder))
-    large = text_lines(spark.read.text(folder, lineSep="\n").where(~is_small))
-    return parsed if large.isEmpty() else parsed.unionByName(parse_lines(large))
+    # Spark gives a task few files however small they are, which would make as many tiny outputs.
+    tasks = spark.sparkContext.defaultParallelism + location.size() // _TASK_BYTES
+    return parse_pieces(scan_pieces(spark, folder, lambda: spark.read)).coalesce(tasks).union(empty)
 
 
 def accepted(parsed: DataFrame, *also: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hazemill.functions import clock
 from hazemill.functions.numeric import normal_draw, uniform_draw
 from hazemill.operators.enrich import add_calendar_factors
-from hazemill.operators.profiles import attach_profiles, hours_of
+from hazemill.operators.profiles import attach_profiles, on_each_date
 from hazemill.rules import SCHEDULED, STANDARD, Rules
 from hazemill.schema import TEXT_COLUMNS, WEATHER
 
@@ -57,9 +57,10 @@ def _station_hours(
     stations: DataFrame, type_profiles: DataFrame, period: clock.Period, rules: Rules, seed: int
 ) -> DataFrame:
     typed = stations.select("station_id", "station_type")
-    hours = hours_of(attach_profiles(typed, type_profiles, strict=True), period)
+    days = on_each_date(attach_profiles(typed, type_profiles, strict=True), period)
+    hours = days.withColumn("hour", F.expr("explode(sequence(0, 23))"))
     return (
-        add_calendar_factors(hours.withColumn("timestamp", clock.hour_start()), rules.rush_hours)
+        add_calendar_factors(hours.withColumn("timestamp", clock.at_hour()), rules.rush_hours)
         .withColumn("timestamp", F.col("timestamp").cast("string"))
         .withColumn("key", _reading_key(seed))
     )

@@ -126,11 +126,16 @@ class Table:
         self._journal.write_json({"schema": rows.schema.jsonValue()})
 
     def rewrite(
-        self, rows: DataFrame, days: Collection[Day] | None = None, batch: int | None = None
+        self,
+        rows: DataFrame,
+        days: Collection[Day] | None = None,
+        batch: int | None = None,
+        kept: DataFrame | None = None,
     ) -> None:
         """Replace the table, or only the given days, by rows that may be computed from it.
 
-        The change and its ``batch`` number take effect together or not at all.
+        The change and its ``batch`` number take effect together or not at all. Stored rows that
+        stay can be passed as ``kept``: they already lie by day, and are not shuffled again.
         """
         if days is not None and not days and self.exists():
             return
@@ -140,11 +145,11 @@ class Table:
         if batch is not None:
             changed["batch"] = batch
         if "schema" not in state:
-            self._write(rows, self.folder, "overwrite")
+            self._write(rows, self.folder, "overwrite", kept)
             self._journal.write_json(changed)
             return
         staging = FreshFolder(self._root / "staging", self.name)
-        self._write(rows, staging, "append")
+        self._write(rows, staging, "append", kept)
         staged = staging.uri.removeprefix(f"{self._root}/")
         partitions = None if days is None else self._affected(staging, days)
         self._journal.write_json(changed | {"staged": staged, "partitions": partitions})
@@ -180,9 +185,12 @@ class Table:
             raise ValueError(f"rows would replace {sorted(clashes)} of {self.name} unasked")
         return sorted(named | others)
 
-    def _write(self, rows: DataFrame, folder: Location, mode: str) -> None:
+    def _write(
+        self, rows: DataFrame, folder: Location, mode: str, kept: DataFrame | None = None
+    ) -> None:
         # Rebalancing gives each day a few well-sized files, and splits a day that is too large.
         rows = rows.hint("rebalance", DAY_COLUMN) if self.by_day else rows
+        rows = rows if kept is None else rows.unionByName(kept)
         self._writer(rows, "static").parquet(folder.uri, mode=mode)
 
     def _writer(self, rows: DataFrame, overwrite_mode: str):

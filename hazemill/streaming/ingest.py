@@ -1,5 +1,7 @@
 """Streams that append: landed CSV extracts to the raw table, live messages to the enriched one."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -27,18 +29,19 @@ class ExtractIngest(StreamJob):
         )
         self._empty_files = warehouse.table("ingest_empty_files")
 
-    def source(self, reader: DataStreamReader, landing: str) -> DataFrame:
-        return extracts.text_lines(reader.text(landing, lineSep="\n"))
+    def source(self, reader: Callable[[], DataStreamReader], landing: str) -> DataFrame:
+        return extracts.scan_pieces(self.warehouse.spark, landing, reader)
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
-        with extracts.held(extracts.parse_lines(rows)) as parsed:
+        with extracts.held(extracts.parse_pieces(rows)) as parsed:
             self._readings.append(add_date(extracts.accepted(parsed, "file_name")), batch)
             self._rejects.append(extracts.rejected(parsed).selectExpr("*", "date(null) as date"), batch)
 
     def catch_up(self, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         readings = super().catch_up(landing, files_per_batch)
         # A file of zero bytes gives a stream no row, so only a listing can report it.
-        self._empty_files.replace(extracts.rejected(extracts.empty_files(self.warehouse.spark, landing)))
+        empty, _ = extracts.empty_files(self.warehouse.spark.read.load(landing, "binaryFile"))
+        self._empty_files.replace(extracts.rejected(empty))
         return readings
 
     def read(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """What all streaming jobs share: a landing folder, a checkpoint and a step for each batch."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -25,9 +26,9 @@ class StreamJob(ABC):
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
 
-    def source(self, reader: DataStreamReader, landing: str) -> DataFrame:
+    def source(self, reader: Callable[[], DataStreamReader], landing: str) -> DataFrame:
         """The stream of landed rows. Unless overridden, the live feed as Parquet files."""
-        return reader.schema(MESSAGES).parquet(landing)
+        return reader().schema(MESSAGES).parquet(landing)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         """The part of the work that is expressed on the stream itself."""
@@ -45,12 +46,12 @@ class StreamJob(ABC):
         self, landing: str, files_per_batch: int = FILES_PER_BATCH, interval: str | None = None
     ) -> StreamingQuery:
         """Start from the checkpoint. Without an ``interval`` the stream ends once it has caught up."""
-        reader = self.warehouse.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        # By default Spark passes over files that are a week older than the newest.
-        reader = reader.option("maxFileAge", "36500d")
+        # Without an age, Spark passes over files that are a week older than the newest.
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+        rows = self.source(lambda: self.warehouse.spark.readStream.options(**options), landing)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.prepare(self.source(reader, landing))
+            self.prepare(rows)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.warehouse.path("checkpoints", self.name))
             .foreachBatch(self.absorb)
