@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hazemill.operators.readings import plausible_pm25, timed
 from hazemill.operators.similarity import THOROUGHNESS, nearest_vectors
-from hazemill.storage.scratch import checkpoint, checkpoint_counting
+from hazemill.storage.scratch import checkpoint
 
 _HOURS = range(24)
 # K-means can settle in a poor solution, so it is started from each of these seeds.
@@ -41,8 +41,9 @@ def similar_stations(
 
 def shape_clusters(readings: DataFrame, clusters: int = 5) -> DataFrame:
     """Each station's k-means ``cluster``, and its ``distance`` from that cluster's mean shape."""
-    shapes, count = checkpoint_counting(daily_shapes(readings))
-    if count:
+    shapes = checkpoint(daily_shapes(readings))
+    clusters = min(clusters, shapes.select("shape").distinct().count())
+    if clusters > 1:
         shapes = shapes.withColumn("features", array_to_vector("shape"))
         k_means = KMeans(predictionCol="cluster", k=clusters, maxIter=100)
         models = (k_means.setSeed(seed).fit(shapes) for seed in _SEEDS)

@@ -56,16 +56,20 @@ class DeliveredReadings:
 
         Only delivered rows are aggregated. The history streams past the winners unsorted.
         """
-        keys, origin = ["station_id", "date"], "struct(delivered_at, source_file)"
-        delivered = self.table.with_stored(rows, days).where("source_file is not null")
-        newest = Lookup(delivered.groupBy(*keys).agg(F.expr(f"max({origin}) as newest")), keys)
-
-        def current(candidates: DataFrame) -> DataFrame:
-            judged = newest.attach(candidates)
-            return judged.where(f"newest is null or newest = {origin}").drop("newest")
-
-        kept = current(self.table.read(days)) if self.table.exists() else None
-        self.table.rewrite(current(rows), days, kept=kept)
+        stored = self.table.read(days) if self.table.exists() else rows.limit(0)
+        # A file that is applied again ties with its own stored rows, and those win.
+        new, stored = (
+            part.withColumn("origin", F.struct("delivered_at", "source_file", F.lit(is_stored)))
+            for part, is_stored in ((rows, False), (stored, True))
+        )
+        keys = ["station_id", "date"]
+        delivered = new.unionByName(stored.where("source_file is not null"))
+        newest = Lookup(delivered.groupBy(*keys).agg(F.max("origin").alias("newest")), keys)
+        new, stored = (
+            newest.attach(part).where("newest is null or newest = origin").drop("newest", "origin")
+            for part in (new, stored)
+        )
+        self.table.rewrite(new, days, kept=stored)
 
     def _set_aside(self, rejected: DataFrame, unplaced: DataFrame, arrivals: Lookup) -> None:
         """Store these files' rejects under their day of arrival, instead of any from before."""

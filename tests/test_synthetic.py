@@ -1,0 +1,86 @@
+"""Generated readings: their distributions, and that they can be made again."""
+
+import datetime as dt
+
+import numpy as np
+import pandas as pd
+import pytest
+from pyspark.errors import SparkRuntimeException
+
+from hazemill.analytics import dashboard
+from hazemill.functions.clock import Period
+from hazemill.queries import enrichment
+from hazemill.rules import SCHEDULED, STANDARD
+from hazemill.schema import MEASURES, READINGS, STATIONS, TYPE_PROFILES
+from hazemill.sources import synthetic
+from hazemill.sources.datasets import Network
+from tests.compare import assert_same_rows
+from tests.networks import frame
+
+MARCH = Period(dt.date(2025, 3, 1), 28)
+
+
+@pytest.fixture(scope="module")
+def inputs(spark):
+    stations = [{"station_id": f"S{n}", "station_type": "works"} for n in range(30)]
+    profile = {"station_type": "works", "base_pm25": 55.0, "base_pm10": 80.0, "base_no2": 45.0}
+    return frame(spark, stations, STATIONS), frame(spark, [profile], TYPE_PROFILES)
+
+
+def calendar_factor(rows: pd.DataFrame, rules) -> np.ndarray:
+    time = pd.to_datetime(rows.timestamp).dt
+    return np.where(time.hour.isin(rules.rush_hours), 1.5, 1) * np.where(time.weekday > 4, 0.7, 1)
+
+
+@pytest.mark.parametrize("rules", [STANDARD, SCHEDULED], ids=lambda rules: rules.name)
+def test_every_station_hour_is_there_with_the_planned_gaps(inputs, rules):
+    readings = synthetic.generate_readings(*inputs, MARCH, rules)
+    rows = readings.toPandas()
+    assert readings.schema.simpleString() == READINGS.simpleString()
+    assert len(rows) == len(rows.groupby(["station_id", "timestamp"])) == 30 * 28 * 24
+    for measure in MEASURES:
+        rate = synthetic.MISSING_RATES[rules].get(measure, 0)
+        assert rows[measure].isna().mean() == pytest.approx(rate, rel=0.15)
+    assert dashboard.weekend_effect(readings).first().change_pct == pytest.approx(-29, abs=2)
+    uplift = dashboard.rush_hour_uplift(readings, rules.rush_hours).first().uplift_pct
+    assert uplift == pytest.approx(47, abs=3)
+
+
+def test_gaussian_noise(inputs):
+    rows = synthetic.gaussian_readings(*inputs, MARCH).toPandas()
+    noise = rows.pm25 - 55 * calendar_factor(rows, STANDARD)
+    assert (noise.mean(), noise.std(), noise.kurt()) == pytest.approx((0, 10, 0), abs=0.25)
+    assert (rows.temperature.mean(), rows.temperature.std()) == pytest.approx((22, 5), abs=0.15)
+    assert abs(noise.corr(rows.o3)) < 0.03
+    assert rows.humidity.max() == 100 and rows.o3.min() == 0
+    assert rows.pm25.equals(rows.pm25.round(2)) and rows.humidity.equals(rows.humidity.round(1))
+
+
+def test_uniform_noise(inputs):
+    rows = synthetic.uniform_readings(*inputs, MARCH).toPandas()
+    noise = rows.pm10 / (80 * calendar_factor(rows, SCHEDULED))
+    assert noise.quantile([0, 0.25, 1]).tolist() == pytest.approx([0.6, 0.8, 1.4], abs=0.01)
+    assert rows.o3.quantile([0, 0.5, 1]).tolist() == pytest.approx([20, 50, 80], abs=0.7)
+
+
+def test_a_day_is_the_same_alone_and_under_other_partitioning(inputs):
+    stations, profiles = inputs
+    day = Period(dt.date(2025, 3, 9), 1)
+    month = synthetic.generate_readings(stations, profiles, MARCH).where(day.covers())
+    alone = synthetic.generate_readings(stations.repartition(3), profiles, day)
+    assert_same_rows(alone.toArrow(), month.toArrow())
+    assert synthetic.generate_readings(stations, profiles, day, seed=1).intersect(alone).isEmpty()
+
+
+def test_a_type_without_a_profile_is_an_error(spark, inputs):
+    stations = frame(spark, [{"station_id": "S", "station_type": "harbour"}], STATIONS)
+    with pytest.raises(SparkRuntimeException, match="no profile for station type harbour"):
+        synthetic.generate_readings(stations, inputs[1], MARCH).collect()
+
+
+def test_blanking_only_removes_values(spark, sample_dir):
+    before = Network(spark, sample_dir).readings.toPandas()
+    after = enrichment.null_injection(spark, sample_dir).toPandas()
+    assert (after.isna() | (after == before)).all(axis=None)
+    blanked = (1 - after.count() / before.count()).loc[lambda shares: shares > 0]
+    assert blanked.to_dict() == pytest.approx(synthetic.MISSING_RATES[STANDARD], rel=0.15)
