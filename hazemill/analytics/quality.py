@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from hazemill.errors import DataError
 from hazemill.functions import aqi, clock
-from hazemill.functions.numeric import rounded
+from hazemill.functions.numeric import TOLERANCE, double_sql, percent, rounded
+from hazemill.operators.joins import Lookup
 from hazemill.operators.readings import per_measure, timed
 from hazemill.rules import SCHEDULED, STANDARD
 from hazemill.schema import KEY_POLLUTANTS, READING_COLUMNS
@@ -107,6 +108,29 @@ def imputation_audit(readings: DataFrame, measures: Sequence[str] = KEY_POLLUTAN
     )
 
 
+def imputation_error(readings: DataFrame) -> DataFrame:
+    """How well filling works at each station, judged on the PM2.5 values that are known.
+
+    Each is compared with the mean of the station's other values, which would have filled it had it
+    been missing. ``pct_wrong_band`` tells how often that would have changed its health band.
+    """
+    known = readings.where("pm25 is not null").select("station_id", "pm25")
+    totals = known.groupBy("station_id").agg(F.sum("pm25").alias("total"), F.count("*").alias("n"))
+    limits = [double_sql(pm25 + TOLERANCE) for pm25, _ in STANDARD.curve[1:-1]]
+    parted = " or ".join(f"(pm25 > {limit}) != (fill > {limit})" for limit in limits)
+    return (
+        Lookup(totals.where("n > 1"), ["station_id"], match_nulls=True)
+        .attach(known, "inner")
+        .withColumn("fill", F.expr("(total - pm25) / (n - 1)"))
+        .groupBy("station_id")
+        .agg(
+            F.count("*").alias("measured"),
+            F.expr("avg(abs(fill - pm25)) as mean_abs_error"),
+            percent(f"count_if({parted})", "count(*)").alias("pct_wrong_band"),
+        )
+    )
+
+
 def scoring_disagreement(readings: DataFrame) -> DataFrame:
     """How often each pair of standard and scheduled health bands occurs, by station type.
 

@@ -78,9 +78,11 @@ def pm25_map_grid(
     Distances below ``nearest_km`` count as that.
     """
     weight = 1 / F.greatest("distance", F.lit(nearest_km)) ** 2
+    # Spark takes the footprints to be as small as the station list, and might broadcast them.
+    footprints = _footprints(stations, radius_km).withColumn("weight", weight).hint("merge")
     return (
         daily_means(plausible_pm25(readings), "pm25")
-        .join(_footprints(stations, radius_km).withColumn("weight", weight), "station_id")
+        .join(footprints, "station_id")
         .groupBy("date", "lat_index", "lon_index")
         .agg(F.count("*").alias("stations"), F.expr("sum(weight * pm25) / sum(weight) as pm25"))
     )

@@ -40,11 +40,6 @@ _STREAMS = {
     "rolling": (districts.RollingLevels, ("stations",)),
     "advisories": (districts.Advisories, ("stations",)),
 }
-_WRITERS = {
-    "parquet": exports.write_parquet,
-    "csv": exports.write_csv,
-    "json": exports.write_json_records,
-}
 
 # How each parameter of a command is given. One without a default is a required option.
 _OPTIONS = {
@@ -65,7 +60,7 @@ _OPTIONS = {
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "see the command list-queries"},
     "statement": {"help": "Spark SQL"},
     "output": {"help": "write the result to a subfolder of this, instead of showing it"},
-    "output_format": {"choices": _WRITERS},
+    "output_format": {"choices": exports.WRITERS},
 }
 
 
@@ -175,7 +170,7 @@ def query(
 ) -> DataFrame | None:
     """Run a ready-made query."""
     result = all_queries()[name](data.spark, data.folder)
-    return _WRITERS[output_format](result, f"{output}/{name}") if output else result
+    return exports.WRITERS[output_format](result, f"{output}/{name}") if output else result
 
 
 def sql(statement: str, warehouse: Warehouse) -> DataFrame:

@@ -6,4 +6,4 @@ class DataError(ValueError):
 
 
 class TableNotReady(RuntimeError):
-    """A stored table was never written, or the job that replaces it did not finish."""
+    """A stored table is missing, unfinished, or out of step with the job that keeps it."""

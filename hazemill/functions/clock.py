@@ -34,6 +34,11 @@ def second_number(time: str = "timestamp") -> Column:
     return F.expr(f"cast({time} - {_EPOCH} as bigint)")
 
 
+def in_seconds(interval: Column) -> Column:
+    """The difference of two times in seconds, with their fractions."""
+    return interval.cast("decimal(19, 6)").cast("double")
+
+
 def hour_number(time: str = "timestamp") -> Column:
     """The clock hour of a time, counted from 1970."""
     return F.expr(f"unix_date(cast({time} as date)) * 24 + hour({time})")

@@ -1,17 +1,20 @@
 """Comparing stations by the shape of their PM2.5 over the day, whatever their level."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.operators.readings import plausible_pm25, timed
 from hazemill.operators.similarity import THOROUGHNESS, nearest_vectors
+from hazemill.session import together
 from hazemill.storage.scratch import checkpoint
 
 _HOURS = range(24)
-# K-means can settle in a poor solution, so it is started from each of these seeds.
-_SEEDS = (1, 2, 3)
+# K-means can settle in a poor solution, so it is run from all of these seeds at once.
+_SEEDS = range(6)
 
 
 def daily_shapes(readings: DataFrame) -> DataFrame:
@@ -45,9 +48,7 @@ def shape_clusters(readings: DataFrame, clusters: int = 5) -> DataFrame:
     clusters = min(clusters, shapes.select("shape").distinct().count())
     if clusters > 1:
         shapes = shapes.withColumn("features", array_to_vector("shape"))
-        k_means = KMeans(predictionCol="cluster", k=clusters, maxIter=100)
-        models = (k_means.setSeed(seed).fit(shapes) for seed in _SEEDS)
-        members = min(models, key=lambda model: model.summary.trainingCost).transform(shapes)
+        members = _best_k_means(shapes, clusters).transform(shapes)
     else:
         members = shapes.withColumn("cluster", F.lit(0))
     mean_shape = f"array({', '.join(f'avg(shape[{hour}])' for hour in _HOURS)}) as centre"
@@ -56,3 +57,9 @@ def shape_clusters(readings: DataFrame, clusters: int = 5) -> DataFrame:
     return members.join(F.broadcast(centres), "cluster").selectExpr(
         "station_id", "cluster", f"sqrt({squares}) as distance"
     )
+
+
+def _best_k_means(features: DataFrame, clusters: int) -> KMeansModel:
+    starts = (KMeans(predictionCol="cluster", k=clusters, maxIter=100, seed=s) for s in _SEEDS)
+    models = together(features.sparkSession, *(partial(start.fit, features) for start in starts))
+    return min(models, key=lambda model: model.summary.trainingCost)

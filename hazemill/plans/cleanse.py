@@ -12,6 +12,7 @@ from hazemill.functions import clock
 from hazemill.operators import profiles
 from hazemill.operators.readings import as_declared, timed
 from hazemill.schema import MEASURES
+from hazemill.session import together
 from hazemill.sources.specs import MeasureSpec
 from hazemill.storage.tables import Table
 from hazemill.storage.warehouse import Warehouse
@@ -28,8 +29,11 @@ def quarantine_faults(
     """
     judged = add_faults(as_declared(readings), specs)
     sound, quarantine = warehouse.table("sound_readings"), warehouse.table("quarantined_readings")
-    sound.replace(judged.where("faults = ''").drop("faults"))
-    quarantine.replace(judged.where("faults != ''"))
+    together(
+        warehouse.spark,
+        lambda: sound.replace(judged.where("faults = ''").drop("faults")),
+        lambda: quarantine.replace(judged.where("faults != ''")),
+    )
     total, kept, held = readings.count(), sound.read().count(), quarantine.read().count()
     if kept + held != total:
         raise DataError(f"{kept} sound and {held} quarantined rows do not add up to {total}")

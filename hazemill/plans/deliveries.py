@@ -9,6 +9,7 @@ from hazemill.functions import clock
 from hazemill.operators.joins import Lookup
 from hazemill.operators.readings import add_date, as_declared
 from hazemill.schema import READING_COLUMNS
+from hazemill.session import together
 from hazemill.sources import extracts
 from hazemill.storage.tables import Day, days_of
 from hazemill.storage.warehouse import Warehouse
@@ -39,12 +40,15 @@ class DeliveredReadings:
         with extracts.held(extracts.parse_contents(deliveries)) as parsed:
             lines = add_date(extracts.accepted(parsed, "file_name"))
             placed = F.expr("station_id is not null and date is not null")
-            self._set_aside(extracts.rejected(parsed), lines.where(~placed), arrivals)
             rows = arrivals.attach(lines.where(placed)).selectExpr(
                 *READING_COLUMNS, "file_name as source_file", "delivered_at", "date"
             )
             days = days_of(lines.where(placed))
-            self._merge(rows, days)
+            together(
+                self.table.spark,
+                lambda: self._merge(rows, days),
+                lambda: self._set_aside(extracts.rejected(parsed), lines.where(~placed), arrivals),
+            )
         log.info("merged deliveries into %d days of %s", len(days), self.table.folder)
 
     def read(self) -> DataFrame:

@@ -1,5 +1,6 @@
-"""The two end-to-end jobs, from a folder of CSV extracts to published and exported analytics.
+"""The two end-to-end jobs, from CSV extracts to published and exported analytics.
 
+Their ``source`` is a folder of extracts, or readings that are first written as one.
 Both refresh everything: a new reading moves its station's mean, and with it every value that
 was ever filled for that station.
 """
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from hazemill.analytics.quality import reconcile_layers
 from hazemill.errors import DataError
-from hazemill.plans import load, transform, validate
+from hazemill.plans import extract, load, transform, validate
 from hazemill.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -21,17 +22,19 @@ RETRIES = 3
 RETRY_DELAY_SECONDS = 300.0
 
 
-def run_standard(folder: str, warehouse: Warehouse, strict: bool = False) -> DataFrame:
+def run_standard(source: str | DataFrame, warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Load the extracts, transform them under the standard rules and return the network summary.
 
     Every output is replaced, so running it again, also after a stop, gives the same outputs.
     """
-    load.load_declared(folder, warehouse, strict)
-    return transform.transform_standard(load.raw_table(warehouse).read(), warehouse, strict).summary
+    _extract(source, warehouse)
+    load.load_declared(_folder(source, warehouse), warehouse, strict)
+    raw = load.raw_table(warehouse).read()
+    return transform.transform_standard(raw, warehouse, strict).summary
 
 
 def run_scheduled(
-    folder: str,
+    source: str | DataFrame,
     warehouse: Warehouse,
     run_id: str,
     strict: bool = False,
@@ -42,8 +45,9 @@ def run_scheduled(
     ``run_id`` names the run, usually by its date. Starting the same run again skips the stages
     that it has finished, unless another run has used the warehouse since.
     """
-    raw = load.raw_table(warehouse)
+    raw, folder = load.raw_table(warehouse), _folder(source, warehouse)
     stages = {
+        "extract": lambda: _extract(source, warehouse),
         "load": lambda: load.load_inferred(folder, warehouse, strict, keep_text=True),
         "transform": lambda: transform.transform_scheduled(raw.read(), warehouse, strict),
         "validate": lambda: validate.validate_layers(warehouse, strict=True),
@@ -62,6 +66,15 @@ def run_scheduled(
     return reconcile_layers(raw.read(), transform.enriched_table(warehouse).read())
 
 
+def _extract(source: str | DataFrame, warehouse: Warehouse) -> None:
+    if isinstance(source, DataFrame):
+        extract.write_extract(source, warehouse)
+
+
+def _folder(source: str | DataFrame, warehouse: Warehouse) -> str:
+    return extract.extract_folder(warehouse) if isinstance(source, DataFrame) else source
+
+
 def _with_retries(name: str, stage: Callable[[], object], delay: float) -> None:
     """Run a stage, and run it again after any failure that waiting might cure."""
     for retries_left in range(RETRIES, -1, -1):

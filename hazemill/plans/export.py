@@ -1,12 +1,14 @@
 """Export: hand the enriched readings and their summaries to other tools as Parquet and JSON."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazemill.session import together
 from hazemill.storage import exports
+from hazemill.storage.scratch import checkpoint
 from hazemill.storage.warehouse import Warehouse
 
 ENRICHED = "enriched_readings"
@@ -23,16 +25,15 @@ def export_readings(warehouse: Warehouse, enriched: DataFrame) -> DataFrame:
     return warehouse.spark.read.schema(enriched.schema).parquet(folder).select(*enriched.columns)
 
 
-def export_as_parquet(warehouse: Warehouse, datasets: Mapping[str, DataFrame]) -> None:
-    """Export each dataset as Parquet under its name."""
-    for name, rows in datasets.items():
-        exports.write_parquet(rows, warehouse.export_path("parquet", name))
+def export_datasets(warehouse: Warehouse, datasets: Mapping[str, DataFrame], *formats: str) -> None:
+    """Export each dataset under its name in all the given formats, computing it only once."""
 
+    def export(name: str, rows: DataFrame) -> None:
+        rows = checkpoint(rows) if len(formats) > 1 else rows
+        for file_format in formats:
+            exports.WRITERS[file_format](rows, warehouse.export_path(file_format, name))
 
-def export_as_json(warehouse: Warehouse, datasets: Mapping[str, DataFrame]) -> None:
-    """Export each dataset under its name as JSON arrays of row objects, keeping its order."""
-    for name, rows in datasets.items():
-        exports.write_json_records(rows, warehouse.export_path("json", name))
+    together(warehouse.spark, *(partial(export, *dataset) for dataset in datasets.items()))
 
 
 def export_network_summary(warehouse: Warehouse, summary: DataFrame) -> DataFrame:

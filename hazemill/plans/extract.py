@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hazemill.functions import clock
 from hazemill.operators.readings import as_declared, parse_times
 from hazemill.schema import READINGS
+from hazemill.session import together
 from hazemill.storage import exports
 from hazemill.storage.warehouse import Warehouse
 
@@ -45,9 +46,11 @@ def write_extract(
     if date is not None:
         day = clock.Period(clock.parse_date(date), 1)
         rows = rows.where(day.covers() & clock.real_time().isNotNull())
-    exports.write_csv(rows, extract_folder(warehouse))
-    report = _describe(rows)
-    log.info("wrote %s: %s", extract_folder(warehouse), report)
+    folder = extract_folder(warehouse)
+    _, report = together(
+        warehouse.spark, lambda: exports.write_csv(rows, folder), lambda: _describe(rows)
+    )
+    log.info("wrote %s: %s", folder, report)
     return report
 
 

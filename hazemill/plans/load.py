@@ -4,14 +4,16 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hazemill.analytics.quality import null_audit
 from hazemill.errors import DataError
 from hazemill.functions.fields import number_sql, numeric_sql, quoted_name
 from hazemill.schema import READING_COLUMNS, READINGS, TEXT_COLUMNS
+from hazemill.session import together
 from hazemill.sources import extracts
 from hazemill.storage import exports
 from hazemill.storage.tables import Table
@@ -132,13 +134,20 @@ def _store(
     warehouse: Warehouse, parsed: DataFrame, snapshot: DataFrame, rows: DataFrame
 ) -> LoadReport:
     raw, rejects = raw_table(warehouse), rejects_table(warehouse)
-    rejects.replace(extracts.rejected(parsed))
-    exports.write_parquet(snapshot, snapshot_folder(warehouse))
-    raw.replace(rows)
+
+    def store_rows() -> Row:
+        raw.replace(rows)
+        return null_audit(raw.read(), "row_count", "incomplete_rows", "null_cells").first()
+
+    def store_rejects() -> Row:
+        rejects.replace(extracts.rejected(parsed))
+        counts = (f"count_if(scope = '{scope}')" for scope in ("file", "line"))
+        return rejects.read().selectExpr(*counts).first()
+
+    store_snapshot = partial(exports.write_parquet, snapshot, snapshot_folder(warehouse))
+    loaded, refused, _ = together(warehouse.spark, store_rows, store_rejects, store_snapshot)
     warehouse.publish_table(raw)
-    loaded = null_audit(raw.read(), "row_count", "incomplete_rows", "null_cells").first()
-    refused = rejects.read().selectExpr("count_if(scope = 'file')", "count_if(scope = 'line')")
-    report = LoadReport(*loaded, *refused.first())
+    report = LoadReport(*loaded, *refused)
     log.info("loaded %s: %s", raw.folder, report)
     return report
 

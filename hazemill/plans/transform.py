@@ -14,7 +14,7 @@ from hazemill.operators.enrich import enrich
 from hazemill.operators.readings import as_declared
 from hazemill.plans import export
 from hazemill.rules import SCHEDULED, STANDARD
-from hazemill.storage.scratch import checkpoint
+from hazemill.session import together
 from hazemill.storage.tables import Table
 from hazemill.storage.warehouse import Warehouse
 
@@ -66,12 +66,13 @@ def transform_standard(
     table = enriched_table(warehouse)
     table.replace(enrich(raw, STANDARD))
     views = publish_views(warehouse, summaries.STANDARD_VIEWS)
-    datasets = {name: checkpoint(rows) for name, rows in views.items()}
-    export.export_readings(warehouse, table.read())
-    export.export_as_parquet(warehouse, datasets)
-    export.export_as_json(warehouse, datasets)
     summary = summaries.network_summary_of_enriched(table.read())
-    saved = export.export_network_summary(warehouse, summary)
+    *_, saved = together(
+        warehouse.spark,
+        lambda: export.export_readings(warehouse, table.read()),
+        lambda: export.export_datasets(warehouse, views, "parquet", "json"),
+        lambda: export.export_network_summary(warehouse, summary),
+    )
     if quality.null_audit(raw, _GAPS).first()[0] != check.rows_with_gaps:
         raise DataError("the raw table changed while it was being transformed")
     return TransformResult(check, saved)

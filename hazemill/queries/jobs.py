@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from hazemill.analytics import summaries
 from hazemill.functions import aqi
 from hazemill.operators.enrich import enrich, score
-from hazemill.operators.readings import as_declared
-from hazemill.plans import elt, export, extract, load, transform, validate
+from hazemill.plans import elt, export, extract, load, transform
 from hazemill.rules import SCHEDULED
 from hazemill.sources import extracts, landing
 from hazemill.sources.datasets import Network
+from hazemill.storage import exports
 from hazemill.storage.warehouse import Warehouse
 
 
@@ -74,6 +74,13 @@ def load_raw_declared(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.raw_table(warehouse).read()
 
 
+def parquet_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot that a load exports, with the extracts' extra columns."""
+    folder, warehouse = _landed(spark, data_dir)
+    load.load_declared(folder, warehouse)
+    return spark.read.parquet(load.snapshot_folder(warehouse))
+
+
 def load_raw_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the raw table after loading whatever the delivered extracts hold."""
     folder, warehouse = _landed(spark, data_dir)
@@ -110,22 +117,12 @@ def view_publish(spark: SparkSession, data_dir: str, view: str = "daily_stats")
     return transform.publish_views(warehouse, summaries.STANDARD_VIEWS)[view]
 
 
-def validate_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both layers' rows by date, when the raw one has taken in the live feed since the transform."""
-    network, warehouse = Network(spark, data_dir), Warehouse.scratch(spark, "validate")
-    raw = load.raw_table(warehouse)
-    raw.replace(network.readings)
-    transform.enriched_table(warehouse).replace(enrich(raw.read(), SCHEDULED))
-    raw.append(as_declared(network.messages.distinct()))
-    return validate.validate_layers(warehouse).by_date
-
-
 def parquet_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports the enriched readings and their summaries as Parquet; gives a manifest by date."""
     warehouse = Warehouse.scratch(spark, "export")
     exported = export.export_readings(warehouse, enrich(Network(spark, data_dir).readings))
     datasets = {view.name: view.of_enriched(exported) for view in summaries.STANDARD_VIEWS}
-    export.export_as_parquet(warehouse, datasets)
+    export.export_datasets(warehouse, datasets, "parquet")
     return export.parquet_manifest(exported)
 
 
@@ -133,10 +130,18 @@ def json_records_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports the three standard summaries as JSON arrays; gives a manifest of the files."""
     readings, warehouse = Network(spark, data_dir).readings, Warehouse.scratch(spark, "export")
     datasets = {view.name: view.of_raw(readings) for view in summaries.STANDARD_VIEWS}
-    export.export_as_json(warehouse, datasets)
+    export.export_datasets(warehouse, datasets, "json")
     return export.json_manifest(warehouse, list(datasets))
 
 
+def json_records_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summary, written as JSON arrays and read back."""
+    daily = summaries.DAILY_STATS.of_raw(Network(spark, data_dir).readings)
+    folder = Warehouse.scratch(spark, "export").export_path("json", summaries.DAILY_STATS.name)
+    exports.write_json_records(daily, folder)
+    return exports.read_json(spark, folder, daily.schema)
+
+
 def column_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table of scored readings, after the health band was added to it."""
     table = Warehouse.scratch(spark, "backfill").table("scored_readings")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazemill.analytics import quality, sensors
+from hazemill.analytics import arrivals, quality, sensors
 from hazemill.functions.clock import Period
 from hazemill.operators.enrich import enrich, score
 from hazemill.plans import cleanse
@@ -61,6 +61,22 @@ def extract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.extract_profile(extracts.parse_contents(Network(spark, data_dir).deliveries))
 
 
+def delivery_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each district's extract for each date was in time for the next morning's run."""
+    network = Network(spark, data_dir)
+    return arrivals.delivery_timeliness(network.deliveries, network.stations)
+
+
+def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How promptly each station's live messages arrive, and how many come twice."""
+    return arrivals.feed_latency(Network(spark, data_dir).messages)
+
+
+def imputation_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each station's mean is from the PM2.5 values that it would stand in for."""
+    return quality.imputation_error(Network(spark, data_dir).readings)
+
+
 def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each station's values are filled in, and with what."""
     return quality.imputation_audit(Network(spark, data_dir).readings)

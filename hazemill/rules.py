@@ -41,6 +41,10 @@ UNHEALTHY_PM25 = 55.4
 PLAUSIBLE_PM25 = (0.0, 1000.0)
 # A day, or any 24 hours, needs values in this many clock hours for its mean to be reported.
 VALID_DAY_HOURS = 18
+# A live message is late if it arrives more than this many hours after its reading.
+GRACE_HOURS = 2
+# The hour of the day at which the scheduled job is meant to run.
+DAILY_RUN_HOUR = 6
 
 # Nominal effect of the calendar on traffic-borne pollutants.
 RUSH_FACTOR = 1.5

@@ -1,7 +1,10 @@
-"""The Spark session for the command line, and the library's own tuning settings."""
+"""The Spark session, the library's own tuning settings, and running actions side by side."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -35,3 +38,13 @@ _DEFAULTS = {
 def build_session(name: str = "hazemill", settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's preferred settings. Any other session works as well."""
     return SparkSession.builder.appName(name).config(map=_DEFAULTS | (settings or {})).getOrCreate()
+
+
+def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at once, so that small ones do not leave executors idle.
+
+    Returns their results in order. If one fails, the others finish before its error is raised.
+    """
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

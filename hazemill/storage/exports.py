@@ -82,3 +82,6 @@ def write_json_object(row: DataFrame, folder: str) -> None:
 def read_json(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read back the rows of either kind of JSON export."""
     return spark.read.schema(schema).json(folder, multiLine=True, mode="FAILFAST")
+
+
+WRITERS = {"parquet": write_parquet, "csv": write_csv, "json": write_json_records}

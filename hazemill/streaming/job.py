@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from hazemill.errors import TableNotReady
 from hazemill.schema import MESSAGES
 from hazemill.storage.tables import no_rows
 from hazemill.storage.warehouse import Warehouse
@@ -84,7 +85,10 @@ class TableJob(StreamJob):
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
         self.table.recover()
-        if batch > self.table.last_batch():
+        stored = self.table.last_batch()
+        if batch < stored:
+            raise TableNotReady(f"{self.name} is ahead of its stream; was the checkpoint lost?")
+        if batch > stored:
             self.merge(rows, batch)
 
     def catch_up(self, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

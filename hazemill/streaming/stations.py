@@ -8,8 +8,9 @@ from hazemill.functions import aqi, clock
 from hazemill.operators import runs, tallies
 from hazemill.operators.enrich import score
 from hazemill.operators.readings import timed
-from hazemill.rules import UNHEALTHY_PM25
+from hazemill.rules import GRACE_HOURS, UNHEALTHY_PM25
 from hazemill.schema import READINGS
+from hazemill.session import together
 from hazemill.storage.ledger import MessageLedger
 from hazemill.storage.scratch import checkpoint
 from hazemill.storage.tables import days_of
@@ -26,7 +27,7 @@ class HourlyStats(TableJob):
 
     name = "live_hourly_stats"
 
-    def __init__(self, warehouse: Warehouse, grace_hours: int = 2) -> None:
+    def __init__(self, warehouse: Warehouse, grace_hours: int = GRACE_HOURS) -> None:
         super().__init__(warehouse)
         self.grace_hours = grace_hours
         self._counted = MessageLedger(
@@ -47,8 +48,11 @@ class HourlyStats(TableJob):
         )
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        self._diverted.admit(rows.where("reason is not null"), batch)
-        fresh, days = self._counted.admit(rows.where("reason is null"), batch)
+        (fresh, days), _ = together(
+            rows.sparkSession,
+            lambda: self._counted.admit(rows.where("reason is null"), batch),
+            lambda: self._diverted.admit(rows.where("reason is not null"), batch),
+        )
         added = fresh.select(
             "date",
             "station_id",

@@ -21,7 +21,7 @@ def test_deliveries_in_reverse_with_a_stop_and_a_repeat(spark, awkward_dir, ware
     network, job = Network(spark, awkward_dir), DeliveredReadings(warehouse)
     early, late = network.deliveries.where("file_name < 'p'"), network.deliveries.where("file_name > 'e'")
     job.start_from(network.readings)
-    with stopping(Location, "write_json", call=2, after=True):
+    with stopping(job.table, "recover", call=2):
         job.apply(late)
     job.start_from(network.readings)
     for files in (late, early, early):

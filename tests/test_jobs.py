@@ -3,6 +3,7 @@
 import datetime as dt
 import gzip
 import json
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from hazemill.errors import DataError
 from hazemill.plans import cleanse, elt, extract, load, transform, validate
+from hazemill.queries import jobs
+from hazemill.queries.sql import statement
 from hazemill.schema import READING_COLUMNS
 from hazemill.session import WHOLE_FILE_BYTES
 from hazemill.sources.datasets import Network
@@ -17,6 +20,7 @@ from hazemill.sources.specs import read_specs
 from hazemill.storage import exports
 from hazemill.storage.files import Location
 from hazemill.storage.warehouse import Warehouse
+from tests.compare import assert_same_rows, run_sql
 from tests.faults import stopping
 from tests.networks import HEADER, frame, line, reading
 
@@ -103,6 +107,18 @@ def test_the_standard_job_publishes_and_exports_everything_after_a_stop(spark, w
     assert sorted(day.name for day in days) == ["date=2025-11-01", "date=2025-11-02"]
 
 
+@pytest.mark.parametrize("job", [elt.run_standard, partial(elt.run_scheduled, run_id="monday")])
+def test_a_job_can_begin_by_extracting_readings(spark, warehouse, job):
+    assert job(frame(spark, [reading("A", 0, 6.0), reading("A", 1)]), warehouse).first()[0] == 2
+
+
+def test_the_snapshot_holds_the_loaded_rows_and_all_columns(spark, awkward_dir):
+    snapshot = jobs.parquet_snapshot(spark, awkward_dir).toArrow()
+    assert snapshot.column_names[11:] == ["PM25_", "a.b c", "note", "unused", "volts"]
+    loaded = run_sql(statement("load_raw_declared"), awkward_dir)
+    assert_same_rows(snapshot.select(READING_COLUMNS), loaded)
+
+
 def test_tables_and_views_can_be_published_to_the_catalog(spark, tmp_path, landing):
     warehouse = Warehouse(spark, str(tmp_path / "root"), database="air")
     elt.run_standard(str(landing), warehouse)

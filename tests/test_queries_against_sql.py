@@ -11,6 +11,7 @@ QUERIES = all_queries()
 # The queries whose statement is not named after them.
 STATEMENTS = {name: name for name in QUERIES if sql.exists(name)} | {
     "csv_scan": "accepted_lines",
+    "json_records_sink": "daily_stats",
     "stream_extract_ingest": "accepted_lines",
     "table_materialize": "transform_standard",
     "view_publish": "daily_stats",
@@ -19,6 +20,7 @@ REFUSE_EMPTY = {
     "row_count_check": DataError,
     "transform_standard": DataError,
     "csv_scan": FileNotFoundError,
+    "parquet_snapshot": FileNotFoundError,
     "load_raw_declared": FileNotFoundError,
     "load_raw_inferred": FileNotFoundError,
     "elt_standard": FileNotFoundError,
