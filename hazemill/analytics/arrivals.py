@@ -32,7 +32,9 @@ def delivery_timeliness(
         )
         .withColumn("delay", clock.in_seconds(delay))
         .selectExpr(
-            "* except (delay)", f"{status} as status", "if(delay < 0, 0, delay) / 3600 as hours_late"
+            "* except (delay)",
+            f"{status} as status",
+            "if(delay < 0, 0, delay) / 3600 as hours_late",
         )
     )
 

@@ -29,7 +29,8 @@ from hazemill.storage.scratch import checkpoint
 
 
 def _one_decimal_sql(value: str, suffix: str = "") -> str:
-    return f"if({value} is null, null, format_string('%.1f', {rounded_sql(value, 1)}) || '{suffix}')"
+    text = f"format_string('%.1f', {rounded_sql(value, 1)}) || '{suffix}'"
+    return f"if({value} is null, null, {text})"
 
 
 def kpi_cards(readings: DataFrame) -> DataFrame:
@@ -101,7 +102,8 @@ def category_distribution(readings: DataFrame) -> DataFrame:
 def station_report(readings: DataFrame) -> DataFrame:
     """The station summary as it is displayed, in station order."""
     initial = "left(station_type, 1)"
-    label = f"if({initial} between 'a' and 'z', upper({initial}), {initial}) || substr(station_type, 2)"
+    capital = f"if({initial} between 'a' and 'z', upper({initial}), {initial})"
+    label = f"{capital} || substr(station_type, 2)"
     return (
         filled_tallies(readings, ["station_id", "station_type"])
         .selectExpr(

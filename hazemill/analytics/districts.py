@@ -61,7 +61,8 @@ def background_increment(
     listed = stations.select("station_id", "district_id", "station_type")
     days = checkpoint(station_days(readings, "avg(pm25)", "pm25").join(listed, "station_id"))
     keys = ["district_id", "date"]
-    means = F.expr(f"array({', '.join(f'avg(hours[{hour}])' for hour in range(24))}) as backgrounds")
+    hourly = ", ".join(f"avg(hours[{hour}])" for hour in range(24))
+    means = F.expr(f"array({hourly}) as backgrounds")
     return (
         Lookup(days.where(is_background).groupBy(*keys).agg(means), keys)
         .attach(days.where(~is_background), "inner")
@@ -97,7 +98,9 @@ def traffic_restriction_effect(
     day = [f"hours[{hour}]" for hour in range(24)]
     rush = [day[hour] for hour in rush_hours]
     calm = [hour for hour in day if hour not in rush]
-    uplift = F.when(~clock.is_weekend("date"), F.expr(f"{row_mean_sql(rush)} - {row_mean_sql(calm)}"))
+    uplift = F.when(
+        ~clock.is_weekend("date"), F.expr(f"{row_mean_sql(rush)} - {row_mean_sql(calm)}")
+    )
     by_station = (
         station_days(plausible_pm25(readings), "avg(pm25)")
         .withColumns({"uplift": uplift, "rush_hours": F.expr(row_count_sql(rush))})

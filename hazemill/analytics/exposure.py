@@ -46,7 +46,9 @@ def rolling_24h_aqi(readings: DataFrame) -> DataFrame:
     last_day = f"over ({_STATION_HOURS} range 23 preceding)"
     return (
         hourly_means(readings, "pm25")
-        .selectExpr("*", f"int(count(*) {last_day}) as hours_present", f"avg(pm25) {last_day} as mean")
+        .selectExpr(
+            "*", f"int(count(*) {last_day}) as hours_present", f"avg(pm25) {last_day} as mean"
+        )
         .withColumn("avg_pm25_24h", F.expr(f"if(hours_present >= {VALID_DAY_HOURS}, mean, null)"))
         .select(
             "station_id",
@@ -84,7 +86,9 @@ def nowcast_pm25(readings: DataFrame, hours: int = 12, min_weight: float = 0.5)
     unless one of the two hours before has a value too.
     """
     steps = range(hours)
-    ages = (f"hour_number - lag(hour_number, {i}) over ({_STATION_HOURS}) as age_{i}" for i in steps)
+    ages = (
+        f"hour_number - lag(hour_number, {i}) over ({_STATION_HOURS}) as age_{i}" for i in steps
+    )
     lagged = (f"lag(pm25, {i}) over ({_STATION_HOURS}) as pm25_{i}" for i in steps)
     recent = ", ".join(f"if(age_{i} < {hours}, pm25_{i}, null)" for i in steps)
     steadiness = f"coalesce(try_divide(least({recent}), greatest({recent})), 1D)"
@@ -108,7 +112,8 @@ def nowcast_pm25(readings: DataFrame, hours: int = 12, min_weight: float = 0.5)
 def multi_pollutant_index(readings: DataFrame, specs: Mapping[str, MeasureSpec]) -> DataFrame:
     """Each reading's highest index over all measures with breakpoints, and which one gives it."""
     curves = {name: spec.curve for name, spec in specs.items() if spec.curve}
-    indexes = (f"{aqi.index_sql(m, curves[m]) if m in curves else 'double(null)'} as {m}" for m in MEASURES)
+    formulas = {m: aqi.index_sql(m, curve) for m, curve in curves.items()}
+    indexes = (f"{formulas.get(m, 'double(null)')} as {m}" for m in MEASURES)
     leaders = (f"when {m} >= overall_index - {TOLERANCE} then '{m}'" for m in sorted(MEASURES))
     return (
         readings.selectExpr("station_id", "timestamp", *indexes)
@@ -132,7 +137,7 @@ def limit_exceedances(readings: DataFrame, specs: Mapping[str, MeasureSpec]) ->
         .groupBy("station_id", clock.hour_number().alias("hour_number"))
         .agg(*(F.avg(m).alias(m) for m in measures))
         .groupBy("station_id", F.expr("floor(hour_number / 24) as day"))
-        .agg(*(F.expr(f"if(count({m}) >= {VALID_DAY_HOURS}, avg({m}), null) as {m}") for m in measures))
+        .agg(*(F.when(F.count(m) >= VALID_DAY_HOURS, F.avg(m)).alias(m) for m in measures))
         .selectExpr("*", *(f"{limits.get(m, 'double(null)')} as {m}_limit" for m in measures))
     )
     keys = ["station_id", "measure_name"]
@@ -164,7 +169,11 @@ def pollution_episodes(readings: DataFrame, min_hours: int = 3) -> DataFrame:
         .agg(F.expr(f"min({peak}) as peak"))
         .withColumn("episode", consecutive_run(["station_id"], "hour_number"))
         .groupBy("station_id", "episode")
-        .agg(F.min("hour_number").alias("start"), F.count("*").alias("hours"), F.min("peak").alias("peak"))
+        .agg(
+            F.min("hour_number").alias("start"),
+            F.count("*").alias("hours"),
+            F.min("peak").alias("peak"),
+        )
         .where(F.col("hours") >= min_hours)
         .select(
             "station_id",

@@ -178,7 +178,8 @@ def station_registry_check(readings: DataFrame, stations: DataFrame) -> DataFram
 
     An unlisted id gets a ``likely_id`` if it is a listed one but for padding or lower case.
     """
-    reported = readings.where("station_id is not null").groupBy("station_id", "station_type").count()
+    identified = readings.where("station_id is not null")
+    reported = identified.groupBy("station_id", "station_type").count()
     listed = stations.selectExpr("station_id", "station_type as listed_type", "true as listed")
     letters = "abcdefghijklmnopqrstuvwxyz"
     tidy_id = f"translate(trim(station_id), '{letters}', '{letters.upper()}')"
@@ -205,7 +206,9 @@ def station_registry_check(readings: DataFrame, stations: DataFrame) -> DataFram
 
 def transform_stats(enriched: DataFrame) -> DataFrame:
     """One row with the number of enriched readings and their mean index."""
-    return enriched.agg(F.count("*").alias("total_records"), rounded("avg(aqi)", 2).alias("avg_aqi"))
+    return enriched.agg(
+        F.count("*").alias("total_records"), rounded("avg(aqi)", 2).alias("avg_aqi")
+    )
 
 
 def reconcile_layers(raw: DataFrame, enriched: DataFrame, by_date: bool = False) -> DataFrame:
@@ -216,7 +219,9 @@ def reconcile_layers(raw: DataFrame, enriched: DataFrame, by_date: bool = False)
     raw_rows = raw.select(
         clock.real_time().cast("date").alias("date"), F.lit(True).alias("is_raw"), *WATCHED
     )
-    enriched_rows = enriched.select(clock.date_of().alias("date"), F.lit(False).alias("is_raw"), "aqi")
+    enriched_rows = enriched.select(
+        clock.date_of().alias("date"), F.lit(False).alias("is_raw"), "aqi"
+    )
     raw_nulls = [f"count_if(is_raw and {name} is null)" for name in WATCHED]
     return (
         raw_rows.unionByName(enriched_rows, allowMissingColumns=True)

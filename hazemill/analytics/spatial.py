@@ -28,7 +28,7 @@ def neighbour_check(
 
     A ``ratio`` far from 1 points to a biased instrument or a local source.
     """
-    means = readings.where("pm25 is not null").groupBy("station_id").agg(F.avg("pm25").alias("avg_pm25"))
+    means = readings.groupBy("station_id").agg(F.avg("pm25").alias("avg_pm25")).dropna()
     points = means.join(_positions(stations), "station_id")
     median = "(get(levels, int((size(levels) - 1) / 2)) + get(levels, int(size(levels) / 2))) / 2"
     return (
@@ -63,7 +63,9 @@ def _footprints(stations: DataFrame, radius_km: float) -> DataFrame:
         .withColumn("width", F.expr(width))
         .withColumn("lat_index", F.expr(f"explode(sequence(int({south}), int({north})))"))
         .withColumn("unwrapped", F.expr(f"explode(sequence(int({west}), int({east})))"))
-        .withColumn("lon_index", F.expr(f"pmod(unwrapped + {circle // 2}, {circle}) - {circle // 2}"))
+        .withColumn(
+            "lon_index", F.expr(f"pmod(unwrapped + {circle // 2}, {circle}) - {circle // 2}")
+        )
         .select("station_id", "lat_index", "lon_index", distance.alias("distance"))
         .where(F.col("distance") <= radius_km)
     )
@@ -88,7 +90,9 @@ def pm25_map_grid(
     )
 
 
-def regional_episodes(readings: DataFrame, stations: DataFrame, radius_km: float = 10.0) -> DataFrame:
+def regional_episodes(
+    readings: DataFrame, stations: DataFrame, radius_km: float = 10.0
+) -> DataFrame:
     """Each unhealthy station-day with the regional episode that it belongs to.
 
     An episode spreads from a station-day to those within the radius on the same or an adjacent

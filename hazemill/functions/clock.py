@@ -111,7 +111,8 @@ class Period:
 
     def dates(self) -> Column:
         """A generator that repeats a row for each date of the period."""
-        return F.expr(f"explode(transform(sequence(0, {self.days - 1}), n -> date'{self.start}' + n))")
+        dates = f"transform(sequence(0, {self.days - 1}), n -> date'{self.start}' + n)"
+        return F.explode(F.expr(dates))
 
     def covers(self, text: str = "timestamp") -> Column:
         """Whether a real time, still written as text, lies in the period.

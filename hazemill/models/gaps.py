@@ -43,7 +43,9 @@ class GapModel:
         known = plausible_pm25(readings).where("pm25 > 0")
         levels = (F.expr(f"avg(ln({m})) as level_{m}") for m in POLLUTANTS)
         stations = Lookup(known.groupBy("station_id").agg(*levels), ["station_id"])
-        overall = stations.table.selectExpr(*(f"coalesce(avg(level_{m}), 0D) as {m}" for m in POLLUTANTS))
+        overall = stations.table.selectExpr(
+            *(f"coalesce(avg(level_{m}), 0D) as {m}" for m in POLLUTANTS)
+        )
         network = overall.first().asDict()
         examples = _add_features(known, stations, network)
         return cls(stations, network, LinearModel.fit(examples, "ln(pm25) - level_pm25", _FEATURES))
@@ -68,7 +70,9 @@ class GapModel:
 
 
 def _add_features(readings: DataFrame, stations: Lookup, network: dict[str, float]) -> DataFrame:
-    levels = {f"level_{m}": F.expr(f"coalesce(level_{m}, {double_sql(network[m])})") for m in POLLUTANTS}
+    levels = {
+        f"level_{m}": F.expr(f"coalesce(level_{m}, {double_sql(network[m])})") for m in POLLUTANTS
+    }
     departures = {
         f"up_{m}": clamp(F.expr(f"ln({m}) - level_{m}"), -_MAX_DEPARTURE, _MAX_DEPARTURE)
         for m in _OTHERS

@@ -64,7 +64,9 @@ class LinearModel:
 
     def predict(self) -> Column:
         """The fitted value, or for a logistic model the probability."""
-        terms = (f"{double_sql(w)} * coalesce(double({name}), 0D)" for name, w in self.weights.items())
+        terms = (
+            f"{double_sql(w)} * coalesce(double({name}), 0D)" for name, w in self.weights.items()
+        )
         value = F.expr(" + ".join((double_sql(self.intercept), *terms)))
         return 1 / (1 + F.exp(-value)) if self.logistic else value
 

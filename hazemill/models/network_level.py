@@ -40,7 +40,8 @@ def adjusted_network_level(readings: DataFrame) -> DataFrame:
         .sort_by("date")
     )
     levels = _fit_levels(days, dates) if len(dates) else np.zeros(0)
-    result = dates.select(["date", "stations", "plain_pm25"]).append_column("adjusted_pm25", [levels])
+    plain = dates.select(["date", "stations", "plain_pm25"])
+    result = plain.append_column("adjusted_pm25", [levels])
     return readings.sparkSession.createDataFrame(result)
 
 
@@ -75,7 +76,8 @@ def _fit_levels(days: DataFrame, dates: pa.Table) -> Vector:
         return residual / diagonal + scaled * (scaled @ residual) / (coupling @ (1 - scaled))
 
     mean = np.average(plain, weights=stations)
-    return mean + _conjugate_gradients(multiply, precondition, unexplained - mean * (stations - coupling))
+    target = unexplained - mean * (stations - coupling)
+    return mean + _conjugate_gradients(multiply, precondition, target)
 
 
 def _conjugate_gradients(

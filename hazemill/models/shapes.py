@@ -27,7 +27,10 @@ def daily_shapes(readings: DataFrame) -> DataFrame:
         .groupBy("station_id", F.hour("timestamp").alias("hour"))
         .agg(F.avg("pm25").alias("pm25"))
         .groupBy("station_id")
-        .agg(F.expr("sort_array(collect_list(struct(hour, pm25))) as hours"), F.avg("pm25").alias("mean"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(hour, pm25))) as hours"),
+            F.avg("pm25").alias("mean"),
+        )
         .where(f"size(hours) = {len(_HOURS)} and mean > 0")
         .selectExpr("station_id", "transform(hours, hour -> hour.pm25 / mean) as shape")
     )
@@ -36,7 +39,7 @@ def daily_shapes(readings: DataFrame) -> DataFrame:
 def similar_stations(
     readings: DataFrame, count: int = 5, thoroughness: float = THOROUGHNESS
 ) -> DataFrame:
-    """For each station, the ``count`` others with the closest shape. ``thoroughness=1`` is exact."""
+    """For each station, the ``count`` others closest in shape. A thoroughness of 1 is exact."""
     shapes = checkpoint(daily_shapes(readings).toDF("id", "vector"))
     nearest = nearest_vectors(shapes, count, thoroughness)
     return nearest.toDF("station_id", "place", "similar_id", "distance")

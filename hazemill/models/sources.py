@@ -56,7 +56,7 @@ def source_apportionment(
         return pd.DataFrame({"shares": list(shares), "misfit": misfit})
 
     sources = ", ".join(
-        f"struct('{name}' as source, sum(readings * pm25 * fit.shares[{i}]) / sum(readings) as pm25)"
+        f"struct('{name}' as source, {_mean_sql(f'pm25 * fit.shares[{i}]')} as pm25)"
         for i, name in enumerate(fingerprints)
     )
     return (
@@ -64,8 +64,8 @@ def source_apportionment(
         .groupBy("station_id")
         .agg(
             F.expr(f"array({sources}) as sources"),
-            F.expr("sum(readings * pm25) / sum(readings) as total"),
-            F.expr("100 * sum(readings * fit.misfit) / sum(readings) as misfit_pct"),
+            F.expr(_mean_sql("pm25")).alias("total"),
+            F.expr(_mean_sql("100 * fit.misfit")).alias("misfit_pct"),
         )
         .join(stations, "station_id")
         .selectExpr("*", "inline(sources)")
@@ -81,6 +81,11 @@ def source_apportionment(
     )
 
 
+def _mean_sql(value: str) -> str:
+    """SQL for the mean over samples, each weighted by the readings behind it."""
+    return f"sum(readings * {value}) / sum(readings)"
+
+
 def _samples(readings: DataFrame) -> DataFrame:
     """The mean mix in each part of each station-day. Sources differ most between these parts."""
     part = f"""case when hour(timestamp) in {STANDARD.rush_hours} then 'rush'
@@ -108,7 +113,9 @@ def fit_profiles(samples: DataFrame, fingerprints: np.ndarray, passes: int = PAS
     profiles = fingerprints
     for _ in range(passes):
         terms = partial(_normal_equations, profiles)
-        system = sum_over_batches(samples.select(*EMITTED), terms, (pollutants, sources, sources + 1))
+        system = sum_over_batches(
+            samples.select(*EMITTED), terms, (pollutants, sources, sources + 1)
+        )
         gram, moment = system[:, :, :-1], system[:, :, -1]
         tie = ANCHOR * np.einsum("pss->ps", gram) + 1e-9
         tied = gram + tie[:, :, None] * np.eye(sources)

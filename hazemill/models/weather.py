@@ -27,7 +27,9 @@ def weather_normalised_pm25(readings: DataFrame) -> DataFrame:
     is then scaled back to typical weather. What remains in ``normalised_pm25`` is emissions, and
     weather that the stations do not measure, such as wind.
     """
-    sound = {n: F.when(F.col(n).between(*limits), F.col(n)) for n, limits in PLAUSIBLE_WEATHER.items()}
+    sound = {
+        n: F.when(F.col(n).between(*limits), F.col(n)) for n, limits in PLAUSIBLE_WEATHER.items()
+    }
     usable = timed(plausible_pm25(readings), "station_id").withColumns(
         sound | {"hour": F.hour("timestamp")}
     )
@@ -51,7 +53,9 @@ def _fit_stations(usable: DataFrame) -> DataFrame:
     fitted = {"t": "temperature", "h": "humidity", "y": "ln(pm25)"}
     complete = "temperature is not null and humidity is not null and pm25 > 0"
     like_hours = (
-        usable.selectExpr("*", *(f"if({complete}, {sql}, null) as {v}" for v, sql in fitted.items()))
+        usable.selectExpr(
+            "*", *(f"if({complete}, {sql}, null) as {v}" for v, sql in fitted.items())
+        )
         .groupBy("station_id", "hour", clock.is_weekend())
         .agg(
             F.count("y").alias("n"),
@@ -67,7 +71,9 @@ def _fit_stations(usable: DataFrame) -> DataFrame:
 
     sums = (F.expr(f"coalesce(sum({name}), 0) as {name}") for name in ("n", *_PRODUCTS))
     stations = checkpoint(like_hours.groupBy("station_id").agg(*sums, *map(typical, WEATHER)))
-    network = stations.selectExpr(*(f"coalesce(try_divide(sum({p}), sum(n)), 0)" for p in _PRODUCTS))
+    network = stations.selectExpr(
+        *(f"coalesce(try_divide(sum({p}), sum(n)), 0)" for p in _PRODUCTS)
+    )
     # The 1 on the diagonal keeps the slopes near 0 where the weather hardly varies.
     pooled = {
         p: F.col(p) + (BORROWED_READINGS * mean + (p[0] == p[1]))

@@ -33,12 +33,14 @@ def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add ``component`` to rows with a bigint ``node``, given edges between nodes ``a`` and ``b``."""
+    """Add ``component`` to rows with a bigint ``node``, given edges between ``a`` and ``b``."""
     labelled = nodes.withColumn("component", F.col("node"))
     remaining, seed = True, 0
     while remaining:
         seed += 1
-        ranked = edges.selectExpr("a", "b", *(f"xxhash64({end}, {seed}) as rank_{end}" for end in "ab"))
+        ranked = edges.selectExpr(
+            "a", "b", *(f"xxhash64({end}, {seed}) as rank_{end}" for end in "ab")
+        )
         merged = ranked.mapInArrow(_merge_batches, "node long, root long, rank long")
         roots = Lookup(merged.groupBy("node").agg(F.min_by("root", "rank").alias("root")), ["node"])
         labelled = _follow(roots, labelled, "component")

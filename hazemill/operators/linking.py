@@ -104,7 +104,9 @@ def _adjacent(nodes: DataFrame) -> DataFrame:
     nodes = checkpoint(nodes)
     blocks = [f"block_{axis}" for axis in AXES]
     homes = nodes.selectExpr(
-        "struct(*) as two", "date as day", *(f"floor({c} / 4) as {b}" for c, b in zip(_CELL, blocks))
+        "struct(*) as two",
+        "date as day",
+        *(f"floor({c} / 4) as {b}" for c, b in zip(_CELL, blocks)),
     )
     probes = nodes.selectExpr("struct(*) as one", "explode(array(date, date + 1)) as day")
     for cell, block in zip(_CELL, blocks):

@@ -30,7 +30,8 @@ def moments(rows: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> D
         f"{how}({v}) as {how}_{v}" for v in variables for how in ("mean", "min", "max")
     )
     pairs = (
-        f"covar_pop({a}, {b}) as {cov(a, b)}" for a, b in combinations_with_replacement(variables, 2)
+        f"covar_pop({a}, {b}) as {cov(a, b)}"
+        for a, b in combinations_with_replacement(variables, 2)
     )
     return rows.groupBy(*keys).agg(*map(F.expr, ("count(*) as n", *singles, *pairs)))
 

@@ -87,11 +87,15 @@ class Distributions:
             .withColumn("readings", F.sum("size").over(group))
             .withColumn("start", F.sum("size").over(group.orderBy("slice")) - F.col("size"))
         )
-        wanted = (f"{_position_sql(q)} between start - 1 and start + size" for q in fractions.values())
+        wanted = (
+            f"{_position_sql(q)} between start - 1 and start + size" for q in fractions.values()
+        )
         needed = Lookup(slices.where(" or ".join(wanted)), [*keys, "slice"])
         in_slice = Window.partitionBy(*keys, "slice").orderBy("value")
         running = F.sum("count").over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
         ranked = needed.attach(sliced, "inner").withColumn("stop", F.col("start") + running)
         value_at = "min(value) filter (where stop > {})"
-        columns = (F.expr(_percentile_sql(value_at, q)).alias(name) for name, q in fractions.items())
+        columns = (
+            F.expr(_percentile_sql(value_at, q)).alias(name) for name, q in fractions.items()
+        )
         return ranked.groupBy(*keys, "readings").agg(*columns)

@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazemill.operators.joins import Lookup
@@ -31,7 +31,9 @@ _MATRIX_ENTRIES = 2_000_000
 _VISITORS = 16
 
 
-def nearest_vectors(vectors: DataFrame, count: int, thoroughness: float = THOROUGHNESS) -> DataFrame:
+def nearest_vectors(
+    vectors: DataFrame, count: int, thoroughness: float = THOROUGHNESS
+) -> DataFrame:
     """For each row of ``id`` and ``vector``: ``count`` rows of ``place``, ``other``, ``distance``.
 
     Distances are true Euclidean ones. Places rise with the distance, and ties go to the smaller id.
@@ -79,7 +81,8 @@ def _search(
 
     homed = checkpoint(members.withColumn("cell", cells_within("vector", F.lit(0.0))[0]))
     block_rows = max(1, GROUP_ROWS.of(members.sparkSession) // _VISITORS)
-    blocks = Lookup(homed.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks")), ["cell"])
+    sizes = homed.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    blocks = Lookup(sizes, ["cell"])
     residents = blocks.attach(homed)
     at_home = checkpoint(_best(_compare(residents.where("searches"), residents, count), count))
     farthest = at_home.where(F.col("place") == count).select("id", "distance")
@@ -103,7 +106,9 @@ def _squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a * a).sum(1)[:, None] - 2 * a @ b.T + (b * b).sum(1), 0)
 
 
-def _cells_within(centres: np.ndarray, vectors: np.ndarray, reach: np.ndarray) -> Iterator[np.ndarray]:
+def _cells_within(
+    centres: np.ndarray, vectors: np.ndarray, reach: np.ndarray
+) -> Iterator[np.ndarray]:
     """For each vector, its own cell and those whose border with it is within ``reach``."""
     for chunk in _chunks(len(vectors), len(centres)):
         squared = _squared_distances(vectors[chunk], centres)
@@ -136,10 +141,11 @@ def _closest(count: int, seekers: pd.DataFrame, residents: pd.DataFrame) -> pd.D
 
 def _compare(seekers: DataFrame, residents: DataFrame, count: int) -> DataFrame:
     """Candidates from each seeker's ``cell``. A large cell is cut into ``blocks`` on both sides."""
-    own: Column = F.expr("pmod(xxhash64(id), blocks)")
+    own = F.expr("pmod(xxhash64(id), blocks)")
     every = F.expr("explode(sequence(0L, blocks - 1))")
     tile = ["cell", "seeker_block", "resident_block"]
     left = seekers.select("id", "vector", "cell", own.alias(tile[1]), every.alias(tile[2]))
+    # Both sides come from one frame, and a cogroup needs columns that it can tell apart.
     right = residents.selectExpr("id as id", "vector as vector", "cell as cell", "blocks").select(
         "id", "vector", "cell", every.alias(tile[1]), own.alias(tile[2])
     )
@@ -154,4 +160,5 @@ def _compare(seekers: DataFrame, residents: DataFrame, count: int) -> DataFrame:
 
 def _best(candidates: DataFrame, count: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("id").orderBy("distance", "other"))
-    return candidates.select("id", place.alias("place"), "other", "distance").where(f"place <= {count}")
+    placed = candidates.select("id", place.alias("place"), "other", "distance")
+    return placed.where(F.col("place") <= count)

@@ -94,7 +94,10 @@ def fill(tallies: DataFrame, rules: Rules = STANDARD) -> DataFrame:
             for m in measures
         ),
     )
-    changes = {"pm25_min": "least(pm25_min, pm25_fill)", "pm25_max": "greatest(pm25_max, pm25_fill)"}
+    changes = {
+        "pm25_min": "least(pm25_min, pm25_fill)",
+        "pm25_max": "greatest(pm25_max, pm25_fill)",
+    }
     if rules.score_filled:
         fills = fills.withColumn("aqi_fill", index_of("pm25_fill", rules.curve))
         measures.append("aqi")

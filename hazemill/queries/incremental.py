@@ -61,7 +61,8 @@ def stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay(job: StreamJob, data_dir: str) -> DataFrame:
-    messages, folder = Network(job.warehouse.spark, data_dir).messages, job.warehouse.path("landing")
+    messages = Network(job.warehouse.spark, data_dir).messages
+    folder = job.warehouse.path("landing")
     return job.catch_up(folder, landing.replay_messages(messages, folder, _BATCHES))
 
 

@@ -52,7 +52,7 @@ def unhealthy_day_warning(
     cutoff: dt.date = HOLD_OUT_START,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Each station-day from the cutoff on, with the chance of unhealthy air given the day before."""
+    """Each station-day from the cutoff on, with its forecast chance of unhealthy air."""
     readings = Network(spark, data_dir).readings
     model = UnhealthyDayWarning.fit(readings, before=cutoff)
     model.save(_model_folder(spark, model_dir))
@@ -65,7 +65,8 @@ def station_type_classifier(
     """Each reporting station's listed type beside the one that its measurements suggest."""
     network = Network(spark, data_dir)
     listed = network.stations.selectExpr("station_id", "station_type as listed_type")
-    stations = checkpoint(station_types.station_features(network.readings).join(listed, "station_id"))
+    features = station_types.station_features(network.readings)
+    stations = checkpoint(features.join(listed, "station_id"))
     model = station_types.TypeClassifier.fit(stations)
     model.save(_model_folder(spark, model_dir))
     return model.predict(stations).select("station_id", "listed_type", "predicted_type")

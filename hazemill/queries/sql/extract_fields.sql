@@ -1,6 +1,7 @@
 -- The non-blank lines of each delivered file as lists of fields, beside the file's header.
 SELECT *, row_number() OVER in_file = 1 AS is_header, first(fields) OVER in_file AS header,
-       list_sort([name FOR name IN header IF name IN declared]) = list_sort(declared) AS file_accepted
+       list_sort([name FOR name IN header IF name IN declared]) = list_sort(declared)
+           AS file_accepted
 FROM (
     SELECT file_name, position,
            [if(field[1] = '"', replace(field[2:-2], '""', '"'), field)

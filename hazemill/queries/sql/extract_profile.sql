@@ -1,5 +1,6 @@
 -- uses: extract_fields, extract_lines, real_times
-SELECT file_name, file_name IN (SELECT file_name FROM extract_fields WHERE file_accepted) AS accepted,
+SELECT file_name,
+       file_name IN (SELECT file_name FROM extract_fields WHERE file_accepted) AS accepted,
        count(*) FILTER (line_accepted) AS row_count,
        count(*) FILTER (NOT line_accepted) AS rejected_lines,
        min(time::DATE) FILTER (line_accepted) AS first_date,

@@ -17,7 +17,8 @@ streaks AS (
         PARTITION BY station_id, measure_name, exceeds ORDER BY date))::INT AS streak
     FROM days
 )
-SELECT station_id, measure_name, count(*) AS valid_days, count(*) FILTER (exceeds) AS exceedance_days,
+SELECT station_id, measure_name, count(*) AS valid_days,
+       count(*) FILTER (exceeds) AS exceedance_days,
        max(mean) AS max_daily_mean, max(if(exceeds, length, 0)) AS longest_streak
 FROM (
     SELECT *, count(*) OVER (PARTITION BY station_id, measure_name, exceeds, streak) AS length

@@ -1,6 +1,7 @@
 -- uses: usable_readings
 SELECT station_id, hour_start, weight,
-       if(bool_or(age IN (1, 2)), sum(past.pm25 * weight ** age) / sum(weight ** age), NULL) AS nowcast
+       if(bool_or(age IN (1, 2)), sum(past.pm25 * weight ** age) / sum(weight ** age), NULL)
+           AS nowcast
 FROM (
     SELECT *, date_diff('hour', past.hour_start, hour_start) AS age
     FROM (

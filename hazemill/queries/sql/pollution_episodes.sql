@@ -1,5 +1,6 @@
 -- uses: usable_readings
-SELECT station_id, min(hour_start) AS episode_start, max(hour_start) + INTERVAL 1 HOUR AS episode_end,
+SELECT station_id, min(hour_start) AS episode_start,
+       max(hour_start) + INTERVAL 1 HOUR AS episode_end,
        count(DISTINCT hour_start) AS hours, max(pm25) AS peak_pm25,
        first(timestamp ORDER BY pm25 DESC, timestamp) AS peak_at
 FROM (

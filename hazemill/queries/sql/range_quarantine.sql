@@ -8,5 +8,7 @@ SELECT r.*, array_to_string(
     ], ',') AS faults
 FROM raw_readings r
 LEFT JOIN real_times ON timestamp = text
-JOIN (SELECT map(list(measure_name), list([min_valid, max_valid])) AS ranges FROM measure_specs) ON true
+JOIN (
+    SELECT map(list(measure_name), list([min_valid, max_valid])) AS ranges FROM measure_specs
+) ON true
 WHERE faults <> ''

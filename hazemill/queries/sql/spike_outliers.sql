@@ -1,6 +1,7 @@
 -- uses: key_pollutant_values
 SELECT *, 0.6745 * (value - station_median)
-          / nullif(median(abs(value - station_median)) OVER (PARTITION BY station_id, measure_name), 0)
+          / nullif(median(abs(value - station_median))
+                   OVER (PARTITION BY station_id, measure_name), 0)
           AS score
 FROM (
     SELECT station_id, timestamp, measure_name, value,

@@ -30,6 +30,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job or a streaming batch generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows the building of plans severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -86,7 +86,8 @@ def _bind(lines: DataFrame) -> DataFrame:
     numbers = {name: f"{name}_number" for name in MEASURES}
     problem = f"""case when is_header then file_problem
                        when found != width then format_string('has %d fields, not %d', found, width)
-                       when not {numeric_sql(numbers)} then 'a measure is not a finite number' end"""
+                       when not {numeric_sql(numbers)} then 'a measure is not a finite number'
+                  end"""
     return (
         picked.withColumns({name: F.expr(value_sql(name)) for name in READING_COLUMNS})
         .selectExpr("*", *(f"{number_sql(text)} as {number}" for text, number in numbers.items()))
@@ -157,7 +158,9 @@ def empty_files(listing: DataFrame) -> tuple[DataFrame, int]:
     ``listing`` is a file source over the folder. Spark lists empty files but never scans them.
     """
     names = [unquote(path.rpartition("/")[2]) for path in listing.inputFiles()]
-    listed = listing.sparkSession.createDataFrame(pa.table({"file_name": pa.array(names, "string")}))
+    listed = listing.sparkSession.createDataFrame(
+        pa.table({"file_name": pa.array(names, "string")})
+    )
     empty = listed.join(listing.select(_file_name()), "file_name", "left_anti")
     return parse_contents(empty.withColumn("content", F.lit(""))), len(names)
 

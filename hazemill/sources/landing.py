@@ -23,7 +23,8 @@ def landing_name(file_name: str) -> str:
     Ordinary names stay as they are. Others are percent-encoded, so that a sender cannot name a
     path outside the folder, a hidden file or a compression format.
     """
-    return re.sub(r"^[_.]|\.(?!csv\Z)", lambda mark: f"%{ord(mark[0]):X}", quote(file_name, safe=""))
+    escaped = quote(file_name, safe="")
+    return re.sub(r"^[_.]|\.(?!csv\Z)", lambda mark: f"%{ord(mark[0]):X}", escaped)
 
 
 def delivered_name(column: str = "file_name") -> Column:

@@ -105,9 +105,8 @@ def uniform_readings(
 def blank_values(readings: DataFrame, rates: Mapping[str, float], seed: int = 0) -> DataFrame:
     """Set each named measure to null at its own rate, independently of the others."""
     key = _reading_key(seed)
-    return readings.withColumns(
-        {m: F.when(uniform_draw(key, f"{m}/missing") >= rate, F.col(m)) for m, rate in rates.items()}
-    )
+    kept = {m: uniform_draw(key, f"{m}/missing") >= rate for m, rate in rates.items()}
+    return readings.withColumns({m: F.when(kept[m], F.col(m)) for m in rates})
 
 
 def generate_readings(
@@ -119,4 +118,5 @@ def generate_readings(
 ) -> DataFrame:
     """Raw readings with gaps, from the preset's generator. A type without a profile is an error."""
     generator = {STANDARD: gaussian_readings, SCHEDULED: uniform_readings}[rules]
-    return blank_values(generator(stations, type_profiles, period, seed), MISSING_RATES[rules], seed)
+    complete = generator(stations, type_profiles, period, seed)
+    return blank_values(complete, MISSING_RATES[rules], seed)

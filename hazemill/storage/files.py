@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from contextlib import closing, suppress
 
 from pyspark.sql import SparkSession
 
@@ -49,28 +50,41 @@ class Location:
         self._system.setTimes(self._path, epoch_millis, -1)
 
     def read_json(self) -> dict:
-        """The object in a small JSON file; an empty one if there is no such file."""
-        if not self.exists():
-            return {}
-        stream = self._system.open(self._path)
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        """The object that :meth:`write_json` last wrote here; an empty one if it never did."""
+        if self.exists():
+            return self._parse(self._path)
+        # Some file systems rename in two steps, and a stop between them leaves only the draft.
+        with suppress(json.JSONDecodeError):
+            if self._system.exists(self._draft()):
+                return self._parse(self._draft())
+        return {}
 
     def write_json(self, content: dict) -> None:
         """Write a small JSON file so that readers see its old content or its new, never a part."""
-        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft)
-        try:
+        if not self.exists() and self.read_json():
+            self._promote_draft()
+        with closing(self._unchecked().create(self._draft())) as stream:
             stream.write(json.dumps(content, indent=1).encode())
-        finally:
-            stream.close()
+        self._promote_draft()
+
+    def _draft(self):
+        return self._path.suffix(".draft")
+
+    def _unchecked(self):
+        """The file system without checksum files, which could not be renamed along in one step."""
+        return self._system.getRaw() if self.uri.startswith("file:") else self._system
+
+    def _parse(self, path) -> dict:
+        with closing(self._unchecked().open(path)) as stream:
+            return json.loads(bytes(stream.readAllBytes()))
+
+    def _promote_draft(self) -> None:
         rename = self._hadoop("Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        context = self._hadoop("FileContext").getFileContext(draft.toUri(), self._system.getConf())
-        context.rename(draft, self._path, options)
+        settings = self._system.getConf()
+        context = self._hadoop("FileContext").getFileContext(self._path.toUri(), settings)
+        context.rename(self._draft(), self._path, options)
 
 
 class FreshFolder(Location):

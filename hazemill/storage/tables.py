@@ -157,7 +157,7 @@ class Table:
         staging.remove()
 
     def upsert(self, rows: DataFrame, keys: list[str], batch: int | None = None) -> None:
-        """Store rows in place of those with the same non-null ``keys``. Rewrites the whole table."""
+        """Rewrite the whole table, with rows in place of those with the same non-null ``keys``."""
         if self.exists():
             rows = checkpoint(rows)
             rows = rows.unionByName(self.read().join(rows, keys, "left_anti"))

@@ -40,7 +40,7 @@ class DistrictJob(TableJob):
 
 
 class RollingLevels(DistrictJob):
-    """Each district's PM2.5 over the 24 hours before every full hour, however late messages come."""
+    """Each district's PM2.5 over the 24 hours before every full hour. No message is too late."""
 
     name = "live_district_rolling"
 
@@ -49,7 +49,11 @@ class RollingLevels(DistrictJob):
         # Messages are summed by hour first, so it is the sums that are copied into 24 periods.
         added = (
             fresh.groupBy("district_id", clock.hour_number().alias("hour_number"))
-            .agg(F.count("*").alias("readings"), F.sum("pm25").alias("total"), F.max("pm25").alias("max_pm25"))
+            .agg(
+                F.count("*").alias("readings"),
+                F.sum("pm25").alias("total"),
+                F.max("pm25").alias("max_pm25"),
+            )
             .withColumn("end", F.expr("explode(sequence(hour_number + 1, hour_number + 24))"))
             .withColumns({"period_end": clock.hour_start("end"), "date": clock.date_of_hour("end")})
             .drop("hour_number", "end")
@@ -114,7 +118,8 @@ class Advisories(DistrictJob):
         """
         keys = ["district_id", "first_at", "last_at"]
         dates = "explode(sequence(unix_date(date(first_at)), unix_date(date(last_at)))) as day"
-        daily = advisories.selectExpr(*keys, dates).select(*keys, F.date_from_unix_date("day").alias("date"))
+        numbered = advisories.selectExpr(*keys, dates)
+        daily = numbered.select(*keys, F.date_from_unix_date("day").alias("date"))
         bounds = Lookup(daily, ["district_id", "date"])
         days = days_of(bounds.table)
         messages = bounds.attach(self.ledger.read(days), "inner")

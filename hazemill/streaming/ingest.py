@@ -25,7 +25,9 @@ class ExtractIngest(StreamJob):
         super().__init__(warehouse)
         self._readings = BatchLog(warehouse, self.name, f"file_name string, {READINGS.toDDL()}")
         self._rejects = BatchLog(
-            warehouse, "ingest_rejects", "file_name string, scope string, reason string, line string"
+            warehouse,
+            "ingest_rejects",
+            "file_name string, scope string, reason string, line string",
         )
         self._empty_files = warehouse.table("ingest_empty_files")
 
@@ -35,7 +37,9 @@ class ExtractIngest(StreamJob):
     def absorb(self, rows: DataFrame, batch: int) -> None:
         with extracts.held(extracts.parse_pieces(rows)) as parsed:
             self._readings.append(add_date(extracts.accepted(parsed, "file_name")), batch)
-            self._rejects.append(extracts.rejected(parsed).selectExpr("*", "date(null) as date"), batch)
+            self._rejects.append(
+                extracts.rejected(parsed).selectExpr("*", "date(null) as date"), batch
+            )
 
     def catch_up(self, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         readings = super().catch_up(landing, files_per_batch)
@@ -81,7 +85,8 @@ class LiveEnrichment(StreamJob):
                 "pm25": F.coalesce("pm25", "mean_pm25"),
             }
         )
-        self._enriched.admit(score(filled).withColumn("health_category", aqi.health_category()), batch)
+        scored = score(filled).withColumn("health_category", aqi.health_category())
+        self._enriched.admit(scored, batch)
 
     def read(self) -> DataFrame:
         return self._enriched.read().select(*self._enriched.columns)

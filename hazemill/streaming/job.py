@@ -46,7 +46,7 @@ class StreamJob(ABC):
     def start(
         self, landing: str, files_per_batch: int = FILES_PER_BATCH, interval: str | None = None
     ) -> StreamingQuery:
-        """Start from the checkpoint. Without an ``interval`` the stream ends once it has caught up."""
+        """Start from the checkpoint. Without an ``interval``, stop on catching up."""
         # Without an age, Spark passes over files that are a week older than the newest.
         options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
         rows = self.source(lambda: self.warehouse.spark.readStream.options(**options), landing)

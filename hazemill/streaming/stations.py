@@ -34,13 +34,16 @@ class HourlyStats(TableJob):
             warehouse, f"{self.name}_messages", "station_id string, hour_number int, pm25 double"
         )
         self._diverted = MessageLedger(
-            warehouse, "diverted_messages", f"received_at timestamp_ntz, {READINGS.toDDL()}, reason string"
+            warehouse,
+            "diverted_messages",
+            f"received_at timestamp_ntz, {READINGS.toDDL()}, reason string",
         )
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         reason = f"""case when station_id is null then 'no station'
                           when time is null then 'no real time'
-                          when received_at - time > interval {self.grace_hours} hours then 'late' end"""
+                          when received_at - time > interval {self.grace_hours} hours then 'late'
+                     end"""
         return (
             rows.withColumn("time", clock.real_time())
             .withColumns({"reason": F.expr(reason), "hour_number": clock.hour_number("time")})
@@ -119,7 +122,9 @@ class StationSummary(TableJob):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         self._ledger = MessageLedger(
-            warehouse, f"{self.name}_messages", "station_id string, station_type string, pm25 double"
+            warehouse,
+            f"{self.name}_messages",
+            "station_id string, station_type string, pm25 double",
         )
 
     def prepare(self, rows: DataFrame) -> DataFrame:
@@ -161,11 +166,12 @@ class SilenceAlerts(TableJob):
         since = (day for day in self.table.days() if day and arrived and day >= min(arrived))
         days = {None, *arrived, *since}
         heard = runs.bursts(rows, "station_id", "received_at", self.quiet_hours)
+        in_order = Window.partitionBy("station_id").orderBy("chain")
         stretches = checkpoint(
             runs.label_spans(self.table.with_stored(heard, days), "station_id", self.quiet_hours)
             .groupBy("station_id", "chain")
             .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-            .withColumn("resumed_at", F.lead("first_at").over(Window.partitionBy("station_id").orderBy("chain")))
+            .withColumn("resumed_at", F.lead("first_at").over(in_order))
             .drop("chain")
         )
         now = stretches.agg(F.max("last_at")).scalar()

@@ -82,7 +82,9 @@ def table(rows: list[dict], columns: StructType = schema.READINGS) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(columns))
 
 
-def frame(spark: SparkSession, rows: list[dict], columns: StructType = schema.READINGS) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: list[dict], columns: StructType = schema.READINGS
+) -> DataFrame:
     return spark.createDataFrame(table(rows, columns), columns)
 
 
@@ -180,9 +182,11 @@ def awkward() -> dict[str, list[dict]]:
 
 
 def _awkward_deliveries() -> list[dict]:
-    values = ["", "NA", "NaN", '"7.5"', "-0", "1e2", ".5", "ERR", "<0.5", "inf", "1e999", "1f", "nan"]
+    values = ["", "NA", "NaN", '"7.5"', "-0", "1e2", ".5"]
+    values += ["ERR", "<0.5", "inf", "1e999", "1f", "nan"]
     dirty = [line("A", 300 + i, value) for i, value in enumerate(values)]
-    dirty += ["", "  ", line()[:30], line() + ",1", HEADER, line(""), line("NA"), line('"É,""x"', 301)]
+    dirty += ["", "  ", line()[:30], line() + ",1", HEADER]
+    dirty += [line(""), line("NA"), line('"É,""x"', 301)]
     dirty += [line(" hot ", 302), line().replace("11-01", "11-31"), line("B", 301), line("B", 301)]
     reverse = [",".join(reversed(text.split(","))) for text in (HEADER, line("A", 300, "99"))]
     extras = [f"{HEADER},note,PM25,a.b c,volts", f'{line("B", 900)},"x, ""y""",1,NA,12.5']

@@ -11,7 +11,8 @@ def test_the_stages_run_one_at_a_time(spark, awkward_dir, tmp_path, capsys):
     assert main(["transform-raw", *root]) == 1
     assert main(["generate", "--data", awkward_dir, "--days", "0", *root]) == 1
     assert main(["generate", "--data", awkward_dir, "--days", "2", *root]) == 0
-    assert main(["load-raw", "--landing", f"{tmp_path}/exports/csv/extract", "--strict", *root]) == 0
+    landing = ["--landing", f"{tmp_path}/exports/csv/extract"]
+    assert main(["load-raw", "--strict", *landing, *root]) == 0
     assert main(["transform-raw", "--rules", "scheduled", *root]) == 0
     assert main(["validate-layers", "--strict", *root]) == 0
     statement = "select 'hours: ' || count(*) from hourly_patterns_scheduled"
@@ -30,6 +31,7 @@ def test_a_query_is_listed_and_can_be_exported(spark, awkward_dir, tmp_path, cap
 
 def test_a_stream_asks_for_the_tables_that_it_needs(spark, awkward_dir, tmp_path):
     (tmp_path / "in").mkdir()
-    command = ["stream", "--job", "rolling", "--landing", f"{tmp_path}/in", "--warehouse", str(tmp_path)]
+    folders = ["--landing", f"{tmp_path}/in", "--warehouse", str(tmp_path)]
+    command = ["stream", "--job", "rolling", *folders]
     assert main(command) == 1
     assert main([*command, "--data", awkward_dir]) == 0

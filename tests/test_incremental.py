@@ -19,7 +19,8 @@ from tests.networks import at, frame, message, reading
 
 def test_deliveries_in_reverse_with_a_stop_and_a_repeat(spark, awkward_dir, warehouse):
     network, job = Network(spark, awkward_dir), DeliveredReadings(warehouse)
-    early, late = network.deliveries.where("file_name < 'p'"), network.deliveries.where("file_name > 'e'")
+    early = network.deliveries.where("file_name < 'p'")
+    late = network.deliveries.where("file_name > 'e'")
     job.start_from(network.readings)
     with stopping(job.table, "recover", call=2):
         job.apply(late)
@@ -60,7 +61,9 @@ def test_a_new_reading_restates_an_old_gap(spark, warehouse):
 
 
 @pytest.mark.parametrize("after", [False, True])
-def test_daily_figures_count_a_message_once_across_stopped_runs(spark, awkward_dir, warehouse, after):
+def test_daily_figures_count_a_message_once_across_stopped_runs(
+    spark, awkward_dir, warehouse, after
+):
     network, job = Network(spark, awkward_dir), DailyFigures(warehouse)
     early, late = in_instalments(network.messages, "received_at")
     job.start_from(network.readings)

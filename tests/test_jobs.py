@@ -101,7 +101,8 @@ def test_the_standard_job_publishes_and_exports_everything_after_a_stop(spark, w
     for name, rows in {"daily_stats": 3, "hourly_patterns": 2, "station_summary": 2}.items():
         view, records = spark.table(name), sum(json_export(warehouse, name), [])
         assert view.count() == len(records) == rows and list(records[0]) == view.columns
-        assert spark.read.parquet(warehouse.export_path("parquet", name)).intersect(view).count() == rows
+        parquet = spark.read.parquet(warehouse.export_path("parquet", name))
+        assert parquet.intersect(view).count() == rows
     assert [row["hour"] for row in sum(json_export(warehouse, "hourly_patterns"), [])] == [0, 1]
     days = exported(warehouse, "parquet", "enriched_readings").glob("date=*")
     assert sorted(day.name for day in days) == ["date=2025-11-01", "date=2025-11-02"]

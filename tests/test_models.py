@@ -50,7 +50,8 @@ def local_shapes(data_dir: str) -> pd.DataFrame:
 def test_approximate_percentiles_are_within_their_rank_error(network):
     raw = local("raw_readings", network.folder).fillna({"station_type": "null"})
     rows = statistics.approx_percentiles(network.readings).fillna("null").collect()
-    assert len(rows) == (raw.groupby("station_type")[["pm25", "pm10", "no2", "o3"]].count() > 0).sum().sum()
+    counts = raw.groupby("station_type")[["pm25", "pm10", "no2", "o3"]].count()
+    assert len(rows) == np.count_nonzero(counts)
     for row in rows:
         values = raw.loc[raw.station_type == row.station_type, row.measure_name].dropna()
         assert row.readings == len(values)
@@ -87,7 +88,10 @@ def test_drift_alarms_equal_a_plain_loop(network):
         baseline, sums = series.iloc[:72].median(), {"up": 0, "down": 0}
         for key, value in series.iloc[72:].items():
             shift = min(1, max(-1, value - baseline))
-            sums = {"up": max(0, sums["up"] + shift - 0.3), "down": max(0, sums["down"] - shift - 0.3)}
+            sums = {
+                "up": max(0, sums["up"] + shift - 0.3),
+                "down": max(0, sums["down"] - shift - 0.3),
+            }
             if max(sums.values()) > 5:
                 expected.append((*key, max(sums, key=sums.get), max(sums.values())))
                 sums = {"up": 0, "down": 0}
@@ -98,9 +102,13 @@ def test_drift_alarms_equal_a_plain_loop(network):
 
 def test_adjusted_level_equals_a_dense_ridge_fit(network):
     days = plausible(network.folder).groupby(["station_id", "date"]).pm25.mean().reset_index()
-    design = np.hstack([pd.get_dummies(days[key]).to_numpy(float) for key in ("date", "station_id")])
+    design = np.hstack(
+        [pd.get_dummies(days[key]).to_numpy(float) for key in ("date", "station_id")]
+    )
     mean = days.pm25.mean()
-    effects = np.linalg.solve(design.T @ design + np.eye(design.shape[1]), design.T @ (days.pm25 - mean))
+    effects = np.linalg.solve(
+        design.T @ design + np.eye(design.shape[1]), design.T @ (days.pm25 - mean)
+    )
     found = network_level.adjusted_network_level(network.readings).orderBy("date").toPandas()
     assert found.stations.tolist() == days.groupby("date").size().tolist()
     np.testing.assert_allclose(found.plain_pm25, days.groupby("date").pm25.mean(), rtol=1e-12)
@@ -141,7 +149,8 @@ def test_anomalies_equal_the_mahalanobis_distance(network):
         if len(part) >= 100:
             logs = np.log(part[list(by_type.EMITTED)].to_numpy())
             offsets = logs - logs.mean(axis=0)
-            rows.loc[part.index, "score"] = (offsets @ np.linalg.inv(np.cov(logs.T)) * offsets).sum(1)
+            squares = offsets @ np.linalg.inv(np.cov(logs.T)) * offsets
+            rows.loc[part.index, "score"] = squares.sum(1)
     in_other_units = network.readings.withColumn("co", F.col("co") * 1000)
     found = by_type.multivariate_anomalies(in_other_units).toArrow()
     assert found.num_rows
@@ -158,7 +167,8 @@ def test_similar_stations_are_the_nearest(network):
     found = shapes.similar_stations(network.readings).orderBy("station_id", "place").toPandas()
     assert set(found.station_id) == set(known.index)
     for station, rows in found.groupby("station_id"):
-        distances = (known.drop(station) - known.loc[station]).pow(2).sum(axis=1).pow(0.5).nsmallest(5)
+        offsets = known.drop(station) - known.loc[station]
+        distances = offsets.pow(2).sum(axis=1).pow(0.5).nsmallest(5)
         assert rows.place.tolist() == [1, 2, 3, 4, 5]
         assert rows.similar_id.tolist() == distances.index.tolist()
         np.testing.assert_allclose(rows.distance, distances)
@@ -245,7 +255,8 @@ def test_a_back_test_equals_a_forecast_made_without_the_future(spark, sample_dir
 
 @pytest.mark.parametrize("kind", [HourlyForecast, UnhealthyDayWarning])
 def test_a_forecast_needs_no_training_rows(spark, kind):
-    readings, first_day = frame(spark, [reading("A", 1, 9.0), reading("A", 30, 70.0)]), dt.date(2025, 11, 1)
+    readings = frame(spark, [reading("A", 1, 9.0), reading("A", 30, 70.0)])
+    first_day = dt.date(2025, 11, 1)
     [row] = kind.fit(readings, first_day).back_test(readings, first_day).collect()
     assert row[-1] == pytest.approx(9.0 if kind is HourlyForecast else 0.5)
 
@@ -279,7 +290,9 @@ def test_classifier_finds_the_listed_types(spark, sample_dir):
 def test_a_stations_own_label_has_no_say(spark, tmp_path, listed, predicted):
     levels = dict(zip("ABCDE", [1.0, 1.1, 90.0, 95.0, 99.0]))
     rows = [reading(s, 0, level, no2=level, so2=level, co=level) for s, level in levels.items()]
-    labels = spark.createDataFrame(list(zip(levels, listed)), "station_id string, listed_type string")
+    labels = spark.createDataFrame(
+        list(zip(levels, listed)), "station_id string, listed_type string"
+    )
     stations = station_types.station_features(frame(spark, rows)).join(labels, "station_id")
     station_types.TypeClassifier.fit(stations).save(Location(spark, str(tmp_path)))
     found = station_types.TypeClassifier.load(Location(spark, str(tmp_path))).predict(stations)
@@ -294,7 +307,12 @@ def test_apportionment_recovers_planted_shares(spark):
     chance = np.random.default_rng(2)
     profiles = np.array(list(sources.FINGERPRINTS.values()))
     profiles[:, 1:] *= chance.uniform(0.9, 1.1, (4, 4))
-    planted = {"ROAD": [20, 2, 2, 0], "WORKS": [3, 25, 1, 0], "HOMES": [2, 1, 15, 0], "FIRE": [2, 2, 2, 60]}
+    planted = {
+        "ROAD": [20, 2, 2, 0],
+        "WORKS": [3, 25, 1, 0],
+        "HOMES": [2, 1, 15, 0],
+        "FIRE": [2, 2, 2, 60],
+    }
     rows = [reading("GASLESS", 0, 5.0, pm10=9.0)]
     for station, usual in planted.items():
         for hour in range(240):
@@ -306,7 +324,9 @@ def test_apportionment_recovers_planted_shares(spark):
     np.testing.assert_allclose(shares.sum(axis=1), 100)
     for station, usual in planted.items():
         expected = 100 * np.array(usual) / sum(usual)
-        np.testing.assert_allclose(shares.loc[station, list(sources.FINGERPRINTS)], expected, atol=12)
+        np.testing.assert_allclose(
+            shares.loc[station, list(sources.FINGERPRINTS)], expected, atol=12
+        )
 
 
 def test_normalising_removes_the_weather_and_keeps_a_cut_in_emissions(spark):

@@ -75,7 +75,9 @@ def test_runs_joined_across_days_equal_runs_of_the_whole_history(spark, historie
     points, expected = [], []
     for key, history in enumerate(histories):
         points += [{"key": key, "timestamp": at(h), "value": v} for h, v in history.items()]
-        runs = [(v, list(map(at, run))) for v, run in itertools.groupby(sorted(history), history.get)]
+        runs = [
+            (v, list(map(at, run))) for v, run in itertools.groupby(sorted(history), history.get)
+        ]
         for (value, run), (_, following) in zip(runs, [*runs[1:], (None, [None])]):
             if len(run) >= min_length:
                 expected.append((key, value, run[0], run[-1], len(run), following[0]))
@@ -116,7 +118,9 @@ def test_trend_equals_the_median_of_all_slopes(spark, length):
     y = np.round(chance.normal(size=length) + 0.01 * np.arange(length), 1)
     early, late = np.triu_indices(length, 1)
     found = frame_of(spark, x=[x], y=[y]).select(robust_trend("x", "y")).first()[0]
-    assert found.slope == pytest.approx(np.median((y[late] - y[early]) / (x[late] - x[early])), 1e-10)
+    assert found.slope == pytest.approx(
+        np.median((y[late] - y[early]) / (x[late] - x[early])), 1e-10
+    )
     assert found.kendall_s == np.sign(y[late] - y[early]).sum()
 
 
@@ -130,7 +134,9 @@ def test_nearest_points_are_exact_at_every_density(spark):
             np.column_stack([chance.normal(0, 0.1, 40), chance.normal(0, 0.1, 40) % 360 - 180]),
         ]
     )
-    points = frame_of(spark, id=np.arange(len(places)), latitude=places[:, 0], longitude=places[:, 1])
+    points = frame_of(
+        spark, id=np.arange(len(places)), latitude=places[:, 0], longitude=places[:, 1]
+    )
     found = nearest_within(points, "id", 3, 25.0).orderBy("id").select("nearest.id").collect()
     distances = distances_km(places) + np.diag(np.full(len(places), np.inf))
     expected = [[i for i in row.argsort(kind="stable")[:3] if row[i] <= 25] for row in distances]
@@ -160,7 +166,9 @@ def test_linking_finds_the_one_pair_that_joins_two_crowds(spark, monkeypatch):
             [[0, 0.001], [0, 0.001 + 0.9999 * ten_km]],
             crowd + [0, 0.002 + ten_km],
             crowd + [0.02, 0.022 + 2 * ten_km],
-            np.column_stack([chance.uniform(60, 60.6, 200), chance.normal(0, 0.4, 200) % 360 - 180]),
+            np.column_stack(
+                [chance.uniform(60, 60.6, 200), chance.normal(0, 0.4, 200) % 360 - 180]
+            ),
         ]
     )
     days = np.r_[np.zeros(362, dtype=int), chance.integers(0, 6, 200)]

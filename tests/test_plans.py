@@ -1,5 +1,6 @@
 """What must stay true of the physical plans for the jobs to scale."""
 
+import inspect
 import re
 
 import pytest
@@ -13,7 +14,7 @@ from hazemill.sources.datasets import Network
 REPORTS = {
     name: query
     for name, query in all_queries().items()
-    if query.__module__ in (module.__name__ for module in (summaries, enrichment, quality, analysis))
+    if inspect.getmodule(query) in (summaries, enrichment, quality, analysis)
 }
 USE_PYTHON = {"sensor_drift_alarms", "station_trend"}
 
@@ -58,9 +59,13 @@ def test_times_and_lines_are_parsed_once(spark, awkward_dir, plan_of):
 
 def test_a_period_reaches_the_scan(spark, awkward_dir, plan_of):
     network = Network(spark, awkward_dir)
-    plan = plan_of(sensors.station_completeness(network.readings, network.stations, REPORTING_PERIOD))
+    plan = plan_of(
+        sensors.station_completeness(network.readings, network.stations, REPORTING_PERIOD)
+    )
     assert "GreaterThanOrEqual(timestamp,2025-11-01 00:00:00)" in plan
 
 
 def test_a_days_leaders_are_picked_before_the_shuffle(spark, awkward_dir, plan_of):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(analysis.worst_stations_daily(spark, awkward_dir)))
+    assert re.search(
+        "WindowGroupLimit.*Partial", plan_of(analysis.worst_stations_daily(spark, awkward_dir))
+    )

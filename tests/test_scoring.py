@@ -40,7 +40,14 @@ def test_standard_rules_score_the_filled_value(readings):
     assert (found["pm10"][1], found["no2"][1], found["o3"][2]) == (20, 30, 40)
     assert found["aqi"] == pytest.approx([25, 125, 165.47, 400, 70, None], abs=0.005)
     assert found["health_category"] == [BANDS[i].label for i in (0, 2, 3, 5, 1, 5)]
-    assert found["health_color"] == ["#00E400", "#FF7E00", "#FF0000", "#7E0023", "#FFFF00", "#7E0023"]
+    assert found["health_color"] == [
+        "#00E400",
+        "#FF7E00",
+        "#FF0000",
+        "#7E0023",
+        "#FFFF00",
+        "#7E0023",
+    ]
     assert found["day_of_week"] == [6, 6, 0, 6, 6, 6]
 
 
@@ -76,7 +83,9 @@ def test_network_summary_and_null_audit(readings):
 def test_each_limit_belongs_to_the_band_below_it(spark, rules):
     limits = [pm25 for pm25, _ in AQI_CURVE[1:-1]]
     values = [-6.0, 0.0, *limits, *(limit + 0.01 for limit in limits)]
-    found = columns(enrich(frame(spark, [reading("A", *pair) for pair in enumerate(values)]), rules))
+    found = columns(
+        enrich(frame(spark, [reading("A", *pair) for pair in enumerate(values)]), rules)
+    )
     labels = [band.label for band in BANDS]
     assert found["aqi"][:7] == [-25, 0, 50, 100, 150, 200, 300]
     assert found["health_category"] == ["Good", "Good", *labels[:-1], *labels[1:]]

@@ -68,6 +68,17 @@ def test_a_stop_while_copying_in_leaves_the_new_table(spark, table):
     assert numbers(spark.read.parquet(table.folder.uri)) == [4, 11, 40]
 
 
+def test_a_journal_survives_a_stop_in_the_middle_of_its_rename(spark, tmp_path):
+    journal, draft = Location(spark, str(tmp_path / "state.json")), tmp_path / "state.json.draft"
+    draft.write_text('{"batch"')
+    assert journal.read_json() == {}
+    draft.write_text('{"batch": 1}')
+    assert journal.read_json() == {"batch": 1}
+    journal.write_json({"batch": 2})
+    draft.write_text('{"batch": 3}')
+    assert journal.read_json() == {"batch": 2}
+
+
 def test_a_rewrite_refuses_to_replace_a_day_that_it_was_not_given(spark, table):
     with pytest.raises(ValueError, match="unasked"):
         table.rewrite(rows_of(spark, (DAYS[1], 9)), [DAYS[0]])
@@ -83,7 +94,9 @@ def test_a_half_replaced_table_cannot_be_read_or_taken_for_new(spark, table):
         table.create_if_absent(rows_of(spark).schema)
 
 
-def test_replacing_leaves_no_old_day_whatever_the_session_prefers(spark, table, configure, tmp_path):
+def test_replacing_leaves_no_old_day_whatever_the_session_prefers(
+    spark, table, configure, tmp_path
+):
     configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
     folder = str(tmp_path / "export")
     exports.write_parquet(table.read(), folder, "date")
@@ -95,7 +108,9 @@ def test_replacing_leaves_no_old_day_whatever_the_session_prefers(spark, table,
 @pytest.mark.parametrize("count", [0, 1, 100])
 def test_each_json_file_is_one_array_in_order(spark, configure, tmp_path, count):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
-    rows = spark.range(count, numPartitions=3).selectExpr("id", "string(null) as gap", "'a\"\n' as text")
+    rows = spark.range(count, numPartitions=3).selectExpr(
+        "id", "string(null) as gap", "'a\"\n' as text"
+    )
     exports.write_json_records(rows, str(tmp_path))
     arrays = [json.loads(file.read_text()) for file in sorted(tmp_path.glob("part-*"))]
     assert arrays
@@ -119,7 +134,8 @@ def session_on(master: str, setting: str | None):
 
 def test_scratch_space_is_the_clusters_shared_folder():
     cluster = session_on("yarn", "hdfs:///shared")
-    assert scratch.shared_folder(cluster) == cluster.sparkContext.getCheckpointDir() == "hdfs:///shared"
+    assert scratch.shared_folder(cluster) == "hdfs:///shared"
+    assert cluster.sparkContext.getCheckpointDir() == "hdfs:///shared"
     assert Path(scratch.shared_folder(session_on("local[2]", None))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(session_on("yarn", None))

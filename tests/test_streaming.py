@@ -47,7 +47,9 @@ def land(folder: Path, messages: list[dict]) -> str:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_shuffled_feed_with_stops_gives_the_same_table(spark, awkward_dir, warehouse, landing, name):
+def test_a_shuffled_feed_with_stops_gives_the_same_table(
+    spark, awkward_dir, warehouse, landing, name
+):
     kind, *inputs = JOBS[name]
     messages = networks.awkward()["live_readings"]
     random.Random(1).shuffle(messages)
@@ -102,7 +104,11 @@ def test_a_late_message_joins_two_advisories(spark, warehouse, landing):
 
     long_run = [("A", hours) for hours in range(10, 71, 3)]
     first, second = (1, at(1), at(1), 1, 1, 61), (1, at(10), at(70), 21, 1, 130)
-    assert measure(("A", 1), *long_run, ("B", 76)) == [first, second, (1, at(76), at(76), 1, 1, 136)]
+    assert measure(("A", 1), *long_run, ("B", 76)) == [
+        first,
+        second,
+        (1, at(76), at(76), 1, 1, 136),
+    ]
     assert measure(("A", 73), ("UNLISTED", 4)) == [first, (1, at(10), at(76), 23, 2, 136)]
 
 
@@ -118,4 +124,7 @@ def test_each_extract_is_ingested_once(warehouse, landing):
     job = ExtractIngest(warehouse)
     names = sorted(row.file_name for row in job.catch_up(str(landing)).collect())
     assert names == ["a.csv", "a.csv", "b.csv", "old.csv"]
-    assert sorted(row[:2] for row in job.rejects().collect()) == [("a.csv", "line"), ("empty.csv", "file")]
+    assert sorted(row[:2] for row in job.rejects().collect()) == [
+        ("a.csv", "line"),
+        ("empty.csv", "file"),
+    ]
