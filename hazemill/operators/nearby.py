@@ -29,7 +29,9 @@ def nearest_within(points: DataFrame, key: str, count: int, radius_km: float) ->
     has the other point's columns except its position. Ties go to the smaller key.
     """
     points = checkpoint(points)
-    sites = checkpoint(_sites(points, key, count + 1))
+    # The sites are few bytes but much work, so they are not left to be merged into one task.
+    tasks = points.sparkSession.sparkContext.defaultParallelism
+    sites = checkpoint(_sites(points, key, count + 1).repartition(tasks, *_SITE))
     side = f"({double_sql(radius_km)} / pow(2, level))"
     gridded = sites.withColumn("level", F.expr(f"explode(sequence(0, {FINEST_LEVEL}))")).selectExpr(
         "*", *(f"floor({axis} / {side}) as cell_{axis}" for axis in AXES)

@@ -9,7 +9,7 @@ from hazemill.functions.numeric import double_sql
 from hazemill.operators.joins import Lookup
 from hazemill.operators.readings import per_measure
 from hazemill.session import GROUP_ROWS
-from hazemill.storage.scratch import checkpoint
+from hazemill.storage.scratch import checkpoint, checkpoint_counting
 
 
 def _position_sql(fraction: float) -> str:
@@ -35,11 +35,14 @@ class Distributions:
         self._keys = [key, "measure_name"]
         rows = rows.where(F.col(key).isNotNull()).select(key, *measures)
         sizes = rows.groupBy(key).count()
-        large = Lookup(sizes.where(F.col("count") > GROUP_ROWS.of(rows.sparkSession)), [key])
-        self._counted = None
+        limit = GROUP_ROWS.of(rows.sparkSession)
+        large = Lookup(sizes.where(F.col("count") > limit), [key])
+        self._counted, self._slices = None, 0
         if not large.is_empty():
             values = large.attach(rows, "left_semi").unpivot(key, measures, "measure_name", "value")
-            self._counted = checkpoint(values.dropna().groupBy(*self._keys, "value").count())
+            counted = values.dropna().groupBy(*self._keys, "value").count()
+            self._counted, distinct = checkpoint_counting(counted)
+            self._slices = distinct // limit + 1
             rows = large.attach(rows, "left_anti")
         lists = rows.groupBy(key).agg(*(F.collect_list(m).alias(m) for m in measures))
         self._sorted = per_measure(
@@ -74,11 +77,11 @@ class Distributions:
     def _rank(self, counted: DataFrame, fractions: Mapping[str, float]) -> DataFrame:
         """Percentiles from rows of ``value`` and ``count``, by a prefix sum in two levels.
 
-        The values are cut into ranges. The totals of the ranges tell which of them hold a wanted
-        rank, and only those are sorted.
+        The values are cut into ranges of bounded size. The totals of the ranges tell which of them
+        hold a wanted rank, and only those are sorted.
         """
         keys = self._keys
-        ranged = counted.repartitionByRange(*keys, "value")
+        ranged = counted.repartitionByRange(self._slices, *keys, "value")
         sliced = checkpoint(ranged.withColumn("slice", F.spark_partition_id()))
         group = Window.partitionBy(*keys)
         slices = (

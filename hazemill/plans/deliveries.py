@@ -37,7 +37,7 @@ class DeliveredReadings:
     def apply(self, deliveries: DataFrame) -> None:
         """Merge delivered files in. Only the days that they cover are read and rewritten."""
         arrivals = Lookup(deliveries.select("file_name", "delivered_at"), ["file_name"])
-        with extracts.held(extracts.parse_contents(deliveries)) as parsed:
+        with extracts.held(extracts.parse_deliveries(deliveries)) as parsed:
             lines = add_date(extracts.accepted(parsed, "file_name"))
             placed = F.expr("station_id is not null and date is not null")
             rows = arrivals.attach(lines.where(placed)).selectExpr(

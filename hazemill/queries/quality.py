@@ -58,7 +58,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file's usable and bad lines, dates, stations and gaps."""
-    return quality.extract_profile(extracts.parse_contents(Network(spark, data_dir).deliveries))
+    return quality.extract_profile(extracts.parse_deliveries(Network(spark, data_dir).deliveries))
 
 
 def delivery_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:

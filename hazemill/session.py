@@ -1,7 +1,8 @@
 """The Spark session, the library's own tuning settings, and running actions side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
@@ -42,6 +43,19 @@ def build_session(name: str = "hazemill", settings: dict[str, str] | None = None
     return SparkSession.builder.appName(name).config(map=_DEFAULTS | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def preferring(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
+    """Give session settings a value for a while, except those that the user has chosen."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, str(settings[key]))
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that small ones do not leave executors idle.
 

@@ -104,18 +104,33 @@ def _bind(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_contents(files: DataFrame) -> DataFrame:
-    """The parsed lines of files given as rows of ``file_name`` and ``content``."""
+def _find_headers(files: DataFrame) -> DataFrame:
+    """Rows of ``file_name`` and ``content``, with the layout of the first line that has text."""
     first_line = r"regexp_extract(content, r'^(?:\r?\n)*+([^\n]*+)', 1)"
-    headed = files.selectExpr("file_name", "content", f"{first_line} as header").withColumn(
-        "header", F.expr(f"nullif({_without_cr_sql('header')}, '')")
-    )
+    headed = files.selectExpr("file_name", "content", f"{first_line} as header")
+    header = F.expr(f"nullif({_without_cr_sql('header')}, '')")
+    return _add_layout(headed.withColumn("header", header))
+
+
+def _bind_contents(files: DataFrame) -> DataFrame:
     pieces = r"if(file_problem is null, split(content, '\n'), array(header))"
-    lines = _add_layout(headed).selectExpr("file_name", *_LAYOUT, f"explode({pieces}) as line")
+    lines = files.selectExpr("file_name", *_LAYOUT, f"explode({pieces}) as line")
     line = f"if(file_problem is null, {_without_cr_sql('line')}, line)"
     return _bind(lines.withColumn("line", F.expr(line)))
 
 
+def parse_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The parsed lines of files given as rows of ``file_name`` and ``content``.
+
+    Contents are cut at line ends and dealt out, so one very long file is parsed by many tasks.
+    """
+    length = max(1, WHOLE_FILE_BYTES.of(deliveries.sparkSession) // 8)
+    parts = rf"regexp_extract_all(content, r'(?s).{{1,{length}}}+[^\n]*+', 0)"
+    cut = f"posexplode(if(file_problem is null, {parts}, array(''))) as (part, content)"
+    dealt = _find_headers(deliveries).selectExpr("file_name", *_LAYOUT, cut)
+    return _bind_contents(dealt.repartition("file_name", "part"))
+
+
 def scan_pieces(
     spark: SparkSession, folder: str, reader: Callable[[], DataFrameReader | DataStreamReader]
 ) -> DataFrame:
@@ -148,7 +163,7 @@ def parse_pieces(pieces: DataFrame) -> DataFrame:
         .transform(_add_layout),
         ["file_name"],
     )
-    parsed = parse_contents(whole)
+    parsed = _bind_contents(_find_headers(whole))
     return parsed if headers.is_empty() else parsed.union(_bind(headers.attach(lines, "inner")))
 
 
@@ -162,7 +177,7 @@ def empty_files(listing: DataFrame) -> tuple[DataFrame, int]:
         pa.table({"file_name": pa.array(names, "string")})
     )
     empty = listed.join(listing.select(_file_name()), "file_name", "left_anti")
-    return parse_contents(empty.withColumn("content", F.lit(""))), len(names)
+    return _bind_contents(_find_headers(empty.withColumn("content", F.lit("")))), len(names)
 
 
 def read_extracts(spark: SparkSession, folder: str) -> DataFrame:

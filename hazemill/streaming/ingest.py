@@ -13,7 +13,7 @@ from hazemill.schema import READINGS
 from hazemill.sources import extracts
 from hazemill.storage.ledger import BatchLog, MessageLedger
 from hazemill.storage.warehouse import Warehouse
-from hazemill.streaming.job import FILES_PER_BATCH, StreamJob
+from hazemill.streaming.job import StreamJob
 
 
 class ExtractIngest(StreamJob):
@@ -41,12 +41,10 @@ class ExtractIngest(StreamJob):
                 extracts.rejected(parsed).selectExpr("*", "date(null) as date"), batch
             )
 
-    def catch_up(self, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        readings = super().catch_up(landing, files_per_batch)
-        # A file of zero bytes gives a stream no row, so only a listing can report it.
+    def caught_up(self, landing: str) -> None:
+        """Report the files of zero bytes. They give a stream no row, so it takes a listing."""
         empty, _ = extracts.empty_files(self.warehouse.spark.read.load(landing, "binaryFile"))
         self._empty_files.replace(extracts.rejected(empty))
-        return readings
 
     def read(self) -> DataFrame:
         return self._readings.read().select(*self._readings.columns)

@@ -8,10 +8,17 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from hazemill.errors import TableNotReady
 from hazemill.schema import MESSAGES
+from hazemill.session import preferring
 from hazemill.storage.tables import no_rows
 from hazemill.storage.warehouse import Warehouse
 
 FILES_PER_BATCH = 1000
+# Left alone, Spark starts a task for each file of a batch just to look up its size, and commits
+# 200 state partitions in every batch whatever the size of the cluster.
+_TASK_COUNTS = (
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+    "spark.sql.shuffle.partitions",
+)
 
 
 class StreamJob(ABC):
@@ -62,9 +69,15 @@ class StreamJob(ABC):
 
     def catch_up(self, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Take in all files that have landed since the last run, and return the result."""
-        self.start(landing, files_per_batch).awaitTermination()
+        spark = self.warehouse.spark
+        with preferring(spark, dict.fromkeys(_TASK_COUNTS, spark.sparkContext.defaultParallelism)):
+            self.start(landing, files_per_batch).awaitTermination()
+        self.caught_up(landing)
         return self.read()
 
+    def caught_up(self, landing: str) -> None:
+        """Whatever is left to do once all landed files are in. Nothing, unless overridden."""
+
 
 class TableJob(StreamJob):
     """A job that merges each batch of the live feed into one stored table.
@@ -91,8 +104,7 @@ class TableJob(StreamJob):
         if batch > stored:
             self.merge(rows, batch)
 
-    def catch_up(self, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        self.start(landing, files_per_batch).awaitTermination()
+    def caught_up(self, landing: str) -> None:
+        """Store an empty table if no file has come yet."""
         if not self.table.exists():
             self.merge(self.prepare(no_rows(self.warehouse.spark, MESSAGES)), batch=-1)
-        return self.read()

@@ -28,7 +28,7 @@ def test_deliveries_in_reverse_with_a_stop_and_a_repeat(spark, awkward_dir, ware
     for files in (late, early, early):
         job.apply(files)
     assert_same_rows(job.read().toArrow(), run_sql(statement("extract_upsert"), awkward_dir))
-    refused = extracts.rejected(extracts.parse_contents(network.deliveries))
+    refused = extracts.rejected(extracts.parse_deliveries(network.deliveries))
     assert job.rejects.read().count() == refused.count() + 3
 
 

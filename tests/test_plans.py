@@ -53,7 +53,7 @@ def test_filling_gaps_does_not_shuffle_the_readings(spark, awkward_dir, plan_of)
 
 def test_times_and_lines_are_parsed_once(spark, awkward_dir, plan_of):
     assert plan_of(analysis.rolling_24h_aqi(spark, awkward_dir)).count("RLIKE") == 1
-    lines = extracts.accepted(extracts.parse_contents(Network(spark, awkward_dir).deliveries))
+    lines = extracts.accepted(extracts.parse_deliveries(Network(spark, awkward_dir).deliveries))
     assert plan_of(lines).count("split(line") == 1
 
 
