@@ -30,9 +30,8 @@ def add_date(readings: DataFrame) -> DataFrame:
 
 def timed(readings: DataFrame, *required: str) -> DataFrame:
     """The readings with a real time, parsed, and with a value in every ``required`` column."""
-    present = readings.dropna(subset=list(required)) if required else readings
-    parsed = present.withColumn("timestamp", computed_once(clock.real_time()))
-    return parsed.where("timestamp is not null")
+    parsed = readings.withColumn("timestamp", computed_once(clock.real_time()))
+    return parsed.where(" and ".join(f"{name} is not null" for name in (*required, "timestamp")))
 
 
 def plausible_pm25(readings: DataFrame) -> DataFrame:

@@ -46,7 +46,13 @@ def enriched_table(warehouse: Warehouse) -> Table:
 
 
 def publish_views(warehouse: Warehouse, views: Sequence[summaries.Summary]) -> dict[str, DataFrame]:
-    """Publish the enriched table in SQL, with the given summaries as views over it."""
+    """Publish the enriched table in SQL, with the given summaries as views over it.
+
+    The other preset's views are withdrawn, since they would now read rows scored by other rules.
+    """
+    for other in summaries.STANDARD_VIEWS + summaries.SCHEDULED_VIEWS:
+        if other not in views:
+            warehouse.withdraw_view(other.name)
     table = warehouse.publish_table(enriched_table(warehouse))
     names = {view.name: warehouse.publish_view(view.name, view.view_sql(table)) for view in views}
     return {name: warehouse.spark.table(sql_name) for name, sql_name in names.items()}
@@ -102,7 +108,7 @@ def _check_raw(raw: DataFrame, strict: bool) -> RawCheck:
     check = RawCheck(*counts.first())
     if strict and check.malformed_times:
         raise DataError(f"{check.malformed_times} readings have a malformed timestamp")
-    log.info("raw table: %s", check)
+    log.log(logging.WARNING if check.malformed_times else logging.INFO, "raw table: %s", check)
     return check
 
 

@@ -67,7 +67,11 @@ def replay_messages(messages: DataFrame, folder: str, batches: int) -> int:
     Returns how many files the stream should take at a time to need about ``batches`` batches.
     """
     files_per_batch = max(1, messages.rdd.getNumPartitions())
-    messages.repartitionByRange(batches * files_per_batch, "received_at").write.parquet(folder)
+    # The second key lets a flood of messages with one arrival time go to several files.
+    ranged = messages.withColumn("origin", F.spark_partition_id()).repartitionByRange(
+        batches * files_per_batch, "received_at", "origin"
+    )
+    ranged.drop("origin").write.parquet(folder)
     landing = Location(messages.sparkSession, folder)
     files = [name for name in landing.names() if name.startswith("part-")]
     # A file stream takes the oldest files first, and the tasks finished in no particular order.

@@ -61,3 +61,10 @@ class Warehouse:
         kind = "view" if self.database else "temporary view"
         self.spark.sql(f"create or replace {kind} {self.sql_name(name)} as {query}")
         return self.sql_name(name)
+
+    def withdraw_view(self, name: str) -> None:
+        """Undo :meth:`publish_view`, if there is such a view."""
+        if self.database:
+            self.spark.sql(f"drop view if exists {self.sql_name(name)}")
+        else:
+            self.spark.catalog.dropTempView(name)

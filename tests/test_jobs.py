@@ -128,6 +128,8 @@ def test_tables_and_views_can_be_published_to_the_catalog(spark, tmp_path, landi
     other = spark.newSession()
     assert other.table("air.landed_readings").count() == 4
     assert other.table("air.station_summary").count() == 3
+    transform.transform_scheduled(load.raw_table(warehouse).read(), warehouse)
+    assert not other.catalog.tableExists("air.station_summary")
 
 
 def test_a_refused_transform_leaves_the_enriched_table(spark, warehouse):

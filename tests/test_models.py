@@ -285,6 +285,7 @@ def test_classifier_finds_the_listed_types(spark, sample_dir):
         (["low", "low", "high", "high", None], ["low", "low", "high", "high", "high"]),
         (["own", "low", "high", "high", "high"], ["low", "own", "high", "high", "high"]),
         (["only", None, None, None, None], [None, "only", "only", "only", "only"]),
+        ([None] * 5, [None] * 5),
     ],
 )
 def test_a_stations_own_label_has_no_say(spark, tmp_path, listed, predicted):
