@@ -34,23 +34,24 @@ def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``component`` to rows with a bigint ``node``, given edges between ``a`` and ``b``."""
-    labelled = nodes.withColumn("component", F.col("node"))
-    remaining, seed = True, 0
-    while remaining:
-        seed += 1
-        ranked = edges.selectExpr(
-            "a", "b", *(f"xxhash64({end}, {seed}) as rank_{end}" for end in "ab")
-        )
-        merged = ranked.mapInArrow(_merge_batches, "node long, root long, rank long")
-        roots = Lookup(merged.groupBy("node").agg(F.min_by("root", "rank").alias("root")), ["node"])
-        labelled = _follow(roots, labelled, "component")
-        edges, remaining = checkpoint_counting(
-            _follow(roots, _follow(roots, edges.select("a", "b"), "a"), "b")
-            .where("a != b")
-            .selectExpr("least(a, b) as a", "greatest(a, b) as b")
-            .distinct()
-        )
-    return labelled
+    return _follow(_roots(edges, seed=1), nodes.withColumn("component", F.col("node")), "component")
+
+
+def _roots(edges: DataFrame, seed: int) -> Lookup:
+    """The ``root`` of each node's component: one pass, then the same on the graph that is left."""
+    ranked = edges.selectExpr("a", "b", *(f"xxhash64({end}, {seed}) as rank_{end}" for end in "ab"))
+    merged = ranked.mapInArrow(_merge_batches, "node long, root long, rank long")
+    roots = Lookup(merged.groupBy("node").agg(F.min_by("root", "rank").alias("root")), ["node"])
+    contracted, remaining = checkpoint_counting(
+        _follow(roots, _follow(roots, edges.select("a", "b"), "a"), "b")
+        .where("a != b")
+        .selectExpr("least(a, b) as a", "greatest(a, b) as b")
+        .distinct()
+    )
+    if not remaining:
+        return roots
+    final = _follow(_roots(contracted, seed + 1), roots.table.toDF("node", "merged"), "merged")
+    return Lookup(final.toDF("node", "root"), ["node"])
 
 
 def _follow(roots: Lookup, rows: DataFrame, column: str) -> DataFrame:

@@ -24,11 +24,19 @@ def station_means(readings: DataFrame, measures: Sequence[str], unidentified: bo
 def fill_gaps(readings: DataFrame, measures: Sequence[str], unidentified: bool = True) -> DataFrame:
     """Replace nulls in ``measures`` by the station's mean. Without a mean they stay null.
 
-    The means are aggregated and joined back. A window would move each station into one task.
+    The means are aggregated and joined back; a window would move each station into one task. If
+    there are too many to broadcast, only the readings that have a gap are shuffled to meet them.
     """
-    joined = station_means(readings, measures, unidentified).attach(readings)
-    filled = joined.withColumns({m: F.coalesce(m, f"mean_{m}") for m in measures})
-    return filled.drop(*(f"mean_{m}" for m in measures))
+    means = station_means(readings, measures, unidentified)
+
+    def fill(rows: DataFrame) -> DataFrame:
+        filled = means.attach(rows).withColumns({m: F.coalesce(m, f"mean_{m}") for m in measures})
+        return filled.drop(*(f"mean_{m}" for m in measures))
+
+    if means.is_broadcast():
+        return fill(readings)
+    has_gap = F.expr(" or ".join(f"{m} is null" for m in measures))
+    return readings.where(~has_gap).unionByName(fill(readings.where(has_gap)))
 
 
 def score(readings: DataFrame, rules: Rules = STANDARD) -> DataFrame:

@@ -32,6 +32,9 @@ class Lookup:
     def is_empty(self) -> bool:
         return self.size == 0
 
+    def is_broadcast(self) -> bool:
+        return self.size <= BROADCAST_BYTES.of(self.table.sparkSession)
+
     def attach(
         self, rows: DataFrame, how: str = "left", on: Sequence[str] | None = None
     ) -> DataFrame:
@@ -40,7 +43,7 @@ class Lookup:
         ``on`` names the key columns of ``rows``, if they are not called as in the table.
         """
         on = list(on or self.keys)
-        if self.size <= BROADCAST_BYTES.of(rows.sparkSession):
+        if self.is_broadcast():
             return self._join(rows, on, F.broadcast(self.table), self.keys, how)
         hot = F.broadcast(checkpoint(_hot_keys(rows, on)))
         # A salt taken from the input partition also parts exact copies, and a task that is run

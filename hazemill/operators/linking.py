@@ -67,13 +67,16 @@ def _edges(points: DataFrame, side: float, reach: float) -> DataFrame:
         if not open_pairs:
             return edges
         level += 1
-        parts = checkpoint(_patches(points, side / 2**level))
-        pairs = (
-            tried.where(undecided)
-            .join(found, ["a", "b"], "left_anti")
-            .join(parts.alias("one"), F.expr("one.node = a and one.parent = patch_a"))
-            .join(parts.alias("two"), F.expr("two.node = b and two.parent = patch_b"))
-        )
+        doubtful = tried.where(undecided).join(found, ["a", "b"], "left_anti")
+        pairs = _cut_finer(doubtful, points, side / 2**level)
+
+
+def _cut_finer(doubtful: DataFrame, points: DataFrame, side: float) -> DataFrame:
+    """For each pair of patches, the pairs of their parts. A patch has eight parts at most."""
+    nodes = Lookup(doubtful.selectExpr("explode(array(a, b)) as node").distinct(), ["node"])
+    parts = checkpoint(_patches(nodes.attach(points, "left_semi"), side))
+    first = doubtful.join(parts.alias("one"), F.expr("one.node = a and one.parent = patch_a"))
+    return first.join(parts.alias("two"), F.expr("two.node = b and two.parent = patch_b"))
 
 
 def _patches(points: DataFrame, side: float) -> DataFrame:

@@ -10,7 +10,7 @@ from hazemill.functions.numeric import rounded
 from hazemill.operators.joins import Lookup
 from hazemill.operators.readings import add_date, as_declared, timed
 from hazemill.schema import CORRECTIONS, READING_COLUMNS
-from hazemill.storage.tables import days_of
+from hazemill.storage.tables import days_of, gathered_by_day
 from hazemill.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -45,6 +45,8 @@ class CorrectedReadings:
             earlier = stored.where("correction_id is not null").drop("date")
             winners = Lookup(latest_corrections(corrections.unionByName(earlier)), _KEY)
             untouched = winners.attach(stored, "left_anti")
+            if not winners.is_broadcast():
+                untouched = gathered_by_day(untouched)
             self.table.rewrite(add_date(winners.table).to(stored.schema), days, kept=untouched)
         else:
             winners = Lookup(latest_corrections(corrections), _KEY)

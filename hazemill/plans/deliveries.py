@@ -11,7 +11,7 @@ from hazemill.operators.readings import add_date, as_declared
 from hazemill.schema import READING_COLUMNS
 from hazemill.session import together
 from hazemill.sources import extracts
-from hazemill.storage.tables import Day, days_of
+from hazemill.storage.tables import Day, days_of, gathered_by_day
 from hazemill.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -73,7 +73,8 @@ class DeliveredReadings:
             newest.attach(part).where("newest is null or newest = origin").drop("newest", "origin")
             for part in (new, stored)
         )
-        self.table.rewrite(new, days, kept=stored)
+        kept = stored if newest.is_broadcast() else gathered_by_day(stored)
+        self.table.rewrite(new, days, kept=kept)
 
     def _set_aside(self, rejected: DataFrame, unplaced: DataFrame, arrivals: Lookup) -> None:
         """Store these files' rejects under their day of arrival, instead of any from before."""

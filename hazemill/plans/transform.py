@@ -45,7 +45,7 @@ def enriched_table(warehouse: Warehouse) -> Table:
     return warehouse.table(export.ENRICHED)
 
 
-def publish_views(warehouse: Warehouse, views: Sequence[summaries.Summary]) -> dict[str, DataFrame]:
+def publish_views(warehouse: Warehouse, views: Sequence[summaries.Summary]) -> None:
     """Publish the enriched table in SQL, with the given summaries as views over it.
 
     The other preset's views are withdrawn, since they would now read rows scored by other rules.
@@ -54,8 +54,8 @@ def publish_views(warehouse: Warehouse, views: Sequence[summaries.Summary]) -> d
         if other not in views:
             warehouse.withdraw_view(other.name)
     table = warehouse.publish_table(enriched_table(warehouse))
-    names = {view.name: warehouse.publish_view(view.name, view.view_sql(table)) for view in views}
-    return {name: warehouse.spark.table(sql_name) for name, sql_name in names.items()}
+    for view in views:
+        warehouse.publish_view(view.name, view.view_sql(table))
 
 
 def transform_standard(
@@ -71,11 +71,13 @@ def transform_standard(
         raise DataError("the raw table is empty; load it first")
     table = enriched_table(warehouse)
     table.replace(enrich(raw, STANDARD))
-    views = publish_views(warehouse, summaries.STANDARD_VIEWS)
-    summary = summaries.network_summary_of_enriched(table.read())
+    publish_views(warehouse, summaries.STANDARD_VIEWS)
+    enriched = table.read()
+    views = {view.name: view.of_enriched(enriched) for view in summaries.STANDARD_VIEWS}
+    summary = summaries.network_summary_of_enriched(enriched)
     *_, saved = together(
         warehouse.spark,
-        lambda: export.export_readings(warehouse, table.read()),
+        lambda: export.export_readings(warehouse, enriched),
         lambda: export.export_datasets(warehouse, views, "parquet", "json"),
         lambda: export.export_network_summary(warehouse, summary),
     )

@@ -114,7 +114,8 @@ def view_publish(spark: SparkSession, data_dir: str, view: str = "daily_stats")
     """The rows of one standard view, published over the stored enriched table."""
     warehouse = Warehouse.scratch(spark, "views")
     transform.enriched_table(warehouse).replace(enrich(Network(spark, data_dir).readings))
-    return transform.publish_views(warehouse, summaries.STANDARD_VIEWS)[view]
+    transform.publish_views(warehouse, summaries.STANDARD_VIEWS)
+    return spark.table(warehouse.sql_name(view))
 
 
 def parquet_export(spark: SparkSession, data_dir: str) -> DataFrame:

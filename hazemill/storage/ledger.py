@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hazemill.storage.tables import DAY_COLUMN, Day, day_folder, days_of, read_partitions
+from hazemill.storage.tables import (
+    DAY_COLUMN,
+    Day,
+    day_folder,
+    days_of,
+    gathered_by_day,
+    read_partitions,
+)
 from hazemill.storage.warehouse import Warehouse
 
 
@@ -24,12 +31,9 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store a batch's rows, which need a ``date`` besides the log's columns."""
-        (
-            rows.select(*self.columns, DAY_COLUMN, F.lit(batch).alias("batch"))
-            .hint("rebalance", DAY_COLUMN)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.folder.uri, mode="overwrite", partitionBy=[DAY_COLUMN, "batch"])
-        )
+        numbered = rows.select(*self.columns, DAY_COLUMN, F.lit(batch).alias("batch"))
+        writer = gathered_by_day(numbered).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder.uri, mode="overwrite", partitionBy=[DAY_COLUMN, "batch"])
 
     def read(self, days: Collection[Day] | None = None) -> DataFrame:
         """The rows of all days or of the given ones, with their ``date`` and ``batch``."""

@@ -31,6 +31,11 @@ def on_days(days: Collection[Day]) -> Column:
     )
 
 
+def gathered_by_day(rows: DataFrame) -> DataFrame:
+    """Rows shuffled so that each day gets a few well-sized files. A large day is split."""
+    return rows.hint("rebalance", DAY_COLUMN)
+
+
 def day_folder(day: Day) -> str:
     """The name that Spark gives to a day's partition."""
     return f"{DAY_COLUMN}={day or '__HIVE_DEFAULT_PARTITION__'}"
@@ -188,8 +193,7 @@ class Table:
     def _write(
         self, rows: DataFrame, folder: Location, mode: str, kept: DataFrame | None = None
     ) -> None:
-        # Rebalancing gives each day a few well-sized files, and splits a day that is too large.
-        rows = rows.hint("rebalance", DAY_COLUMN) if self.by_day else rows
+        rows = gathered_by_day(rows) if self.by_day else rows
         rows = rows if kept is None else rows.unionByName(kept)
         self._writer(rows, "static").parquet(folder.uri, mode=mode)
 

@@ -1,5 +1,8 @@
 """Every query with an exact result must equal its SQL statement, on usual, odd and no data."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 import pytest
 
 from hazemill.errors import DataError
@@ -34,7 +37,9 @@ WITH_PATHS_FOR_SCALE = [
     "background_increment",
     "neighbour_check",
     "regional_episodes",
+    "extract_profile",
     "load_raw_inferred",
+    "extract_upsert",
     "corrections_merge",
     "stream_extract_ingest",
 ]
@@ -45,27 +50,39 @@ def check(spark, name: str, data_dir: str) -> None:
     assert_same_rows(QUERIES[name](spark, data_dir).toArrow(), expected)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_network(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+def check_without_rows(spark, name: str, data_dir: str) -> None:
+    if name in REFUSE_EMPTY:
+        with pytest.raises(REFUSE_EMPTY[name]):
+            QUERIES[name](spark, data_dir)
+    elif name in STATEMENTS:
+        check(spark, name, data_dir)
+    else:
+        assert QUERIES[name](spark, data_dir).collect() == []
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_an_awkward_network(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """All selected comparisons, run a few at a time, each in a session of its own."""
+    with ThreadPoolExecutor(6) as pool:
+        running = {}
+        for item in request.session.items:
+            if item.function is test_query:
+                name, network = (item.callspec.params[key] for key in ("name", "network"))
+                task = check_without_rows if network == "empty_dir" else check
+                data_dir = request.getfixturevalue(network)
+                running[name, network] = pool.submit(task, spark.newSession(), name, data_dir)
+        yield running
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(
+    ("name", "network"),
+    [*product(STATEMENTS, ["sample_dir", "awkward_dir"]), *product(QUERIES, ["empty_dir"])],
+)
+def test_query(outcomes, name, network):
+    outcomes[name, network].result()
 
 
 @pytest.mark.parametrize("name", WITH_PATHS_FOR_SCALE)
 def test_paths_for_scale_give_the_same_rows(spark, awkward_dir, as_if_huge, name):
     check(spark, name, awkward_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_a_network_without_rows(spark, empty_dir, name):
-    if name in REFUSE_EMPTY:
-        with pytest.raises(REFUSE_EMPTY[name]):
-            QUERIES[name](spark, empty_dir)
-    elif name in STATEMENTS:
-        check(spark, name, empty_dir)
-    else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
