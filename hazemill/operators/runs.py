@@ -18,14 +18,14 @@ def _count_starts(starts: str, order: Window) -> Column:
 
 
 def bursts(rows: DataFrame, key: str, time: str, hours: int) -> DataFrame:
-    """The ``first_at`` and ``last_at`` of a key's rows in each slot of ``hours`` clock hours.
+    """The ``first_at`` and ``last_at`` of a key's rows in each slot of ``hours`` of a day.
 
     No pause inside a slot is as long as ``hours``, so :func:`label_spans` can work on these few
     rows for each key instead of on all of its own.
     """
-    slot = F.floor(clock.hour_number(time) / hours).alias("slot")
-    spans = rows.groupBy(key, slot).agg(F.min(time).alias("first_at"), F.max(time).alias("last_at"))
-    return spans.drop("slot")
+    slots = rows.groupBy(key, clock.date_of(time), F.floor(F.hour(time) / hours))
+    spans = slots.agg(F.min(time).alias("first_at"), F.max(time).alias("last_at"))
+    return spans.select(key, "first_at", "last_at")
 
 
 def label_spans(spans: DataFrame, key: str, hours: int) -> DataFrame:

@@ -199,17 +199,17 @@ def accepted(parsed: DataFrame, *also: str) -> DataFrame:
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
-    """``file_name``, ``scope`` (file or line), ``reason`` and ``line`` of all that is rejected."""
-    suspects = parsed.where("is_header or problem is not null")
-    counted = suspects.groupBy("file_name", "line", "is_header", "problem").count()
-    times = "case when not is_header then count when problem is null then count - 1 else 1 end"
-    return (
-        counted.where(f"{times} > 0")
-        .withColumn("copy", F.expr(f"explode(sequence(1, {times}))"))
-        .selectExpr(
+    """``file_name``, ``scope`` (file or line), ``reason`` and ``line`` of all that is rejected.
+
+    A header that comes again in its file is reported once, however often it does.
+    """
+    lines = parsed.where("not is_header and problem is not null")
+    headers = parsed.where("is_header").groupBy("file_name", "line", "problem").count()
+    return lines.selectExpr("file_name", "'line' as scope", "problem as reason", "line").union(
+        headers.where("problem is not null or count > 1").selectExpr(
             "file_name",
-            "if(is_header and problem is not null, 'file', 'line') as scope",
-            "coalesce(problem, 'repeats the header') as reason",
+            "if(problem is null, 'line', 'file')",
+            "coalesce(problem, 'repeats the header')",
             "line",
         )
     )

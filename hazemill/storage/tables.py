@@ -25,10 +25,8 @@ def days_of(rows: DataFrame) -> list[Day]:
 
 def on_days(days: Collection[Day]) -> Column:
     """Whether a row's ``date`` is one of ``days``, which may include null."""
-    date = F.col(DAY_COLUMN)
-    return F.coalesce(date.isin([day for day in days if day]), F.lit(False)) | (
-        date.isNull() & F.lit(None in days)
-    )
+    text = F.coalesce(F.col(DAY_COLUMN).cast("string"), F.lit(str(None)))
+    return text.isin([str(day) for day in days])
 
 
 def gathered_by_day(rows: DataFrame) -> DataFrame:

@@ -11,8 +11,7 @@ from hazemill.operators.joins import Lookup
 from hazemill.operators.readings import timed
 from hazemill.rules import UNHEALTHY_PM25
 from hazemill.storage.ledger import MessageLedger
-from hazemill.storage.scratch import checkpoint
-from hazemill.storage.tables import Day, days_of, on_days
+from hazemill.storage.tables import Day, days_of
 from hazemill.storage.warehouse import Warehouse
 from hazemill.streaming.job import TableJob
 
@@ -55,10 +54,11 @@ class RollingLevels(DistrictJob):
                 F.max("pm25").alias("max_pm25"),
             )
             .withColumn("end", F.expr("explode(sequence(hour_number + 1, hour_number + 24))"))
-            .withColumns({"period_end": clock.hour_start("end"), "date": clock.date_of_hour("end")})
+            .withColumn("period_end", clock.hour_start("end"))
+            .withColumn("date", F.least(clock.date_of_hour("end"), F.lit(dt.date.max)))
             .drop("hour_number", "end")
         )
-        days = {*measured, *(day + dt.timedelta(days=1) for day in measured)}
+        days = {*measured, *(day + dt.timedelta(days=1) for day in measured if day < dt.date.max)}
         periods = self.table.with_stored(added, days).groupBy("date", "district_id", "period_end")
         sums = (F.sum(name).alias(name) for name in ("readings", "total"))
         self.table.rewrite(periods.agg(*sums, F.max("max_pm25").alias("max_pm25")), days, batch)
@@ -73,7 +73,8 @@ class Advisories(DistrictJob):
     """Each district's health advisories: unhealthy messages at most ``pause_hours`` apart.
 
     A late message may extend an advisory or join two, and the rows that it supersedes go in the
-    same change. Advisories are filed under the date of their last message.
+    same change. Counts of distinct stations cannot be added up, so beside each advisory's own row
+    the table has one for each of its stations. All are filed under the advisory's last date.
     """
 
     name = "live_advisories"
@@ -87,48 +88,57 @@ class Advisories(DistrictJob):
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         fresh, measured = self.admit(rows, batch)
-        earliest = min(measured, default=dt.date.max)
+        bounds = Lookup(self._bounds(fresh, measured), ["district_id", "date"])
+        days = days_of(bounds.table.where("changed"))
+        added = fresh.selectExpr(
+            "district_id",
+            "date",
+            "station_id",
+            "timestamp as last_at",
+            "1L as readings",
+            "pm25 as peak_pm25",
+        )
+        parts = self.table.with_stored(added, days).where("station_id is not null")
+        keys = ["district_id", "start", "end"]
+        totals = F.sum("readings").alias("readings"), F.max("peak_pm25").alias("peak_pm25")
+        advisories = (
+            bounds.attach(parts, "inner")
+            .where("last_at between start and end")
+            .groupBy(*keys, "station_id")
+            .agg(*totals)
+            .groupingSets([keys, [*keys, "station_id"]], *keys, "station_id")
+            .agg(*totals, F.count("*").alias("stations"))
+            .withColumnsRenamed({"start": "first_at", "end": "last_at"})
+        )
+        self.table.rewrite(advisories.withColumn("date", clock.date_of("last_at")), days, batch)
 
-        def in_reach(days: list[Day]) -> list[Day]:
-            return [day for day in days if (earliest - day).days <= self.pause_hours // 24 + 1]
+    def _bounds(self, fresh: DataFrame, measured: list[Day]) -> DataFrame:
+        """The ``start`` and ``end`` that advisories now have, and whether they have ``changed``.
 
-        spans = runs.bursts(fresh, "district_id", "timestamp", self.pause_hours).selectExpr(
-            "*", "bigint(null) as readings", "bigint(null) as stations", "double(null) as peak_pm25"
-        )
-        spans = self.table.with_stored(spans, in_reach(self.table.days()))
-        advisories = checkpoint(
+        An advisory is listed under each ``date`` on which it has new messages or stored rows.
+        """
+        spans = runs.bursts(fresh, "district_id", "timestamp", self.pause_hours)
+        spans = spans.withColumn("is_new", F.lit(True))
+        if measured and self.table.exists():
+            reach = self.pause_hours // 24 + 1
+            recent = [day for day in self.table.days() if (min(measured) - day).days <= reach]
+            stored = self.read(recent).withColumn("is_new", F.lit(False))
+            spans = spans.union(stored.select(*spans.columns))
+        return (
             runs.label_spans(spans, "district_id", self.pause_hours)
             .groupBy("district_id", "chain")
             .agg(
-                F.min("first_at").alias("first_at"),
-                *(F.max(n).alias(n) for n in ("last_at", "readings", "stations", "peak_pm25")),
-                F.expr("bool_or(readings is null) as changed"),
+                F.min("first_at").alias("start"),
+                F.max("last_at").alias("end"),
+                F.bool_or("is_new").alias("changed"),
+                F.collect_set(clock.date_of("last_at")).alias("dates"),
             )
+            .select("district_id", "start", "end", "changed", F.explode("dates").alias("date"))
         )
-        recounted, covered = self._recount(advisories.where("changed"))
-        days = in_reach(covered)
-        current = recounted.unionByName(advisories.where("not changed").drop("chain", "changed"))
-        filed = current.withColumn("date", clock.date_of("last_at")).where(on_days(days))
-        self.table.rewrite(filed, days, batch)
 
-    def _recount(self, advisories: DataFrame) -> tuple[DataFrame, list[Day]]:
-        """Advisories' figures from their stored messages, and the dates that they cover.
-
-        Distinct stations cannot be added up, so they are counted again for those that changed.
-        """
-        keys = ["district_id", "first_at", "last_at"]
-        dates = "explode(sequence(unix_date(date(first_at)), unix_date(date(last_at)))) as day"
-        numbered = advisories.selectExpr(*keys, dates)
-        daily = numbered.select(*keys, F.date_from_unix_date("day").alias("date"))
-        bounds = Lookup(daily, ["district_id", "date"])
-        days = days_of(bounds.table)
-        messages = bounds.attach(self.ledger.read(days), "inner")
-        figures = messages.where("timestamp between first_at and last_at").groupBy(*keys).agg(
-            F.count("*").alias("readings"),
-            F.count_distinct("station_id").alias("stations"),
-            F.max("pm25").alias("peak_pm25"),
+    def read(self, days: list[Day] | None = None) -> DataFrame:
+        """All advisories, or those whose last message is on one of ``days``."""
+        advisories = self.table.read(days).where("station_id is null")
+        return advisories.select(
+            "district_id", "first_at", "last_at", "readings", "stations", "peak_pm25"
         )
-        return figures, days
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("date")

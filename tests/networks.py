@@ -48,6 +48,9 @@ UNUSUAL_TIMES = [
     "2025-11-02 01:30:00",
     "2024-02-29 23:59:59",
     "1969-12-31 23:10:00",
+    "1582-10-10 12:00:00",
+    "0001-01-01 00:00:00",
+    "9999-12-31 23:59:59",
 ]
 
 
@@ -99,7 +102,7 @@ def _records(columns: StructType, rows: list[tuple]) -> list[dict]:
     return [dict(zip(columns.names, row)) for row in rows]
 
 
-def awkward() -> dict[str, list[dict]]:
+def awkward(seed: int = 7) -> dict[str, list[dict]]:
     """A network with a hot station, odd text, odd times, odd places and values on every limit."""
     stations = [
         ("HOT", "urban", 1, 10.0, 20.0),
@@ -114,7 +117,7 @@ def awkward() -> dict[str, list[dict]]:
         ("NOWHERE", "urban", 3, None, 5.0),
         ("SILENT", "urban", 4, 10.01, 20.01),
     ]
-    chance = random.Random(7)
+    chance = random.Random(seed)
     ids = [station[0] for station in stations[:-1]] + [" hot ", "NO_PM25", None]
     kinds = ["urban", "Urban", "background", "élevé", "traffic ", "", None]
     edges = [0.0, -0.0, -6.0, -999.0, 12.0, 35.4, 55.4, 150.4, 250.4, 400.4, 1000.0, 1900.5, None]

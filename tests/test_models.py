@@ -65,7 +65,7 @@ def test_coverage_sketches_count_each_station_once(network, warehouse):
     sketches.summarise(network.readings.where("timestamp < '2025-11-12'"))
     sketches.summarise(network.readings.where("timestamp >= '2025-11-10'"))
     rows = local("usable_readings", network.folder)
-    monday = rows.date - pd.to_timedelta(rows.date.dt.weekday, unit="D")
+    monday = rows.date - rows.date.dt.weekday.to_numpy().astype("timedelta64[D]")
     expected = {("all", None): rows}
     for period, start in (("day", rows.date), ("week", monday)):
         expected |= {(period, key.date()): part for key, part in rows.groupby(start)}
