@@ -21,7 +21,12 @@ _TIME_PATTERN = r"^(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 def real_time(text: str = "timestamp") -> Column:
     """The time that ``text`` states; null if it is written otherwise or does not exist."""
-    return F.expr(f"if({text} rlike r'{_TIME_PATTERN}', try_cast({text} as timestamp_ntz), null)")
+    # The pattern costs a third of a typical scan, so times on the hour take a shortcut: given these
+    # ends and this length, the cast succeeds only if every field between has its two digits.
+    on_the_hour = f"""endswith({text}, ':00:00') and octet_length({text}) = 19
+        and startswith({text}, '2') and instr({text}, '-') = 5 and contains({text}, ' ')"""
+    well_formed = f"({on_the_hour}) or {text} rlike r'{_TIME_PATTERN}'"
+    return F.expr(f"if({well_formed}, try_cast({text} as timestamp_ntz), null)")
 
 
 def date_of(time: str = "timestamp") -> Column:

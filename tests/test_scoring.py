@@ -1,7 +1,10 @@
 """The scoring rules and summaries, against figures worked out by hand."""
 
+import contextlib
 import datetime as dt
+import itertools
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -132,6 +135,20 @@ def test_only_real_times_are_parsed_and_no_zone_shifts_them(spark):
     assert found == [(None, None, None)] * len(UNREAL_TIMES) + expected
 
 
+def test_no_near_miss_of_a_time_on_the_hour_is_parsed(spark):
+    fields = ["1", "01", "11", "24", "31", "001", " 1", "1 ", "+1", "1:1", ""]
+    parts = (["2025-", "20251-", "202-", "2 25-"], fields, "- :", fields, [" ", "T", " T"], fields)
+    texts = ["".join(choice) + ":00:00" for choice in itertools.product(*parts)]
+    expected = set()
+    for text in texts:
+        with contextlib.suppress(ValueError):
+            expected |= {text} & {str(dt.datetime.fromisoformat(text))}
+    parsed = spark.createDataFrame(pa.table({"text": texts})).where(
+        clock.real_time("text").isNotNull()
+    )
+    assert {row.text for row in parsed.collect()} == expected
+
+
 def test_cards_and_report_are_formatted_for_display(spark, readings):
     many = readings.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(200))))
     assert {row.metric: row.display for row in dashboard.kpi_cards(many).collect()} == {
