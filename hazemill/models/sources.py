@@ -11,7 +11,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazemill.functions import clock
@@ -23,13 +23,16 @@ from hazemill.rules import STANDARD
 from hazemill.storage.scratch import checkpoint
 
 # Rough amounts of PM2.5, PM10, NO2, SO2 (µg/m³) and CO (mg/m³) that come with 1 µg/m³ of PM2.5
-# from each source. Pass locally measured ones where they exist.
+# from each local source. Pass measured ones where they exist.
 FINGERPRINTS = {
     "traffic": (1.0, 1.8, 2.2, 0.05, 0.045),
     "industry": (1.0, 2.2, 0.7, 0.70, 0.012),
     "heating": (1.0, 1.3, 0.5, 0.25, 0.040),
-    "smoke": (1.0, 1.2, 0.03, 0.01, 0.008),
 }
+# The same for particles from far away, which arrive almost without gases.
+DISTANT = (1.0, 1.2, 0.03, 0.01, 0.008)
+# Distant particles are smoke if their excess over the usual makes up this share of a sample.
+SMOKE_SHARE = 0.5
 # How strongly profiles are tied to their fingerprints, relative to the evidence of the data.
 ANCHOR = 0.25
 PASSES = 4
@@ -42,28 +45,38 @@ def source_apportionment(
 ) -> DataFrame:
     """For each listed station and ``source``: its mean PM2.5 and its share of the station's.
 
+    The sources are the local ones, ``regional`` and ``smoke``. The last two have the same mix, and
+    are told apart in time: regional haze is always there, and smoke comes in episodes.
+
     ``misfit_pct`` is how far the blend typically is from the station's measured mix. A high value
     means a source that has no profile, or a faulty instrument. A station without PM2.5, or with
     fewer than three of the five pollutants, cannot be apportioned and has no rows.
     """
     samples = checkpoint(_samples(readings))
-    profiles = fit_profiles(samples, np.array(list(fingerprints.values()), dtype=float))
+    profiles = fit_profiles(samples, np.array([*fingerprints.values(), DISTANT], dtype=float))
 
-    @F.pandas_udf("shares array<double>, misfit double")
+    @F.pandas_udf("shares array<double>, distant double, misfit double")
     def apportion(mix: pd.DataFrame) -> pd.DataFrame:
-        amounts, misfit = _blend(*_weighted(mix.to_numpy(dtype=float)), profiles)
+        amounts, misfit = _blend(*_weighted(mix.to_numpy(dtype=float), profiles), profiles)
         shares = amounts / amounts.sum(1, keepdims=True)
-        return pd.DataFrame({"shares": list(shares), "misfit": misfit})
+        return pd.DataFrame({"shares": list(shares), "distant": shares[:, -1], "misfit": misfit})
 
-    sources = ", ".join(
-        f"struct('{name}' as source, {_mean_sql(f'pm25 * fit.shares[{i}]')} as pm25)"
-        for i, name in enumerate(fingerprints)
+    blended = (
+        samples.withColumn("fit", apportion(F.struct(*EMITTED)))
+        .withColumn("usual", F.median("fit.distant").over(Window.partitionBy("station_id")))
+        .withColumn("excess", F.expr("try_divide(fit.distant - usual, 1 - usual)"))
+        .withColumn("smoke", F.when(F.col("excess") > SMOKE_SHARE, F.col("excess")).otherwise(0.0))
+    )
+    shares = {name: f"fit.shares[{i}]" for i, name in enumerate(fingerprints)}
+    shares |= {"regional": "(fit.distant - smoke)", "smoke": "smoke"}
+    sources = (
+        F.struct(F.lit(name).alias("source"), F.expr(_mean_sql(f"pm25 * {share}")).alias("pm25"))
+        for name, share in shares.items()
     )
     return (
-        samples.withColumn("fit", apportion(F.struct(*EMITTED)))
-        .groupBy("station_id")
+        blended.groupBy("station_id")
         .agg(
-            F.expr(f"array({sources}) as sources"),
+            F.array(*sources).alias("sources"),
             F.expr(_mean_sql("pm25")).alias("total"),
             F.expr(_mean_sql("100 * fit.misfit")).alias("misfit_pct"),
         )
@@ -126,15 +139,15 @@ def fit_profiles(samples: DataFrame, fingerprints: np.ndarray, passes: int = PAS
 
 
 def _normal_equations(profiles: np.ndarray, mix: np.ndarray) -> np.ndarray:
-    values, weights = _weighted(mix)
+    values, weights = _weighted(mix, profiles)
     amounts, _ = _blend(values, weights, profiles)
     pairs = zip(weights.T, values.T)
     return np.array([(amounts.T * w) @ np.column_stack([amounts, v]) for w, v in pairs])
 
 
-def _weighted(mix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _weighted(mix: np.ndarray, profiles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Samples' values, and weights that make errors relative. A missing value has no weight."""
-    floor = 0.1 * mix[:, :1] * np.mean(list(FINGERPRINTS.values()), axis=0)
+    floor = 0.1 * mix[:, :1] * profiles.mean(axis=0)
     return np.nan_to_num(mix), np.nan_to_num((mix + floor) ** -2.0)
 
 

@@ -15,7 +15,7 @@ from hazemill.models.gaps import GapModel
 from hazemill.models.linear import LinearModel
 from hazemill.operators.readings import timed
 from hazemill.plans.coverage import CoverageSketches
-from hazemill.queries import HOLD_OUT_START, models
+from hazemill.queries import HOLD_OUT_START, analysis, models
 from hazemill.queries.sql import statement
 from hazemill.rules import STANDARD
 from hazemill.schema import STATIONS
@@ -306,18 +306,21 @@ def listed(spark, *ids: str):
 
 def test_apportionment_recovers_planted_shares(spark):
     chance = np.random.default_rng(2)
-    profiles = np.array(list(sources.FINGERPRINTS.values()))
-    profiles[:, 1:] *= chance.uniform(0.9, 1.1, (4, 4))
+    profiles = np.array([*sources.FINGERPRINTS.values(), sources.DISTANT, sources.DISTANT])
+    profiles[:, 1:] *= chance.uniform(0.9, 1.1, (5, 4))
+    names = [*sources.FINGERPRINTS, "regional", "smoke"]
     planted = {
-        "ROAD": [20, 2, 2, 0],
-        "WORKS": [3, 25, 1, 0],
-        "HOMES": [2, 1, 15, 0],
-        "FIRE": [2, 2, 2, 60],
+        "ROAD": [20, 2, 2, 0, 0],
+        "WORKS": [3, 25, 1, 0, 0],
+        "HOMES": [2, 1, 15, 0, 0],
+        "HAZE": [3, 3, 3, 6, 0],
+        "FIRE": [2, 2, 2, 1, 20],
     }
     rows = [reading("GASLESS", 0, 5.0, pm10=9.0)]
     for station, usual in planted.items():
         for hour in range(240):
-            mix = (usual * chance.uniform(0.2, 1.8, 4)) @ profiles * chance.normal(1, 0.05, 5)
+            swings = [*chance.uniform(0.2, 1.8, 4), 5 * (hour < 48)]
+            mix = np.multiply(usual, swings) @ profiles * chance.normal(1, 0.05, 5)
             rows.append(reading(station, hour, **dict(zip(by_type.EMITTED, mix))))
     found = sources.source_apportionment(frame(spark, rows), listed(spark, "GASLESS", *planted))
     shares = found.toPandas().pivot(index="station_id", columns="source", values="share_pct")
@@ -325,9 +328,26 @@ def test_apportionment_recovers_planted_shares(spark):
     np.testing.assert_allclose(shares.sum(axis=1), 100)
     for station, usual in planted.items():
         expected = 100 * np.array(usual) / sum(usual)
-        np.testing.assert_allclose(
-            shares.loc[station, list(sources.FINGERPRINTS)], expected, atol=12
-        )
+        np.testing.assert_allclose(shares.loc[station, names], expected, atol=12)
+
+
+def test_each_local_source_is_strongest_at_its_own_type_of_station(spark, sample_dir):
+    found = models.source_apportionment(spark, sample_dir).toPandas()
+    leaders = found.pivot_table("share_pct", "station_type", "source").idxmax()
+    assert leaders[list(sources.FINGERPRINTS)].tolist() == ["traffic", "industrial", "residential"]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        models.source_apportionment,
+        models.weather_normalised_pm25,
+        analysis.traffic_restriction_effect,
+    ],
+)
+def test_estimates_stay_finite_on_awkward_data(spark, awkward_dir, query):
+    figures = query(spark, awkward_dir).toPandas().select_dtypes(float)
+    assert len(figures) and np.isfinite(figures).all(axis=None)
 
 
 def test_normalising_removes_the_weather_and_keeps_a_cut_in_emissions(spark):

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from hazemill.queries.sql import statement
 from hazemill.schema import MESSAGES, STATIONS
@@ -112,6 +113,15 @@ def test_a_late_message_joins_two_advisories(spark, warehouse, landing):
     assert measure(("A", 73), ("UNLISTED", 4)) == [first, (1, at(10), at(76), 23, 2, 136)]
 
 
+def test_a_stream_that_lost_its_checkpoint_does_not_skip_new_files(warehouse, landing):
+    for number in range(2):
+        StationSummary(warehouse).catch_up(land(landing, [message(number)]))
+    restarted = StationSummary(warehouse)
+    restarted.name = "another_checkpoint"
+    with pytest.raises(StreamingQueryException, match="ahead of its stream"):
+        restarted.catch_up(land(landing, [message(2)]))
+
+
 def test_each_extract_is_ingested_once(warehouse, landing):
     (landing / "a.csv").write_text(f"{HEADER}\n{line()}\n{line()}\nshort")
     (landing / "b.csv").write_text(f"{HEADER}\n{line('B')}")
