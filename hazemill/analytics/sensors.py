@@ -83,8 +83,14 @@ def station_type_history(readings: DataFrame) -> DataFrame:
 
     Of several types at one instant, the first in code-point order counts.
     """
+    # A day has at most 86,400 distinct times. If it has one type, its first time says it all.
+    types = F.count("*").over(Window.partitionBy("station_id", "date"))
     points = (
         timed(readings, "station_id", "station_type")
+        .groupBy("station_id", clock.date_of().alias("date"), "station_type")
+        .agg(F.collect_set("timestamp").alias("times"))
+        .withColumn("types", types)
+        .withColumn("timestamp", F.expr("explode(if(types > 1, times, array(array_min(times))))"))
         .groupBy("station_id", "timestamp")
         .agg(F.min("station_type").alias("value"))
     )

@@ -1,5 +1,6 @@
 """Stopping a job at a chosen step."""
 
+import itertools
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -15,11 +16,10 @@ class Stopped(DataError):
 @contextmanager
 def stopping(owner, name: str, call: int = 1, after: bool = False) -> Iterator[None]:
     """Expect the enclosed job to stop just before or just after the nth call of a function."""
-    original, calls = getattr(owner, name), []
+    original, calls = getattr(owner, name), itertools.count(1)
 
     def failing(*args, **kwargs):
-        calls.append(name)
-        if len(calls) != call:
+        if next(calls) != call:
             return original(*args, **kwargs)
         if after:
             original(*args, **kwargs)

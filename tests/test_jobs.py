@@ -93,7 +93,7 @@ def test_a_refused_load_leaves_the_raw_table(warehouse, landing, tmp_path):
 
 
 def test_the_standard_job_publishes_and_exports_everything_after_a_stop(spark, warehouse, landing):
-    with stopping(exports, "write_json_records", call=2):
+    with stopping(exports, "write_json_object"):
         elt.run_standard(str(landing), warehouse)
     summary = elt.run_standard(str(landing), warehouse).first()
     assert summary == (3, 2, 2, 24.0, 60.0, 67.47, 152.42, 66.7, 0.0, 33.3)
