@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazemill.analytics import summaries
 from hazemill.errors import TableNotReady
 from hazemill.functions.clock import Period, parse_date
+from hazemill.models.forecast import HourlyForecast, UnhealthyDayWarning
 from hazemill.plans import cleanse, elt, extract, load, transform, validate
 from hazemill.plans.corrections import CorrectedReadings
 from hazemill.plans.deliveries import DeliveredReadings
@@ -40,6 +41,7 @@ _STREAMS = {
     "rolling": (districts.RollingLevels, ("stations",)),
     "advisories": (districts.Advisories, ("stations",)),
 }
+_FORECASTS = {"hourly_forecast": HourlyForecast, "day_warning": UnhealthyDayWarning}
 
 # How each parameter of a command is given. One without a default is a required option.
 _OPTIONS = {
@@ -51,6 +53,8 @@ _OPTIONS = {
     "infer": {"action": "store_true", "help": "keep all columns and infer their types"},
     "date": {"help": "only this date, as yyyy-MM-dd"},
     "start": {"type": parse_date, "help": "first date, as yyyy-MM-dd"},
+    "before": {"type": parse_date, "help": "first date not to learn from, as yyyy-MM-dd"},
+    "day": {"type": parse_date, "help": "date to forecast, as yyyy-MM-dd"},
     "days": {"type": int},
     "seed": {"type": int},
     "run_id": {"help": "name under which a stopped run is resumed; today's date by default"},
@@ -147,6 +151,19 @@ def refresh_daily(data: Network, warehouse: Warehouse) -> None:
     job.add(data.messages)
 
 
+def train(data: Network, warehouse: Warehouse, before: dt.date) -> None:
+    """Fit the next-day models to the readings before a date, and save them."""
+    for name, kind in _FORECASTS.items():
+        kind.fit(data.readings, before).save(warehouse.root / f"models/{name}")
+
+
+def forecast(data: Network, warehouse: Warehouse, day: dt.date) -> None:
+    """Store the saved models' hourly PM2.5 and chance of unhealthy air for a day."""
+    for name, kind in _FORECASTS.items():
+        rows = kind.load(warehouse.root / f"models/{name}").forecast(data.readings, day)
+        warehouse.table(name).replace(rows)
+
+
 def stream(
     job: str,
     landing: str,
@@ -202,6 +219,8 @@ _COMMANDS: tuple[Callable, ...] = (
     merge_deliveries,
     apply_corrections,
     refresh_daily,
+    train,
+    forecast,
     stream,
     query,
     sql,

@@ -2,52 +2,49 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # The ways in which an extract writes a missing value.
 MISSING_TOKENS = ("", "NA", "NaN")
 
-# A field with the comma after it. Quotes that are never closed run to the end of the line.
-_FIELD = r'\G(?:"[^"]*+(?:""[^"]*+)*+(?:"[^,]*+,|\z)|[^,]*+,)'
-_QUOTED = r'^"([^"]*+(?:""[^"]*+)*+)"?'
-# Spark's cast also takes Infinity, nan, 1f and hexadecimal. These characters shut them out.
-_NUMBER_CHARACTERS = r"^[-+.0-9eE \t]*+\z"
+# A field with the comma before it. Quotes that are never closed run to the end of the line.
+_FIELD = r'\G,((?:"[^"]*+(?:""[^"]*+)*+"?)?[^,]*+)'
+# A stretch of a quoted field, from its opening quote or the last stretch up to a closing or doubled
+# quote. The groups hold what is kept.
+_QUOTED_STRETCH = r'(?:(\n)"|\G(?!\A))([^"\n]*+)"("?)'
+# Spark's cast also takes Infinity, nan, 1f and hexadecimal, so numbers are matched first.
+_NUMBER = r"[ \t]*+[-+]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][-+]?+\d++)?+[ \t]*+"
+
 
+def fields_sql(line: str) -> str:
+    """SQL for the fields of a line, without their quotes.
 
-def split_fields(line: str) -> Column:
-    """The fields of a line, without their quotes. Lines with no quote take a plain split."""
-    quoted = f"regexp_extract_all(concat({line}, ','), r'{_FIELD}', 0)"
-    bare = "left(field, length(field) - 1)"
-    unquoted = f"""replace(regexp_replace({bare}, r'{_QUOTED}', '$1'), '""', '"')"""
-    return F.expr(
-        f"""if(contains({line}, '"'),
-               transform({quoted}, field -> if(startswith(field, '"'), {unquoted}, {bare})),
-               split({line}, ','))"""
-    )
+    A line with no quote takes a plain split. In any other, the commas between fields first become
+    line breaks, which no field can hold.
+    """
+    parted = rf"regexp_replace(concat(',', {line}), r'{_FIELD}', '\n$1')"
+    unquoted = f"regexp_replace({parted}, r'{_QUOTED_STRETCH}', '$1$2$3')"
+    return rf"""if(contains({line}, '"'), split(substr({unquoted}, 2), '\n'), split({line}, ','))"""
 
 
-def value_sql(field: str) -> str:
+def value_sql(text: str) -> str:
     """SQL for a field's text, null if it stands for a missing value."""
-    return f"if({field} in {MISSING_TOKENS!r}, null, {field})"
+    return f"if({text} in {MISSING_TOKENS!r}, null, {text})"
 
 
 def number_sql(text: str) -> str:
-    """SQL for a text as a double, null if it is none."""
-    return f"try_cast({text} as double)"
+    """SQL for a field's text as a double, null if it is missing or no number."""
+    return f"nanvl(try_cast(nullif({text}, '') as double), null)"
 
 
 def numeric_sql(numbers: Mapping[str, str]) -> str:
-    """SQL that tells whether all of some texts are null or finite decimal numbers.
+    """SQL that tells whether all of some fields are missing or finite decimal numbers.
 
-    ``numbers`` maps each text to its :func:`number_sql`, or to a column that already holds that.
+    ``numbers`` maps each field to its :func:`number_sql`, or to a column that already holds that.
     """
-    finite = (
-        f"({text} is null or abs({number}) < double('inf') is true)"
-        for text, number in numbers.items()
-    )
-    plain = f"concat_ws('', {', '.join(numbers)}) rlike r'{_NUMBER_CHARACTERS}'"
-    return f"({' and '.join((plain, *finite))})"
+    field = f"(?:{'|'.join((_NUMBER, *MISSING_TOKENS))})"
+    joined = f"concat_ws(',', {', '.join(numbers)})"
+    largest = f"greatest(0D, {', '.join(f'abs({number})' for number in numbers.values())})"
+    pattern = ",".join([field] * len(numbers))
+    return rf"({joined} rlike r'^{pattern}\z' and {largest} < double('inf'))"
 
 
 def quoted_name(name: str) -> str:

@@ -94,7 +94,8 @@ def _parsed_extracts(warehouse: Warehouse, folder: str, strict: bool) -> Iterato
 
 def _extra_headers(parsed: DataFrame) -> list[str]:
     headers = parsed.where("is_header and problem is null")
-    names = headers.select(F.explode(F.map_keys("extras"))).distinct().take(MAX_EXTRA_COLUMNS + 1)
+    mentions = headers.select(F.explode(F.map_keys("extra_positions")))
+    names = mentions.distinct().take(MAX_EXTRA_COLUMNS + 1)
     if len(names) > MAX_EXTRA_COLUMNS:
         raise DataError(f"the extracts name more than {MAX_EXTRA_COLUMNS} extra columns")
     return sorted(row[0] for row in names)
@@ -113,8 +114,7 @@ def _all_columns(parsed: DataFrame, also_inferred: Sequence[str]) -> DataFrame:
             name += "_"
         taken.add(name.lower())
         headers[name] = header
-    extras = (F.col("extras")[header].alias(name) for name, header in headers.items())
-    rows = extracts.accepted(parsed, "extras").select(*READING_COLUMNS, *extras)
+    rows = extracts.with_extras(parsed, headers)
     inferred = [*also_inferred, *headers]
     if not inferred:
         return rows

@@ -13,11 +13,11 @@ Every reader here returns *parsed lines*, with these columns:
     why the file or line is rejected; null if it is accepted. A rejected file has no data lines.
 the eleven reading columns
     the line's values.
-``extras``
-    a map of the file's other columns to their text.
+``extra_positions``
+    where the file's other columns are, by name; see :func:`with_extras`.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from urllib.parse import unquote
 
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from hazemill.errors import DataError
-from hazemill.functions.fields import number_sql, numeric_sql, split_fields, value_sql
+from hazemill.functions.fields import fields_sql, number_sql, numeric_sql, quoted_name, value_sql
 from hazemill.functions.planning import computed_once
 from hazemill.operators.joins import Lookup
 from hazemill.schema import MEASURES, READING_COLUMNS, TEXT_COLUMNS
@@ -56,7 +56,7 @@ def _add_layout(files: DataFrame) -> DataFrame:
     repeated = f"filter({_DECLARED}, name -> size(array_remove(names, name)) < size(names) - 1)"
     extra = f"array_except(names, {_DECLARED})"
     place = "name -> int(array_position(names, name)) - 1"
-    return files.withColumn("names", split_fields("header")).selectExpr(
+    return files.withColumn("names", F.expr(fields_sql("header"))).selectExpr(
         *files.columns,
         "size(names) as width",
         f"transform({_DECLARED}, {place}) as positions",
@@ -70,10 +70,8 @@ def _add_layout(files: DataFrame) -> DataFrame:
 
 def _bind(lines: DataFrame) -> DataFrame:
     """Parse lines that carry their file's layout."""
-    split = lines.where("line <=> header or (line != '' and file_problem is null)").withColumn(
-        "fields", split_fields("line")
-    )
-    picked = split.selectExpr(
+    wanted = lines.where("line <=> header or (line != '' and file_problem is null)")
+    picked = wanted.withColumn("fields", F.expr(fields_sql("line"))).selectExpr(
         "file_name",
         "line",
         "line <=> header as is_header",
@@ -81,7 +79,7 @@ def _bind(lines: DataFrame) -> DataFrame:
         "size(fields) as found",
         "width",
         *(f"get(fields, positions[{i}]) as {name}" for i, name in enumerate(READING_COLUMNS)),
-        f"transform_values(extra_positions, (_, i) -> {value_sql('get(fields, i)')}) as extras",
+        "extra_positions",
     )
     numbers = {name: f"{name}_number" for name in MEASURES}
     problem = f"""case when is_header then file_problem
@@ -89,7 +87,7 @@ def _bind(lines: DataFrame) -> DataFrame:
                        when not {numeric_sql(numbers)} then 'a measure is not a finite number'
                   end"""
     return (
-        picked.withColumns({name: F.expr(value_sql(name)) for name in READING_COLUMNS})
+        picked.withColumns({name: F.expr(value_sql(name)) for name in TEXT_COLUMNS})
         .selectExpr("*", *(f"{number_sql(text)} as {number}" for text, number in numbers.items()))
         .withColumn("problem", computed_once(F.expr(problem)))
         .selectExpr(
@@ -99,7 +97,7 @@ def _bind(lines: DataFrame) -> DataFrame:
             "problem",
             *TEXT_COLUMNS,
             *(f"{number} as {name}" for name, number in numbers.items()),
-            "extras",
+            "extra_positions",
         )
     )
 
@@ -198,6 +196,16 @@ def accepted(parsed: DataFrame, *also: str) -> DataFrame:
     return parsed.where("not is_header and problem is null").select(*also, *READING_COLUMNS)
 
 
+def with_extras(parsed: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """The accepted lines, with the text of each extra header under the name that maps to it."""
+    fields = F.expr(f"if(size(extra_positions) > 0, {fields_sql('line')}, null)")
+    lines = accepted(parsed, "line", "extra_positions").withColumn("fields", fields)
+    positions = {name: F.col("extra_positions")[header] for name, header in headers.items()}
+    picked = (F.get("fields", position).alias(name) for name, position in positions.items())
+    values = {name: F.expr(value_sql(quoted_name(name))) for name in headers}
+    return lines.select(*READING_COLUMNS, *picked).withColumns(values)
+
+
 def rejected(parsed: DataFrame) -> DataFrame:
     """``file_name``, ``scope`` (file or line), ``reason`` and ``line`` of all that is rejected.
 
@@ -223,8 +231,9 @@ def refuse_rejects(parsed: DataFrame) -> None:
 
 @contextmanager
 def held(parsed: DataFrame) -> Iterator[DataFrame]:
-    """Cache parsed lines for a job that reads them several times, less the accepted lines' text."""
-    slim = parsed.withColumn("line", F.expr("if(is_header or problem is not null, line, null)"))
+    """Cache parsed lines for a job that reads them several times, less text that is used up."""
+    needed = "is_header or problem is not null or size(extra_positions) > 0"
+    slim = parsed.withColumn("line", F.expr(f"if({needed}, line, null)"))
     try:
         yield slim.persist()
     finally:

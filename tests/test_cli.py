@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from hazemill.cli import main
 
 
@@ -35,3 +37,27 @@ def test_a_stream_asks_for_the_tables_that_it_needs(spark, awkward_dir, tmp_path
     command = ["stream", "--job", "rolling", *folders]
     assert main(command) == 1
     assert main([*command, "--data", awkward_dir]) == 0
+
+
+def test_a_forecast_comes_from_saved_models(spark, awkward_dir, tmp_path):
+    folders = ["--data", awkward_dir, "--warehouse", str(tmp_path)]
+    assert main(["forecast", "--day", "2025-11-19", *folders]) == 1
+    assert main(["train", "--before", "2025-11-15", *folders]) == 0
+    assert main(["forecast", "--day", "2025-11-19", *folders]) == 0
+    stations = spark.read.parquet(f"{tmp_path}/tables/day_warning").count()
+    assert spark.read.parquet(f"{tmp_path}/tables/hourly_forecast").count() == 24 * stations > 0
+
+
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("quarantine", "quarantined_readings"),
+        ("resample", "hourly_readings"),
+        ("merge-deliveries", "delivered_readings"),
+        ("apply-corrections", "corrected_readings"),
+        ("refresh-daily", "daily_pm25"),
+    ],
+)
+def test_a_job_leaves_a_plain_parquet_table(spark, awkward_dir, tmp_path, command, table):
+    assert main([command, "--data", awkward_dir, "--warehouse", str(tmp_path)]) == 0
+    assert not spark.read.parquet(f"{tmp_path}/tables/{table}").isEmpty()
