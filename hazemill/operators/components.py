@@ -6,6 +6,7 @@ by a hash that changes with the pass, so even a long chain shrinks by a constant
 (Bögeholz, Brand and Todor, 2020), and the passes grow with the logarithm of the graph's size.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.operators.joins import Lookup
+from hazemill.session import GROUP_ROWS
 from hazemill.storage.scratch import checkpoint_counting
 
 
@@ -50,7 +52,10 @@ def _roots(edges: DataFrame, seed: int) -> Lookup:
     )
     if not remaining:
         return roots
-    final = _follow(_roots(contracted, seed + 1), roots.table.toDF("node", "merged"), "merged")
+    # The more edges a task sees at once, the more it merges, so tasks get fewer as edges do.
+    tasks = math.ceil(remaining / GROUP_ROWS.of(edges.sparkSession))
+    rest = _roots(contracted.repartition(tasks).sortWithinPartitions("a"), seed + 1)
+    final = _follow(rest, roots.table.toDF("node", "merged"), "merged")
     return Lookup(final.toDF("node", "root"), ["node"])
 
 

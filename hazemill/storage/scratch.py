@@ -42,3 +42,11 @@ def checkpoint_counting(rows: DataFrame, amount: Column | None = None) -> tuple[
     total = F.count(F.lit(1)) if amount is None else F.sum(amount)
     stored = checkpoint(rows.observe(observation, total.alias("total")))
     return stored, observation.get["total"] or 0
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: compressed, and read one column at a time."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, purpose)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
