@@ -22,7 +22,6 @@ from hazemill.rules import PRESETS, STANDARD
 from hazemill.session import build_session
 from hazemill.sources.datasets import Network
 from hazemill.sources.specs import read_specs
-from hazemill.sources.synthetic import generate_readings
 from hazemill.storage import exports
 from hazemill.storage.warehouse import Warehouse
 from hazemill.streaming import districts, ingest, stations
@@ -56,7 +55,6 @@ _OPTIONS = {
     "before": {"type": parse_date, "help": "first date not to learn from, as yyyy-MM-dd"},
     "day": {"type": parse_date, "help": "date to forecast, as yyyy-MM-dd"},
     "days": {"type": int},
-    "seed": {"type": int},
     "run_id": {"help": "name under which a stopped run is resumed; today's date by default"},
     "job": {"choices": _STREAMS},
     "files_per_batch": {"type": int},
@@ -73,20 +71,6 @@ def init(warehouse: Warehouse) -> None:
     load.init_raw_table(warehouse)
 
 
-def generate(
-    data: Network,
-    warehouse: Warehouse,
-    start: dt.date = REPORTING_PERIOD.start,
-    days: int = REPORTING_PERIOD.days,
-    rules: str = STANDARD.name,
-    seed: int = 0,
-) -> None:
-    """Write a CSV extract of generated readings for the listed stations."""
-    period, preset = Period(start, days), PRESETS[rules]
-    readings = generate_readings(data.profiled_stations, data.type_profiles, period, preset, seed)
-    extract.write_extract(readings, warehouse)
-
-
 def write_extract(data: Network, warehouse: Warehouse, date: str | None = None) -> None:
     """Write the raw readings as a CSV extract."""
     extract.write_extract(data.readings, warehouse, date)
@@ -207,7 +191,6 @@ def list_queries() -> None:
 
 _COMMANDS: tuple[Callable, ...] = (
     init,
-    generate,
     write_extract,
     load_raw,
     transform_raw,

@@ -1,6 +1,5 @@
-"""Rounding, ratios and repeatable random draws."""
+"""Rounding, ratios and limits."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -56,17 +55,3 @@ def clamp(value: Column, low: float | None = None, high: float | None = None) ->
     limited = value if low is None else F.greatest(value, F.lit(low))
     limited = limited if high is None else F.least(limited, F.lit(high))
     return F.when(value.isNotNull(), limited)
-
-
-def uniform_draw(key: Column, stream: str) -> Column:
-    """A draw from (0, 1) that depends only on ``key`` and ``stream``.
-
-    Unlike ``rand`` it gives a row the same value under any partitioning and after a lost task.
-    """
-    return (F.shiftrightunsigned(F.xxhash64(key, F.lit(stream)), 12) + 0.5) / float(1 << 52)
-
-
-def normal_draw(key: Column, stream: str) -> Column:
-    """A standard normal draw, made from two uniform ones (Box and Muller, 1958)."""
-    radius = F.sqrt(-2.0 * F.log(uniform_draw(key, f"{stream}/radius")))
-    return radius * F.cos(math.tau * uniform_draw(key, f"{stream}/angle"))

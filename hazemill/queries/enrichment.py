@@ -1,16 +1,13 @@
-"""The steps of enrichment and generation, each on its own."""
+"""The steps of enrichment, each on its own."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazemill.functions import aqi
-from hazemill.functions.clock import Period
 from hazemill.operators import enrich
 from hazemill.operators.profiles import attach_profiles
 from hazemill.operators.readings import as_declared, parse_times
 from hazemill.plans import cleanse
-from hazemill.queries import REPORTING_PERIOD
 from hazemill.rules import SCHEDULED, STANDARD
-from hazemill.sources import synthetic
 from hazemill.sources.datasets import Network
 from hazemill.storage.warehouse import Warehouse
 
@@ -70,25 +67,3 @@ def expected_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings beside the levels expected for their type, hour and weekday."""
     network, warehouse = Network(spark, data_dir), Warehouse.scratch(spark, "expected")
     return cleanse.compare_with_profiles(network.readings, network.type_profiles, warehouse)
-
-
-def readings_gaussian(
-    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
-) -> DataFrame:
-    """Generated readings with normal noise, for each listed station whose type has a profile."""
-    network = Network(spark, data_dir)
-    return synthetic.gaussian_readings(network.profiled_stations, network.type_profiles, period)
-
-
-def readings_uniform(
-    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
-) -> DataFrame:
-    """Generated readings with uniform noise, for each listed station whose type has a profile."""
-    network = Network(spark, data_dir)
-    return synthetic.uniform_readings(network.profiled_stations, network.type_profiles, period)
-
-
-def null_injection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings with values blanked at the standard generator's rates."""
-    readings = Network(spark, data_dir).readings
-    return synthetic.blank_values(readings, synthetic.MISSING_RATES[STANDARD])

@@ -48,11 +48,6 @@ class Network:
         """The nominal pollutant levels of each station type."""
         return self._read("type_profiles", schema.TYPE_PROFILES)
 
-    @property
-    def profiled_stations(self) -> DataFrame:
-        """The listed stations whose type has a profile."""
-        return self.stations.join(self.type_profiles, "station_type", "left_semi")
-
     @property
     def measure_specs(self) -> DataFrame:
         """The plausible range, daily limit and index breakpoints of each measure."""

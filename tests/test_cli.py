@@ -1,4 +1,4 @@
-"""The command line, from generated extracts to SQL over the views."""
+"""The command line, from extracts to SQL over the views."""
 
 import json
 
@@ -11,8 +11,8 @@ def test_the_stages_run_one_at_a_time(spark, awkward_dir, tmp_path, capsys):
     root = ["--warehouse", str(tmp_path)]
     assert main(["init", *root]) == 0
     assert main(["transform-raw", *root]) == 1
-    assert main(["generate", "--data", awkward_dir, "--days", "0", *root]) == 1
-    assert main(["generate", "--data", awkward_dir, "--days", "2", *root]) == 0
+    assert main(["write-extract", "--data", awkward_dir, "--date", "never", *root]) == 1
+    assert main(["write-extract", "--data", awkward_dir, "--date", "2025-11-03", *root]) == 0
     landing = ["--landing", f"{tmp_path}/exports/csv/extract"]
     assert main(["load-raw", "--strict", *landing, *root]) == 0
     assert main(["transform-raw", "--rules", "scheduled", *root]) == 0
