@@ -57,7 +57,8 @@ _NOTICE = (
 
 
 def _wordings(licence: str, names: list[str]) -> list[str]:
-    titles = list(map(" ".join, product(("", "the", "a"), {licence, *names}, ("", "License"))))
+    articles = ("", "the", "a") if licence.startswith("CC") else ("", "the")
+    titles = list(map(" ".join, product(articles, sorted({licence, *names}), ("", "License"))))
     wordings = [f"SPDX-License-Identifier: {name}" for name in (licence, licence.removesuffix("-only"))]
     wordings += map(" ".join, product(*_NOTICE, titles))
     body = resources.files(__package__) / "licence_texts" / f"{licence}.txt"
