@@ -124,20 +124,30 @@ def _grow(examples: DataFrame, features: Sequence[str], max_conditions: int) ->
     return conditions
 
 
-def _prune(examples: DataFrame, conditions: list[Condition]) -> Rule | None:
-    """The leading conditions that do best on the pruning rows, unless they do worse than chance."""
+def _prune(examples: DataFrame, conditions: list[Condition], min_precision: float) -> Rule | None:
+    """The leading conditions that are worth most on the pruning rows, unless they do harm there.
+
+    Their worth is the bad rows that they cover beyond the share of ``min_precision``.
+    """
     heads = [tuple(conditions[:length]) for length in range(1, len(conditions) + 1)]
     met = F.posexplode(F.array(*(F.expr(_all_of(head)) for head in heads))).alias("head", "met")
-    precision = "(sum(if(grows, 0, bad)) + 1) / (sum(if(grows, 0, bad + good)) + 2) precision"
     tallies = (
         examples.select("grows", "bad", "good", met)
         .where("met")
         .groupBy("head")
-        .agg(*map(F.expr, ("sum(bad) bad", "sum(good) good", precision)))
+        .agg(
+            *(F.sum(kind).alias(kind) for kind in ("bad", "good")),
+            *(F.expr(f"sum(if(grows, 0, {kind})) as new_{kind}") for kind in ("bad", "good")),
+        )
         .collect()
     )
-    best = max(tallies, key=lambda tally: (tally.precision, tally.bad - tally.good, -tally.head))
-    return Rule(heads[best.head], best.bad, best.good) if best.precision >= 0.5 else None
+
+    def worth(bad: int, good: int) -> float:
+        return bad - min_precision * (bad + good)
+
+    best = max(tallies, key=lambda t: (worth(t.new_bad, t.new_good), worth(t.bad, t.good), -t.head))
+    harmless = min(worth(best.new_bad, best.new_good), worth(best.bad, best.good)) >= 0
+    return Rule(heads[best.head], best.bad, best.good) if harmless else None
 
 
 def learn_rules(
@@ -147,7 +157,7 @@ def learn_rules(
     features: Sequence[str] = FEATURES,
     max_rules: int = 16,
     max_conditions: int = 4,
-    min_precision: float = 0.8,
+    min_precision: float = 0.9,
     min_support: int = 2,
 ) -> DecisionList:
     """Learn rules for the documents labelled 0, from rows with statistics and any other features.
@@ -172,8 +182,8 @@ def learn_rules(
     while len(learned.rules) < max_rules:
         uncovered = examples.where(F.expr(learned.sql()).isNull())
         conditions = _grow(uncovered.where("grows"), features, max_conditions)
-        rule = _prune(uncovered, conditions) if conditions else None
-        if not rule or rule.bad < max(min_support, min_precision * (rule.bad + rule.good)):
+        rule = _prune(uncovered, conditions, min_precision) if conditions else None
+        if not rule or rule.bad < min_support:
             break
         learned = DecisionList((*learned.rules, rule))
     return learned
