@@ -5,5 +5,13 @@ class DataError(ValueError):
     """The data breaks a rule of the job, so running the job again unchanged cannot help."""
 
 
+class NoExtracts(FileNotFoundError):
+    """A folder that was to be loaded is missing or holds no file."""
+
+
+class NotConverged(RuntimeError):
+    """An iterative fit has not settled within the passes that it is allowed."""
+
+
 class TableNotReady(RuntimeError):
     """A stored table is missing, unfinished, or out of step with the job that keeps it."""

@@ -1,7 +1,7 @@
-"""Two statistics of a whole series that column expressions cannot state well.
+"""Two statistics of a whole series.
 
-Each runs in numpy on one row that holds a station's hourly or daily values. The calendar bounds
-the length of such a row, however many readings lie behind it.
+Each runs on one row that holds a station's hourly or daily values. The calendar bounds the length
+of such a row, however many readings lie behind it.
 """
 
 import numpy as np
@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hazemill.functions.numeric import double_sql
+
 # The slopes of a series up to this long are simply listed. Those of a longer one are counted.
 _LISTED_POINTS = 128
 
@@ -61,20 +63,27 @@ def cusum_alarms(values: str, warm_up: int, cap: float, slack: float, threshold:
     from it, limited to ``cap`` and less ``slack``, to a rising and a falling sum. A sum above
     ``threshold`` gives an alarm of ``position``, ``direction`` and ``score``, and resets both.
     """
-
-    def scan(series: np.ndarray) -> list[dict]:
-        shifts = np.clip(series[warm_up:] - np.median(series[:warm_up]), -cap, cap)
-        found, up, down = [], 0.0, 0.0
-        for position, shift in enumerate(shifts.tolist(), warm_up):
-            up, down = max(0.0, up + shift - slack), max(0.0, down - shift - slack)
-            if up > threshold or down > threshold:
-                direction = "up" if up > threshold else "down"
-                found.append({"position": position, "direction": direction, "score": max(up, down)})
-                up = down = 0.0
-        return found
-
-    @F.pandas_udf("array<struct<position: int, direction: string, score: double>>")
-    def alarms(rows: pd.Series) -> pd.Series:
-        return rows.map(scan)
-
-    return alarms(values)
+    cap, slack, threshold = map(double_sql, (cap, slack, threshold))
+    early = f"sort_array(slice({values}, 1, {warm_up}))"
+    shift = f"least(greatest(value - state.baseline, -{cap}), {cap})"
+    up = f"greatest(0D, state.up + {shift} - {slack})"
+    down = f"greatest(0D, state.down - {shift} - {slack})"
+    alarm = f"""named_struct('position', state.position,
+        'direction', if({up} > {threshold}, 'up', 'down'), 'score', greatest({up}, {down}))"""
+
+    def state(up: str, down: str, alarms: str, position="state.position + 1", base="state.baseline"):
+        return f"""named_struct('baseline', {base}, 'position', {position},
+                                'up', {up}, 'down', {down}, 'alarms', {alarms})"""
+
+    none = "cast(array() as array<struct<position: int, direction: string, score: double>>)"
+    median = f"({early}[{(warm_up - 1) // 2}] + {early}[{warm_up // 2}]) / 2"
+    return F.expr(
+        f"""aggregate(
+            slice({values}, {warm_up + 1}, size({values})),
+            {state("0D", "0D", none, str(warm_up), median)},
+            (state, value) -> if(
+                greatest({up}, {down}) > {threshold},
+                {state("0D", "0D", f"array_append(state.alarms, {alarm})")},
+                {state(up, down, "state.alarms")}),
+            state -> state.alarms)"""
+    )

@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazemill.errors import NotConverged
 from hazemill.functions.numeric import double_sql
 from hazemill.operators.moments import sum_over_batches
 from hazemill.storage.files import Location
@@ -52,15 +53,15 @@ class LinearModel:
             examples = checkpoint(examples)
         size = len(features) + 1
         weights = np.zeros(size)
-        for _ in range(_MAX_PASSES if logistic else 1):
+        for _ in range(_MAX_PASSES):
             terms = partial(_newton_terms, weights, logistic)
             sums = sum_over_batches(examples, terms, (size, size + 1))
             hessian, descent = sums[:, :-1] + _RIDGE * np.eye(size), sums[:, -1] - _RIDGE * weights
             step = np.linalg.solve(hessian, descent)
             weights = weights + step
-            if np.abs(step).max() < _SETTLED:
-                break
-        return cls(float(weights[0]), dict(zip(features, weights[1:].tolist())), logistic)
+            if not logistic or np.abs(step).max() < _SETTLED:
+                return cls(float(weights[0]), dict(zip(features, weights[1:].tolist())), logistic)
+        raise NotConverged(f"the model of {label} still moves after {_MAX_PASSES} passes")
 
     def predict(self) -> Column:
         """The fitted value, or for a logistic model the probability."""

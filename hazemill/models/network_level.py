@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazemill.errors import NotConverged
 from hazemill.operators.readings import daily_means, plausible_pm25
 from hazemill.storage.scratch import checkpoint
 
@@ -86,11 +87,14 @@ def _conjugate_gradients(
     solution, residual = np.zeros_like(target), target
     direction = precondition(residual)
     size = initial_size = residual @ direction
-    while size > _RELATIVE_RESIDUAL**2 * initial_size:
+    # Without rounding, the method would be exact after as many steps as there are unknowns.
+    for _ in range(3 * len(target) + 10):
+        if size <= _RELATIVE_RESIDUAL**2 * initial_size:
+            return solution
         image = multiply(direction)
         step = size / (direction @ image)
         solution, residual = solution + step * direction, residual - step * image
         guess = precondition(residual)
         previous, size = size, residual @ guess
         direction = guess + size / previous * direction
-    return solution
+    raise NotConverged("the daily levels have not settled")

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazemill.errors import NotConverged
 from hazemill.functions import clock
 from hazemill.functions.numeric import percent_sql, row_count_sql
 from hazemill.models.by_type import EMITTED
@@ -35,7 +36,9 @@ DISTANT = (1.0, 1.2, 0.03, 0.01, 0.008)
 SMOKE_SHARE = 0.5
 # How strongly profiles are tied to their fingerprints, relative to the evidence of the data.
 ANCHOR = 0.25
-PASSES = 4
+# The fit ends when no amount in any profile changes by more than this share in a pass.
+SETTLED = 0.02
+MAX_PASSES = 40
 
 
 def source_apportionment(
@@ -50,7 +53,8 @@ def source_apportionment(
 
     ``misfit_pct`` is how far the blend typically is from the station's measured mix. A high value
     means a source that has no profile, or a faulty instrument. A station without PM2.5, or with
-    fewer than three of the five pollutants, cannot be apportioned and has no rows.
+    fewer than three of the five pollutants, cannot be apportioned: its figures are null, and
+    ``reason`` says so.
     """
     samples = checkpoint(_samples(readings))
     profiles = fit_profiles(samples, np.array([*fingerprints.values(), DISTANT], dtype=float))
@@ -69,19 +73,17 @@ def source_apportionment(
     )
     shares = {name: f"fit.shares[{i}]" for i, name in enumerate(fingerprints)}
     shares |= {"regional": "(fit.distant - smoke)", "smoke": "smoke"}
-    sources = (
-        F.struct(F.lit(name).alias("source"), F.expr(_mean_sql(f"pm25 * {share}")).alias("pm25"))
-        for name, share in shares.items()
-    )
+    amounts = (F.expr(_mean_sql(f"pm25 * {share}")) for share in shares.values())
     return (
         blended.groupBy("station_id")
         .agg(
-            F.array(*sources).alias("sources"),
+            F.array(*amounts).alias("amounts"),
             F.expr(_mean_sql("pm25")).alias("total"),
             F.expr(_mean_sql("100 * fit.misfit")).alias("misfit_pct"),
         )
-        .join(stations, "station_id")
-        .selectExpr("*", "inline(sources)")
+        .join(stations, "station_id", "right")
+        .select("*", F.posexplode(F.lit(list(shares))).alias("place", "source"))
+        .withColumn("pm25", F.expr("amounts[place]"))
         .selectExpr(
             "station_id",
             "district_id",
@@ -90,6 +92,7 @@ def source_apportionment(
             "pm25",
             f"{percent_sql('pm25', 'total')} as share_pct",
             "misfit_pct",
+            "if(total is null, 'no PM2.5 beside two other pollutants', null) as reason",
         )
     )
 
@@ -116,7 +119,7 @@ def _samples(readings: DataFrame) -> DataFrame:
     )
 
 
-def fit_profiles(samples: DataFrame, fingerprints: np.ndarray, passes: int = PASSES) -> np.ndarray:
+def fit_profiles(samples: DataFrame, fingerprints: np.ndarray) -> np.ndarray:
     """Adapt the fingerprints to samples of the emitted pollutants, by alternating least squares.
 
     In each pass the tasks blend their samples from the current profiles, and Spark adds up the
@@ -124,7 +127,7 @@ def fit_profiles(samples: DataFrame, fingerprints: np.ndarray, passes: int = PAS
     """
     sources, pollutants = fingerprints.shape
     profiles = fingerprints
-    for _ in range(passes):
+    for _ in range(MAX_PASSES):
         terms = partial(_normal_equations, profiles)
         system = sum_over_batches(
             samples.select(*EMITTED), terms, (pollutants, sources, sources + 1)
@@ -134,8 +137,10 @@ def fit_profiles(samples: DataFrame, fingerprints: np.ndarray, passes: int = PAS
         tied = gram + tie[:, :, None] * np.eye(sources)
         solved = np.linalg.solve(tied, (moment + tie * fingerprints.T)[:, :, None])[:, :, 0].T
         solved = np.maximum(solved, 0.01 * fingerprints)
-        profiles = solved / solved[:, :1]
-    return profiles
+        previous, profiles = profiles, solved / solved[:, :1]
+        if np.abs(profiles / previous - 1).max() <= SETTLED:
+            return profiles
+    raise NotConverged(f"the source profiles still move after {MAX_PASSES} passes")
 
 
 def _normal_equations(profiles: np.ndarray, mix: np.ndarray) -> np.ndarray:

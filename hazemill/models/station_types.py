@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from collections import Counter
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazemill.errors import DataError
 from hazemill.functions import clock
 from hazemill.functions.numeric import double_sql
 from hazemill.operators.readings import parse_times
 from hazemill.rules import STANDARD
 from hazemill.storage.files import Location
+from hazemill.storage.scratch import checkpoint
 
-# A list with more types than this holds free text rather than classes, and is refused.
-MAX_TYPES = 1000
+# Stations are compared with types in matrices of at most this many entries.
+_MATRIX_ENTRIES = 2_000_000
 # Added to the diagonal of the scatter matrix, so that a handful of stations is enough to fit.
 _RIDGE = 0.5
 
@@ -57,53 +59,86 @@ def station_features(readings: DataFrame) -> DataFrame:
     )
 
 
+def listed_features(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """The :func:`station_features` of the listed stations that report, with their ``listed_type``."""
+    listed = stations.selectExpr("station_id", "station_type as listed_type")
+    return checkpoint(station_features(readings).join(listed, "station_id"))
+
+
 @dataclass(frozen=True)
 class TypeClassifier:
-    """For each type, the sums of products of its stations' vectors ``(1, scaled features)``.
+    """Each type's number of stations and their centre, and the scatter within all types.
 
-    These sums are the whole model, and a station can be taken out of them again. A labelled
-    station is always classified by the model of all the others, so its own label has no say, and
-    a prediction that contradicts the list is worth a look.
+    A station can be taken out of these again. One that was fitted on is always classified by the
+    model of all the others, so its own label has no say, and a prediction that contradicts the list
+    is worth a look. Those stations are the labelled ones whose id hashes to at most ``last_draw``.
     """
 
     means: list[float]
     spreads: list[float]
-    products: dict[str, list[float]]
+    counts: dict[str, int] = field(default_factory=dict)
+    centres: list[list[float]] = field(default_factory=list)
+    scatter: list[list[float]] = field(default_factory=list)
+    last_draw: int = 0
 
     @classmethod
-    def fit(cls, stations: DataFrame) -> TypeClassifier:
-        """Learn from rows of :func:`station_features` with a ``listed_type``, null if unknown."""
+    def fit(cls, stations: DataFrame, max_labelled: int = 100_000) -> TypeClassifier:
+        """Learn from at most ``max_labelled`` rows of :func:`listed_features`, whatever their types."""
         means = ", ".join(f"coalesce(avg({name}), 0D)" for name in FEATURES)
         spreads = ", ".join(f"greatest(stddev_pop({name}), 1e-6)" for name in FEATURES)
-        scaling = cls(*stations.selectExpr(f"array({means})", f"array({spreads})").first(), {})
-        outer = "flatten(transform(vector, a -> transform(vector, b -> a * b)))"
-        types = (
+        scaling = cls(*stations.selectExpr(f"array({means})", f"array({spreads})").first())
+        sample = (
             scaling._add_vector(stations.where("listed_type is not null"))
-            .selectExpr("listed_type", f"posexplode({outer}) as (position, product)")
-            .groupBy("listed_type", "position")
-            .agg(F.sum("product").alias("total"))
-            .groupBy("listed_type")
-            .agg(F.expr("sort_array(collect_list(struct(position, total))).total"))
-            .take(MAX_TYPES + 1)
+            .select(F.xxhash64("station_id").alias("draw"), "listed_type", "vector")
+            .orderBy("draw")
+            .take(max_labelled)
         )
-        if len(types) > MAX_TYPES:
-            raise DataError(f"the station list has more than {MAX_TYPES} types")
-        return cls(scaling.means, scaling.spreads, dict(sorted(types)))
+        if not sample:
+            return scaling
+        draws, labels, vectors = zip(*sample)
+        counts = dict(sorted(Counter(labels).items()))
+        types = pd.Index(list(counts)).get_indexer(labels)
+        centres = pd.DataFrame(vectors).groupby(types).mean().to_numpy()
+        offsets = np.array(vectors) - centres[types]
+        fitted = counts, centres.tolist(), (offsets.T @ offsets).tolist(), draws[-1]
+        return cls(scaling.means, scaling.spreads, *fitted)
 
     def predict(self, stations: DataFrame) -> DataFrame:
-        """Add ``predicted_type``. A row with a ``listed_type`` must be one that was fitted on."""
+        """Add ``predicted_type``. Rows with a ``listed_type`` must be as they were in fitting."""
 
         @F.pandas_udf("string")
-        def classify(vectors: pd.Series, listed: pd.Series) -> pd.Series:
-            width = len(FEATURES) + 1
-            products = np.array(list(self.products.values())).reshape(-1, width, width)
-            labels = np.array(list(self.products), dtype=object)
-            rows = zip(vectors, listed)
-            return pd.Series([_classify(labels, products, *row) for row in rows], dtype=object)
-
-        predicted = classify("vector", "listed_type").alias("predicted_type")
+        def classify(vectors: pd.Series, fitted_as: pd.Series) -> pd.Series:
+            if not self.counts:
+                return pd.Series([None] * len(vectors), dtype=object)
+            own, points = pd.Index(list(self.counts)).get_indexer(fitted_as), np.stack(vectors)
+            parts = math.ceil(len(own) * len(self.counts) / _MATRIX_ENTRIES)
+            best = map(self._likeliest, np.array_split(points, parts), np.array_split(own, parts))
+            return pd.Series(np.array([*self.counts, None], object)[np.concatenate(list(best))])
+
+        fitted_as = F.when(F.xxhash64("station_id") <= self.last_draw, F.col("listed_type"))
+        predicted = classify("vector", fitted_as).alias("predicted_type")
         return self._add_vector(stations).select(*stations.columns, predicted)
 
+    def _likeliest(self, points: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """The number of each point's type, or -1, once it is taken out of its ``own`` (or -1).
+
+        In coordinates that turn the scatter into the identity, taking a point out subtracts one outer
+        product from it, and the Sherman-Morrison formula gives the distances under what is left.
+        """
+        factor = np.linalg.cholesky(np.array(self.scatter) + _RIDGE * np.eye(len(FEATURES)))
+        points, centres = (np.linalg.solve(factor, np.transpose(x)).T for x in (points, self.centres))
+        sizes = np.array(list(self.counts.values()))
+        is_own = own[:, None] == np.arange(len(sizes))
+        left = sizes - is_own
+        stretch = np.where(own < 0, 0, sizes[own] / np.maximum(sizes[own] - 1, 1))[:, None]
+        taken = points - centres[own]
+        squares = (points**2).sum(1, keepdims=True) - 2 * points @ centres.T + (centres**2).sum(1)
+        along = (points * taken).sum(1, keepdims=True) - taken @ centres.T
+        squares += stretch * along**2 / (1 - stretch * (taken**2).sum(1, keepdims=True))
+        squares *= np.where(is_own, stretch**2, 1)
+        costs = left.sum(1, keepdims=True) * squares - 2 * np.log(np.maximum(left, 1))
+        return np.where(left.any(1), np.where(left > 0, costs, np.inf).argmin(1), -1)
+
     def save(self, folder: Location) -> None:
         (folder / "classifier.json").write_json(vars(self))
 
@@ -118,21 +153,4 @@ class TypeClassifier:
             f"coalesce(({name} - {double_sql(mean)}) / {double_sql(spread)}, 0D)"
             for name, mean, spread in zip(FEATURES, self.means, self.spreads)
         )
-        return stations.withColumn("vector", F.expr(f"array(1D, {', '.join(scaled)})"))
-
-
-def _classify(
-    labels: np.ndarray, products: np.ndarray, vector: np.ndarray, listed: str | None
-) -> str | None:
-    """The likeliest label for one station, once its own products are taken out of its type's."""
-    others = products - (labels == listed)[:, None, None] * np.outer(vector, vector)
-    occupied = others[:, 0, 0] > 0.5
-    if not occupied.any():
-        return None
-    others = others[occupied]
-    counts, sums = others[:, 0, 0], others[:, 0, 1:]
-    centres = sums / counts[:, None]
-    scatter = others[:, 1:, 1:].sum(0) - sums.T @ centres + _RIDGE * np.eye(len(FEATURES))
-    offsets = vector[1:] - centres
-    distances = counts.sum() * (offsets * np.linalg.solve(scatter, offsets.T).T).sum(1)
-    return labels[occupied][np.argmin(distances - 2 * np.log(counts))]
+        return stations.withColumn("vector", F.expr(f"array({', '.join(scaled)})"))

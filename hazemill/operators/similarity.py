@@ -3,9 +3,12 @@
 K-means cuts the space into cells. Each vector first searches its own cell, which tells how far
 its neighbours are at most. It then searches the cells whose border is nearer than a share of that
 distance, the ``thoroughness``. At 1 the search is exact. In many dimensions a neighbour is
-seldom straight across a border, so a much smaller share finds nearly all of them.
+seldom straight across a border, so a much smaller share finds nearly all of them. How small a share
+will do is measured: some probes are searched exactly, and it is raised until it would have found
+enough of their neighbours.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from functools import partial
@@ -14,14 +17,18 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazemill.operators.joins import Lookup
 from hazemill.session import GROUP_ROWS
 from hazemill.storage.scratch import checkpoint, checkpoint_counting
 
+log = logging.getLogger(__name__)
+
 THOROUGHNESS = 0.35
+RECALL = 0.95
+PROBES = 1000
 # The centres go to every executor. Beyond this many the cells grow, and are searched in blocks.
 MAX_CELLS = 65_536
 MIN_CELL_SIZE = 256
@@ -32,11 +39,16 @@ _VISITORS = 16
 
 
 def nearest_vectors(
-    vectors: DataFrame, count: int, thoroughness: float = THOROUGHNESS
+    vectors: DataFrame,
+    count: int,
+    thoroughness: float = THOROUGHNESS,
+    recall: float = RECALL,
+    probes: int = PROBES,
 ) -> DataFrame:
     """For each row of ``id`` and ``vector``: ``count`` rows of ``place``, ``other``, ``distance``.
 
     Distances are true Euclidean ones. Places rise with the distance, and ties go to the smaller id.
+    The search starts at ``thoroughness``, and widens until the probes show this ``recall``.
     """
     # Of many equal vectors only the first few can be anyone's neighbours, and they need no search.
     first = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
@@ -48,7 +60,7 @@ def nearest_vectors(
     )
     is_full = F.size("ids") > count
     members = groups.select(F.explode("ids").alias("id"), "vector", (~is_full).alias("searches"))
-    nearest = _search(members, _centres(groups, distinct), count, thoroughness)
+    nearest = _search(members, _centres(groups, distinct), count, thoroughness, recall, probes)
     full = Lookup(groups.where(is_full), ["vector"])
     if full.is_empty():
         return nearest
@@ -58,21 +70,23 @@ def nearest_vectors(
     return nearest.union(twins.selectExpr("id", "place + 1", "other", "0D"))
 
 
-def _centres(vectors: DataFrame, size: int) -> np.ndarray | None:
+def _centres(vectors: DataFrame, size: int) -> np.ndarray:
     cells = min(size // MIN_CELL_SIZE, 4 * math.isqrt(size), MAX_CELLS)
     if cells < 2:
-        return None
+        return np.array([row.vector for row in vectors.select("vector").take(1)])
     features = vectors.select(array_to_vector("vector").alias("features"))
     model = KMeans(k=cells, initMode="random", maxIter=5, seed=1).fit(features)
     return np.array(model.clusterCenters())
 
 
 def _search(
-    members: DataFrame, centres: np.ndarray | None, count: int, thoroughness: float
+    members: DataFrame,
+    centres: np.ndarray,
+    count: int,
+    thoroughness: float,
+    recall: float,
+    probes: int,
 ) -> DataFrame:
-    if centres is None:
-        homed = members.withColumns({"cell": F.lit(0), "blocks": F.lit(1)})
-        return _best(_compare(homed.where("searches"), homed, count), count)
     shared = members.sparkSession.sparkContext.broadcast(centres)
 
     @F.pandas_udf("array<int>")
@@ -86,15 +100,33 @@ def _search(
     residents = blocks.attach(homed)
     at_home = checkpoint(_best(_compare(residents.where("searches"), residents, count), count))
     farthest = at_home.where(F.col("place") == count).select("id", "distance")
-    reach = F.coalesce(F.col("distance") * thoroughness, F.lit(math.inf))
-    visitors = (
-        homed.where("searches")
-        .join(farthest, "id", "left")
-        .withColumn("cells", cells_within("vector", reach))
-        .select("id", "vector", F.expr("explode(array_remove(cells, cell)) as cell"))
-    )
-    abroad = _compare(blocks.attach(visitors, "inner"), residents, count)
-    return _best(at_home.drop("place").union(abroad), count)
+    seekers = homed.where("searches").join(farthest, "id", "left")
+    drawn = homed.where("searches").select(F.xxhash64("id").alias("draw")).orderBy("draw")
+    is_probe = F.xxhash64("id") <= F.lit(drawn.limit(probes).agg(F.max("draw")).first()[0])
+
+    def reached(share: float) -> Column:
+        return cells_within("vector", F.coalesce(F.col("distance") * share, F.lit(math.inf)))
+
+    def search(chosen: Column, share: float) -> DataFrame:
+        visitors = (
+            seekers.where(chosen)
+            .withColumn("cells", reached(share))
+            .select("id", "vector", F.expr("explode(array_remove(cells, cell)) as cell"))
+        )
+        abroad = _compare(blocks.attach(visitors, "inner"), residents, count)
+        return _best(at_home.where(chosen).drop("place").union(abroad), count)
+
+    exact = checkpoint(search(is_probe, 1.0))
+    homes = homed.selectExpr("id as other", "cell as other_cell")
+    wanted = checkpoint(exact.drop("distance").join(homes, "other").join(seekers.where(is_probe), "id"))
+    while thoroughness < 1:
+        is_found = F.array_contains(reached(thoroughness), F.col("other_cell")).cast("int")
+        (found,) = wanted.select(is_found.alias("found")).selectExpr("nvl(avg(found), 1)").first()
+        log.info("a thoroughness of %.2f finds %.3f of the probes' neighbours", thoroughness, found)
+        if found >= recall:
+            break
+        thoroughness = min(1.0, thoroughness + 0.1)
+    return exact.union(search(~is_probe, thoroughness))
 
 
 def _chunks(rows: int, columns: int) -> Iterator[slice]:

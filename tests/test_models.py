@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazemill.analytics import districts, sensors, statistics
+from hazemill.errors import NotConverged
 from hazemill.models import by_type, network_level, shapes, sources, station_types, weather
 from hazemill.models.forecast import HourlyForecast, UnhealthyDayWarning
 from hazemill.models.gaps import GapModel
@@ -300,6 +301,38 @@ def test_a_stations_own_label_has_no_say(spark, tmp_path, listed, predicted):
     assert [row.predicted_type for row in found.orderBy("station_id").collect()] == predicted
 
 
+@pytest.mark.parametrize(("types", "max_labelled"), [(1001, 100_000), (6, 40)])
+def test_each_station_is_classified_as_by_a_fit_without_it(spark, types, max_labelled):
+    chance, width = np.random.default_rng(3), len(station_types.FEATURES)
+    labels = np.arange(1200) % types
+    points = chance.normal(size=(types, width))[labels] + chance.normal(size=(1200, width))
+    rows = pd.DataFrame(points, columns=station_types.FEATURES)
+    stations = spark.createDataFrame(rows.assign(station_id=rows.index, listed_type=labels.astype(str)))
+    model = station_types.TypeClassifier.fit(stations, max_labelled)
+    found = model.predict(stations).selectExpr("*", "xxhash64(station_id) as draw").toPandas()
+    fitted, scaled = (found.draw <= model.last_draw).to_numpy(), (points - model.means) / model.spreads
+    assert fitted.sum() == min(1200, max_labelled) and found.predicted_type.notna().all()
+    for station in [*range(0, 1200, 20), *np.flatnonzero(fitted)[:40]]:
+        others = pd.DataFrame(scaled, index=labels)[fitted & (rows.index != station)]
+        groups = others.groupby(level=0)
+        spread = (others - groups.transform("mean")).to_numpy()
+        offsets = groups.mean() - scaled[station]
+        squares = (offsets @ np.linalg.inv(spread.T @ spread + 0.5 * np.eye(width)) * offsets).sum(axis=1)
+        costs = len(others) * squares - 2 * np.log(groups.size())
+        assert found.predicted_type[station] == str(costs.idxmin())
+
+
+def test_a_fit_that_does_not_settle_raises(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("hazemill.models.linear._MAX_PASSES", 1)
+    monkeypatch.setattr(sources, "MAX_PASSES", 1)
+    with pytest.raises(NotConverged):
+        LinearModel.fit(spark.range(9), "id > 3", ["id"], logistic=True)
+    with pytest.raises(NotConverged):
+        models.source_apportionment(spark, sample_dir)
+    with pytest.raises(NotConverged):
+        network_level._conjugate_gradients(lambda v: v + 9 * v[::-1] * [1, -1], np.copy, np.ones(2))
+
+
 def listed(spark, *ids: str):
     return frame(spark, [{"station_id": s, "district_id": n} for n, s in enumerate(ids)], STATIONS)
 
@@ -323,7 +356,10 @@ def test_apportionment_recovers_planted_shares(spark):
             mix = np.multiply(usual, swings) @ profiles * chance.normal(1, 0.05, 5)
             rows.append(reading(station, hour, **dict(zip(by_type.EMITTED, mix))))
     found = sources.source_apportionment(frame(spark, rows), listed(spark, "GASLESS", *planted))
-    shares = found.toPandas().pivot(index="station_id", columns="source", values="share_pct")
+    unexplained = found.where("reason is not null").select("station_id", "share_pct")
+    assert unexplained.collect() == [("GASLESS", None)] * len(names)
+    explained = found.where("reason is null").toPandas()
+    shares = explained.pivot(index="station_id", columns="source", values="share_pct")
     assert set(shares.index) == set(planted)
     np.testing.assert_allclose(shares.sum(axis=1), 100)
     for station, usual in planted.items():

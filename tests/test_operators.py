@@ -212,3 +212,12 @@ def test_the_usual_vector_search_finds_nearly_all_neighbours(spark):
 def test_a_vector_search_among_few_gives_all_the_others(spark):
     found, _ = search(spark, np.array([[0.0], [1.0], [3.0]]))
     assert found.tolist() == [[1, 2], [0, 2], [1, 0]]
+
+
+def test_a_vector_search_that_starts_too_narrow_widens_itself(spark):
+    vectors = np.random.default_rng(7).normal(size=(4000, 24))
+    shares = []
+    for recall in (0, 0.95):
+        found, distances = search(spark, vectors, thoroughness=0, recall=recall, probes=200)
+        shares.append((np.take_along_axis(distances, found, 1) <= np.sort(distances)[:, [4]]).mean())
+    assert shares[0] < 0.7 and shares[1] >= 0.93
