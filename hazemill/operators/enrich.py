@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.functions import aqi, clock
@@ -12,12 +12,22 @@ from hazemill.rules import RUSH_FACTOR, STANDARD, WEEKEND_FACTOR, Rules
 from hazemill.schema import READING_COLUMNS
 
 
+def mean_columns(measures: Sequence[str]) -> list[Column]:
+    """An aggregate ``mean_<measure>`` for each measure.
+
+    The mean PM2.5 is held within the values' own range. Rounding could otherwise lift that of a
+    station which sits on a band's limit into the next band, depending on the order of the sum.
+    """
+    held = {"pm25": "least(greatest(avg(pm25), min(pm25)), max(pm25))"}
+    return [F.expr(f"{held.get(m, f'avg({m})')} as mean_{m}") for m in measures]
+
+
 def station_means(readings: DataFrame, measures: Sequence[str], unidentified: bool) -> Lookup:
     """Each station's ``mean_<measure>`` over its whole history.
 
     With ``unidentified``, the rows without a station id count as one more station.
     """
-    means = readings.groupBy("station_id").agg(*(F.avg(m).alias(f"mean_{m}") for m in measures))
+    means = readings.groupBy("station_id").agg(*mean_columns(measures))
     return Lookup(means, ["station_id"], match_nulls=unidentified)
 
 
@@ -27,8 +37,10 @@ def fill_gaps(readings: DataFrame, measures: Sequence[str], unidentified: bool =
     The means are aggregated and joined back; a window would move each station into one task. If
     there are too many to broadcast, only the readings that have a gap are shuffled to meet them.
     """
-    means = station_means(readings, measures, unidentified)
+    return _fill_from(station_means(readings, measures, unidentified), readings, measures)
 
+
+def _fill_from(means: Lookup, readings: DataFrame, measures: Sequence[str]) -> DataFrame:
     def fill(rows: DataFrame) -> DataFrame:
         filled = means.attach(rows).withColumns({m: F.coalesce(m, f"mean_{m}") for m in measures})
         return filled.drop(*(f"mean_{m}" for m in measures))
@@ -45,11 +57,17 @@ def score(readings: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     return readings.withColumn("aqi", aqi.index_of(pm25, rules.curve))
 
 
-def fill_and_score(readings: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """Fill the gaps and add ``aqi``, in the order that the rules ask for."""
+def fill_and_score(
+    readings: DataFrame, rules: Rules = STANDARD, means: Lookup | None = None
+) -> DataFrame:
+    """Fill the gaps and add ``aqi``, in the order that the rules ask for.
+
+    A caller that already has the :func:`station_means` saves a scan by passing them.
+    """
+    means = means or station_means(readings, rules.filled, rules.fill_unidentified)
     if rules.score_filled:
-        return score(fill_gaps(readings, rules.filled, rules.fill_unidentified), rules)
-    return fill_gaps(score(readings, rules), rules.filled, rules.fill_unidentified)
+        return score(_fill_from(means, readings, rules.filled), rules)
+    return _fill_from(means, score(readings, rules), rules.filled)
 
 
 def add_calendar(readings: DataFrame) -> DataFrame:
@@ -82,7 +100,7 @@ def add_health_bands(readings: DataFrame) -> DataFrame:
     )
 
 
-def enrich(readings: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+def enrich(readings: DataFrame, rules: Rules = STANDARD, means: Lookup | None = None) -> DataFrame:
     """One scored row for each raw row: the eleven columns, then those that the rules derive."""
-    scored = fill_and_score(parse_times(as_declared(readings)), rules)
+    scored = fill_and_score(parse_times(as_declared(readings)), rules, means)
     return add_health_bands(add_calendar(scored)).select(*READING_COLUMNS, *rules.derived)

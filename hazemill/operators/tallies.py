@@ -86,13 +86,13 @@ def fill(tallies: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     measures = [m for m in rules.filled if f"{m}_sum" in tallies.columns]
     eligible = "true" if rules.fill_unidentified else "station_id is not null"
     station = "over (partition by station_id)"
+    means = {m: f"try_divide(sum({m}_sum) {station}, sum({m}_count) {station})" for m in measures}
+    # Rounding must not lift the mean of a station that sits on a band's limit into the next band.
+    lowest, highest = f"min(pm25_min) {station}", f"max(pm25_max) {station}"
+    means["pm25"] = f"least(greatest({means['pm25']}, {lowest}), {highest})"
     fills = tallies.selectExpr(
         "*",
-        *(
-            f"if({eligible} and {m}_count < readings,"
-            f" try_divide(sum({m}_sum) {station}, sum({m}_count) {station}), null) as {m}_fill"
-            for m in measures
-        ),
+        *(f"if({eligible} and {m}_count < readings, {means[m]}, null) as {m}_fill" for m in measures),
     )
     changes = {
         "pm25_min": "least(pm25_min, pm25_fill)",
