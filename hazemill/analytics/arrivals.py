@@ -1,27 +1,29 @@
-"""Whether data comes when it is needed: daily extracts and live messages."""
+"""Whether data comes whole and when it is needed: daily extracts and live messages."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.functions import clock
+from hazemill.operators.joins import Lookup
 from hazemill.operators.profiles import on_each_date
+from hazemill.operators.readings import timed
 from hazemill.rules import DAILY_RUN_HOUR, GRACE_HOURS
+from hazemill.schema import MEASURES
+from hazemill.sources import extracts
+from hazemill.storage.scratch import checkpoint
 
 
 def delivery_timeliness(
-    deliveries: DataFrame, stations: DataFrame, due_hour: int = DAILY_RUN_HOUR
+    deliveries: DataFrame, stations: DataFrame, period: clock.Period, due_hour: int = DAILY_RUN_HOUR
 ) -> DataFrame:
     """Each district's extract for each date: on_time, late or missing.
 
     An extract is due at ``due_hour`` of the next day. Every district with a listed station owes
-    one for each date from the first to the last that any district has delivered.
+    one for each date of the period. Extracts for other dates are reported too, but none is owed.
     """
-    sent = deliveries.select("district_id", F.col("extract_date").alias("date"), "delivered_at")
-    first, last = sent.agg(F.min("date"), F.max("date")).first()
-    if first:
-        period = clock.Period(first, (last - first).days + 1)
-        owed = on_each_date(stations.select("district_id").distinct(), period)
-        sent = sent.unionByName(owed, allowMissingColumns=True)
+    owed = on_each_date(stations.select("district_id").distinct(), period)
+    sent = deliveries.selectExpr("district_id", "extract_date as date", "delivered_at")
+    sent = sent.unionByName(owed, allowMissingColumns=True)
     delay = F.col("first_delivered_at") - clock.at_hour("date + 1", str(due_hour))
     status = "case when files = 0 then 'missing' when delay > 0 then 'late' else 'on_time' end"
     return (
@@ -58,3 +60,55 @@ def feed_latency(messages: DataFrame, grace_hours: int = GRACE_HOURS) -> DataFra
             F.expr("max(delay) / 60 as max_delay_minutes"),
         )
     )
+
+
+def _newest_lines(deliveries: DataFrame) -> DataFrame:
+    """The accepted lines of each station-day's newest file, with their times parsed."""
+    accepted = extracts.accepted(extracts.parse_deliveries(deliveries), "file_name")
+    arrivals = Lookup(deliveries.select("file_name", "delivered_at"), ["file_name"])
+    lines = checkpoint(
+        arrivals.attach(timed(accepted, "station_id")).withColumns(
+            {"date": clock.date_of(), "origin": F.struct("delivered_at", "file_name")}
+        )
+    )
+    keys = ["station_id", "date"]
+    newest = Lookup(lines.groupBy(*keys).agg(F.max("origin").alias("newest")), keys)
+    return newest.attach(lines, "inner").where("origin = newest")
+
+
+def feed_extract_reconciliation(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """For each station-day: the readings that only one channel has, and whether the rest agree.
+
+    A reading is a station and a real time, however often it comes. The channels conflict on it if
+    both have values for some measure, and not the same ones. ``pm25_recoverable`` counts those whose
+    PM2.5 only the feed has. Of the extracts for a station-day, only the newest counts.
+    """
+    # Each distinct number of a reading is marked with a bit for every measure that a channel gives
+    # it in. That compares the sets of values without gathering them, however many there are.
+    present, pm25 = 1 << len(MEASURES), 1 << MEASURES.index("pm25")
+    marks = f"{present} | if(value is null, 0, shiftleft(1, place))"
+
+    def values(readings: DataFrame, fed: str, extracted: str) -> DataFrame:
+        cells = readings.select("*", F.posexplode(F.array(*MEASURES)).alias("place", "value"))
+        return cells.selectExpr(*reading, "value", f"{fed} as fed", f"{extracted} as extracted")
+
+    reading = ["station_id", "timestamp"]
+    sides = [F.bit_or(side).alias(side) for side in ("fed", "extracted")]
+    conflicts = f"(uneven & fed & extracted & {present - 1}) != 0"
+    counts = {
+        "feed_only": "extracted = 0",
+        "extract_only": "fed = 0",
+        "conflicting": conflicts,
+        "agreeing": f"fed != 0 and extracted != 0 and not {conflicts}",
+        "pm25_recoverable": f"(fed & ~extracted & {pm25}) != 0",
+    }
+    return (
+        values(timed(messages, "station_id"), marks, "0")
+        .union(values(_newest_lines(deliveries), "0", marks))
+        .groupBy(*reading, "value")
+        .agg(*sides)
+        .groupBy(*reading)
+        .agg(*sides, F.expr("bit_or(fed ^ extracted) as uneven"))
+        .groupBy("station_id", clock.date_of().alias("date"))
+        .agg(*(F.expr(f"count_if({test}) as {name}") for name, test in counts.items()))
+    )

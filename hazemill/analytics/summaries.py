@@ -21,6 +21,7 @@ from hazemill.rules import (
     Rules,
 )
 from hazemill.schema import KEY_POLLUTANTS
+from hazemill.storage.scratch import checkpoint
 
 _CALENDAR_KEYS = {"date": "cast(timestamp as date)", "hour": "cast(hour(timestamp) as bigint)"}
 
@@ -72,7 +73,8 @@ class Summary:
 
     def view_sql(self, enriched_table: str) -> str:
         """A query that gives the summary from a table enriched under the same rules."""
-        keys = {key: _CALENDAR_KEYS.get(key, key) for key in self.keys}
+        # A stored column is used as it is, so that a filter on the view's date prunes partitions.
+        keys = {k: k if k in self.rules.derived else _CALENDAR_KEYS.get(k, k) for k in self.keys}
         columns = keys | tallies.aggregates_sql(self.measures)
         order = ", ".join(f"{key} nulls last" for key in self.keys)
         return f"""
@@ -193,6 +195,15 @@ def network_summary(readings: DataFrame) -> DataFrame:
     return _network_figures(tallies.filled_tallies(dated, ["station_id", "date"]))
 
 
-def network_summary_of_enriched(enriched: DataFrame) -> DataFrame:
-    """The same row from the enriched table."""
-    return _network_figures(tallies.tally_scored(enriched, ["station_id", "date"]))
+def standard_summaries(enriched: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The standard views by name, and the network summary, of the enriched table.
+
+    All but the hourly view follow from one stored tally of station-days, so it takes two scans.
+    """
+    days = checkpoint(tallies.tally_scored(enriched, DAILY_STATS.keys, DAILY_STATS.measures))
+    views = {
+        DAILY_STATS.name: DAILY_STATS.of_tallies(days),
+        HOURLY_PATTERNS.name: HOURLY_PATTERNS.of_enriched(enriched),
+        STATION_SUMMARY.name: STATION_SUMMARY.of_tallies(tallies.combine(days, STATION_SUMMARY.keys)),
+    }
+    return views, _network_figures(days)

@@ -12,7 +12,10 @@ from hazemill.analytics import summaries
 from hazemill.errors import TableNotReady
 from hazemill.functions.clock import Period, parse_date
 from hazemill.models.forecast import HourlyForecast, UnhealthyDayWarning
-from hazemill.plans import cleanse, elt, extract, load, transform, validate
+from hazemill.models.gaps import GapModel
+from hazemill.models.station_types import TypeClassifier, listed_features
+from hazemill.operators.readings import timed
+from hazemill.plans import assurance, cleanse, elt, extract, load, raw, transform, validate
 from hazemill.plans.corrections import CorrectedReadings
 from hazemill.plans.deliveries import DeliveredReadings
 from hazemill.plans.refresh import DailyFigures
@@ -32,6 +35,7 @@ log = logging.getLogger("hazemill")
 # Each streaming job, and the input tables that it needs besides the stream.
 _STREAMS = {
     "extracts": (ingest.ExtractIngest, ()),
+    "feed": (ingest.FeedIngest, ()),
     "enrich": (ingest.LiveEnrichment, ("readings",)),
     "hourly": (stations.HourlyStats, ()),
     "status": (stations.StationStatus, ()),
@@ -55,7 +59,6 @@ _OPTIONS = {
     "before": {"type": parse_date, "help": "first date not to learn from, as yyyy-MM-dd"},
     "day": {"type": parse_date, "help": "date to forecast, as yyyy-MM-dd"},
     "days": {"type": int},
-    "run_id": {"help": "name under which a stopped run is resumed; today's date by default"},
     "job": {"choices": _STREAMS},
     "files_per_batch": {"type": int},
     "interval": {"help": "keep running with this time between batches, such as '1 minute'"},
@@ -81,17 +84,27 @@ def load_raw(landing: str, warehouse: Warehouse, strict: bool = False, infer: bo
     (load.load_inferred if infer else load.load_declared)(landing, warehouse, strict)
 
 
+def _transform_input(warehouse: Warehouse) -> DataFrame:
+    """The raw rows, or if corrections have ever been applied, their up-to-date corrected copy."""
+    corrected = CorrectedReadings(warehouse, raw.raw_table(warehouse))
+    if not corrected.table.exists():
+        return raw.raw_table(warehouse).read()
+    corrected.apply()
+    return corrected.read()
+
+
 def transform_raw(
     warehouse: Warehouse, rules: str = STANDARD.name, strict: bool = False
 ) -> DataFrame:
-    """Enrich the raw table, publish the views and write the exports."""
+    """Enrich the raw table, with any corrections, publish the views and write the exports."""
     job = transform.transform_standard if rules == STANDARD.name else transform.transform_scheduled
-    return job(load.raw_table(warehouse).read(), warehouse, strict).summary
+    return job(_transform_input(warehouse), warehouse, strict).summary
 
 
 def validate_layers(warehouse: Warehouse, strict: bool = False) -> DataFrame:
-    """Compare the raw and enriched tables date by date."""
-    return validate.validate_layers(warehouse, strict).by_date.orderBy("counts_match", "date")
+    """Compare the raw table, with any corrections, and the enriched one date by date."""
+    found = validate.validate_layers(warehouse, strict, _transform_input(warehouse))
+    return found.by_date.orderBy("counts_match", "date")
 
 
 def run_standard(landing: str, warehouse: Warehouse, strict: bool = False) -> DataFrame:
@@ -99,11 +112,30 @@ def run_standard(landing: str, warehouse: Warehouse, strict: bool = False) -> Da
     return elt.run_standard(landing, warehouse, strict)
 
 
-def run_scheduled(
-    landing: str, warehouse: Warehouse, run_id: str | None = None, strict: bool = False
-) -> DataFrame:
+def run_scheduled(landing: str, warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Load, transform and validate under the scheduled rules, resuming a stopped run."""
-    return elt.run_scheduled(landing, warehouse, run_id or str(dt.date.today()), strict)
+    return elt.run_scheduled(landing, warehouse, strict)
+
+
+def run_log(warehouse: Warehouse) -> DataFrame:
+    """Show the scheduled runs, latest first."""
+    return elt.run_log(warehouse).read().orderBy("run_number", ascending=False)
+
+
+def run_incremental(data: Network, warehouse: Warehouse) -> None:
+    """Carry live messages, deliveries and corrections through to validated analytics."""
+    elt.run_incremental(warehouse, data.readings, data.messages, data.deliveries, data.corrections)
+
+
+def assure(
+    data: Network,
+    warehouse: Warehouse,
+    start: dt.date = REPORTING_PERIOD.start,
+    days: int = REPORTING_PERIOD.days,
+) -> None:
+    """Publish the quality-assured hourly record of a period."""
+    inputs = data.readings, data.stations, read_specs(data.measure_specs)
+    assurance.publish_assured_record(*inputs, Period(start, days), warehouse)
 
 
 def quarantine(data: Network, warehouse: Warehouse) -> None:
@@ -116,16 +148,23 @@ def resample(data: Network, warehouse: Warehouse) -> None:
     cleanse.resample_hourly(data.readings, warehouse)
 
 
+def add_messages(data: Network, warehouse: Warehouse) -> None:
+    """Add recorded live messages to the raw table, which the stored readings start if need be."""
+    raw.raw_table_by_day(warehouse, data.readings)
+    raw.append_messages(warehouse, data.messages)
+
+
 def merge_deliveries(data: Network, warehouse: Warehouse) -> None:
-    """Merge delivered extracts into the stored history."""
-    job = DeliveredReadings(warehouse)
-    job.start_from(data.readings)
-    job.apply(data.deliveries)
+    """Merge delivered extracts into the raw table, which the stored readings start if need be."""
+    DeliveredReadings(warehouse, data.readings).apply(data.deliveries)
 
 
 def apply_corrections(data: Network, warehouse: Warehouse) -> None:
-    """Apply corrections to the stored copy of the readings."""
-    CorrectedReadings(warehouse, data.readings).apply(data.corrections)
+    """Apply corrections to a copy of the raw table, which the transform reads from then on."""
+    table = raw.raw_table(warehouse)
+    if not table.exists():
+        table = raw.raw_table_by_day(warehouse, data.readings)
+    CorrectedReadings(warehouse, table).apply(data.corrections)
 
 
 def refresh_daily(data: Network, warehouse: Warehouse) -> None:
@@ -136,7 +175,11 @@ def refresh_daily(data: Network, warehouse: Warehouse) -> None:
 
 
 def train(data: Network, warehouse: Warehouse, before: dt.date) -> None:
-    """Fit the next-day models to the readings before a date, and save them."""
+    """Fit the next-day, gap and station type models to the readings before a date; save them."""
+    earlier = data.readings.where(f"timestamp < '{before}'")
+    GapModel.fit(timed(earlier, "station_id")).save(warehouse.root / "models/gaps")
+    listed = listed_features(earlier, data.stations)
+    TypeClassifier.fit(listed).save(warehouse.root / "models/station_types")
     for name, kind in _FORECASTS.items():
         kind.fit(data.readings, before).save(warehouse.root / f"models/{name}")
 
@@ -148,6 +191,21 @@ def forecast(data: Network, warehouse: Warehouse, day: dt.date) -> None:
         warehouse.table(name).replace(rows)
 
 
+def estimate_gaps(data: Network, warehouse: Warehouse) -> None:
+    """Store the saved model's estimate for each reading that lacks a PM2.5."""
+    model = GapModel.load(warehouse.root / "models/gaps")
+    gaps = timed(data.readings.where("pm25 is null"), "station_id")
+    warehouse.table("gap_estimates").replace(model.predict(gaps))
+
+
+def classify_stations(data: Network, warehouse: Warehouse) -> None:
+    """Store the saved model's type for each listed station that has none."""
+    model = TypeClassifier.load(warehouse.root / "models/station_types")
+    unknown = listed_features(data.readings, data.stations.where("station_type is null"))
+    types = model.predict(unknown).select("station_id", "predicted_type")
+    warehouse.table("predicted_types").replace(types)
+
+
 def stream(
     job: str,
     landing: str,
@@ -176,7 +234,7 @@ def query(
 
 def sql(statement: str, warehouse: Warehouse) -> DataFrame:
     """Run SQL over the raw table, the enriched table and its views."""
-    warehouse.publish_table(load.raw_table(warehouse))
+    warehouse.publish_table(raw.raw_table(warehouse))
     is_standard = set(STANDARD.derived) <= set(transform.enriched_table(warehouse).read().columns)
     views = summaries.STANDARD_VIEWS if is_standard else summaries.SCHEDULED_VIEWS
     transform.publish_views(warehouse, views)
@@ -197,13 +255,19 @@ _COMMANDS: tuple[Callable, ...] = (
     validate_layers,
     run_standard,
     run_scheduled,
+    run_log,
+    run_incremental,
+    assure,
     quarantine,
     resample,
+    add_messages,
     merge_deliveries,
     apply_corrections,
     refresh_daily,
     train,
     forecast,
+    estimate_gaps,
+    classify_stations,
     stream,
     query,
     sql,

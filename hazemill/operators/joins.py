@@ -12,6 +12,8 @@ from hazemill.storage.scratch import checkpoint, checkpoint_counting
 # less than a thousandth of the rows, and is joined in the ordinary way.
 SALTS = 1024
 HOT_KEYS = 1000
+# The most 64-bit words in a Bloom filter. With more keys than suit it, it only lets more rows by.
+FILTER_WORDS = 1 << 21
 
 
 class Lookup:
@@ -57,6 +59,22 @@ class Lookup:
         joined = self._join(salted, [*on, "_salt"], copies, [*self.keys, "_salt"], how)
         return joined.drop("_hot", "_salt")
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have a match, stored, and those that certainly have none.
+
+        A Bloom filter of the keys tells them apart without a shuffle. That pays when the table is
+        too large to broadcast and few rows match it.
+        """
+        words = min(self.size // 128 + 1, FILTER_WORDS)
+        hashed = f"xxhash64({', '.join(self.keys)})"
+        word = F.expr(f"pmod({hashed}, {words})")
+        bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {n}) & 63))" for n in (40, 46, 52))
+        marks = self.table.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) as _marks"))
+        tested = rows.join(F.broadcast(checkpoint(marks)), word == F.col("_word"), "left")
+        passes = F.expr(f"(({bits}) & ~_marks) <=> 0")
+        candidates, others = (tested.where(test).drop("_word", "_marks") for test in (passes, ~passes))
+        return checkpoint(candidates), others
+
     def _join(
         self, left: DataFrame, on: list[str], right: DataFrame, keys: list[str], how: str
     ) -> DataFrame:

@@ -13,10 +13,10 @@ PROFILED = ("pm25", "pm10", "no2")
 
 
 def on_each_date(stations: DataFrame, period: Period) -> DataFrame:
-    """Each station's row once for every ``date`` of the period."""
+    """Each station's row once for every ``date`` of the period. The first column is its id."""
     # A station list is small on disk, and is spread out before it grows by hundreds of times.
     tasks = stations.sparkSession.sparkContext.defaultParallelism
-    return stations.withColumn("date", period.dates()).repartition(tasks, "station_id", "date")
+    return stations.repartition(tasks, stations.columns[0]).withColumn("date", period.dates())
 
 
 def attach_profiles(rows: DataFrame, type_profiles: DataFrame, strict: bool = False) -> DataFrame:

@@ -10,7 +10,7 @@ from hazemill.functions.numeric import rounded
 from hazemill.operators.joins import Lookup
 from hazemill.operators.readings import add_date, as_declared, timed
 from hazemill.schema import CORRECTIONS, READING_COLUMNS
-from hazemill.storage.tables import days_of, gathered_by_day
+from hazemill.storage.tables import DAY_COLUMN, Table, days_of, no_rows, partition_names
 from hazemill.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,28 +33,52 @@ class CorrectedReadings:
     one. A correction that arrives late or twice therefore meets the newer one, and loses.
     """
 
-    def __init__(self, warehouse: Warehouse, raw: DataFrame) -> None:
-        self.table = warehouse.table("corrected_readings", by_day=True)
+    def __init__(self, warehouse: Warehouse, raw: DataFrame | Table) -> None:
+        self.table = warehouse.table("corrected_readings", DAY_COLUMN)
         self._raw = raw
 
-    def apply(self, corrections: DataFrame) -> None:
-        """Merge corrections in. The first call makes the copy; later ones rewrite changed days."""
+    def apply(self, corrections: DataFrame | None = None) -> None:
+        """Merge corrections in, and catch up with a stored raw table that has changed.
+
+        The first call makes the copy. Later ones rewrite only the days that either has touched.
+        """
+        corrections = no_rows(self.table.spark, CORRECTIONS) if corrections is None else corrections
+        version = self._raw.version() if isinstance(self._raw, Table) else 0
+        days, readings = self._to_restate(corrections)
+        if days == set():
+            return
         if self.table.exists():
-            days = days_of(add_date(corrections))
-            stored = self.table.read(days)
-            earlier = stored.where("correction_id is not null").drop("date")
-            winners = Lookup(latest_corrections(corrections.unionByName(earlier)), _KEY)
-            untouched = winners.attach(stored, "left_anti")
-            if not winners.is_broadcast():
-                untouched = gathered_by_day(untouched)
-            self.table.rewrite(add_date(winners.table).to(stored.schema), days, kept=untouched)
+            earlier = self.table.read(days).where("correction_id is not null")
+            corrections = corrections.unionByName(earlier.drop(DAY_COLUMN))
+        winners = Lookup(latest_corrections(corrections), _KEY)
+        rows = add_date(winners.table)
+        readings = readings.to(rows.schema.toNullable())
+        if winners.is_broadcast():
+            untouched = winners.attach(readings, "left_anti")
+        else:
+            candidates, untouched = winners.split(readings)
+            rows = rows.unionByName(winners.attach(candidates, "left_anti"))
+        if days is None:
+            self.table.rewrite(rows.unionByName(untouched), batch=version)
         else:
-            winners = Lookup(latest_corrections(corrections), _KEY)
-            untouched = winners.attach(as_declared(self._raw), "left_anti")
-            rows = untouched.unionByName(winners.table, allowMissingColumns=True)
-            self.table.replace(add_date(rows))
+            self.table.rewrite(rows, days, version, kept=untouched)
         log.info("applied corrections to %s", self.table.folder)
 
+    def _to_restate(self, corrections: DataFrame) -> tuple[set[str] | None, DataFrame]:
+        """The days to write, or None for all, and their readings before this call's corrections."""
+        if not isinstance(self._raw, Table):
+            changed = [] if self.table.exists() else None
+        else:
+            changed = self._raw.changed_since(self.table.last_batch())
+        if changed is None:
+            whole = self._raw.read() if isinstance(self._raw, Table) else self._raw
+            return None, add_date(as_declared(whole))
+        corrected = partition_names(days_of(add_date(corrections))).difference(changed)
+        readings = self.table.read(corrected)
+        if changed:
+            readings = readings.unionByName(self._raw.read(changed).to(readings.schema.toNullable()))
+        return corrected.union(changed), readings
+
     def read(self) -> DataFrame:
         """The corrected readings, with the ``correction_id`` of those that were supplied."""
         visible = self.table.read().where("is_delete is not true")
@@ -65,7 +89,13 @@ def restated_days(readings: DataFrame, corrections: DataFrame) -> DataFrame:
     """The station-days whose count or two-decimal mean of PM2.5 the corrections change."""
     winners = latest_corrections(corrections)
     supplied = Lookup(winners.selectExpr(*_KEY, "is_delete", "pm25 as supplied"), _KEY)
-    original = supplied.attach(readings.select(*_KEY, "pm25")).selectExpr(
+    measured = readings.select(*_KEY, "pm25")
+    if supplied.is_broadcast():
+        marked = supplied.attach(measured)
+    else:
+        candidates, others = supplied.split(measured)
+        marked = supplied.attach(candidates).unionByName(others, allowMissingColumns=True)
+    original = marked.selectExpr(
         *_KEY, "pm25 as before", "if(is_delete is null, pm25, null) as after"
     )
     added = supplied.table.where("not is_delete").selectExpr(

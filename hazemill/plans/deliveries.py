@@ -1,4 +1,4 @@
-"""Merging daily extracts into the stored history, where a newer delivery replaces an older one."""
+"""Merging daily extracts into the raw table, where a newer delivery replaces an older one."""
 
 import logging
 
@@ -8,31 +8,27 @@ from pyspark.sql import functions as F
 from hazemill.functions import clock
 from hazemill.operators.joins import Lookup
 from hazemill.operators.readings import add_date, as_declared
+from hazemill.plans.raw import raw_table_by_day
 from hazemill.schema import READING_COLUMNS
 from hazemill.session import together
 from hazemill.sources import extracts
-from hazemill.storage.tables import Day, days_of, gathered_by_day
+from hazemill.storage.tables import DAY_COLUMN, Day, days_of, gathered_by_day
 from hazemill.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
 class DeliveredReadings:
-    """The readings table in which each station-day comes from the newest file that covers it.
+    """The raw table, with each station-day taken from the newest delivery that covers it.
 
     Every row remembers its file and that file's arrival, so a late or repeated older file loses
     against what is stored. Files can thus be applied in any order, any number of times.
     """
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        self.table = warehouse.table("delivered_readings", by_day=True)
-        self.rejects = warehouse.table("delivery_rejects", by_day=True)
-
-    def start_from(self, readings: DataFrame) -> None:
-        """Store the history that predates all deliveries, unless the table already exists."""
-        if not self.table.exists():
-            origin = ("string(null) as source_file", "cast(null as timestamp_ntz) as delivered_at")
-            self.table.replace(add_date(as_declared(readings).selectExpr("*", *origin)))
+    def __init__(self, warehouse: Warehouse, history: DataFrame | None = None) -> None:
+        """``history`` predates all deliveries, and starts the raw table if there is none."""
+        self.table = raw_table_by_day(warehouse, history)
+        self.rejects = warehouse.table("delivery_rejects", DAY_COLUMN)
 
     def apply(self, deliveries: DataFrame) -> None:
         """Merge delivered files in. Only the days that they cover are read and rewritten."""
@@ -60,14 +56,15 @@ class DeliveredReadings:
 
         Only delivered rows are aggregated. The history streams past the winners unsorted.
         """
-        stored = self.table.read(days) if self.table.exists() else rows.limit(0)
+        stored = self.table.read(days)
+        rows = rows.to(stored.schema.toNullable())
         # A file that is applied again ties with its own stored rows, and those win.
         new, stored = (
             part.withColumn("origin", F.struct("delivered_at", "source_file", F.lit(is_stored)))
             for part, is_stored in ((rows, False), (stored, True))
         )
         keys = ["station_id", "date"]
-        delivered = new.unionByName(stored.where("source_file is not null"))
+        delivered = new.unionByName(stored.where("delivered_at is not null"))
         newest = Lookup(delivered.groupBy(*keys).agg(F.max("origin").alias("newest")), keys)
         new, stored = (
             newest.attach(part).where("newest is null or newest = origin").drop("newest", "origin")

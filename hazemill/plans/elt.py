@@ -1,19 +1,24 @@
-"""The two end-to-end jobs, from CSV extracts to published and exported analytics.
+"""The end-to-end jobs, from what has arrived to published analytics.
 
-Their ``source`` is a folder of extracts, or readings that are first written as one.
-Both refresh everything: a new reading moves its station's mean, and with it every value that
-was ever filled for that station.
+The ``source`` of a full refresh is a folder of extracts, or readings that are first written as one.
+All three rebuild the enriched table: a new reading moves its station's mean, and with it every value
+that was ever filled for that station.
 """
 
+import dataclasses
 import logging
 import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hazemill.analytics.quality import reconcile_layers
-from hazemill.errors import DataError
-from hazemill.plans import extract, load, transform, validate
+from hazemill.errors import DataError, NoExtracts
+from hazemill.plans import extract, load, raw, transform, validate
+from hazemill.plans.corrections import CorrectedReadings
+from hazemill.plans.deliveries import DeliveredReadings
+from hazemill.storage.tables import Table
 from hazemill.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -21,6 +26,18 @@ log = logging.getLogger(__name__)
 RETRIES = 3
 RETRY_DELAY_SECONDS = 300.0
 
+_LOG_COLUMNS = {
+    "run_number": "int",
+    "files": "bigint",
+    "rejected_files": "bigint",
+    "column_names": "string",
+    "raw_count": "bigint",
+    "analytics_count": "bigint",
+    "pm25_nulls": "bigint",
+    "no2_nulls": "bigint",
+    "avg_aqi": "double",
+}
+
 
 def run_standard(source: str | DataFrame, warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Load the extracts, transform them under the standard rules and return the network summary.
@@ -29,41 +46,90 @@ def run_standard(source: str | DataFrame, warehouse: Warehouse, strict: bool = F
     """
     _extract(source, warehouse)
     load.load_declared(_folder(source, warehouse), warehouse, strict)
-    raw = load.raw_table(warehouse).read()
-    return transform.transform_standard(raw, warehouse, strict).summary
+    return transform.transform_standard(raw.raw_table(warehouse).read(), warehouse, strict).summary
+
+
+def run_log(warehouse: Warehouse) -> Table:
+    """One row for each finished scheduled run, with what it loaded and what it left."""
+    return warehouse.table("run_log")
 
 
 def run_scheduled(
     source: str | DataFrame,
     warehouse: Warehouse,
-    run_id: str,
     strict: bool = False,
     retry_delay: float = RETRY_DELAY_SECONDS,
 ) -> DataFrame:
     """Load, transform and validate under the scheduled rules, and return the layers' totals.
 
-    ``run_id`` names the run, usually by its date. Starting the same run again skips the stages
-    that it has finished, unless another run has used the warehouse since.
+    A run is finished once it is in the :func:`run_log`, and the next call then starts a new one. An
+    unfinished run on the same folder is resumed at its first unfinished stage, however long ago it
+    stopped. A run that finds no file is logged, changes nothing else and raises ``NoExtracts``.
     """
-    raw, folder = load.raw_table(warehouse), _folder(source, warehouse)
+    table, folder = raw.raw_table(warehouse), _folder(source, warehouse)
+
+    def load_stage() -> dict:
+        report = load.load_inferred(folder, warehouse, strict, keep_text=True)
+        return dataclasses.asdict(report) | {"column_names": ",".join(report.columns)}
+
+    def transform_stage() -> dict:
+        return transform.transform_scheduled(table.read(), warehouse, strict).summary.first().asDict()
+
+    def validate_stage() -> dict:
+        found = validate.validate_layers(warehouse, strict=True)
+        return {"raw_count": found.raw_count, "analytics_count": found.analytics_count}
+
     stages = {
-        "extract": lambda: _extract(source, warehouse),
-        "load": lambda: load.load_inferred(folder, warehouse, strict, keep_text=True),
-        "transform": lambda: transform.transform_scheduled(raw.read(), warehouse, strict),
-        "validate": lambda: validate.validate_layers(warehouse, strict=True),
+        "extract": lambda: _extract(source, warehouse) or {},
+        "load": load_stage,
+        "transform": transform_stage,
+        "validate": validate_stage,
     }
+    run = {"run_number": max(run_log(warehouse).last_batch(), 0) + 1, "folder": folder}
     progress = warehouse.root / "journal/scheduled_run.json"
     earlier = progress.read_json()
-    finished = earlier["finished"] if earlier.get("run_id") == run_id else []
-    progress.write_json({"run_id": run_id, "finished": finished})
-    for name, stage in stages.items():
-        if name in finished:
-            log.info("run %s has already finished %s", run_id, name)
-            continue
-        _with_retries(name, stage, retry_delay)
-        finished.append(name)
-        progress.write_json({"run_id": run_id, "finished": finished})
-    return reconcile_layers(raw.read(), transform.enriched_table(warehouse).read())
+    finished = earlier["finished"] if earlier.get("run") == run else {}
+    try:
+        for name, stage in stages.items():
+            progress.write_json({"run": run, "finished": finished})
+            if name not in finished:
+                finished[name] = _with_retries(name, stage, retry_delay)
+    except NoExtracts:
+        _log_run(warehouse, run | {"files": 0})
+        raise
+    _log_run(warehouse, run | finished["load"] | finished["transform"] | finished["validate"])
+    return reconcile_layers(table.read(), transform.enriched_table(warehouse).read())
+
+
+def run_incremental(
+    warehouse: Warehouse,
+    history: DataFrame | None = None,
+    messages: DataFrame | None = None,
+    deliveries: DataFrame | None = None,
+    corrections: DataFrame | None = None,
+) -> DataFrame:
+    """Carry whatever has arrived through the raw and corrected tables to validated analytics.
+
+    ``history`` starts the raw table if there is none. Arrivals may come in any order and any number
+    of times, so a run that stopped is simply run again. Returns the enriched table.
+    """
+    table = raw.raw_table_by_day(warehouse, history)
+    if messages is not None:
+        raw.append_messages(warehouse, messages)
+    if deliveries is not None:
+        DeliveredReadings(warehouse).apply(deliveries)
+    corrected = CorrectedReadings(warehouse, table)
+    corrected.apply(corrections)
+    transform.store_enriched(corrected.read(), warehouse)
+    validate.validate_layers(warehouse, strict=True, source=corrected.read())
+    return transform.enriched_table(warehouse).read()
+
+
+def _log_run(warehouse: Warehouse, figures: dict) -> None:
+    table = run_log(warehouse)
+    values = (F.lit(figures.get(name)).cast(kind).alias(name) for name, kind in _LOG_COLUMNS.items())
+    entries = table.with_stored(warehouse.spark.range(1).select(*values))
+    table.rewrite(entries.coalesce(1), batch=figures["run_number"])
 
 
 def _extract(source: str | DataFrame, warehouse: Warehouse) -> None:
@@ -75,14 +141,14 @@ def _folder(source: str | DataFrame, warehouse: Warehouse) -> str:
     return extract.extract_folder(warehouse) if isinstance(source, DataFrame) else source
 
 
-def _with_retries(name: str, stage: Callable[[], object], delay: float) -> None:
+def _with_retries(name: str, stage: Callable[[], dict], delay: float) -> dict:
     """Run a stage, and run it again after any failure that waiting might cure."""
-    for retries_left in range(RETRIES, -1, -1):
+    for retries_left in range(RETRIES, 0, -1):
         try:
-            stage()
-            return
+            return stage()
+        except (DataError, NoExtracts):
+            raise
         except Exception as error:
-            if isinstance(error, DataError) or not retries_left:
-                raise
             log.warning("%s failed (%s); %d retries left", name, error, retries_left)
             time.sleep(delay)
+    return stage()

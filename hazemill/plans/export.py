@@ -18,7 +18,7 @@ NETWORK_SUMMARY = "summary_stats"
 def export_readings(warehouse: Warehouse, enriched: DataFrame) -> DataFrame:
     """Export enriched readings as Parquet, a folder per ``date`` if they have that column.
 
-    Returns the exported rows.
+    They should already lie by day, or every task writes a file for each. Returns the exported rows.
     """
     folder = warehouse.export_path("parquet", ENRICHED)
     exports.write_parquet(enriched, folder, "date" if "date" in enriched.columns else None)

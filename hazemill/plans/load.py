@@ -1,18 +1,17 @@
 """Load: put CSV extracts into the raw table without cleaning them."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
-from hazemill.analytics.quality import null_audit
-from hazemill.errors import DataError
+from hazemill.analytics.quality import NULL_AUDIT
 from hazemill.functions.fields import number_sql, numeric_sql, quoted_name
-from hazemill.schema import READING_COLUMNS, READINGS, TEXT_COLUMNS
+from hazemill.plans.raw import RESERVED_COLUMNS, raw_table
+from hazemill.schema import READING_COLUMNS, READINGS
 from hazemill.session import together
 from hazemill.sources import extracts
 from hazemill.storage import exports
@@ -21,24 +20,25 @@ from hazemill.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Extracts that together name more extra columns than this are refused as a whole.
-MAX_EXTRA_COLUMNS = 1000
+_ROW_FIGURES = ("row_count", "incomplete_rows", "pm25_nulls", "no2_nulls")
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load stored and what it set aside."""
+    """What a load stored and what it set aside. ``columns`` are the accepted files' headers."""
 
     row_count: int
     incomplete_rows: int
-    null_cells: int
+    pm25_nulls: int
+    no2_nulls: int
+    files: int
     rejected_files: int
     rejected_lines: int
+    columns: tuple[str, ...]
 
-
-def raw_table(warehouse: Warehouse) -> Table:
-    """The readings as they landed."""
-    return warehouse.table("landed_readings")
+    @property
+    def null_cells(self) -> int:
+        return self.pm25_nulls + self.no2_nulls
 
 
 def rejects_table(warehouse: Warehouse) -> Table:
@@ -66,8 +66,7 @@ def load_declared(folder: str, warehouse: Warehouse, strict: bool = False) -> Lo
     raise :class:`DataError`. That, like a folder without files, happens before any writing.
     """
     with _parsed_extracts(warehouse, folder, strict) as parsed:
-        rows = _all_columns(parsed, ())
-        return _store(warehouse, parsed, rows, rows.select(*READING_COLUMNS))
+        return _store(warehouse, parsed, extracts.accepted(parsed), lambda: _all_columns(parsed, ()))
 
 
 def load_inferred(
@@ -75,13 +74,13 @@ def load_inferred(
 ) -> LoadReport:
     """Replace the raw table and its schema by every column that an accepted extract has.
 
-    A column becomes a double if all its values are finite numbers, and otherwise stays text.
-    ``keep_text`` exempts the id, type and time, so that an id such as ``007`` is not changed.
+    The time stays text. Any other column becomes a double if all its values are finite numbers.
+    ``keep_text`` exempts the id and type too, so that an id such as ``007`` is not changed.
     Rejects are treated as in :func:`load_declared`.
     """
     with _parsed_extracts(warehouse, folder, strict) as parsed:
-        rows = _all_columns(parsed, () if keep_text else TEXT_COLUMNS)
-        return _store(warehouse, parsed, rows, rows)
+        rows = _all_columns(parsed, () if keep_text else ("station_id", "station_type"))
+        return _store(warehouse, parsed, rows, lambda: rows)
 
 
 @contextmanager
@@ -92,62 +91,63 @@ def _parsed_extracts(warehouse: Warehouse, folder: str, strict: bool) -> Iterato
         yield parsed
 
 
-def _extra_headers(parsed: DataFrame) -> list[str]:
-    headers = parsed.where("is_header and problem is null")
-    mentions = headers.select(F.explode(F.map_keys("extra_positions")))
-    names = mentions.distinct().take(MAX_EXTRA_COLUMNS + 1)
-    if len(names) > MAX_EXTRA_COLUMNS:
-        raise DataError(f"the extracts name more than {MAX_EXTRA_COLUMNS} extra columns")
-    return sorted(row[0] for row in names)
-
-
 def _all_columns(parsed: DataFrame, also_inferred: Sequence[str]) -> DataFrame:
-    """The accepted lines, with a typed column for each extra header.
+    """The accepted lines, with a typed column for each extra header, however many there are.
 
     Spark does not tell names apart by case. A header that would clash, or is empty, gets
     underscores added, and the column's metadata keeps the name as it was delivered.
     """
-    taken, headers = {"", *READING_COLUMNS}, {}
-    for header in _extra_headers(parsed):
+    is_numeric = F.expr(f"bool_and({numeric_sql({'value': number_sql('value')})})")
+    kinds = dict(extracts.cells(parsed, also_inferred).groupBy("header").agg(is_numeric).collect())
+    taken, extras = {"", *READING_COLUMNS, *RESERVED_COLUMNS}, {}
+    for header in sorted(kinds.keys() - set(also_inferred)):
         name = header
         while name.lower() in taken:
             name += "_"
         taken.add(name.lower())
-        headers[name] = header
-    rows = extracts.with_extras(parsed, headers)
-    inferred = [*also_inferred, *headers]
-    if not inferred:
-        return rows
-    numeric = (numeric_sql({text: number_sql(text)}) for text in map(quoted_name, inferred))
-    tests = (f"bool_and({test}) is not false" for test in numeric)
-    return rows.withColumns(
+        extras[name] = header
+    return extracts.with_extras(parsed, extras).withColumns(
         {
             name: F.col(quoted_name(name))
-            .cast("double" if is_numeric else "string")
-            .alias(name, metadata={"header": headers.get(name, name)})
-            for name, is_numeric in zip(inferred, rows.selectExpr(*tests).first())
+            .cast("double" if kinds.get(header, True) else "string")
+            .alias(name, metadata={"header": header})
+            for name, header in [*zip(also_inferred, also_inferred), *extras.items()]
         }
     )
 
 
-def _store(
-    warehouse: Warehouse, parsed: DataFrame, snapshot: DataFrame, rows: DataFrame
-) -> LoadReport:
-    raw, rejects = raw_table(warehouse), rejects_table(warehouse)
+def _headers(rows: DataFrame) -> list[str]:
+    return [field.metadata.get("header", field.name) for field in rows.schema]
 
-    def store_rows() -> Row:
-        raw.replace(rows)
-        return null_audit(raw.read(), "row_count", "incomplete_rows", "null_cells").first()
 
-    def store_rejects() -> Row:
-        rejects.replace(extracts.rejected(parsed))
-        counts = (f"count_if(scope = '{scope}')" for scope in ("file", "line"))
-        return rejects.read().selectExpr(*counts).first()
-
-    store_snapshot = partial(exports.write_parquet, snapshot, snapshot_folder(warehouse))
-    loaded, refused, _ = together(warehouse.spark, store_rows, store_rejects, store_snapshot)
+def _store(
+    warehouse: Warehouse, parsed: DataFrame, rows: DataFrame, snapshot: Callable[[], DataFrame]
+) -> LoadReport:
+    raw = raw_table(warehouse)
+
+    def store_counting(table: Table, stored: DataFrame, figures: dict[str, str]) -> dict:
+        counts = Observation()
+        table.replace(stored.observe(counts, *(F.expr(sql).alias(n) for n, sql in figures.items())))
+        return counts.get
+
+    def store_snapshot() -> list[str]:
+        exports.write_parquet(complete := snapshot(), snapshot_folder(warehouse))
+        return _headers(complete)
+
+    def count_files() -> Row:
+        return parsed.where("is_header").agg(F.count_distinct("file_name")).first()
+
+    refusals = {f"rejected_{scope}s": f"count_if(scope = '{scope}')" for scope in ("file", "line")}
+    loaded, refused, headers, (files,) = together(
+        warehouse.spark,
+        lambda: store_counting(raw, rows, {name: NULL_AUDIT[name] for name in _ROW_FIGURES}),
+        lambda: store_counting(rejects_table(warehouse), extracts.rejected(parsed), refusals),
+        store_snapshot,
+        count_files,
+    )
     warehouse.publish_table(raw)
-    report = LoadReport(*loaded, *refused)
+    columns = tuple(sorted(headers)) if files > refused["rejected_files"] else ()
+    report = LoadReport(**loaded, **refused, files=files, columns=columns)
     log.info("loaded %s: %s", raw.folder, report)
     return report
 
@@ -155,11 +155,11 @@ def _store(
 def describe_columns(rows: DataFrame) -> DataFrame:
     """One row for each column of a table: its place, type, rows, nulls and largest number."""
     columns = []
-    for position, field in enumerate(rows.schema, 1):
+    for position, (field, header) in enumerate(zip(rows.schema, _headers(rows)), 1):
         name, kind = quoted_name(field.name), field.dataType.simpleString()
         columns.append(
             F.struct(
-                F.lit(field.metadata.get("header", field.name)).alias("column_name"),
+                F.lit(header).alias("column_name"),
                 F.expr(f"{position} as column_position"),
                 F.expr(f"'{kind}' as data_type"),
                 F.expr("count(*) as row_count"),

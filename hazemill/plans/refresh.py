@@ -7,13 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.analytics.summaries import DAILY_STATS
-from hazemill.functions import clock
 from hazemill.operators import tallies
 from hazemill.operators.joins import Lookup
 from hazemill.operators.readings import add_date
 from hazemill.storage.ledger import MessageLedger
 from hazemill.storage.scratch import checkpoint
-from hazemill.storage.tables import days_of, on_days
 from hazemill.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,17 +23,27 @@ DAILY_PM25 = dataclasses.replace(
     measures=("pm25",),
     figures={name: DAILY_STATS.figures[name] for name in _FIGURES},
 )
+_HAS_GAPS = "tally.pm25_count < tally.readings"
+
+
+def _shelf_sql(has_gaps: str) -> str:
+    return f"coalesce(string(date), 'undated') || if({has_gaps}, '_filled', '_measured')"
+
+
+def _shelved(figures: DataFrame) -> DataFrame:
+    return figures.withColumn("shelf", F.expr(_shelf_sql(_HAS_GAPS)))
 
 
 class DailyFigures:
     """The stored daily PM2.5 figures of each station.
 
     A new reading moves its station's mean, which is what fills that station's gaps on every
-    earlier day. Each stored day keeps its unfilled tally, so it is restated from that alone.
+    earlier day. Each stored day keeps its unfilled tally, so it is restated from that alone. A
+    date's station-days without gaps lie on a shelf of their own, which a moved mean never touches.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.table = warehouse.table(DAILY_PM25.name, by_day=True)
+        self.table = warehouse.table(DAILY_PM25.name, "shelf")
         self._ledger = MessageLedger(
             warehouse,
             f"{DAILY_PM25.name}_messages",
@@ -46,23 +54,23 @@ class DailyFigures:
         """Store the figures of the existing raw readings, unless the table already exists."""
         if not self.table.exists():
             unfilled = tallies.tally(add_date(readings), DAILY_PM25.keys)
-            self.table.replace(DAILY_PM25.restatable(unfilled))
+            self.table.replace(_shelved(DAILY_PM25.restatable(unfilled)))
 
     def add(self, messages: DataFrame) -> None:
         """Take in live messages. Those that were taken in before, in any run, are ignored."""
         batch = self.table.last_batch() + 1
-        self._ledger.admit(messages.withColumn("date", clock.date_of("received_at")), batch)
-        # A run that stopped may have left other dates under this number. They are still owed.
-        fresh = self._ledger.read().where(F.col("batch") == batch)
+        fresh, _ = self._ledger.admit(messages, batch)
         added = checkpoint(tallies.tally(add_date(fresh), DAILY_PM25.keys))
         moved = Lookup(added.select("station_id").distinct(), ["station_id"], match_nulls=True)
-        history = moved.attach(self.table.read(), "left_semi")
-        with_gaps = history.where("tally.pm25_count < tally.readings")
-        days = days_of(added.select("date").union(with_gaps.select("date")))
-        restated = DAILY_PM25.restate(history, added).where(on_days(days))
-        others = moved.attach(self.table.read(days), "left_anti")
-        self.table.rewrite(restated.unionByName(others), days, batch)
-        log.info("restated %d days of %s", len(days), self.table.folder)
+        stored = self.table.read()
+        history = moved.attach(stored, "left_semi")
+        grown = added.selectExpr(f"explode(array({_shelf_sql('true')}, {_shelf_sql('false')}))")
+        affected = grown.union(history.where(_HAS_GAPS).select("shelf")).distinct()
+        shelves = [shelf for (shelf,) in affected.collect()]
+        restated = _shelved(DAILY_PM25.restate(history, added))
+        rows = restated.unionByName(moved.attach(stored, "left_anti"))
+        self.table.rewrite(rows.where(F.col("shelf").isin(shelves)), shelves, batch)
+        log.info("restated %d shelves of %s", len(shelves), self.table.folder)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("tally")
+        return self.table.read().drop("tally", "shelf")

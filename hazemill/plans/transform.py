@@ -4,23 +4,26 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hazemill.analytics import quality, summaries
 from hazemill.errors import DataError
 from hazemill.functions import clock
-from hazemill.operators.enrich import enrich
+from hazemill.operators.enrich import enrich, mean_columns
+from hazemill.operators.joins import Lookup
 from hazemill.operators.readings import as_declared
 from hazemill.plans import export
-from hazemill.rules import SCHEDULED, STANDARD
+from hazemill.rules import SCHEDULED, STANDARD, Rules
 from hazemill.session import together
-from hazemill.storage.tables import Table
+from hazemill.storage.scratch import checkpoint
+from hazemill.storage.tables import DAY_COLUMN, Table
 from hazemill.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 _GAPS = "rows_missing_pm25_or_no2"
+_VIEWS = summaries.STANDARD_VIEWS + summaries.SCHEDULED_VIEWS
 
 
 @dataclass(frozen=True)
@@ -40,9 +43,12 @@ class TransformResult:
     summary: DataFrame
 
 
-def enriched_table(warehouse: Warehouse) -> Table:
-    """One scored row for each raw row, under the rules of the latest transform."""
-    return warehouse.table(export.ENRICHED)
+def enriched_table(warehouse: Warehouse, rules: Rules = STANDARD) -> Table:
+    """One scored row for each raw row, under the rules of the latest transform.
+
+    It is written by day if the ``rules`` derive a date, so that a query for one day reads only that.
+    """
+    return warehouse.table(export.ENRICHED, DAY_COLUMN if DAY_COLUMN in rules.derived else None)
 
 
 def publish_views(warehouse: Warehouse, views: Sequence[summaries.Summary]) -> None:
@@ -50,7 +56,7 @@ def publish_views(warehouse: Warehouse, views: Sequence[summaries.Summary]) -> N
 
     The other preset's views are withdrawn, since they would now read rows scored by other rules.
     """
-    for other in summaries.STANDARD_VIEWS + summaries.SCHEDULED_VIEWS:
+    for other in _VIEWS:
         if other not in views:
             warehouse.withdraw_view(other.name)
     table = warehouse.publish_table(enriched_table(warehouse))
@@ -66,22 +72,24 @@ def transform_standard(
     An empty raw table raises :class:`DataError` before anything is written, and so does a
     malformed time with ``strict``. Otherwise such times are counted and stored as null.
     """
-    check = _check_raw(raw, strict)
-    if check.rows == 0:
-        raise DataError("the raw table is empty; load it first")
-    table = enriched_table(warehouse)
-    table.replace(enrich(raw, STANDARD))
-    publish_views(warehouse, summaries.STANDARD_VIEWS)
-    enriched = table.read()
-    views = {view.name: view.of_enriched(enriched) for view in summaries.STANDARD_VIEWS}
-    summary = summaries.network_summary_of_enriched(enriched)
-    *_, saved = together(
-        warehouse.spark,
+    check = store_enriched(raw, warehouse, STANDARD, strict, require_rows=True)
+    spark, enriched = warehouse.spark, enriched_table(warehouse).read()
+
+    def export_summaries() -> DataFrame:
+        views, summary = summaries.standard_summaries(enriched)
+        return together(
+            spark,
+            lambda: export.export_network_summary(warehouse, summary),
+            lambda: export.export_datasets(warehouse, views, "parquet", "json"),
+        )[0]
+
+    saved, (gaps,), _ = together(
+        spark,
+        export_summaries,
+        quality.null_audit(raw, _GAPS).first,
         lambda: export.export_readings(warehouse, enriched),
-        lambda: export.export_datasets(warehouse, views, "parquet", "json"),
-        lambda: export.export_network_summary(warehouse, summary),
     )
-    if quality.null_audit(raw, _GAPS).first()[0] != check.rows_with_gaps:
+    if gaps != check.rows_with_gaps:
         raise DataError("the raw table changed while it was being transformed")
     return TransformResult(check, saved)
 
@@ -94,23 +102,45 @@ def transform_scheduled(
     An empty raw table gives an empty enriched one. Malformed times are treated as in
     :func:`transform_standard`.
     """
-    check = _check_raw(raw, strict)
-    table = enriched_table(warehouse)
-    table.replace(enrich(raw, SCHEDULED))
-    publish_views(warehouse, summaries.SCHEDULED_VIEWS)
-    export.export_readings(warehouse, table.read())
-    summary = quality.transform_stats(table.read())
-    log.info("transformed into %s: %s", table.folder, summary.first())
+    check = store_enriched(raw, warehouse, SCHEDULED, strict)
+    enriched = enriched_table(warehouse).read()
+    summary, _ = together(
+        warehouse.spark,
+        lambda: checkpoint(quality.transform_stats(enriched)),
+        lambda: export.export_readings(warehouse, enriched),
+    )
+    log.info("transformed under the scheduled rules: %s", summary.first())
     return TransformResult(check, summary)
 
 
-def _check_raw(raw: DataFrame, strict: bool) -> RawCheck:
-    malformed = F.count("timestamp") - F.count(clock.real_time())
-    counts = as_declared(raw).agg(F.count("*"), malformed, F.expr(quality.NULL_AUDIT[_GAPS]))
-    check = RawCheck(*counts.first())
+def store_enriched(
+    raw: DataFrame,
+    warehouse: Warehouse,
+    rules: Rules = STANDARD,
+    strict: bool = False,
+    require_rows: bool = False,
+) -> RawCheck:
+    """Replace the enriched table and its views, without exporting anything.
+
+    One scan of the raw rows checks them and finds the station means, and a second enriches them.
+    """
+    counts = {
+        "rows": F.count("*"),
+        "malformed_times": F.count("timestamp") - F.count(clock.real_time()),
+        "rows_with_gaps": F.expr(quality.NULL_AUDIT[_GAPS]),
+    }
+    figures = (*mean_columns(rules.filled), *(count.alias(name) for name, count in counts.items()))
+    stations, totals = as_declared(raw).groupBy("station_id").agg(*figures), Observation()
+    observed = stations.observe(totals, *(F.sum(name).alias(name) for name in counts))
+    means = Lookup(observed.drop(*counts), ["station_id"], match_nulls=rules.fill_unidentified)
+    check = RawCheck(**{name: totals.get[name] or 0 for name in counts})
+    if require_rows and check.rows == 0:
+        raise DataError("the raw table is empty; load it first")
     if strict and check.malformed_times:
         raise DataError(f"{check.malformed_times} readings have a malformed timestamp")
     log.log(logging.WARNING if check.malformed_times else logging.INFO, "raw table: %s", check)
+    enriched_table(warehouse, rules).replace(enrich(raw, rules, means))
+    publish_views(warehouse, [view for view in _VIEWS if view.rules == rules])
     return check
 
 
@@ -120,7 +150,6 @@ def backfill_column(table: Table, name: str, value: Column) -> bool:
     Readers see the table without the column or with all of it, even after a stop. If the column
     is already there, nothing is recomputed. Tells whether it was added.
     """
-    table.recover()
     rows = table.read()
     if name in rows.columns:
         return False

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from hazemill.analytics.quality import reconcile_layers
 from hazemill.errors import DataError
 from hazemill.operators.readings import as_declared
-from hazemill.plans.load import raw_table
+from hazemill.plans.raw import raw_table
 from hazemill.plans.transform import enriched_table
 from hazemill.storage.scratch import checkpoint
 from hazemill.storage.warehouse import Warehouse
@@ -33,12 +33,16 @@ class Validation:
         return self.mismatched_days == 0
 
 
-def validate_layers(warehouse: Warehouse, strict: bool = False) -> Validation:
+def validate_layers(
+    warehouse: Warehouse, strict: bool = False, source: DataFrame | None = None
+) -> Validation:
     """Compare the stored layers date by date, changing neither.
 
-    With ``strict``, a date on which their row counts differ raises :class:`DataError`.
+    With ``strict``, a date on which their row counts differ raises :class:`DataError`. ``source``
+    takes the raw table's place if the transform read something else, such as corrected readings.
     """
-    raw, enriched = as_declared(raw_table(warehouse).read()), enriched_table(warehouse).read()
+    raw = as_declared(raw_table(warehouse).read() if source is None else source)
+    enriched = enriched_table(warehouse).read()
     days = reconcile_layers(raw, enriched, by_date=True).select("date", *_COUNTS, "counts_match")
     days = checkpoint(days)
     sums = (f"coalesce(sum({name}), 0)" for name in _COUNTS)

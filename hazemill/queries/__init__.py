@@ -11,4 +11,7 @@ from hazemill.functions.clock import Period
 
 # What the queries report on unless they are told otherwise.
 REPORTING_PERIOD = Period(dt.date(2025, 11, 1), 30)
+DELIVERY_PERIOD = Period(dt.date(2025, 11, 29), 4)
 HOLD_OUT_START = dt.date(2025, 11, 24)
+# A run by hand, that morning's scheduled one, and one after all deliveries.
+TRIGGER_TIMES = (dt.datetime(2025, 12, 1, 3), dt.datetime(2025, 12, 1, 6), dt.datetime.max)

@@ -1,10 +1,11 @@
 """The incremental and streaming jobs, each fed the archived input in instalments."""
 
 import math
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazemill.plans import corrections
+from hazemill.plans import corrections, elt
 from hazemill.plans.deliveries import DeliveredReadings
 from hazemill.plans.refresh import DailyFigures
 from hazemill.sources import landing
@@ -16,11 +17,23 @@ from hazemill.streaming.job import StreamJob
 _BATCHES = 3
 
 
+def elt_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched table after history, live feed, deliveries and corrections all came in."""
+    network, warehouse = Network(spark, data_dir), Warehouse.scratch(spark, "incremental")
+    runs = zip_longest(
+        landing.in_instalments(network.messages, "received_at"),
+        landing.in_instalments(network.deliveries, "delivered_at"),
+        landing.in_instalments(network.corrections, "issued_at"),
+    )
+    for arrivals in runs:
+        enriched = elt.run_incremental(warehouse, network.readings, *arrivals)
+    return enriched
+
+
 def extract_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings after each station-day was replaced by its newest delivery."""
     network = Network(spark, data_dir)
-    job = DeliveredReadings(Warehouse.scratch(spark, "deliveries"))
-    job.start_from(network.readings)
+    job = DeliveredReadings(Warehouse.scratch(spark, "deliveries"), network.readings)
     for files in landing.in_instalments(network.deliveries, "delivered_at"):
         job.apply(files)
     return job.read()
@@ -56,8 +69,7 @@ def stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, "stream")
     folder = warehouse.path("landing")
     files = landing.unpack_deliveries(Network(spark, data_dir).deliveries, folder)
-    readings = ingest.ExtractIngest(warehouse).catch_up(folder, math.ceil(files / _BATCHES) or 1)
-    return readings.withColumn("file_name", landing.delivered_name())
+    return ingest.ExtractIngest(warehouse).catch_up(folder, math.ceil(files / _BATCHES) or 1)
 
 
 def _replay(job: StreamJob, data_dir: str) -> DataFrame:

@@ -1,15 +1,23 @@
 """The batch jobs, each run in a scratch warehouse and answered from what it stored."""
 
+import datetime as dt
+from collections.abc import Sequence
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hazemill.analytics import summaries
+from hazemill.errors import NoExtracts
 from hazemill.functions import aqi
 from hazemill.operators.enrich import enrich, score
 from hazemill.plans import elt, export, extract, load, transform
+from hazemill.plans.raw import raw_table
+from hazemill.queries import TRIGGER_TIMES
 from hazemill.rules import SCHEDULED
 from hazemill.sources import extracts, landing
 from hazemill.sources.datasets import Network
 from hazemill.storage import exports
+from hazemill.storage.tables import gathered_by_day
 from hazemill.storage.warehouse import Warehouse
 
 
@@ -27,7 +35,22 @@ def elt_standard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elt_scheduled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled job from the delivered extracts to validated analytics; gives its totals."""
-    return elt.run_scheduled(*_landed(spark, data_dir), run_id="on-demand", retry_delay=1)
+    return elt.run_scheduled(*_landed(spark, data_dir), retry_delay=1)
+
+
+def elt_run_log(
+    spark: SparkSession, data_dir: str, triggers: Sequence[dt.datetime] = TRIGGER_TIMES
+) -> DataFrame:
+    """The log of the scheduled job after it ran at each time, on the extracts delivered by then."""
+    warehouse, waiting = Warehouse.scratch(spark, "runs"), Network(spark, data_dir).deliveries
+    folder = warehouse.path("landing")
+    for trigger in sorted(triggers):
+        arrived = f"delivered_at <= timestamp_ntz'{trigger}'"
+        landing.unpack_deliveries(waiting.where(arrived), folder)
+        waiting = waiting.where(f"not {arrived}")
+        with suppress(NoExtracts):
+            elt.run_scheduled(folder, warehouse, retry_delay=1)
+    return elt.run_log(warehouse).read()
 
 
 def init_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,15 +86,14 @@ def extract_one_date(spark: SparkSession, data_dir: str, date: str = "2025-11-15
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted lines of the delivered extracts, read as files, each with its file's name."""
     folder, _ = _landed(spark, data_dir)
-    lines = extracts.accepted(extracts.read_extracts(spark, folder), "file_name")
-    return lines.withColumn("file_name", landing.delivered_name())
+    return extracts.accepted(extracts.read_extracts(spark, folder), "file_name")
 
 
 def load_raw_declared(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after loading the delivered extracts into its declared columns."""
     folder, warehouse = _landed(spark, data_dir)
     load.load_declared(folder, warehouse)
-    return load.raw_table(warehouse).read()
+    return raw_table(warehouse).read()
 
 
 def parquet_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +107,7 @@ def load_raw_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the raw table after loading whatever the delivered extracts hold."""
     folder, warehouse = _landed(spark, data_dir)
     load.load_inferred(folder, warehouse)
-    return load.describe_columns(load.raw_table(warehouse).read()).drop("column_position")
+    return load.describe_columns(raw_table(warehouse).read()).drop("column_position")
 
 
 def transform_standard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,8 +143,9 @@ def view_publish(spark: SparkSession, data_dir: str, view: str = "daily_stats")
 def parquet_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports the enriched readings and their summaries as Parquet; gives a manifest by date."""
     warehouse = Warehouse.scratch(spark, "export")
-    exported = export.export_readings(warehouse, enrich(Network(spark, data_dir).readings))
-    datasets = {view.name: view.of_enriched(exported) for view in summaries.STANDARD_VIEWS}
+    enriched = gathered_by_day(enrich(Network(spark, data_dir).readings))
+    exported = export.export_readings(warehouse, enriched)
+    datasets, _ = summaries.standard_summaries(exported)
     export.export_datasets(warehouse, datasets, "parquet")
     return export.parquet_manifest(exported)
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazemill.analytics import arrivals, quality, sensors
 from hazemill.functions.clock import Period
-from hazemill.operators.enrich import enrich, score
-from hazemill.plans import cleanse
-from hazemill.queries import REPORTING_PERIOD
+from hazemill.operators.enrich import score
+from hazemill.plans import assurance, cleanse, transform
+from hazemill.plans.raw import raw_table
+from hazemill.queries import DELIVERY_PERIOD, REPORTING_PERIOD
 from hazemill.rules import SCHEDULED
 from hazemill.sources import extracts
 from hazemill.sources.datasets import Network
@@ -51,9 +52,12 @@ def transform_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals of the raw readings beside those of their scheduled enrichment."""
-    readings = Network(spark, data_dir).readings
-    return quality.reconcile_layers(readings, enrich(readings, SCHEDULED))
+    """The totals of the stored raw table beside those of the enriched table stored from it."""
+    warehouse = Warehouse.scratch(spark, "layers")
+    raw = raw_table(warehouse)
+    raw.replace(Network(spark, data_dir).readings)
+    transform.store_enriched(raw.read(), warehouse, SCHEDULED)
+    return quality.reconcile_layers(raw.read(), transform.enriched_table(warehouse).read())
 
 
 def extract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +65,12 @@ def extract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.extract_profile(extracts.parse_deliveries(Network(spark, data_dir).deliveries))
 
 
-def delivery_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_timeliness(
+    spark: SparkSession, data_dir: str, period: Period = DELIVERY_PERIOD
+) -> DataFrame:
     """Whether each district's extract for each date was in time for the next morning's run."""
     network = Network(spark, data_dir)
-    return arrivals.delivery_timeliness(network.deliveries, network.stations)
+    return arrivals.delivery_timeliness(network.deliveries, network.stations, period)
 
 
 def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +78,21 @@ def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.feed_latency(Network(spark, data_dir).messages)
 
 
+def feed_extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the live feed and the extracts each lost of a station-day, and where they conflict."""
+    network = Network(spark, data_dir)
+    return arrivals.feed_extract_reconciliation(network.messages, network.deliveries)
+
+
+def quality_assured_record(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
+) -> DataFrame:
+    """Every listed station's hourly pollutants, checked and filled, each with its origin."""
+    network, warehouse = Network(spark, data_dir), Warehouse.scratch(spark, "assurance")
+    inputs = network.readings, network.stations, read_specs(network.measure_specs)
+    return assurance.publish_assured_record(*inputs, period, warehouse).record.read()
+
+
 def imputation_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each station's mean is from the PM2.5 values that it would stand in for."""
     return quality.imputation_error(Network(spark, data_dir).readings)

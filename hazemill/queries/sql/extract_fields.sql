@@ -10,7 +10,11 @@ FROM (
             'temperature', 'humidity'] AS declared
     FROM (
         SELECT file_name, unnest(lines) AS line, generate_subscripts(lines, 1) AS position
-        FROM (SELECT file_name, regexp_split_to_array(content, '\r?\n') AS lines FROM extract_files)
+        FROM (
+            SELECT file_name,
+                   regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n') AS lines
+            FROM extract_files
+        )
     )
     WHERE line <> ''
 )

@@ -17,27 +17,30 @@ the eleven reading columns
     where the file's other columns are, by name; see :func:`with_extras`.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+import io
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from hazemill.errors import DataError
+from hazemill.errors import DataError, NoExtracts
 from hazemill.functions.fields import fields_sql, number_sql, numeric_sql, quoted_name, value_sql
 from hazemill.functions.planning import computed_once
 from hazemill.operators.joins import Lookup
 from hazemill.schema import MEASURES, READING_COLUMNS, TEXT_COLUMNS
 from hazemill.session import WHOLE_FILE_BYTES
-from hazemill.storage.files import Location
+from hazemill.sources.landing import with_delivered_names
+from hazemill.storage.files import FreshFolder, Location, task_file_system
+from hazemill.storage.scratch import shared_folder
 
 _DECLARED = f"array{READING_COLUMNS!r}"
 _LAYOUT = ("header", "width", "positions", "extra_positions", "file_problem")
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-_BYTE_ORDER_MARK = "x'EFBBBF'"
 _TASK_BYTES = 32 << 20
 
 
@@ -103,9 +106,13 @@ def _bind(lines: DataFrame) -> DataFrame:
 
 
 def _find_headers(files: DataFrame) -> DataFrame:
-    """Rows of ``file_name`` and ``content``, with the layout of the first line that has text."""
+    """Rows of ``file_name`` and ``content``, with the layout of the first line that has text.
+
+    A byte-order mark is no part of the content, by whichever way the file was read.
+    """
+    unmarked = r"if(startswith(content, '\uFEFF'), substr(content, 2), content) as content"
     first_line = r"regexp_extract(content, r'^(?:\r?\n)*+([^\n]*+)', 1)"
-    headed = files.selectExpr("file_name", "content", f"{first_line} as header")
+    headed = files.selectExpr("file_name", unmarked).withColumn("header", F.expr(first_line))
     header = F.expr(f"nullif({_without_cr_sql('header')}, '')")
     return _add_layout(headed.withColumn("header", header))
 
@@ -120,75 +127,107 @@ def _bind_contents(files: DataFrame) -> DataFrame:
 def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     """The parsed lines of files given as rows of ``file_name`` and ``content``.
 
-    Contents are cut at line ends and dealt out, so one very long file is parsed by many tasks.
+    A long content is cut at line ends and dealt out, so that many tasks parse it. All others are
+    parsed where they are read.
     """
     length = max(1, WHOLE_FILE_BYTES.of(deliveries.sparkSession) // 8)
+    is_long = F.octet_length("content") > length
     parts = rf"regexp_extract_all(content, r'(?s).{{1,{length}}}+[^\n]*+', 0)"
     cut = f"posexplode(if(file_problem is null, {parts}, array(''))) as (part, content)"
-    dealt = _find_headers(deliveries).selectExpr("file_name", *_LAYOUT, cut)
-    return _bind_contents(dealt.repartition("file_name", "part"))
+    dealt = _find_headers(deliveries.where(is_long)).selectExpr("file_name", *_LAYOUT, cut)
+    short = _find_headers(deliveries.where(~is_long))
+    return _bind_contents(short.unionByName(dealt.repartition("file_name", "part").drop("part")))
 
 
-def scan_pieces(
-    spark: SparkSession, folder: str, reader: Callable[[], DataFrameReader | DataStreamReader]
-) -> DataFrame:
-    """The ``text`` of a folder's files, from a batch or a streaming reader.
-
-    A small CSV file comes in one piece, with a null ``block``, which brings its header along for
-    free. A large or compressed one comes line by line, from as many tasks as it has blocks.
-    """
+def _is_small(spark: SparkSession) -> Column:
     limit = WHOLE_FILE_BYTES.of(spark)
-    is_small = F.expr(f"_metadata.file_size <= {limit} and endswith(_metadata.file_name, '.csv')")
-    files = reader().format("binaryFile").schema(_BINARY_FILE).load(folder).where(is_small)
-    lines = reader().text(folder, lineSep="\n").where(~is_small)
-    content = f"string(if(startswith(content, {_BYTE_ORDER_MARK}), substr(content, 4), content))"
-    return lines.select(
-        _file_name(),
-        F.expr("_metadata.file_block_start as block"),
-        F.expr(f"{_without_cr_sql('value')} as text"),
-    ).union(files.select(_file_name(), F.lit(None), F.expr(content)))
-
-
-def parse_pieces(pieces: DataFrame) -> DataFrame:
-    """The parsed lines of a batch of :func:`scan_pieces`."""
-    whole = pieces.where("block is null").selectExpr("file_name", "text as content")
-    lines = pieces.where("block is not null").selectExpr("*", "nullif(text, '') as line")
-    headers = Lookup(
-        lines.withColumn("position", F.monotonically_increasing_id())
-        .where("block = 0")
-        .groupBy("file_name")
-        .agg(F.expr("min_by(line, position) filter (where line is not null) as header"))
-        .transform(_add_layout),
-        ["file_name"],
-    )
-    parsed = _bind_contents(_find_headers(whole))
-    return parsed if headers.is_empty() else parsed.union(_bind(headers.attach(lines, "inner")))
+    return F.expr(f"_metadata.file_size <= {limit} and endswith(_metadata.file_name, '.csv')")
 
 
-def empty_files(listing: DataFrame) -> tuple[DataFrame, int]:
-    """Parsed lines that reject the files of zero bytes, and how many files there are in all.
+def scan_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """A row for each file in a folder that has any bytes, from one listing.
 
-    ``listing`` is a file source over the folder. Spark lists empty files but never scans them.
+    A small CSV file comes ``whole``, with its ``content``, which brings its header along for free.
+    Of a large or compressed one only the name is taken here.
     """
-    names = [unquote(path.rpartition("/")[2]) for path in listing.inputFiles()]
-    listed = listing.sparkSession.createDataFrame(
-        pa.table({"file_name": pa.array(names, "string")})
-    )
-    empty = listed.join(listing.select(_file_name()), "file_name", "left_anti")
-    return _bind_contents(_find_headers(empty.withColumn("content", F.lit("")))), len(names)
+    files = reader.format("binaryFile").schema(_BINARY_FILE).load(folder)
+    is_small, content = _is_small(files.sparkSession), F.col("content").cast("string")
+    small = files.where(is_small).select(_file_name(), F.lit(True).alias("whole"), content)
+    return small.union(files.where(~is_small).select(_file_name(), F.lit(False), F.lit(None)))
+
+
+def _read_heads(names: DataFrame, uri: str) -> DataFrame:
+    """As ``content``, each named file's first line with text. Tasks read no further than that."""
+
+    def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = task_file_system(uri)
+
+        def head(name: str) -> str:
+            stream = system.open_input_stream(f"{base}/{name}")
+            with io.TextIOWrapper(stream, "utf-8-sig", "replace", newline="\n") as lines:
+                return next((line for line in lines if line not in ("\n", "\r\n")), "")
+
+        for batch in batches:
+            contents = pa.array(map(head, batch["file_name"].to_pylist()), pa.string())
+            yield batch.append_column("content", contents)
+
+    return names.mapInArrow(heads, "file_name string, content string")
+
+
+def _parse_large(names: DataFrame, uri: str, paths: list[str]) -> DataFrame:
+    """The parsed lines of the named files, which are read once, by as many tasks as have blocks."""
+    spark = names.sparkSession
+    layouts = Lookup(_find_headers(_read_heads(names, uri)), ["file_name"])
+    text = spark.read.text(paths, lineSep="\n").where(~_is_small(spark))
+    lines = text.select(_file_name(), F.expr(f"{_without_cr_sql('value')} as line"))
+    sound = layouts.attach(lines, "inner").where("file_problem is null")
+    return _bind(sound).union(_bind_contents(layouts.table.where("file_problem is not null")))
+
+
+def parse_batch(files: DataFrame, folder: str) -> DataFrame:
+    """The parsed lines of a stream's batch of :func:`scan_files`, whose size the stream bounds."""
+    parsed, large = _bind_contents(_find_headers(files.where("whole"))), files.where("not whole")
+    if names := large.select("file_name").collect():
+        spark = files.sparkSession
+        uri = Location(spark, folder).uri
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{uri}/{name}") for (name,) in names]
+        parsed = parsed.union(_parse_large(spark.createDataFrame(names), uri, paths))
+    return with_delivered_names(parsed, folder)
+
+
+def _parse_empty(spark: SparkSession, uri: str) -> DataFrame:
+    def find(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = task_file_system(uri)
+        entries = system.get_file_info(pyarrow.fs.FileSelector(base))
+        names = [e.base_name for e in entries if e.size == 0 and e.base_name[0] not in "_."]
+        yield pa.record_batch({"file_name": pa.array(names, pa.string())})
+
+    empty = spark.range(1, numPartitions=1).mapInArrow(find, "file_name string")
+    return _bind_contents(_find_headers(empty.withColumn("content", F.lit(""))))
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed lines that reject the files of zero bytes. Spark scans none, so a task finds them."""
+    return with_delivered_names(_parse_empty(spark, Location(spark, folder).uri), folder)
 
 
 def read_extracts(spark: SparkSession, folder: str) -> DataFrame:
-    """The parsed lines of all files in a folder. Raises ``FileNotFoundError`` if it has none."""
+    """The parsed lines of all files in a folder. Raises :class:`NoExtracts` if it has none."""
     location = Location(spark, folder)
     if not location.exists():
-        raise FileNotFoundError(f"no folder {folder}")
-    empty, files = empty_files(spark.read.load(folder, "binaryFile"))
-    if not files:
-        raise FileNotFoundError(f"no extracts in {folder}")
+        raise NoExtracts(f"no folder {folder}")
+    files, empty = scan_files(spark.read, folder), _parse_empty(spark, location.uri)
+    listing = files._jdf.queryExecution().analyzed().collectLeaves().head()
+    listed_bytes = int(listing.relation().sizeInBytes())
+    if not listed_bytes and empty.isEmpty():
+        raise NoExtracts(f"no extracts in {folder}")
     # Spark gives a task few files however small they are, which would make as many tiny outputs.
-    tasks = spark.sparkContext.defaultParallelism + location.size() // _TASK_BYTES
-    return parse_pieces(scan_pieces(spark, folder, lambda: spark.read)).coalesce(tasks).union(empty)
+    tasks = spark.sparkContext.defaultParallelism + listed_bytes // _TASK_BYTES
+    parsed = _bind_contents(_find_headers(files.where("whole"))).coalesce(tasks).union(empty)
+    large = files.where("not whole").select("file_name")
+    if not large.isEmpty():
+        parsed = parsed.union(_parse_large(large, location.uri, [folder]))
+    return with_delivered_names(parsed, folder)
 
 
 def accepted(parsed: DataFrame, *also: str) -> DataFrame:
@@ -196,6 +235,24 @@ def accepted(parsed: DataFrame, *also: str) -> DataFrame:
     return parsed.where("not is_header and problem is null").select(*also, *READING_COLUMNS)
 
 
+def cells(parsed: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The ``header`` and ``value`` of every accepted line's extra fields and columns in ``also``.
+
+    Each accepted file also gives a null for each of its extra headers, even if it has no line.
+    """
+    sound = parsed.where("problem is null")
+    fields = F.expr(f"if(is_header, null, {fields_sql('line')})")
+    extras = (
+        sound.where("size(extra_positions) > 0")
+        .withColumn("fields", computed_once(fields))
+        .selectExpr("fields", "explode(extra_positions) as (header, position)")
+        .selectExpr("header", f"{value_sql('get(fields, position)')} as value")
+    )
+    if not also:
+        return extras
+    return extras.union(sound.where("not is_header").unpivot([], list(also), "header", "value"))
+
+
 def with_extras(parsed: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """The accepted lines, with the text of each extra header under the name that maps to it."""
     fields = F.expr(f"if(size(extra_positions) > 0, {fields_sql('line')}, null)")
@@ -231,10 +288,16 @@ def refuse_rejects(parsed: DataFrame) -> None:
 
 @contextmanager
 def held(parsed: DataFrame) -> Iterator[DataFrame]:
-    """Cache parsed lines for a job that reads them several times, less text that is used up."""
+    """Parse once into the shared folder, for a job that reads the lines several times.
+
+    Each reader then scans only its own columns, and a lost executor costs no second parse.
+    """
+    spark = parsed.sparkSession
     needed = "is_header or problem is not null or size(extra_positions) > 0"
     slim = parsed.withColumn("line", F.expr(f"if({needed}, line, null)"))
+    folder = FreshFolder(Location(spark, shared_folder(spark)), "parsed")
     try:
-        yield slim.persist()
+        slim.write.parquet(folder.uri, mode="append")
+        yield spark.read.schema(slim.schema).parquet(folder.uri)
     finally:
-        slim.unpersist()
+        folder.remove()

@@ -1,60 +1,71 @@
 """Putting archived deliveries and recorded messages back into a landing folder, for a backfill."""
 
+import hashlib
+import json
 import math
 import re
-import time
 import uuid
 from collections.abc import Iterator
 from itertools import pairwise
-from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.functions.clock import second_number
-from hazemill.storage.files import Location
+from hazemill.operators.joins import Lookup
+from hazemill.storage.files import Location, task_file_system
+
+_PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]{0,120}\.csv")
+# Spark skips this subfolder when it reads the landing folder.
+_NAMES = "_landed/names"
 
 
 def landing_name(file_name: str) -> str:
-    """A delivery's name as a file name that Spark will read as plain text.
+    """A delivery's name as a file name that any file system takes and Spark reads as plain text.
 
-    Ordinary names stay as they are. Others are percent-encoded, so that a sender cannot name a
-    path outside the folder, a hidden file or a compression format.
+    Short, ordinary names stay as they are. Any other becomes its digest, so that a sender cannot
+    name a path outside the folder, a hidden file or a compression format.
     """
-    escaped = quote(file_name, safe="")
-    return re.sub(r"^[_.]|\.(?!csv\Z)", lambda mark: f"%{ord(mark[0]):X}", escaped)
-
-
-def delivered_name(column: str = "file_name") -> Column:
-    """The inverse of :func:`landing_name`."""
-    return F.url_decode(column)
+    if _PLAIN_NAME.fullmatch(file_name):
+        return file_name
+    return f"~{hashlib.sha256(file_name.encode()).hexdigest()}.csv"
 
 
-def _file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    scheme, _, path = uri.partition(":")
-    if scheme == "file":
-        return pyarrow.fs.LocalFileSystem(), path
-    return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{path}")
+def with_delivered_names(rows: DataFrame, folder: str) -> DataFrame:
+    """Turn each ``file_name`` in a landing folder back into the name that it was delivered under."""
+    names = Location(rows.sparkSession, f"{folder}/{_NAMES}")
+    if not names.exists():
+        return rows
+    mapping = rows.sparkSession.read.json(names.uri, "file_name string, delivered_as string")
+    named = Lookup(mapping, ["file_name"]).attach(rows)
+    return named.withColumn("file_name", F.coalesce("delivered_as", "file_name")).drop("delivered_as")
 
 
 def unpack_deliveries(deliveries: DataFrame, folder: str) -> int:
     """Write each row's ``content`` as a file, byte for byte, and return the number of files.
 
-    The tasks write the files. Each appears whole or not at all, so a task may be run again and a
-    stream may be watching the folder.
+    The tasks write the files. Each appears whole or not at all, and after the record of its name,
+    so a task may be run again and a stream may be watching the folder.
     """
     uri = Location(deliveries.sparkSession, folder).make_folder().uri
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _file_system(uri)
+        system, base = task_file_system(uri)
         draft = f"{base}/_{uuid.uuid4().hex}"
+
+        def put(path: str, content: bytes | pa.Buffer) -> None:
+            with system.open_output_stream(draft, compression=None) as stream:
+                stream.write(content)
+            system.move(draft, f"{base}/{path}")
+
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                with system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                system.move(draft, f"{base}/{landing_name(name)}")
+                if (landed := landing_name(name)) != name:
+                    system.create_dir(f"{base}/{_NAMES}")
+                    record = json.dumps({"file_name": landed, "delivered_as": name})
+                    put(f"{_NAMES}/{landed}.json", record.encode())
+                put(landed, content.as_buffer())
             yield pa.record_batch({"files": [batch.num_rows]})
 
     written = deliveries.select("file_name", "content").mapInArrow(write_files, "files long")
@@ -66,19 +77,11 @@ def replay_messages(messages: DataFrame, folder: str, batches: int) -> int:
 
     Returns how many files the stream should take at a time to need about ``batches`` batches.
     """
-    files_per_batch = max(1, messages.rdd.getNumPartitions())
-    # The second key lets a flood of messages with one arrival time go to several files.
-    ranged = messages.withColumn("origin", F.spark_partition_id()).repartitionByRange(
-        batches * files_per_batch, "received_at", "origin"
-    )
-    ranged.drop("origin").write.parquet(folder)
-    landing = Location(messages.sparkSession, folder)
-    files = [name for name in landing.names() if name.startswith("part-")]
-    # A file stream takes the oldest files first, and the tasks finished in no particular order.
-    start = int(time.time()) - len(files)
-    for second, name in enumerate(files, start):
-        (landing / name).set_modified(second * 1000)
-    return max(1, math.ceil(len(files) / batches))
+    files = max(1, messages.rdd.getNumPartitions())
+    # A file stream takes the oldest files first, so the instalments are written one after another.
+    for part in in_instalments(messages, "received_at", batches):
+        part.repartition(files, "message_id").write.parquet(folder, mode="append")
+    return files
 
 
 def in_instalments(rows: DataFrame, arrival: str, parts: int = 2) -> list[DataFrame]:

@@ -43,8 +43,6 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Write Parquet files, in one subfolder for each value of ``partition_by`` if it is given."""
-    if partition_by:
-        rows = rows.hint("rebalance", partition_by)
     _replacing(rows, folder).parquet(folder, partitionBy=partition_by)
 
 

@@ -6,9 +6,18 @@ import json
 import uuid
 from contextlib import closing, suppress
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
+def task_file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and path by which Python code in a task reaches a :class:`Location`."""
+    scheme, _, path = uri.partition(":")
+    if scheme == "file":
+        return pyarrow.fs.LocalFileSystem(), path
+    return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{path}")
+
+
 class Location:
     """A path on any Hadoop file system: local, HDFS or an object store."""
 

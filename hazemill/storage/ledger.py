@@ -1,66 +1,84 @@
-"""Append-only tables that take each numbered batch once, and each message once."""
+"""An append-only table that takes each message once."""
 
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hazemill.storage.tables import (
-    DAY_COLUMN,
-    Day,
-    day_folder,
-    days_of,
-    gathered_by_day,
-    read_partitions,
-)
+from hazemill.functions import clock
+from hazemill.storage.files import Location
 from hazemill.storage.warehouse import Warehouse
 
+_MINUTES_PER_DAY = 1440
 
-class BatchLog:
-    """A Parquet folder partitioned by ``date`` and then by ``batch``.
 
-    A batch that is written again replaces its own partitions, so a replay adds nothing.
+def _by_day(minutes: Iterable[int]) -> dict[int, int]:
+    """Minutes since 1970 as one bit mask for each day."""
+    masks: dict[int, int] = defaultdict(int)
+    for day, minute in (divmod(minute, _MINUTES_PER_DAY) for minute in minutes):
+        masks[day] |= 1 << minute
+    return masks
+
+
+class MessageLedger:
+    """The first delivery of every message, which turns at-least-once into exactly-once.
+
+    Each numbered batch has a folder, and a small file for each day tells in which minutes a batch's
+    messages first arrived. Copies are equal, so they share that minute, and a batch is compared
+    only with the few that have one of its minutes. That is exact however late a copy comes, which a
+    watermark is not, and the work for a batch does not grow over the day or with the history.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, columns: str) -> None:
         self.spark = warehouse.spark
         self.folder = (warehouse.root / f"tables/{name}").make_folder()
-        self.columns = StructType.fromDDL(columns).names
-        self._schema = StructType.fromDDL(f"{columns}, {DAY_COLUMN} date, batch bigint")
-
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Store a batch's rows, which need a ``date`` besides the log's columns."""
-        numbered = rows.select(*self.columns, DAY_COLUMN, F.lit(batch).alias("batch"))
-        writer = gathered_by_day(numbered).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder.uri, mode="overwrite", partitionBy=[DAY_COLUMN, "batch"])
+        self._schema = StructType.fromDDL(f"message_id bigint, {columns}")
+        self.columns = self._schema.names
+        self._index = warehouse.root / f"journal/{name}"
 
-    def read(self, days: Collection[Day] | None = None) -> DataFrame:
-        """The rows of all days or of the given ones, with their ``date`` and ``batch``."""
-        if days is None:
-            return self.spark.read.schema(self._schema).parquet(self.folder.uri)
-        return read_partitions(self.folder, self._schema, map(day_folder, days))
+    def read(self, batches: Iterable[int] | None = None) -> DataFrame:
+        """The stored messages, or those that came with the given batches."""
+        folders = [self.folder.uri] if batches is None else map(self._folder_of, batches)
+        return self.spark.read.schema(self._schema).parquet(*folders).select(*self.columns)
 
+    def admit(
+        self, messages: DataFrame, batch: int, touching: Column | None = None
+    ) -> tuple[DataFrame, list]:
+        """Store and return the messages that no earlier batch had. They need a ``received_at``.
 
-class MessageLedger(BatchLog):
-    """The first delivery of every message, which turns at-least-once into exactly-once.
+        A batch that comes again replaces itself. Also returned are the new messages' distinct values
+        of ``touching``, such as their dates, which the calendar must bound.
+        """
+        minute = F.floor(clock.second_number("received_at") / 60)
+        arrived = messages.select(*self.columns, minute.alias("minute"))
+        extent = F.collect_set("minute"), F.min("message_id"), F.max("message_id")
+        minutes, lowest, highest = arrived.agg(*extent).first()
+        fresh = arrived.distinct()
+        if earlier := self._batches_in(minutes, before=batch):
+            seen = self.read(earlier).where(F.col("message_id").between(lowest, highest))
+            fresh = fresh.join(seen.select("message_id"), "message_id", "left_anti")
+        stored, touched = Observation(), F.lit(0) if touching is None else touching
+        observed = fresh.observe(
+            stored, F.collect_set("minute").alias("minutes"), F.collect_set(touched).alias("touched")
+        )
+        observed.drop("minute").write.parquet(self._folder_of(batch), mode="overwrite")
+        for day, mask in _by_day(stored.get["minutes"]).items():
+            index = self._index_of(day)
+            index.write_json(index.read_json() | {str(batch): hex(mask)})
+        return self.read([batch]), list(stored.get["touched"])
 
-    Copies of a message are equal, so they share any ``date`` that is derived from it. A batch is
-    therefore compared with the stored ids of its own dates only. That is exact however late a
-    copy comes, which a watermark is not, and neither memory nor the work for a batch grows with
-    the history, as they would for ``dropDuplicates`` without one.
-    """
+    def _folder_of(self, batch: int) -> str:
+        return f"{self.folder}/batch={batch}"
 
-    def __init__(self, warehouse: Warehouse, name: str, columns: str) -> None:
-        super().__init__(warehouse, name, f"message_id bigint, {columns}")
+    def _index_of(self, day: int) -> Location:
+        return self._index / f"day{day}.json"
 
-    def admit(self, messages: DataFrame, batch: int) -> tuple[DataFrame, list[Day]]:
-        """Store the messages that no earlier batch had, and return them with their dates.
-
-        The dates may include some for which nothing was new.
-        """
-        days = days_of(messages)
-        seen = self.read(days).where(F.col("batch") < batch).select("message_id")
-        distinct = messages.select(*self.columns, DAY_COLUMN).distinct()
-        self.append(distinct.join(seen, "message_id", "left_anti"), batch)
-        return self.read(days).where(F.col("batch") == batch), days
+    def _batches_in(self, minutes: list[int], before: int) -> set[int]:
+        return {
+            int(batch)
+            for day, wanted in _by_day(minutes).items()
+            for batch, mask in self._index_of(day).read_json().items()
+            if int(batch) < before and int(mask, 16) & wanted
+        }

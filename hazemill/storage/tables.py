@@ -1,21 +1,28 @@
-"""Stored tables: plain Parquet folders that jobs can change without losing rows to a stop."""
+"""Stored tables: Parquet folders that jobs can change without losing rows to a stop."""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Collection, Iterable
+import json
+from collections.abc import Collection
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazemill.errors import TableNotReady
 from hazemill.functions.fields import quoted_name
-from hazemill.storage.files import FreshFolder, Location
+from hazemill.storage.files import Location
 from hazemill.storage.scratch import checkpoint
 
 Day = dt.date | None
 DAY_COLUMN = "date"
+SLOT_COLUMN = "stored_in"
+# What Spark calls the partition of a null value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A partition that appends have left in more folders than this is put into one when they move on.
+_MAX_SLOTS = 16
 
 
 def days_of(rows: DataFrame) -> list[Day]:
@@ -23,89 +30,108 @@ def days_of(rows: DataFrame) -> list[Day]:
     return [row[0] for row in rows.select(DAY_COLUMN).distinct().collect()]
 
 
-def on_days(days: Collection[Day]) -> Column:
-    """Whether a row's ``date`` is one of ``days``, which may include null."""
-    text = F.coalesce(F.col(DAY_COLUMN).cast("string"), F.lit(str(None)))
-    return text.isin([str(day) for day in days])
-
-
 def gathered_by_day(rows: DataFrame) -> DataFrame:
     """Rows shuffled so that each day gets a few well-sized files. A large day is split."""
     return rows.hint("rebalance", DAY_COLUMN)
 
 
-def day_folder(day: Day) -> str:
-    """The name that Spark gives to a day's partition."""
-    return f"{DAY_COLUMN}={day or '__HIVE_DEFAULT_PARTITION__'}"
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame, which the optimiser knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
 
 
-def read_partitions(folder: Location, schema: StructType, names: Iterable[str]) -> DataFrame:
-    """The rows in some partitions of a Parquet folder. No other partition is listed."""
-    paths = [path.uri for path in (folder / name for name in sorted(names)) if path.exists()]
-    if not paths:
-        return no_rows(folder.spark, schema)
-    rows = folder.spark.read.schema(schema).option("basePath", folder.uri).parquet(*paths)
-    return rows.select(*map(quoted_name, schema.names))
+def partition_names(partitions: Collection) -> set[str]:
+    """What the partitions with these values are called. A table takes either."""
+    return {NULL_PARTITION if value is None else str(value) for value in partitions}
+
+
+@dataclass
+class _Journal:
+    """Which ``slots`` hold each partition's rows, and in which version it last ``changed``.
+
+    A table without a ``key`` has one partition, whose name is empty. In ``changed`` that name also
+    stands for a replacement of the whole table.
+    """
+
+    schema: dict | None = None
+    key: str | None = None
+    version: int = 0
+    slots: dict[str, list[int]] = field(default_factory=dict)
+    changed: dict[str, int] = field(default_factory=dict)
+    batches: dict[str, int] = field(default_factory=dict)
 
 
 class Table:
-    """A Parquet folder, with one partition for each ``date`` if ``by_day`` is set.
+    """A folder of Parquet files, partitioned by ``key`` if one is given: a date, hour or the like.
 
-    Parquet has no transactions, so a change that is computed from the table itself is first
-    written to a staging folder, then noted in a small journal file, and only then copied in. If
-    the copy is interrupted, readers see the staged rows and the next writer finishes it.
-    A table takes one writer at a time.
+    Parquet has no transactions. So a partition has numbered subfolders, its slots, and a change is
+    written once, into a slot that is not in use. Replacing one small journal file then makes it
+    current. Readers see all of a change or none, and a stop needs no repair. Superseded rows stay
+    on disk until their slot is used again. A table takes one writer at a time.
     """
 
-    def __init__(self, root: Location, name: str, by_day: bool = False) -> None:
+    def __init__(self, root: Location, name: str, key: str | None = None) -> None:
         self.spark = root.spark
         self.name = name
-        self.by_day = by_day
+        self.key = key
         self.folder = root / f"tables/{name}"
-        self._root = root
-        self._journal = root / f"journal/{name}.json"
+        self._journal_file = root / f"journal/{name}.json"
+
+    def _journal(self) -> _Journal:
+        return _Journal(**self._journal_file.read_json())
 
     def exists(self) -> bool:
-        return "schema" in self._journal.read_json()
+        return self._journal().schema is not None
+
+    def stored_key(self) -> str | None:
+        """The column by which the stored rows are partitioned."""
+        return self._journal().key
+
+    def version(self) -> int:
+        """How many changes the table has had."""
+        return self._journal().version
+
+    def last_batch(self, writer: str = "") -> int:
+        """The ``batch`` number that a writer gave with its latest change, or -1."""
+        return self._journal().batches.get(writer, -1)
 
-    def last_batch(self) -> int:
-        """The number of the latest batch that :meth:`rewrite` took in, or -1."""
-        return self._journal.read_json().get("batch", -1)
+    def changed_since(self, version: int) -> list[str] | None:
+        """The partitions that were changed after a version, or None if the whole table was."""
+        names = [name for name, latest in self._journal().changed.items() if latest > version]
+        return None if "" in names else names
 
     def days(self) -> list[Day]:
-        """The days that have a partition."""
-        names = {*self.folder.names(), *(self._journal.read_json().get("partitions") or ())}
-        values = (name.partition("=")[2] for name in names if name.startswith(f"{DAY_COLUMN}="))
-        return [dt.date.fromisoformat(value) if value[0].isdigit() else None for value in values]
-
-    def read(self, days: Collection[Day] | None = None) -> DataFrame:
-        """The whole table, or only the given days."""
-        state = self._journal.read_json()
-        if "schema" not in state:
+        """The days that have rows, in a table that is partitioned by date."""
+        names = self._journal().slots
+        return [None if name == NULL_PARTITION else dt.date.fromisoformat(name) for name in names]
+
+    def folders(self, partitions: Collection | None = None) -> list[str]:
+        """The folders with the current rows, which any Parquet reader can read."""
+        return self._folders(self._journal(), partitions)
+
+    def _folders(self, journal: _Journal, partitions: Collection | None) -> list[str]:
+        return [
+            f"{self.folder}/{f'{journal.key}={name}/' if journal.key else ''}{SLOT_COLUMN}={slot}"
+            for name in sorted(journal.slots if partitions is None else partition_names(partitions))
+            for slot in journal.slots.get(name, ())
+        ]
+
+    def read(self, partitions: Collection | None = None) -> DataFrame:
+        """The whole table, or the partitions with the given values. No other is listed."""
+        journal = self._journal()
+        if journal.schema is None:
             raise TableNotReady(f"table {self.name} is missing or unfinished at {self.folder}")
-        schema = StructType.fromJson(state["schema"])
-        pending = set(state.get("partitions") or ())
-        current = self._root / state["staged"] if "staged" in state and not pending else self.folder
-        if days is None and not pending:
-            rows = self.spark.read.schema(schema).parquet(current.uri)
-            return rows.select(*map(quoted_name, schema.names)) if self.by_day else rows
-        wanted = {day_folder(day) for day in (self.days() if days is None else days)}
-        rows = read_partitions(current, schema, wanted - pending)
-        if pending:
-            staged = read_partitions(self._root / state["staged"], schema, wanted & pending)
-            rows = rows.unionByName(staged)
-        return rows
-
-    def with_stored(self, rows: DataFrame, days: Collection[Day] | None = None) -> DataFrame:
+        schema = StructType.fromJson(journal.schema)
+        if not (folders := self._folders(journal, partitions)):
+            return no_rows(self.spark, schema)
+        rows = self.spark.read.schema(schema).option("basePath", self.folder.uri).parquet(*folders)
+        return rows.selectExpr(*map(quoted_name, schema.names))
+
+    def with_stored(self, rows: DataFrame, partitions: Collection | None = None) -> DataFrame:
         """``rows`` together with the same columns of the stored rows, if there are any yet."""
         if not self.exists():
             return rows
-        return rows.unionByName(self.read(days).select(*map(quoted_name, rows.columns)))
+        return rows.unionByName(self.read(partitions).select(*map(quoted_name, rows.columns)))
 
     def create_if_absent(self, schema: StructType) -> bool:
         """Create the table without rows, unless it exists. Tells whether it was created."""
@@ -113,51 +139,53 @@ class Table:
             return False
         if self.folder.names():
             raise TableNotReady(f"{self.folder} holds files but no finished table; load it again")
-        self.folder.make_folder()
-        self._journal.write_json({"schema": schema.jsonValue()})
+        self._commit(_Journal(schema.jsonValue(), self.key), {""})
         return True
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, matching their columns to the table's by name."""
-        self.recover()
-        self._write(rows.to(self.read().schema), self.folder, "append")
-
     def replace(self, rows: DataFrame) -> None:
-        """Replace rows and schema from another source. Until that succeeds, reading fails."""
-        self._journal.write_json({})
-        self._write(rows, self.folder, "overwrite")
-        self._journal.write_json({"schema": rows.schema.jsonValue()})
+        """Replace rows, schema and partitioning. If that fails, the old table is still there."""
+        self.rewrite(rows)
 
     def rewrite(
         self,
         rows: DataFrame,
-        days: Collection[Day] | None = None,
+        partitions: Collection | None = None,
         batch: int | None = None,
         kept: DataFrame | None = None,
     ) -> None:
-        """Replace the table, or only the given days, by rows that may be computed from it.
+        """Replace the table, or only some partitions, by rows that may be computed from it.
 
         The change and its ``batch`` number take effect together or not at all. Stored rows that
-        stay can be passed as ``kept``: they already lie by day, and are not shuffled again.
+        stay can be passed as ``kept``: they already lie by partition, and are not shuffled again.
         """
-        if days is not None and not days and self.exists():
-            return
-        self.recover()
-        state = self._journal.read_json()
-        changed = state | {"schema": rows.schema.jsonValue()}
-        if batch is not None:
-            changed["batch"] = batch
-        if "schema" not in state:
-            self._write(rows, self.folder, "overwrite", kept)
-            self._journal.write_json(changed)
+        journal = self._journal()
+        whole = partitions is None or journal.schema is None
+        if whole and journal.key != self.key:
+            journal.key, journal.slots = self.key, {}
+        written = self._write(journal, rows, kept) if whole or partitions else {}
+        if whole:
+            journal.schema, journal.slots, journal.changed = rows.schema.jsonValue(), {}, {}
+        replaced = {""} if whole else partition_names(partitions)
+        others = {name: slots for name, slots in journal.slots.items() if name not in replaced}
+        if clashes := others.keys() & written:
+            raise ValueError(f"rows would replace {sorted(clashes)} of {self.name} unasked")
+        journal.slots = others | {name: [slot] for name, slot in written.items()}
+        self._commit(journal, replaced | written.keys(), batch)
+
+    def append(self, rows: DataFrame, batch: int | None = None, writer: str = "") -> None:
+        """Add rows, matching columns by name. A writer's ``batch`` that is already in is ignored."""
+        journal = self._journal()
+        if batch is not None and batch <= journal.batches.get(writer, -1):
             return
-        staging = FreshFolder(self._root / "staging", self.name)
-        self._write(rows, staging, "append", kept)
-        staged = staging.uri.removeprefix(f"{self._root}/")
-        partitions = None if days is None else self._affected(staging, days)
-        self._journal.write_json(changed | {"staged": staged, "partitions": partitions})
-        self.recover()
-        staging.remove()
+        if journal.schema is None:
+            journal.schema, journal.key = rows.schema.toNullable().jsonValue(), self.key
+        written = self._write(journal, rows.to(StructType.fromJson(journal.schema).toNullable()))
+        for name, slot in written.items():
+            journal.slots.setdefault(name, []).append(slot)
+        self._commit(journal, written, batch, writer)
+        crowded = {name for name, slots in journal.slots.items() if len(slots) > _MAX_SLOTS}
+        if written and (closed := crowded - written.keys()):
+            self.rewrite(self.read(closed), closed)
 
     def upsert(self, rows: DataFrame, keys: list[str], batch: int | None = None) -> None:
         """Rewrite the whole table, with rows in place of those with the same non-null ``keys``."""
@@ -166,35 +194,31 @@ class Table:
             rows = rows.unionByName(self.read().join(rows, keys, "left_anti"))
         self.rewrite(rows, batch=batch)
 
-    def recover(self) -> None:
-        """Copy in the staged change, if there is one. Repeating the copy is harmless."""
-        state = self._journal.read_json()
-        if "staged" not in state:
-            return
-        staging, partitions = self._root / state.pop("staged"), state.pop("partitions")
-        rows = self.spark.read.schema(StructType.fromJson(state["schema"])).parquet(staging.uri)
-        mode = "static" if partitions is None else "dynamic"
-        self._writer(rows, mode).parquet(self.folder.uri, mode="overwrite")
-        for emptied in set(partitions or ()) - set(staging.names()):
-            if (folder := self.folder / emptied).exists():
-                rows.drop(DAY_COLUMN).limit(0).write.parquet(folder.uri, mode="overwrite")
-        self._journal.write_json(state)
-
-    def _affected(self, staging: Location, days: Collection[Day]) -> list[str]:
-        """The partitions of ``days``, and any that are new. Rows for other days are a mistake."""
-        named = {day_folder(day) for day in days}
-        others = {name for name in staging.names() if name.startswith(f"{DAY_COLUMN}=")} - named
-        if clashes := others.intersection(self.folder.names() if others else ()):
-            raise ValueError(f"rows would replace {sorted(clashes)} of {self.name} unasked")
-        return sorted(named | others)
-
     def _write(
-        self, rows: DataFrame, folder: Location, mode: str, kept: DataFrame | None = None
-    ) -> None:
-        rows = gathered_by_day(rows) if self.by_day else rows
+        self, journal: _Journal, rows: DataFrame, kept: DataFrame | None = None
+    ) -> dict[str, int]:
+        """Write each partition's rows into its first free slot, and tell which slots those are."""
+        free = {n: min(set(range(len(used) + 1)) - set(used)) for n, used in journal.slots.items()}
+        rows = rows.hint("rebalance", journal.key) if journal.key else rows
         rows = rows if kept is None else rows.unionByName(kept)
-        self._writer(rows, "static").parquet(folder.uri, mode=mode)
-
-    def _writer(self, rows: DataFrame, overwrite_mode: str):
-        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
-        return writer.partitionBy(DAY_COLUMN) if self.by_day else writer
+        if not journal.key:
+            rows.write.parquet(f"{self.folder}/{SLOT_COLUMN}={free.get('', 0)}", mode="overwrite")
+            return {"": free.get("", 0)}
+        name = F.coalesce(F.col(journal.key).cast("string"), F.lit(NULL_PARTITION))
+        taken = {partition: slot for partition, slot in free.items() if slot}
+        slots = F.from_json(F.lit(json.dumps(taken)), "map<string, int>")
+        slot = F.coalesce(slots[name], F.lit(0)) if taken else F.lit(0)
+        seen = Observation()
+        observed = rows.observe(seen, F.collect_set(name).alias("names"))
+        writer = observed.withColumn(SLOT_COLUMN, slot).write.partitionBy(journal.key, SLOT_COLUMN)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.uri, "overwrite")
+        return {partition: free.get(partition, 0) for partition in seen.get["names"]}
+
+    def _commit(
+        self, journal: _Journal, changed: Collection[str], batch: int | None = None, writer: str = ""
+    ) -> None:
+        journal.version += 1
+        journal.changed |= dict.fromkeys(changed, journal.version)
+        if batch is not None:
+            journal.batches[writer] = batch
+        self._journal_file.write_json(asdict(journal))

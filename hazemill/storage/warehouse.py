@@ -1,11 +1,22 @@
 """One output root with everything that the jobs keep under it."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from hazemill.functions.fields import quoted_name
 from hazemill.storage.files import Location
 from hazemill.storage.scratch import scratch_folder
-from hazemill.storage.tables import Table
+from hazemill.storage.tables import NULL_PARTITION, SLOT_COLUMN, Table
+
+
+def _text_sql(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _partition_sql(table: Table, folder: str) -> str:
+    levels = (level.split("=") for level in folder.removeprefix(f"{table.folder}/").split("/"))
+    values = (f"{k} = {'null' if v == NULL_PARTITION else _text_sql(v)}" for k, v in levels)
+    return f"partition ({', '.join(values)}) location {_text_sql(folder)}"
 
 
 class Warehouse:
@@ -25,8 +36,8 @@ class Warehouse:
         """An empty warehouse in the shared folder that lasts until the application ends."""
         return cls(spark, scratch_folder(spark, purpose))
 
-    def table(self, name: str, by_day: bool = False) -> Table:
-        return Table(self.root, name, by_day)
+    def table(self, name: str, key: str | None = None) -> Table:
+        return Table(self.root, name, key)
 
     def path(self, *names: str) -> str:
         return "/".join((self.root.uri, *names))
@@ -40,20 +51,28 @@ class Warehouse:
 
     def publish_table(self, table: Table) -> str:
         """Make the table's current files and schema visible in SQL, and return its name there."""
-        name, rows, catalog = self.sql_name(table.name), table.read(), self.spark.catalog
+        rows = table.read()
         if not self.database:
-            rows.createOrReplaceTempView(name)
-            return name
+            rows.createOrReplaceTempView(table.name)
+            return table.name
+        columns, files = ", ".join(map(quoted_name, rows.columns)), self._register(table, rows.schema)
+        return self.publish_view(table.name, f"select {columns} from {files}")
+
+    def _register(self, table: Table, schema: StructType) -> str:
+        """Make an external table whose partitions are the table's current folders."""
+        name, catalog = self.sql_name(f"{table.name}_files"), self.spark.catalog
         self.spark.sql(f"create database if not exists {quoted_name(self.database)}")
         if catalog.tableExists(name):
             if catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} is already taken by a view or a managed table")
             self.spark.sql(f"drop table {name}")
-        if table.by_day:
-            catalog.createTable(name, table.folder.uri, "parquet")
-            catalog.recoverPartitions(name)
-        else:
-            catalog.createTable(name, table.folder.uri, "parquet", rows.schema)
+        keys = ", ".join(filter(None, (table.stored_key(), SLOT_COLUMN)))
+        self.spark.sql(
+            f"""create table {name} ({schema.toNullable().toDDL()}, {SLOT_COLUMN} int) using parquet
+                partitioned by ({keys}) location {_text_sql(table.folder.uri)}"""
+        )
+        if partitions := [_partition_sql(table, folder) for folder in table.folders()]:
+            self.spark.sql(f"alter table {name} add {' '.join(partitions)}")
         return name
 
     def publish_view(self, name: str, query: str) -> str:

@@ -29,46 +29,49 @@ class DistrictJob(TableJob):
         )
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return timed(rows, "station_id", "pm25").select(
-            "message_id", "station_id", "timestamp", "pm25", clock.date_of().alias("date")
-        )
+        usable = timed(rows, "station_id", "pm25")
+        return usable.select("message_id", "received_at", "station_id", "timestamp", "pm25")
 
-    def admit(self, rows: DataFrame, batch: int) -> tuple[DataFrame, list[Day]]:
-        """The batch's new messages with their districts, and their dates."""
-        return self.ledger.admit(self._districts.attach(rows, "inner"), batch)
+    def admit(self, rows: DataFrame, batch: int) -> tuple[DataFrame, list[int]]:
+        """The batch's new messages with their districts, and the hours in which they lie."""
+        return self.ledger.admit(self._districts.attach(rows, "inner"), batch, clock.hour_number())
 
 
 class RollingLevels(DistrictJob):
-    """Each district's PM2.5 over the 24 hours before every full hour. No message is too late."""
+    """Each district's PM2.5 over the 24 hours before every full hour. No message is too late.
+
+    The table is partitioned by the hour at which a period ends.
+    """
 
     name = "live_district_rolling"
+    partition_key = "hour_number"
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        fresh, measured = self.admit(rows, batch)
-        # Messages are summed by hour first, so it is the sums that are copied into 24 periods.
-        added = (
-            fresh.groupBy("district_id", clock.hour_number().alias("hour_number"))
-            .agg(
-                F.count("*").alias("readings"),
-                F.sum("pm25").alias("total"),
-                F.max("pm25").alias("max_pm25"),
-            )
-            .withColumn("end", F.expr("explode(sequence(hour_number + 1, hour_number + 24))"))
-            .withColumn("period_end", clock.hour_start("end"))
-            .withColumn("date", F.least(clock.date_of_hour("end"), F.lit(dt.date.max)))
-            .drop("hour_number", "end")
+        fresh, hours = self.admit(rows, batch)
+        messages = fresh.withColumn("hour_number", clock.hour_number()).selectExpr(
+            "district_id", "hour_number", "1L as readings", "pm25 as total", "pm25 as max_pm25"
         )
-        days = {*measured, *(day + dt.timedelta(days=1) for day in measured if day < dt.date.max)}
-        periods = self.table.with_stored(added, days).groupBy("date", "district_id", "period_end")
-        sums = (F.sum(name).alias(name) for name in ("readings", "total"))
-        self.table.rewrite(periods.agg(*sums, F.max("max_pm25").alias("max_pm25")), days, batch)
+        # Messages are summed by hour first, so it is the sums that are copied into 24 periods.
+        each_end = F.expr("explode(sequence(hour_number + 1, hour_number + 24))")
+        added = _add_up(messages).withColumn("hour_number", each_end)
+        ends = {hour + later for hour in hours for later in range(1, 25)}
+        self.table.rewrite(_add_up(self.table.with_stored(added, ends)), ends, batch)
 
     def read(self) -> DataFrame:
-        return self.table.read().selectExpr(
-            "district_id", "period_end", "readings", "total / readings as avg_pm25", "max_pm25"
+        return self.table.read().select(
+            "district_id",
+            clock.hour_start().alias("period_end"),
+            "readings",
+            F.expr("total / readings as avg_pm25"),
+            "max_pm25",
         )
 
 
+def _add_up(levels: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("readings", "total"))
+    return levels.groupBy("district_id", "hour_number").agg(*sums, F.max("max_pm25").alias("max_pm25"))
+
+
 class Advisories(DistrictJob):
     """Each district's health advisories: unhealthy messages at most ``pause_hours`` apart.
 
@@ -87,12 +90,12 @@ class Advisories(DistrictJob):
         return super().prepare(rows.where(F.col("pm25") > UNHEALTHY_PM25))
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        fresh, measured = self.admit(rows, batch)
-        bounds = Lookup(self._bounds(fresh, measured), ["district_id", "date"])
+        fresh, hours = self.admit(rows, batch)
+        bounds = Lookup(self._bounds(fresh, hours), ["district_id", "date"])
         days = days_of(bounds.table.where("changed"))
         added = fresh.selectExpr(
             "district_id",
-            "date",
+            "cast(timestamp as date) as date",
             "station_id",
             "timestamp as last_at",
             "1L as readings",
@@ -112,16 +115,16 @@ class Advisories(DistrictJob):
         )
         self.table.rewrite(advisories.withColumn("date", clock.date_of("last_at")), days, batch)
 
-    def _bounds(self, fresh: DataFrame, measured: list[Day]) -> DataFrame:
+    def _bounds(self, fresh: DataFrame, hours: list[int]) -> DataFrame:
         """The ``start`` and ``end`` that advisories now have, and whether they have ``changed``.
 
         An advisory is listed under each ``date`` on which it has new messages or stored rows.
         """
         spans = runs.bursts(fresh, "district_id", "timestamp", self.pause_hours)
         spans = spans.withColumn("is_new", F.lit(True))
-        if measured and self.table.exists():
-            reach = self.pause_hours // 24 + 1
-            recent = [day for day in self.table.days() if (min(measured) - day).days <= reach]
+        if hours and self.table.exists():
+            reached = (min(hours) - self.pause_hours) // 24
+            recent = [d for d in self.table.days() if (d - dt.date(1970, 1, 1)).days >= reached]
             stored = self.read(recent).withColumn("is_new", F.lit(False))
             spans = spans.union(stored.select(*spans.columns))
         return (

@@ -1,17 +1,19 @@
-"""Streams that append: landed CSV extracts to the raw table, live messages to the enriched one."""
-
-from collections.abc import Callable
+"""Streams that append: extracts and messages to the raw table, scored messages to their own."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from hazemill.functions import aqi, clock
+from hazemill.errors import TableNotReady
+from hazemill.functions import aqi
 from hazemill.operators.enrich import score, station_means
-from hazemill.operators.readings import add_date, parse_times
-from hazemill.schema import READINGS
+from hazemill.operators.readings import parse_times
+from hazemill.plans import raw
+from hazemill.schema import READING_COLUMNS
+from hazemill.session import together
 from hazemill.sources import extracts
-from hazemill.storage.ledger import BatchLog, MessageLedger
+from hazemill.storage.ledger import MessageLedger
+from hazemill.storage.tables import DAY_COLUMN
 from hazemill.storage.warehouse import Warehouse
 from hazemill.streaming.job import StreamJob
 
@@ -19,39 +21,57 @@ from hazemill.streaming.job import StreamJob
 class ExtractIngest(StreamJob):
     """Appends each CSV extract that lands to the raw table, once, and sets its rejects aside."""
 
-    name = "ingested_readings"
+    name = "extract_ingest"
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self._readings = BatchLog(warehouse, self.name, f"file_name string, {READINGS.toDDL()}")
-        self._rejects = BatchLog(
-            warehouse,
-            "ingest_rejects",
-            "file_name string, scope string, reason string, line string",
-        )
+        self._rejects = warehouse.table("ingest_rejects", DAY_COLUMN)
         self._empty_files = warehouse.table("ingest_empty_files")
 
-    def source(self, reader: Callable[[], DataStreamReader], landing: str) -> DataFrame:
-        return extracts.scan_pieces(self.warehouse.spark, landing, reader)
+    def source(self, reader: DataStreamReader, landing: str) -> DataFrame:
+        self._landing = landing
+        return extracts.scan_files(reader, landing)
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
-        with extracts.held(extracts.parse_pieces(rows)) as parsed:
-            self._readings.append(add_date(extracts.accepted(parsed, "file_name")), batch)
-            self._rejects.append(
-                extracts.rejected(parsed).selectExpr("*", "date(null) as date"), batch
+        table = raw.raw_table_by_day(self.warehouse)
+        if batch < table.last_batch(self.name):
+            raise TableNotReady(f"{table.name} is ahead of its stream; was the checkpoint lost?")
+        with extracts.held(extracts.parse_batch(rows, self._landing)) as parsed:
+            lines = extracts.accepted(parsed, "file_name").withColumnRenamed("file_name", "source_file")
+            rejects = extracts.rejected(parsed).withColumn(DAY_COLUMN, F.current_date())
+            together(
+                rows.sparkSession,
+                lambda: raw.append_readings(table, lines, batch, self.name),
+                lambda: self._rejects.append(rejects, batch),
             )
 
     def caught_up(self, landing: str) -> None:
-        """Report the files of zero bytes. They give a stream no row, so it takes a listing."""
-        empty, _ = extracts.empty_files(self.warehouse.spark.read.load(landing, "binaryFile"))
+        """Report the files of zero bytes, which give a stream no row."""
+        raw.raw_table_by_day(self.warehouse)
+        empty = extracts.empty_files(self.warehouse.spark, landing)
         self._empty_files.replace(extracts.rejected(empty))
 
     def read(self) -> DataFrame:
-        return self._readings.read().select(*self._readings.columns)
+        """The raw rows that came by this stream, each with its ``file_name``."""
+        rows = raw.raw_table(self.warehouse).read()
+        streamed = rows.where("source_file is not null and delivered_at is null")
+        return streamed.selectExpr("source_file as file_name", *READING_COLUMNS)
 
     def rejects(self) -> DataFrame:
         """The files and lines that were set aside, each with its reason."""
-        return self._empty_files.with_stored(self._rejects.read().select(*self._rejects.columns))
+        return self._rejects.with_stored(self._empty_files.read())
+
+
+class FeedIngest(StreamJob):
+    """Appends each live message to the raw table, once."""
+
+    name = "feed_ingest"
+
+    def absorb(self, rows: DataFrame, batch: int) -> None:
+        raw.append_messages(self.warehouse, rows)
+
+    def read(self) -> DataFrame:
+        return raw.raw_table_by_day(self.warehouse).read()
 
 
 class LiveEnrichment(StreamJob):
@@ -73,8 +93,7 @@ class LiveEnrichment(StreamJob):
         )
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        arrival = clock.date_of("received_at").alias("date")
-        return parse_times(rows).select("message_id", "station_id", "timestamp", "pm25", arrival)
+        return parse_times(rows.select("message_id", "received_at", "station_id", "timestamp", "pm25"))
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
         filled = self._means.attach(rows).withColumns(
@@ -87,4 +106,4 @@ class LiveEnrichment(StreamJob):
         self._enriched.admit(scored, batch)
 
     def read(self) -> DataFrame:
-        return self._enriched.read().select(*self._enriched.columns)
+        return self._enriched.read()

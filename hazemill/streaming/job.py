@@ -1,7 +1,6 @@
 """What all streaming jobs share: a landing folder, a checkpoint and a step for each batch."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -9,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from hazemill.errors import TableNotReady
 from hazemill.schema import MESSAGES
 from hazemill.session import preferring
-from hazemill.storage.tables import no_rows
+from hazemill.storage.tables import DAY_COLUMN, no_rows
 from hazemill.storage.warehouse import Warehouse
 
 FILES_PER_BATCH = 1000
@@ -34,9 +33,9 @@ class StreamJob(ABC):
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
 
-    def source(self, reader: Callable[[], DataStreamReader], landing: str) -> DataFrame:
+    def source(self, reader: DataStreamReader, landing: str) -> DataFrame:
         """The stream of landed rows. Unless overridden, the live feed as Parquet files."""
-        return reader().schema(MESSAGES).parquet(landing)
+        return reader.schema(MESSAGES).parquet(landing)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         """The part of the work that is expressed on the stream itself."""
@@ -56,7 +55,7 @@ class StreamJob(ABC):
         """Start from the checkpoint. Without an ``interval``, stop on catching up."""
         # Without an age, Spark passes over files that are a week older than the newest.
         options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-        rows = self.source(lambda: self.warehouse.spark.readStream.options(**options), landing)
+        rows = self.source(self.warehouse.spark.readStream.options(**options), landing)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(rows)
@@ -86,18 +85,17 @@ class TableJob(StreamJob):
     here any message counts, and a batch costs only the partitions that it touches.
     """
 
-    by_day = True
+    partition_key: str | None = DAY_COLUMN
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.table = warehouse.table(self.name, self.by_day)
+        self.table = warehouse.table(self.name, self.partition_key)
 
     @abstractmethod
     def merge(self, rows: DataFrame, batch: int) -> None:
         """Rewrite the table with a batch that it does not have yet, and record its number."""
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
-        self.table.recover()
         stored = self.table.last_batch()
         if batch < stored:
             raise TableNotReady(f"{self.name} is ahead of its stream; was the checkpoint lost?")

@@ -26,6 +26,7 @@ class HourlyStats(TableJob):
     """
 
     name = "live_hourly_stats"
+    partition_key = "hour_number"
 
     def __init__(self, warehouse: Warehouse, grace_hours: int = GRACE_HOURS) -> None:
         super().__init__(warehouse)
@@ -44,22 +45,18 @@ class HourlyStats(TableJob):
                           when time is null then 'no real time'
                           when received_at - time > interval {self.grace_hours} hours then 'late'
                      end"""
-        return (
-            rows.withColumn("time", clock.real_time())
-            .withColumns({"reason": F.expr(reason), "hour_number": clock.hour_number("time")})
-            .withColumn("date", clock.date_of("if(reason is null, time, received_at)"))
-        )
+        parsed = rows.withColumn("time", clock.real_time())
+        return parsed.withColumns({"reason": F.expr(reason), "hour_number": clock.hour_number("time")})
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        (fresh, days), _ = together(
+        (fresh, hours), _ = together(
             rows.sparkSession,
-            lambda: self._counted.admit(rows.where("reason is null"), batch),
+            lambda: self._counted.admit(rows.where("reason is null"), batch, F.col("hour_number")),
             lambda: self._diverted.admit(rows.where("reason is not null"), batch),
         )
         added = fresh.select(
-            "date",
+            "hour_number",
             "station_id",
-            clock.hour_start().alias("hour_start"),
             F.lit(1).alias("readings"),
             F.expr("int(pm25 is not null) as measured"),
             F.col("pm25").alias("total"),
@@ -67,22 +64,22 @@ class HourlyStats(TableJob):
             F.col("pm25").alias("max_pm25"),
         )
         sums = (F.sum(n).alias(n) for n in ("readings", "measured", "total", "unhealthy_readings"))
-        hours = self.table.with_stored(added, days).groupBy("date", "station_id", "hour_start")
-        self.table.rewrite(hours.agg(*sums, F.max("max_pm25").alias("max_pm25")), days, batch)
+        groups = self.table.with_stored(added, hours).groupBy("hour_number", "station_id")
+        self.table.rewrite(groups.agg(*sums, F.max("max_pm25").alias("max_pm25")), hours, batch)
 
     def read(self) -> DataFrame:
-        return self.table.read().selectExpr(
+        return self.table.read().select(
             "station_id",
-            "hour_start",
+            clock.hour_start().alias("hour_start"),
             "readings",
-            "try_divide(total, measured) as avg_pm25",
+            F.expr("try_divide(total, measured) as avg_pm25"),
             "max_pm25",
             "unhealthy_readings",
         )
 
     def diverted(self) -> DataFrame:
         """The messages that were left out, once each, with the ``reason``."""
-        return self._diverted.read().select(*self._diverted.columns)
+        return self._diverted.read()
 
 
 class StationStatus(TableJob):
@@ -94,7 +91,7 @@ class StationStatus(TableJob):
 
     name = "live_station_status"
     output_mode = "update"
-    by_day = False
+    partition_key = None
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         latest = F.max(F.struct("timestamp", "received_at", "message_id", "pm25")).alias("latest")
@@ -117,7 +114,7 @@ class StationSummary(TableJob):
     """The station summary over the whole feed. Earlier gaps are rescored as the mean moves."""
 
     name = "live_station_summary"
-    by_day = False
+    partition_key = None
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
@@ -128,7 +125,7 @@ class StationSummary(TableJob):
         )
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self._ledger.columns, clock.date_of("received_at").alias("date"))
+        return rows.select(*self._ledger.columns, "received_at")
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         fresh, _ = self._ledger.admit(rows, batch)

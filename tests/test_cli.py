@@ -5,6 +5,8 @@ import json
 import pytest
 
 from hazemill.cli import main
+from hazemill.storage.warehouse import Warehouse
+from tests.networks import HEADER, line
 
 
 def test_the_stages_run_one_at_a_time(spark, awkward_dir, tmp_path, capsys):
@@ -12,7 +14,7 @@ def test_the_stages_run_one_at_a_time(spark, awkward_dir, tmp_path, capsys):
     assert main(["init", *root]) == 0
     assert main(["transform-raw", *root]) == 1
     assert main(["write-extract", "--data", awkward_dir, "--date", "never", *root]) == 1
-    assert main(["write-extract", "--data", awkward_dir, "--date", "2025-11-03", *root]) == 0
+    assert main(["write-extract", "--data", awkward_dir, "--date", "2025-11-15", *root]) == 0
     landing = ["--landing", f"{tmp_path}/exports/csv/extract"]
     assert main(["load-raw", "--strict", *landing, *root]) == 0
     assert main(["transform-raw", "--rules", "scheduled", *root]) == 0
@@ -46,6 +48,27 @@ def test_a_forecast_comes_from_saved_models(spark, awkward_dir, tmp_path):
     assert main(["forecast", "--day", "2025-11-19", *folders]) == 0
     stations = spark.read.parquet(f"{tmp_path}/tables/day_warning").count()
     assert spark.read.parquet(f"{tmp_path}/tables/hourly_forecast").count() == 24 * stations > 0
+    for command, table in ("estimate-gaps", "gap_estimates"), ("classify-stations", "predicted_types"):
+        assert main([command, *folders]) == 0
+        rows = spark.read.parquet(f"{tmp_path}/tables/{table}").drop("stored_in")
+        assert rows.count() == rows.dropna(subset=rows.columns[-1]).count() > 0
+
+
+def test_streamed_merged_and_corrected_rows_reach_the_analytics(spark, awkward_dir, tmp_path):
+    root, data = ["--warehouse", str(tmp_path)], ["--data", awkward_dir]
+    for station in ("LOADED", "STREAMED"):
+        (tmp_path / station).mkdir()
+        (tmp_path / station / "one.csv").write_text(f"date,{HEADER}\nnever,{line(station)}")
+    assert main(["load-raw", "--infer", "--landing", f"{tmp_path}/LOADED", *root]) == 0
+    assert main(["apply-corrections", *data, *root]) == 0
+    assert main(["transform-raw", "--rules", "scheduled", *root]) == 0
+    assert main(["stream", "--job", "extracts", "--landing", f"{tmp_path}/STREAMED", *root]) == 0
+    assert main(["validate-layers", "--strict", *root]) == 1
+    for command in (["add-messages", *data], ["merge-deliveries", *data], ["transform-raw"]):
+        assert main([*command, *root]) == 0
+    assert main(["validate-layers", "--strict", *root]) == 0
+    enriched = Warehouse(spark, str(tmp_path)).table("enriched_readings").read()
+    assert {"LOADED", "STREAMED"} < {row[0] for row in enriched.select("station_id").collect()}
 
 
 @pytest.mark.parametrize(
@@ -53,7 +76,8 @@ def test_a_forecast_comes_from_saved_models(spark, awkward_dir, tmp_path):
     [
         ("quarantine", "quarantined_readings"),
         ("resample", "hourly_readings"),
-        ("merge-deliveries", "delivered_readings"),
+        ("merge-deliveries", "landed_readings"),
+        ("assure", "assured_record"),
         ("apply-corrections", "corrected_readings"),
         ("refresh-daily", "daily_pm25"),
     ],

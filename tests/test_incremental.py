@@ -1,8 +1,12 @@
 """The merging jobs must not depend on the order of their input, on repeats or on stops."""
 
+from pathlib import Path
+
 import pytest
 
-from hazemill.plans.corrections import CorrectedReadings
+from hazemill.operators.joins import Lookup
+from hazemill.plans import elt, raw
+from hazemill.plans.corrections import CorrectedReadings, restated_days
 from hazemill.plans.deliveries import DeliveredReadings
 from hazemill.plans.refresh import DailyFigures
 from hazemill.queries.sql import statement
@@ -18,13 +22,13 @@ from tests.networks import at, frame, message, reading
 
 
 def test_deliveries_in_reverse_with_a_stop_and_a_repeat(spark, awkward_dir, warehouse):
-    network, job = Network(spark, awkward_dir), DeliveredReadings(warehouse)
+    network = Network(spark, awkward_dir)
     early = network.deliveries.where("file_name < 'p'")
     late = network.deliveries.where("file_name > 'e'")
-    job.start_from(network.readings)
-    with stopping(job.table, "recover", call=2):
+    job = DeliveredReadings(warehouse, network.readings)
+    with stopping(job.table, "_commit"):
         job.apply(late)
-    job.start_from(network.readings)
+    job = DeliveredReadings(warehouse, network.readings)
     for files in (late, early, early):
         job.apply(files)
     assert_same_rows(job.read().toArrow(), run_sql(statement("extract_upsert"), awkward_dir))
@@ -72,3 +76,49 @@ def test_daily_figures_count_a_message_once_across_stopped_runs(
     for messages in (early, late, early):
         job.add(messages)
     assert_same_rows(job.read().toArrow(), run_sql(statement("daily_stats_refresh"), awkward_dir))
+
+
+def test_a_refresh_leaves_the_files_of_old_days_without_gaps_alone(spark, warehouse):
+    job = DailyFigures(warehouse)
+    job.start_from(frame(spark, [reading("A", 0), reading("A", 24, 10.0), reading("B", 0, 5.0)]))
+    folder = Path(job.table.folder.uri.removeprefix("file:"))
+    before = set(folder.rglob("*.parquet"))
+    job.add(frame(spark, [message(1, "A", 48, 110.0), message(2, "B", 48, 1.0)], MESSAGES))
+    after = set(folder.rglob("*.parquet"))
+    assert before < after
+    written = {file.parents[1].name for file in after - before}
+    assert written == {"shelf=2025-11-01_filled", "shelf=2025-11-03_measured"}
+
+
+def test_only_candidates_meet_corrections_that_are_too_many_to_broadcast(
+    spark, sample_dir, warehouse, as_if_huge, monkeypatch
+):
+    network, attach, joined = Network(spark, sample_dir), Lookup.attach, []
+
+    def counting(lookup, rows, *args):
+        joined.append(rows.count())
+        return attach(lookup, rows, *args)
+
+    monkeypatch.setattr(Lookup, "attach", counting)
+    CorrectedReadings(warehouse, network.readings).apply(network.corrections)
+    found = restated_days(network.readings, network.corrections).toArrow()
+    assert_same_rows(found, run_sql(statement("restated_days"), sample_dir))
+    matching = network.readings.join(network.corrections, ["station_id", "timestamp"], "left_semi")
+    assert len(joined) == 2 and max(joined) < matching.count() + network.readings.count() / 100
+
+
+def test_arrivals_of_all_kinds_in_any_order_with_stops_give_the_same_analytics(
+    spark, awkward_dir, warehouse
+):
+    network = Network(spark, awkward_dir)
+    early, late = in_instalments(network.messages, "received_at")
+    elt.run_incremental(warehouse, network.readings, corrections=network.corrections)
+    assert raw.raw_table(warehouse).read().count() == network.readings.count()
+    with stopping(CorrectedReadings, "apply"):
+        elt.run_incremental(warehouse, deliveries=network.deliveries)
+    for after in (False, True):
+        with stopping(Table, "append", after=after):
+            elt.run_incremental(warehouse, messages=late)
+    enriched = elt.run_incremental(warehouse, network.readings, early.union(late))
+    assert_same_rows(enriched.toArrow(), run_sql(statement("elt_incremental"), awkward_dir))
+    assert sum(row.measurements for row in spark.table("hourly_patterns").collect()) == enriched.count()

@@ -3,18 +3,19 @@
 import datetime as dt
 import gzip
 import json
-from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from hazemill.errors import DataError
+from hazemill.errors import DataError, NoExtracts
 from hazemill.plans import cleanse, elt, extract, load, transform, validate
-from hazemill.queries import jobs
+from hazemill.plans.raw import raw_table
+from hazemill.queries import incremental, jobs, quality
 from hazemill.queries.sql import statement
 from hazemill.schema import READING_COLUMNS
 from hazemill.session import WHOLE_FILE_BYTES
+from hazemill.sources import extracts
 from hazemill.sources.datasets import Network
 from hazemill.sources.specs import read_specs
 from hazemill.storage import exports
@@ -22,7 +23,7 @@ from hazemill.storage.files import Location
 from hazemill.storage.warehouse import Warehouse
 from tests.compare import assert_same_rows, run_sql
 from tests.faults import stopping
-from tests.networks import HEADER, frame, line, reading
+from tests.networks import HEADER, delivery, frame, line, reading, write
 
 
 @pytest.fixture
@@ -57,7 +58,8 @@ def test_a_load_sets_rejects_aside_and_replaces_the_table(
     configure(WHOLE_FILE_BYTES.key, whole_file_bytes)
     load.load_declared(str(landing), warehouse)
     add_bad_files(landing)
-    assert load.load_declared(str(landing), warehouse) == load.LoadReport(3, 1, 1, 2, 3)
+    columns = tuple(sorted([*READING_COLUMNS, "volts"]))
+    assert load.load_declared(str(landing), warehouse) == load.LoadReport(3, 1, 1, 0, 5, 2, 3, columns)
     assert {row[:3] for row in load.rejects_table(warehouse).read().collect()} == {
         ("bad lines.csv", "line", "a measure is not a finite number"),
         ("bad lines.csv", "line", "has 2 fields, not 11"),
@@ -65,7 +67,7 @@ def test_a_load_sets_rejects_aside_and_replaces_the_table(
         ("bad+header.csv", "file", "lacks column o3"),
         ("empty.csv", "file", "empty file"),
     }
-    assert tuple(load.raw_table(warehouse).read().columns) == READING_COLUMNS
+    assert tuple(raw_table(warehouse).read().columns) == READING_COLUMNS
     snapshot = spark.read.parquet(load.snapshot_folder(warehouse))
     assert snapshot.agg(F.count("*"), F.max("volts")).first() == (3, 12.5)
 
@@ -82,6 +84,46 @@ def test_split_compressed_and_marked_files_are_loaded(warehouse, tmp_path, confi
     assert load.load_declared(str(folder), warehouse, strict=True).row_count == 401
 
 
+def test_a_very_wide_file_loads_beside_the_others(spark, warehouse, landing):
+    extra = [f"x{number}" for number in range(1001)]
+    (landing / "wide.csv").write_text(f"{HEADER},{','.join(extra)}\n{line()}{',1' * 1000},text")
+    assert load.load_declared(str(landing), warehouse, strict=True).row_count == 4
+    snapshot = spark.read.parquet(load.snapshot_folder(warehouse))
+    assert snapshot.agg(F.max("x999"), F.max("x1000"), F.max("volts")).first() == (1, "text", 12.5)
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 1 << 20])
+def test_all_readers_agree_on_odd_names_marks_and_blank_files(
+    spark, tmp_path, configure, whole_file_bytes
+):
+    configure(WHOLE_FILE_BYTES.key, whole_file_bytes)
+    name = "показания/" * 40
+    files = [delivery(name, 30, f"\ufeff{HEADER}\n{line()}"), delivery("blank.csv", 30, "\n\r\n\n")]
+    folder = write(tmp_path, {"extract_files": files})
+    profile = quality.extract_profile(spark, folder).select("file_name", "accepted", "row_count")
+    assert sorted(profile.collect()) == [("blank.csv", False, 0), (name, True, 1)]
+    assert [row.source_file for row in incremental.extract_upsert(spark, folder).collect()] == [name]
+    for query in (jobs.csv_scan, incremental.stream_extract_ingest):
+        assert [row.file_name for row in query(spark, folder).collect()] == [name]
+    parsed = extracts.read_extracts(spark, jobs._landed(spark, folder)[0])
+    assert parsed.where("file_name = 'blank.csv'").select("problem").collect() == [("empty file",)]
+
+
+def test_every_finished_run_is_logged_once_and_the_next_one_refreshes(warehouse, landing, tmp_path):
+    (other := tmp_path / "other").mkdir()
+    with pytest.raises(NoExtracts):
+        elt.run_scheduled(str(other), warehouse)
+    (other / "only.csv").write_text(f"{HEADER}\n{line()}")
+    with stopping(validate, "validate_layers"):
+        elt.run_scheduled(str(landing), warehouse)
+    assert elt.run_scheduled(str(other), warehouse).first().raw_count == 1
+    with stopping(elt, "_log_run"):
+        elt.run_scheduled(str(landing), warehouse)
+    assert elt.run_scheduled(str(landing), warehouse).first().raw_count == 3
+    logged = elt.run_log(warehouse).read().select("run_number", "files", "raw_count", "pm25_nulls")
+    assert sorted(logged.collect()) == [(1, 0, None, None), (2, 1, 1, 0), (3, 2, 3, 1)]
+
+
 def test_a_refused_load_leaves_the_raw_table(warehouse, landing, tmp_path):
     load.load_declared(str(landing), warehouse, strict=True)
     add_bad_files(landing)
@@ -108,7 +150,7 @@ def test_the_standard_job_publishes_and_exports_everything_after_a_stop(spark, w
     assert sorted(day.name for day in days) == ["date=2025-11-01", "date=2025-11-02"]
 
 
-@pytest.mark.parametrize("job", [elt.run_standard, partial(elt.run_scheduled, run_id="monday")])
+@pytest.mark.parametrize("job", [elt.run_standard, elt.run_scheduled])
 def test_a_job_can_begin_by_extracting_readings(spark, warehouse, job):
     assert job(frame(spark, [reading("A", 0, 6.0), reading("A", 1)]), warehouse).first()[0] == 2
 
@@ -128,7 +170,9 @@ def test_tables_and_views_can_be_published_to_the_catalog(spark, tmp_path, landi
     other = spark.newSession()
     assert other.table("air.landed_readings").count() == 4
     assert other.table("air.station_summary").count() == 3
-    transform.transform_scheduled(load.raw_table(warehouse).read(), warehouse)
+    transform.store_enriched(frame(spark, [reading(), reading(timestamp=None)]), warehouse)
+    assert {row.date for row in spark.table("air.daily_stats").collect()} == {dt.date(2025, 11, 1), None}
+    transform.transform_scheduled(raw_table(warehouse).read(), warehouse)
     assert not other.catalog.tableExists("air.station_summary")
 
 
@@ -144,11 +188,11 @@ def test_a_refused_transform_leaves_the_enriched_table(spark, warehouse):
 
 def test_the_scheduled_job_restarts_at_its_first_unfinished_stage(spark, warehouse, landing):
     with stopping(transform, "publish_views"):
-        elt.run_scheduled(str(landing), warehouse, "monday")
+        elt.run_scheduled(str(landing), warehouse)
     (landing / "three.csv").write_text(f"{HEADER}\n{line('009', 0, '0')}")
-    assert elt.run_scheduled(str(landing), warehouse, "monday").first() == (3, 1, 1, 3, True, 59.14)
-    assert elt.run_scheduled(str(landing), warehouse, "tuesday").first().analytics_count == 4
-    assert "volts" in load.raw_table(warehouse).read().columns
+    assert elt.run_scheduled(str(landing), warehouse).first() == (3, 1, 1, 3, True, 59.14)
+    assert elt.run_scheduled(str(landing), warehouse).first().analytics_count == 4
+    assert "volts" in raw_table(warehouse).read().columns
     stations = spark.table("station_summary_scheduled").collect()
     assert sorted(row.station_id for row in stations) == ["007", "008", "009"]
 
@@ -165,7 +209,7 @@ def test_a_stage_is_retried_three_times_unless_the_data_is_at_fault(
 
     monkeypatch.setattr(load, "load_inferred", failing)
     with pytest.raises(error):
-        elt.run_scheduled(str(landing), warehouse, "monday", retry_delay=0)
+        elt.run_scheduled(str(landing), warehouse, retry_delay=0)
     assert len(calls) == attempts
 
 
@@ -191,7 +235,7 @@ def test_an_extract_replaces_the_last_and_can_be_loaded(spark, warehouse):
         with pytest.raises(ValueError):
             extract.write_extract(rows, warehouse, invalid)
     load.load_declared(extract.extract_folder(warehouse), warehouse, strict=True)
-    assert load.raw_table(warehouse).read().collect() == rows.take(1)
+    assert raw_table(warehouse).read().collect() == rows.take(1)
 
 
 @pytest.mark.parametrize("after", [False, True])
@@ -203,7 +247,7 @@ def test_a_stopped_backfill_loses_no_rows(spark, warehouse, after):
     assert table.read().count() == 3
     assert transform.backfill_column(table, "twice", F.col("id") * 2) is not after
     assert not transform.backfill_column(table, "twice", F.lit(0))
-    assert sorted(spark.read.parquet(table.folder.uri).collect()) == [(0, 0), (1, 2), (2, 4)]
+    assert sorted(spark.read.parquet(*table.folders()).collect()) == [(0, 0), (1, 2), (2, 4)]
 
 
 def test_cleansing_accounts_for_every_row(spark, awkward_dir, warehouse):

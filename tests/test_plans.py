@@ -6,6 +6,7 @@ import re
 import pytest
 
 from hazemill.analytics import sensors
+from hazemill.plans import transform
 from hazemill.queries import REPORTING_PERIOD, analysis, enrichment, quality, summaries
 from hazemill.queries.catalog import all_queries
 from hazemill.sources import extracts
@@ -16,7 +17,7 @@ REPORTS = {
     for name, query in all_queries().items()
     if inspect.getmodule(query) in (summaries, enrichment, quality, analysis)
 }
-USE_PYTHON = {"sensor_drift_alarms", "station_trend"}
+USE_PYTHON = {"station_trend"}
 
 
 @pytest.fixture
@@ -69,3 +70,9 @@ def test_a_days_leaders_are_picked_before_the_shuffle(spark, awkward_dir, plan_o
     assert re.search(
         "WindowGroupLimit.*Partial", plan_of(analysis.worst_stations_daily(spark, awkward_dir))
     )
+
+
+def test_the_daily_view_of_one_day_reads_only_that_day(spark, awkward_dir, warehouse, plan_of):
+    transform.store_enriched(Network(spark, awkward_dir).readings, warehouse)
+    plan = plan_of(spark.table("daily_stats").where("date = '2025-11-15'"))
+    assert re.search(r"PartitionFilters: \[[^]]*= 2025-11-15", plan)

@@ -41,6 +41,8 @@ WITH_PATHS_FOR_SCALE = [
     "load_raw_inferred",
     "extract_upsert",
     "corrections_merge",
+    "restated_days",
+    "feed_extract_reconciliation",
     "stream_extract_ingest",
 ]
 

@@ -10,7 +10,7 @@ import pytest
 from hazemill.errors import TableNotReady
 from hazemill.storage import exports, scratch
 from hazemill.storage.files import Location
-from hazemill.storage.tables import Table
+from hazemill.storage.tables import Table, partition_names
 from tests.faults import stopping
 
 DAYS = [dt.date(2025, 11, day) for day in (1, 2, 3)]
@@ -30,7 +30,7 @@ def local(location) -> Path:
 
 @pytest.fixture
 def table(spark, warehouse) -> Table:
-    table = warehouse.table("numbers", by_day=True)
+    table = warehouse.table("numbers", "date")
     table.replace(rows_of(spark, *zip([*DAYS, None], [1, 2, 3, 4])))
     return table
 
@@ -41,13 +41,14 @@ def change(table: Table) -> None:
     table.rewrite(table.read(days).where("n != 2").selectExpr("date", "n * 10 as n"), days, batch=7)
 
 
-def test_a_rewrite_touches_only_its_days(table, warehouse):
-    third = local(table.folder) / f"date={DAYS[2]}"
-    files = set(third.iterdir())
+def test_a_rewrite_writes_only_its_days_and_only_once(table, warehouse):
+    files, version = set(local(table.folder).rglob("*.parquet")), table.version()
     change(table)
     assert (numbers(table.read()), table.last_batch()) == ([3, 10, 40], 7)
-    assert set(third.iterdir()) == files
-    assert (warehouse.root / "staging").names() == []
+    after = set(local(warehouse.root).rglob("*.parquet"))
+    assert files < after and len(after - files) == 2
+    assert set(table.changed_since(version)) == partition_names([*DAYS[:2], None])
+    assert table.changed_since(version - 1) is None
 
 
 def test_a_stop_before_the_journal_entry_leaves_the_old_table(table):
@@ -56,16 +57,16 @@ def test_a_stop_before_the_journal_entry_leaves_the_old_table(table):
     assert (numbers(table.read()), table.last_batch()) == ([1, 2, 3, 4], -1)
 
 
-def test_a_stop_while_copying_in_leaves_the_new_table(spark, table):
+def test_a_stop_after_the_journal_entry_leaves_the_new_table(spark, table):
     with stopping(Location, "write_json", after=True):
         change(table)
-    # The copy is made to look half done: one day's file is unreadable.
-    for file in (local(table.folder) / f"date={DAYS[0]}").glob("part-*"):
+    # A superseded file is made unreadable, as a stopped writer might leave it.
+    for file in (local(table.folder) / f"date={DAYS[0]}/stored_in=0").glob("part-*"):
         file.write_bytes(b"torn")
     assert (numbers(table.read()), table.last_batch()) == ([3, 10, 40], 7)
     assert numbers(table.read(DAYS[:2])) == [10]
     table.rewrite(table.read(DAYS).selectExpr("date", "n + 1 as n"), DAYS)
-    assert numbers(spark.read.parquet(table.folder.uri)) == [4, 11, 40]
+    assert numbers(spark.read.parquet(*table.folders())) == [4, 11, 40]
 
 
 def test_a_journal_survives_a_stop_in_the_middle_of_its_rename(spark, tmp_path):
@@ -85,8 +86,20 @@ def test_a_rewrite_refuses_to_replace_a_day_that_it_was_not_given(spark, table):
     assert numbers(table.read()) == [1, 2, 3, 4]
 
 
-def test_a_half_replaced_table_cannot_be_read_or_taken_for_new(spark, table):
-    with stopping(Location, "write_json", call=2):
+@pytest.mark.parametrize("key", ["date", None])
+def test_a_failed_replacement_leaves_the_old_table(spark, warehouse, key):
+    table = warehouse.table("numbers", key)
+    table.replace(rows_of(spark, (DAYS[0], 1)))
+    with pytest.raises(Exception, match="made to fail"):
+        table.replace(rows_of(spark, (DAYS[0], 8)).where("assert_true(n < 0, 'made to fail') is null"))
+    with stopping(Location, "write_json"):
+        table.replace(rows_of(spark, (DAYS[0], 9)))
+    assert numbers(table.read()) == [1]
+
+
+def test_a_half_created_table_cannot_be_read_or_taken_for_new(spark, warehouse):
+    table = warehouse.table("numbers")
+    with stopping(Location, "write_json"):
         table.replace(rows_of(spark, (DAYS[0], 9)))
     with pytest.raises(TableNotReady):
         table.read()
@@ -94,6 +107,16 @@ def test_a_half_replaced_table_cannot_be_read_or_taken_for_new(spark, table):
         table.create_if_absent(rows_of(spark).schema)
 
 
+def test_appends_count_once_for_each_writer_and_closed_days_are_compacted(spark, table, monkeypatch):
+    monkeypatch.setattr("hazemill.storage.tables._MAX_SLOTS", 2)
+    for writer, batch, n in ("a", 0, 5), ("a", 0, 5), ("b", 0, 6):
+        table.append(rows_of(spark, (DAYS[0], n)), batch, writer)
+    assert len(table.folders(DAYS[:1])) == 3
+    table.append(rows_of(spark, (DAYS[1], 7)), 1, "a")
+    assert len(table.folders(DAYS[:1])) == 1
+    assert numbers(table.read()) == [1, 2, 3, 4, 5, 6, 7]
+
+
 def test_replacing_leaves_no_old_day_whatever_the_session_prefers(
     spark, table, configure, tmp_path
 ):

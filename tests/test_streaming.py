@@ -12,6 +12,7 @@ from hazemill.queries.sql import statement
 from hazemill.schema import MESSAGES, STATIONS
 from hazemill.sources.datasets import Network
 from hazemill.storage.files import Location
+from hazemill.storage.ledger import MessageLedger
 from hazemill.streaming.districts import Advisories, RollingLevels
 from hazemill.streaming.ingest import ExtractIngest, LiveEnrichment
 from hazemill.streaming.job import TableJob
@@ -138,3 +139,30 @@ def test_each_extract_is_ingested_once(warehouse, landing):
         ("a.csv", "line"),
         ("empty.csv", "file"),
     ]
+
+
+def test_a_batch_meets_only_the_few_batches_that_could_hold_its_copies(spark, warehouse, monkeypatch):
+    ledger, compared = MessageLedger(warehouse, "ledger", "pm25 double"), []
+    read = ledger.read
+    monkeypatch.setattr(ledger, "read", lambda batches: compared.extend(batches) or read(batches))
+
+    def admit(batch, numbers):
+        compared.clear()
+        messages = frame(spark, [message(n, "A", n * 0.19) for n in numbers], MESSAGES).coalesce(1)
+        fresh, _ = ledger.admit(messages, batch)
+        return fresh, sorted(set(compared) - {batch})
+
+    admit(0, range(5))
+    for batch in range(1, 30):
+        assert admit(batch, range(4 * batch, 4 * batch + 5))[1] == [batch - 1]
+    fresh, earlier = admit(30, [1000, 10])
+    assert (fresh.collect(), earlier) == ([(1000, None)], [2])
+    assert read().count() == 122
+
+
+def test_a_batch_rewrites_only_its_own_hours(warehouse, landing):
+    job = HourlyStats(warehouse)
+    job.catch_up(land(landing, [message(hour, "A", hour, 1.0) for hour in range(5)]))
+    version = job.table.version()
+    assert job.catch_up(land(landing, [message(9, "A", 4.5, 3.0)])).count() == 5
+    assert len(job.table.changed_since(version)) == 1
