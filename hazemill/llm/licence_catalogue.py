@@ -1,10 +1,11 @@
 """The licences that a scan knows unless it is given others: short texts, headers and notices."""
 
+import json
 from importlib import resources
 from itertools import product
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The kinds of terms, from the one that says least about a document to the one that binds most. A
 # bare reservation of rights comes first, because any licence beside it grants some.
@@ -56,25 +57,33 @@ _NOTICE = (
 )
 
 
-def _wordings(licence: str, names: list[str]) -> list[str]:
+def _entry(licence: str, terms: str, names: list[str]) -> dict:
+    # "A GPL" would read as "AGPL" once the spaces are gone.
     articles = ("", "the", "a") if licence.startswith("CC") else ("", "the")
-    titles = list(map(" ".join, product(articles, sorted({licence, *names}), ("", "License"))))
-    wordings = [f"SPDX-License-Identifier: {name}" for name in (licence, licence.removesuffix("-only"))]
-    wordings += map(" ".join, product(*_NOTICE, titles))
     body = resources.files(__package__) / "licence_texts" / f"{licence}.txt"
-    if body.is_file():
-        wordings += [f"{title}\n{body.read_text(encoding='utf-8')}" for title in ("", *titles)]
-    return wordings
+    return {
+        "licence": licence,
+        "terms": terms,
+        "titles": list(map(" ".join, product(articles, [licence, *names], ("", "License")))),
+        "body": body.read_text(encoding="utf-8") if body.is_file() else None,
+    }
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """The built-in catalogue: a ``licence``, its ``terms`` and one ``text`` in each row.
 
-    Add rows of your own for other licences, or for the full texts of the long ones.
+    The texts are its SPDX tag, the notices that name it, and its short text or standard header with
+    or without a title. Add rows of your own for other licences, or for the full text of a long one.
     """
-    rows = [
-        {"licence": licence, "terms": terms, "text": text}
-        for licence, (terms, names) in _LICENCES.items()
-        for text in _wordings(licence, names)
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(rows))
+    entries = json.dumps([_entry(licence, *facts) for licence, facts in _LICENCES.items()])
+    fields = "licence string, terms string, titles array<string>, body string"
+    tag = F.concat(F.lit("SPDX-License-Identifier: "), "licence")
+    notices = (F.concat_ws(" ", *map(F.lit, opening), "title") for opening in product(*_NOTICE))
+    titled = F.concat("title", F.lit("\n"), "body")
+    texts = F.array(tag, F.replace(tag, F.lit("-only")), "body", titled, *notices)
+    return (
+        spark.range(1, numPartitions=1)
+        .select(F.inline(F.from_json(F.lit(entries), f"array<struct<{fields}>>")))
+        .withColumn("title", F.explode("titles"))
+        .select("licence", "terms", F.explode(F.array_compact(texts)).alias("text"))
+    )
