@@ -1,6 +1,6 @@
 """Running numpy code over blocks of texts inside Spark's tasks."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -40,7 +40,7 @@ def valid_text() -> Column:
 def with_computed(
     rows: DataFrame, name: str, function: Callable[..., pa.Array], returns: str, *inputs: Column
 ) -> DataFrame:
-    """Add the column that ``function`` makes from Arrow batches of ``inputs``, once for each row."""
+    """Add the column that ``function`` makes from Arrow batches of ``inputs``, once."""
     bound_batches(rows.sparkSession)
 
     def compute(*arrays: pa.Array) -> pa.Array:

@@ -69,7 +69,9 @@ class Vocabulary:
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self.merges = [(spelled(left), spelled(right)) for left, right in pairs]
         self.added = {token["content"]: token["id"] for token in description["added_tokens"]}
-        self.ids = {spelled(t): number for t, number in model["vocab"].items() if t not in self.added}
+        self.ids = {
+            spelled(t): number for t, number in model["vocab"].items() if t not in self.added
+        }
 
 
 def _require_plain(description: dict) -> None:
@@ -168,22 +170,22 @@ class Encoder:
         """The ids of one piece, packed as 32-bit integers. Places are counted from its end."""
         if piece in self.added:
             return array("i", [self.added[piece]]).tobytes()
-        longest: dict[int, int] = {}
+        longest: list[int | None] = [None] * len(piece)
         for place, token in self.automaton.iter(piece[::-1].decode("latin-1")):
-            if place not in longest:
+            if longest[place] is None:
                 longest[place] = token
         sizes, compatible = self.sizes, self.compatible
-        tokens, dead_ends, place = [], set(), len(piece) - 1
+        tokens, dead_ends, place = [], bytearray(len(piece)), len(piece) - 1
         token = longest[place]
         while place >= 0:
             after = place - sizes[token]
-            if after not in dead_ends and (not tokens or compatible[tokens[-1], token]):
+            if not dead_ends[after] and (not tokens or compatible[tokens[-1], token]):
                 tokens.append(token)
-                place, token = after, longest.get(after)
+                place, token = after, longest[after]
             elif sizes[token] > 1:
                 token = self.longest_prefix[token]
             else:
-                dead_ends.add(place)
+                dead_ends[place] = True
                 token = tokens.pop()
                 place += sizes[token]
         return array("i", [self.ids[token] for token in tokens]).tobytes()
@@ -196,7 +198,9 @@ class Encoder:
             starts[stretches.offsets[added] + 1 : stretches.offsets[added + 1]] = False
         cuts = np.flatnonzero(starts)
         text_starts = stretches.offsets[offsets_of([len(parts) for parts in split])]
-        pieces = Tokens.of(stretches.cut(cuts).cast(pa.binary()), np.searchsorted(cuts, text_starts))
+        pieces = Tokens.of(
+            stretches.cut(cuts).cast(pa.binary()), np.searchsorted(cuts, text_starts)
+        )
         encoded = [self.encoded[piece] for piece in pieces.distinct.to_numpy(zero_copy_only=False)]
         ids, offsets = joined(pa.array(encoded, pa.large_binary()).take(pieces.codes))
         return lists(offsets[pieces.offsets] // 4, np.frombuffer(ids, np.int32))
@@ -217,7 +221,8 @@ class Decoder:
         buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.data)]
         table = pa.Array.from_buffers(pa.large_binary(), self.unknown + 1, buffers)
         ids = id_lists.flatten().fill_null(self.unknown).to_numpy()
-        data, offsets = joined(table.take(np.where(ids < 0, self.unknown, ids.clip(max=self.unknown))))
+        is_known = (ids >= 0) & (ids < self.unknown)
+        data, offsets = joined(table.take(np.where(is_known, ids, self.unknown)))
         ends = offsets[offsets_of(pc.list_value_length(id_lists).fill_null(0))]
         texts = [data[start:end].decode(errors="replace") for start, end in zip(ends, ends[1:])]
         return pa.array(texts, pa.string())

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazemill.operators.joins import Lookup
+
 
 def usable_labels(labels: DataFrame, column: str) -> DataFrame:
     """One ``doc_id`` and ``label`` for each document whose 0 or 1 labels in ``column`` agree."""
@@ -16,6 +18,12 @@ def usable_labels(labels: DataFrame, column: str) -> DataFrame:
     )
 
 
+def narrowed_to(labels: DataFrame, docs: DataFrame) -> DataFrame:
+    """All labelled documents, and the others too if parting them would mean shuffling the texts."""
+    ids = Lookup(labels.select("doc_id"), ["doc_id"])
+    return ids.attach(docs, "left_semi") if ids.is_broadcast() else docs
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: int) -> DataFrame:
     """At most ``max_rows`` labelled documents, picked by a hash of the id, with their ``label``.
 

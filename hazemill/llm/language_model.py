@@ -1,9 +1,9 @@
 """Scoring texts with a log-bilinear language model that is trained on the corpus itself.
 
-The model turns the two tokens before a place into a vector, and scores each possible **unit** by its
-dot product with that vector (Mnih and Hinton, 2007). The commonest tokens are units of their own.
-The others are grouped into families by their ending, and share their family's probability by their
-exact counts plus one; one share in each family is left for tokens never seen.
+The model turns the two tokens before a place into a vector, and scores each possible **unit** by
+its dot product with that vector (Mnih and Hinton, 2007). The commonest tokens are units of their
+own. The others are grouped into families by their ending, and share their family's probability by
+their exact counts plus one; one share in each family is left for tokens never seen.
 
 Training needs no normalising: it tells true units from noise (Mnih and Teh, 2012). Tasks train on
 shards of all the training text, and their parameters are averaged. The scores are normalised
@@ -29,7 +29,9 @@ from hazemill.llm.batches import Tokens, joined, lists, offsets_of, packed_rows,
 from hazemill.llm.columns import own, pack, unpack
 from hazemill.llm.log_bilinear import LogBilinear, Windows
 from hazemill.session import together
+from hazemill.storage.files import Location
 from hazemill.storage.scratch import stored
+from hazemill.storage.tables import Table
 
 # The end of a text. No word is empty, so it cannot be mistaken for one.
 END = ""
@@ -44,10 +46,10 @@ _ROUND_GROWTH = 8
 class Settings:
     """The model's size and training.
 
-    ``words`` tokens are units of their own, beside ``families`` units for the rest. A task trains on
-    about ``shard_tokens``; a corpus smaller than that is gone through up to ``max_passes`` times.
-    The counts of at most ``head_tokens`` frequent tokens are sent to every task and those of all
-    others are joined, which changes no result.
+    ``words`` tokens are units of their own, beside ``families`` units for the rest. A task trains
+    on about ``shard_tokens``; a corpus smaller than that is gone through up to ``max_passes``
+    times. The counts of at most ``head_tokens`` frequent tokens are sent to every task and those of
+    all others are joined, which changes no result.
     """
 
     words: int = 1536
@@ -75,12 +77,14 @@ def _count_batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in rows:
         tokens = _tokens(batch["text"])
         learned = tokens.codes[np.asarray(batch["trains"])[tokens.owners]]
-        trained, seen = (np.bincount(c, minlength=len(tokens.distinct)) for c in (learned, tokens.codes))
+        trained, seen = (
+            np.bincount(c, minlength=len(tokens.distinct)) for c in (learned, tokens.codes)
+        )
         yield pa.record_batch({"token": tokens.distinct, "trained": trained, "seen": seen})
 
 
 def count_tokens(docs: DataFrame, trains: Column) -> DataFrame:
-    """Every ``token``, with its count in the rows that train (``trained``) and in all (``seen``)."""
+    """Every ``token`` and its count in the rows that train (``trained``) and all (``seen``)."""
     batches.bound_batches(docs.sparkSession)
     texts = docs.select(batches.valid_text().alias("text"), trains.eqNullSafe(True).alias("trains"))
     partial_counts = texts.mapInArrow(_count_batches, "token string, trained long, seen long")
@@ -180,7 +184,9 @@ def _train_shard(
         for _ in range(passes):
             network.learn(_windows(batch["units"]), random)
     if network:
-        yield pa.record_batch({"place": np.arange(network.state.size), "value": network.state.ravel()})
+        yield pa.record_batch(
+            {"place": np.arange(network.state.size), "value": network.state.ravel()}
+        )
 
 
 def _train(encoded: DataFrame, lexicon: Lexicon, settings: Settings) -> LogBilinear:
@@ -198,7 +204,9 @@ def _train(encoded: DataFrame, lexicon: Lexicon, settings: Settings) -> LogBilin
             texts.where(shard.between(0, width - 1))
             .repartitionById(width, shard)
             .sortWithinPartitions("draw")
-            .mapInArrow(partial(_train_shard, start=network, passes=passes), "place long, value float")
+            .mapInArrow(
+                partial(_train_shard, start=network, passes=passes), "place long, value float"
+            )
         )
         mean = trained.groupBy("place").agg(F.avg("value").alias("value")).toArrow()
         network.state.ravel()[mean["place"].to_numpy()] = mean["value"].to_numpy()
@@ -208,6 +216,7 @@ def _train(encoded: DataFrame, lexicon: Lexicon, settings: Settings) -> LogBilin
 
 @dataclass(frozen=True)
 class LanguageModel:
+    settings: Settings
     counts: DataFrame
     lexicon: Lexicon
     network: LogBilinear
@@ -215,12 +224,25 @@ class LanguageModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Replace each row's ``text`` by its scores, as base-10 logarithms of probabilities.
 
-        ``score`` is the model's. ``base_score`` is that of counting alone: the sum of
-        log10((c + 1) / (N + V + 1)), with c a token's count among the N ``train_tokens``, of which V
-        are distinct. ``n_known`` of the ``n_tokens`` have c > 0. A null or empty text is just an end.
+        ``score`` is the model's. ``base_score`` is that of counting alone: the sum of log10((c + 1)
+        / (N + V + 1)), with c a token's count among the N ``train_tokens``, of which V are
+        distinct. ``n_known`` of the ``n_tokens`` have c > 0. A null or empty text is just an end.
         """
         return self._scores(_encoded(docs, self.lexicon, F.lit(False)))
 
+    def save(self, folder: Location) -> None:
+        Table(folder, "token_counts").replace(self.counts)
+        saved = {"settings": vars(self.settings), "state": self.network.state.tolist()}
+        (folder / "network.json").write_json(saved)
+
+    @classmethod
+    def load(cls, folder: Location) -> "LanguageModel":
+        saved = (folder / "network.json").require_json()
+        settings, counts = Settings(**saved["settings"]), Table(folder, "token_counts").read()
+        lexicon = Lexicon.of(counts, settings)
+        network = LogBilinear(lexicon.unit_counts + 1, np.float32(saved["state"]))
+        return cls(settings, counts, lexicon, network)
+
     def _scores(self, encoded: DataFrame) -> DataFrame:
         network, totals = self.network, self.network.log_totals()
 
@@ -260,5 +282,5 @@ def train_and_score(
     counts = count_tokens(docs, trains)
     lexicon = Lexicon.of(counts, settings)
     encoded = _encoded(docs, lexicon, trains)
-    model = LanguageModel(counts, lexicon, _train(encoded, lexicon, settings))
+    model = LanguageModel(settings, counts, lexicon, _train(encoded, lexicon, settings))
     return model, model._scores(encoded)

@@ -1,10 +1,10 @@
 """Finding licences by the digest of their canonical text.
 
-Two copies of a licence differ in case, punctuation, layout, list numbers, spelling and who holds the
-copyright; the SPDX matching guidelines treat none of that as a change. With all of it removed, equal
-licences have equal digests, and finding them is a hash join. A match is always of an entire text,
-paragraph or line, so a changed or negated licence is never taken for the known one. The texts are
-not shuffled, and no Python runs in tasks.
+Two copies of a licence differ in case, punctuation, layout, list numbers, spelling and who holds
+the copyright; the SPDX matching guidelines treat none of that as a change. With all of it removed,
+equal licences have equal digests, and finding them is a hash join. A match is always of an entire
+text, paragraph or line, so a changed or negated licence is never taken for the known one. The texts
+are not shuffled, and no Python runs in tasks.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -77,12 +77,13 @@ def canonical_digest(text: Column) -> Column:
 
 
 def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """For each row its ``doc_id`` and what it holds of a catalogue's ``licence``, ``terms``, ``text``.
+    """For each row its ``doc_id``, and which of a catalogue's licences it is or carries.
 
-    ``digest`` is that of the entire text, and ``is_licence`` says whether the catalogue has it.
-    ``licences`` also lists, in order, those that an entire paragraph or line matches. ``terms`` is
-    the most binding of their :data:`~hazemill.llm.licence_catalogue.TERMS`, or null. A null or empty
-    text matches nothing, and a wording that stands for several licences matches them all.
+    The catalogue has a ``licence``, its ``terms`` and a ``text`` in each row. ``digest`` is that of
+    the entire text, and ``is_licence`` says whether the catalogue has it. ``licences`` also lists,
+    in order, those that an entire paragraph or line matches. ``terms`` is the most binding of their
+    :data:`~hazemill.llm.licence_catalogue.TERMS`, or null. A null or empty text matches nothing,
+    and a wording that stands for several licences matches them all.
     """
     known = (
         in_steps(catalogue, part=canonical_digest(whole_text()))
@@ -98,7 +99,9 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     pieces = F.array_union(F.split("lines", "\n"), F.split("lines", "\n\n+"))
     inner = F.transform(F.array_except(pieces, F.array("lines", F.lit(""))), _digest)
     parts = canonical.select(
-        "doc_id", "digest", F.posexplode(F.array_prepend(inner, F.col("digest"))).alias("place", "part")
+        "doc_id",
+        "digest",
+        F.posexplode(F.array_prepend(inner, F.col("digest"))).alias("place", "part"),
     )
     by_part = known.groupBy("part").agg(F.collect_list(F.struct("licence", "terms")).alias("found"))
     reports = (

@@ -43,7 +43,7 @@ def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
 
 @dataclass(frozen=True)
 class LogBilinear:
-    """P(unit | context) is in proportion to ``noise[unit] * exp(predicted vector . unit's vector)``.
+    """P(unit | context) is in proportion to ``noise[unit] * exp(prediction . unit's vector)``.
 
     ``state[0]`` holds the parameters and ``state[1]`` AdaGrad's sums of squared gradients. The last
     element of a predicted vector is always 1, which makes the last of a unit's vector its bias.
@@ -121,7 +121,9 @@ class LogBilinear:
         are the product of two matrices. It is taken a block of rows at a time.
         """
         contexts, targets, positions = self._parts(self.state[0])
-        far, near = (contexts @ matrix[:, :-1] @ targets[:, :-1].T for matrix in np.split(positions, 2))
+        far, near = (
+            contexts @ matrix[:, :-1] @ targets[:, :-1].T for matrix in np.split(positions, 2)
+        )
         near += targets[:, -1] + np.log(self.noise)
         far_peak, near_peak = far.max(1, keepdims=True), near.max(1, keepdims=True)
         totals, near = np.exp(far - far_peak), np.exp(near - near_peak).T

@@ -82,11 +82,13 @@ def source_weights(totals: DataFrame, target: MixTarget) -> DataFrame:
     exponent = target.exponent(tokens, sources)
     weight = F.pow("source_tokens", exponent) / float(tokens**exponent @ sources)
     quota = F.floor(weight * float(target.budget * (tokens @ sources) * (1 + 1e-14)))
-    return totals.withColumns({"exponent": F.lit(exponent), "source_weight": weight, "quota": quota})
+    return totals.withColumns(
+        {"exponent": F.lit(exponent), "source_weight": weight, "quota": quota}
+    )
 
 
 def _visits(blocks: DataFrame, seed: int) -> DataFrame:
-    """The blocks that each source reaches in each epoch, with the tokens it has ``spent`` before."""
+    """The blocks that each source reaches in each epoch, with its tokens ``spent`` before."""
     visits = (
         blocks.where("quota > 0")
         .withColumn("epoch", F.expr("explode(sequence(0, int((quota - 1) div source_tokens)))"))
@@ -138,10 +140,10 @@ def mix_sources(
 ) -> DataFrame:
     """The mix: each document once for every epoch that takes it, so perhaps never.
 
-    Adds ``n_tokens``, ``source_weight``, ``exponent``, ``epoch``, ``step`` and ``draw``. Read in the
-    order of ``step`` (the block, gapless from 0) and ``draw``, all sources advance at one pace, so
-    any long stretch has the target weights. No source exceeds its quota, or falls short by as much
-    as its next document. None repeats a document before it has used all.
+    Adds ``n_tokens``, ``source_weight``, ``exponent``, ``epoch``, ``step`` and ``draw``. Read in
+    the order of ``step`` (the block, gapless from 0) and ``draw``, all sources advance at one pace,
+    so any long stretch has the target weights. No source exceeds its quota, or falls short by as
+    much as its next document. None repeats a document before it has used all.
 
     ``tokens`` defaults to the words plus one for the end; a null or a count below 1 is read as 1.
     Null is a source like any other. Rows with equal id and text are taken or left together.

@@ -24,7 +24,9 @@ def count_up_to(ascending: Column, key: Column) -> Column:
         further = found + F.pow(2, power).cast("int")
         return F.when(F.get(ascending, further - 1) <= key, further).otherwise(found)
 
-    return F.aggregate(F.sequence(F.ceil(F.log2(F.size(ascending) + 1)), F.lit(0)), F.lit(0), advance)
+    return F.aggregate(
+        F.sequence(F.ceil(F.log2(F.size(ascending) + 1)), F.lit(0)), F.lit(0), advance
+    )
 
 
 @dataclass(frozen=True)

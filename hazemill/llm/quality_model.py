@@ -7,7 +7,7 @@ bounded sample of labelled documents; scoring is one pass over all of them, with
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql.types import NumericType
 from hazemill.llm import batches
 from hazemill.llm.batches import Tokens, joined, lists, offsets_of, split_words
 from hazemill.llm.labels import labelled_sample
+from hazemill.storage.files import Location
 
 # The kinds of byte whose shares are counted. Any other byte forms one more kind.
 _BYTE_KINDS = (
@@ -122,8 +123,9 @@ class Features:
         height = _structure(texts, words, hashes) * (_LEVELS - 1)
         floor = np.minimum(height.astype(int), _LEVELS - 2)
         level = self.word_buckets + self.metadata_buckets + np.arange(_STATISTICS) * _LEVELS + floor
-        index = np.column_stack([level, level + 1, *(self.word_buckets + np.asarray(m) for m in metadata)])
-        value = np.column_stack([floor + 1 - height, height - floor, np.ones((count, len(metadata)))])
+        facts = [self.word_buckets + buckets.to_numpy() for buckets in metadata]
+        index = np.column_stack([level, level + 1, *facts])
+        value = np.column_stack([floor + 1 - height, height - floor, np.ones((count, len(facts)))])
         owners = np.concatenate([owner, np.repeat(np.arange(count), index.shape[1])])
         shares = _WORDS_NORM * np.sqrt(times / words.sizes[owner])
         order = np.argsort(owners, kind="stable")
@@ -167,9 +169,21 @@ class FactorisationMachine:
         def chances(*inputs: pa.Array) -> pa.Array:
             return pa.array(self.forward(self.features.of(*inputs))[0])
 
-        scored = batches.with_computed(docs, "score", chances, "double", *self.features.inputs(docs))
+        scored = batches.with_computed(
+            docs, "score", chances, "double", *self.features.inputs(docs)
+        )
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
+    def save(self, folder: Location) -> None:
+        (folder / "machine.json").write_json(
+            asdict(self) | {"parameters": self.parameters.tolist()}
+        )
+
+    @classmethod
+    def load(cls, folder: Location) -> "FactorisationMachine":
+        saved = (folder / "machine.json").require_json()
+        return cls(Features(**saved["features"]), saved["bias"], np.float32(saved["parameters"]))
+
 
 def fit_classifier(
     docs: DataFrame,
@@ -186,7 +200,8 @@ def fit_classifier(
     """Fit by AdaGrad on at most ``max_labelled`` documents, whose features are brought together.
 
     The fit is repeatable. Null and contradictory labels are ignored, and an id counts once. Without
-    any label every score is 0.5; with one kind only, every document is predicted to be of that kind.
+    any label every score is 0.5; with one kind only, every document is predicted to be of that
+    kind.
     """
 
     def as_lists(*inputs: pa.Array) -> pa.Array:

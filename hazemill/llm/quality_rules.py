@@ -9,7 +9,7 @@ that it covers are then set aside and the next rule is learned (Fürnkranz and W
 import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import accumulate, groupby, pairwise
 from typing import NamedTuple
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hazemill.llm.labels import usable_labels
 from hazemill.llm.text_statistics import RATIOS
+from hazemill.storage.files import Location
 from hazemill.storage.scratch import checkpoint
 
 FEATURES = ("n_words", *RATIOS)
@@ -27,8 +28,9 @@ BASE_RULE = f"n_words < {MIN_WORDS} or 100 * n_repeat_words > 50 * n_words"
 # Thresholds are sought between bins about 4% wide, so a histogram's size is fixed by the range of
 # a double, not by the number of rows.
 _BIN = "signum(value) * ceil(24 * log1p(1e4 * abs(value)))"
-# In growing a rule, losing a good document weighs as much as keeping this many bad ones, and one that
-# is within this many bins of being lost counts as lost. Both favour thresholds with room to spare.
+# In growing a rule, losing a good document weighs as much as keeping this many bad ones, and one
+# that is within this many bins of being lost counts as lost. Both favour thresholds with room to
+# spare.
 _GOOD_WEIGHT = 10
 _MARGIN_BINS = 4
 
@@ -64,6 +66,18 @@ class DecisionList:
         cases = [f"WHEN {_all_of(r.conditions)} THEN {n}" for n, r in enumerate(self.rules, 1)]
         return "\n".join(["CASE", *cases, "END"]) if cases else "CAST(NULL AS INT)"
 
+    def save(self, folder: Location) -> None:
+        (folder / "rules.json").write_json(asdict(self) | {"sql": self.sql()})
+
+    @classmethod
+    def load(cls, folder: Location) -> "DecisionList":
+        def rule(conditions: list, bad: int, good: int) -> Rule:
+            return Rule(tuple(map(Condition._make, conditions)), bad, good)
+
+        return cls(
+            tuple(rule(**saved) for saved in (folder / "rules.json").require_json()["rules"])
+        )
+
 
 class _Split(NamedTuple):
     """A candidate condition. Of two with equal gain, the one in the wider gap is the better."""
@@ -96,8 +110,9 @@ def _splits(bins: list[Row]) -> Iterator[_Split]:
         threshold = _round_between(lower.most, upper.least)
         good_below = good_before[bisect_right(places, lower.bin + _MARGIN_BINS)]
         good_above = good_before[-1] - good_before[bisect_left(places, upper.bin - _MARGIN_BINS)]
-        below = "<=", bad_before[cut], good_below, good_before[cut] == 0
-        above = ">", bad_before[-1] - bad_before[cut], good_above, good_before[cut] == good_before[-1]
+        passed = good_before[cut]
+        below = "<=", bad_before[cut], good_below, passed == 0
+        above = ">", bad_before[-1] - bad_before[cut], good_above, passed == good_before[-1]
         for comparison, bad, good, is_pure in (below, above):
             if bad and precision(bad, good) > prior:
                 gain = bad * math.log(precision(bad, good) / prior)
@@ -112,7 +127,11 @@ def _grow(examples: DataFrame, features: Sequence[str], max_conditions: int) ->
             examples.where(_all_of(conditions))
             .unpivot(["bad", "good"], list(features), "feature", "value")
             .groupBy("feature", F.expr(_BIN).alias("bin"))
-            .agg(*map(F.expr, ("sum(bad) bad", "sum(good) good", "min(value) least", "max(value) most")))
+            .agg(
+                *(F.sum(kind).alias(kind) for kind in ("bad", "good")),
+                F.min("value").alias("least"),
+                F.max("value").alias("most"),
+            )
             .collect()
         )
         by_feature = groupby(sorted(histogram, key=lambda b: b.feature), key=lambda b: b.feature)

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazemill.llm import batches, bpe, language_model, quality_model, quality_rules, sharding, simhash
+from hazemill.llm import bpe, language_model, quality_model, quality_rules, sharding, simhash
+from hazemill.llm.batches import with_computed
 from hazemill.llm.columns import whole_text
 from hazemill.llm.licence_catalogue import known_licences
 from hazemill.llm.licences import scan_licences
@@ -45,13 +46,17 @@ def in_fold(fold: int, folds: int) -> Column:
 
 def vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """The production tokenizer, from the given folder or else the one that TOKENIZER_DIR names."""
-    return bpe.Vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return bpe.Vocabulary(
+        os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    )
 
 
 def _ids_sha256(id_lists: pa.Array) -> pa.Array:
     ids = id_lists.values.to_numpy().astype("<u4")
     spans = pairwise(id_lists.offsets.to_numpy())
-    return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in spans], pa.string())
+    return pa.array(
+        [hashlib.sha256(ids[start:end]).hexdigest() for start, end in spans], pa.string()
+    )
 
 
 def with_checked_tokens(docs: DataFrame, tokenizer: bpe.Vocabulary) -> DataFrame:
@@ -61,7 +66,7 @@ def with_checked_tokens(docs: DataFrame, tokenizer: bpe.Vocabulary) -> DataFrame
         {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
     )
     ids = F.col("token_ids")
-    return batches.with_computed(counted.drop("decoded"), "ids_sha256", _ids_sha256, "string", ids)
+    return with_computed(counted.drop("decoded"), "ids_sha256", _ids_sha256, "string", ids)
 
 
 def with_declared_size(docs: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def assign_shards(
 
     The row counts of the shards differ by at most one, however common a value is; with fewer rows
     than shards some stay empty. Null is a dimension's least value. Rows of one cell are ordered by
-    id and then by a hash of the text, and repeated rows take consecutive places.
+    a hash of the text and then by id, so its equal texts and repeated rows take consecutive places.
     """
     if shards < 1:
         raise ValueError("need at least one shard")
@@ -97,7 +97,7 @@ def assign_shards(
     index = hilbert_index([F.col(f"{axis}_cell") for axis in axes], bits)
     rows = pack(docs, id=F.col("doc_id"), content=F.xxhash64(whole_text()), **axes)
     cells = {f"{axis}_cell": cell for axis, cell in zip(axes, _rank_cells(rows, list(axes), bits))}
-    order = [F.col("curve_index"), F.col("id"), F.col("content")]
+    order = [F.col("curve_index"), F.col("content"), F.col("id")]
     ranked, count = with_running_total(in_steps(rows, **cells, curve_index=index), order, F.lit(1))
     cut = ranked.withColumn("shard", F.expr(f"int(before * {shards} div {max(count, 1)})"))
     slot = F.expr(f"before - (shard * {count}L + {shards - 1}) div {shards}")

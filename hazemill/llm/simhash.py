@@ -2,9 +2,9 @@
 
 The 64 bits are cut into a ring of ``d + 1`` segments. If two fingerprints differ in at most d bits,
 there is a segment from which every chain of k consecutive segments differs in at most
-``k * d / (d + 1)`` bits, that is in fewer than k (Qin and Xiao, 2018). The first links of that chain
-become the keys by which fingerprints meet, and the rest is tested before the full Hamming distance.
-No link is missed.
+``k * d / (d + 1)`` bits, that is in fewer than k (Qin and Xiao, 2018). The first links of that
+chain become the keys by which fingerprints meet, and the rest is tested before the full Hamming
+distance. No link is missed.
 
 Equal fingerprints are merged first, a crowded key is cut into tiles of bounded size, and each task
 reports only a spanning forest of the links that it finds.
@@ -86,7 +86,8 @@ class Ring:
     def keys(self, length: int) -> list[tuple[int, int]]:
         """Starts and masks such that a chain within its budgets agrees wholly under one mask.
 
-        Fewer than k bits differ in k segments, so of any k parts of them one is free of differences.
+        Fewer than k bits differ in k segments, so of any k parts of them one is free of
+        differences.
         """
         keys = [(start, self.chain(start, 1)) for start in range(self.size)]
         for links in range(2, min(length, self.size) + 1):
@@ -184,7 +185,9 @@ def _with_leaders(rows: DataFrame, max_distance: int, tile_rows: int) -> DataFra
     """Add ``leader``: the least ``member`` among all rows that a row's fingerprint reaches."""
     nodes = rows.groupBy("fingerprint").agg(F.min("member").alias("least"), F.count("*").alias("n"))
     linked = link_fingerprints(nodes, max_distance, tile_rows)
-    groups = linked.groupBy("component").agg(F.min("least").alias("leader"), F.sum("n").alias("rows"))
+    groups = linked.groupBy("component").agg(
+        F.min("least").alias("leader"), F.sum("n").alias("rows")
+    )
     shared = Lookup(groups.where("rows > 1"), ["component"]).attach(linked, "inner")
     led = Lookup(shared.select("fingerprint", "leader"), ["fingerprint"]).attach(rows)
     return led.withColumn("leader", F.coalesce("leader", "member"))
@@ -214,7 +217,9 @@ def drop_near_duplicates(
     one stays. Texts are shuffled only if the list of rows to drop is too large to broadcast.
     """
     member = F.struct(
-        F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(whole_text()).alias("content")
+        F.col("doc_id").isNull().alias("unnamed"),
+        "doc_id",
+        F.xxhash64(whole_text()).alias("content"),
     )
     prints = with_fingerprints(docs.select(member.alias("member"), "text"), shingle_words)
     members = checkpoint(prints.groupBy("member", "fingerprint").agg(F.count("*").alias("copies")))

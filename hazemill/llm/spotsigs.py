@@ -107,8 +107,9 @@ def likeness(left: Column, right: Column) -> Column:
 def is_near(left: Column, right: Column, threshold: float) -> Column:
     """Whether the likeness reaches ``threshold``. Sets that their lengths rule out are not read."""
     apart = F.abs(length_partition(left, threshold) - length_partition(right, threshold))
-    bound = F.try_divide(F.least(F.size(left), F.size(right)), F.greatest(F.size(left), F.size(right)))
-    return F.when((apart > 1) | (bound < threshold), False).otherwise(likeness(left, right) >= threshold)
+    lengths = F.size(left), F.size(right)
+    ruled_out = (apart > 1) | (F.try_divide(F.least(*lengths), F.greatest(*lengths)) < threshold)
+    return F.when(ruled_out, False).otherwise(likeness(left, right) >= threshold)
 
 
 def _rarest_signatures(sets: DataFrame, threshold: float) -> DataFrame:
@@ -140,11 +141,10 @@ def near_duplicates(signed: DataFrame, threshold: float = 0.8) -> tuple[DataFram
     ``left_id`` < ``right_id`` and their exact ``likeness``, which is at least ``threshold``. Rows
     without an id are left out, and of rows that share one, that with the least set counts.
     """
-    named = signed.where("doc_id is not null").groupBy("doc_id").agg(F.min("signatures").alias("signatures"))
+    least_set = F.min("signatures").alias("signatures")
+    named = signed.where("doc_id is not null").groupBy("doc_id").agg(least_set)
     docs = checkpoint(named.withColumn("digest", F.sha2(fingerprint(F.col("signatures")), 256)))
-    sets = checkpoint(
-        docs.groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.first("signatures").alias("signatures"))
-    )
+    sets = checkpoint(docs.groupBy("digest").agg(F.min("doc_id").alias("set_id"), least_set))
     members = Lookup(sets.drop("signatures"), ["digest"]).attach(docs.drop("signatures"))
     index = checkpoint(_rarest_signatures(sets, threshold))
     shorter = index.withColumn("partition", F.expr("explode(array(partition, partition + 1))"))
@@ -162,7 +162,9 @@ def near_duplicates(signed: DataFrame, threshold: float = 0.8) -> tuple[DataFram
     by_id = Lookup(sets.drop("digest"), ["set_id"])
     with_left = by_id.attach(pairs, on=["left_id"]).withColumnRenamed("signatures", "left_set")
     compared = in_steps(
-        by_id.attach(with_left, on=["right_id"]), likeness=likeness(F.col("left_set"), F.col("signatures"))
+        by_id.attach(with_left, on=["right_id"]), likeness=likeness(
+            F.col("left_set"), F.col("signatures")
+        )
     )
     links = compared.where(F.col("likeness") >= threshold).select("left_id", "right_id", "likeness")
     return members.select("doc_id", "set_id"), links

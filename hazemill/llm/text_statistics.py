@@ -24,7 +24,8 @@ RATIOS = {
 # last two windows end in nulls, and so equal no other.
 _WINDOWS = """
     sort_array(arrays_zip(
-        words, slice(words, 2, n_words), slice(words, 3, n_words), sequence(1, greatest(n_words, 1))))
+        words, slice(words, 2, n_words), slice(words, 3, n_words),
+        sequence(1, greatest(n_words, 1))))
 """
 _LIKE_PREVIOUS = """
     filter(sequence(1, size(windows)), i ->
@@ -75,5 +76,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
         starts=F.sort_array(F.array_distinct(F.expr(_STARTS))),
         n_repeat_words=F.expr(_COVERED_WORDS),
     ).withColumns({name: F.col(name).cast("long") for name in COUNTS})
-    ratios = {name: F.expr(f"{part} / greatest({whole}, 1)") for name, (part, whole) in RATIOS.items()}
+    ratios = {
+        name: F.expr(f"{part} / greatest({whole}, 1)") for name, (part, whole) in RATIOS.items()
+    }
     return unpack(measured.withColumns(ratios), *COUNTS, *RATIOS)

@@ -2,8 +2,8 @@
 
 Each word scores its log-odds between toxic and clean documents under a Dirichlet prior (Monroe,
 Colaresi and Quinn, 2008), and a word that says nothing costs a little. One linear scan finds all
-maximal segments (Ruzzo and Tompa, 1999). In clean text their scores have an exponential tail, so the
-best in n words follows a Gumbel law (Karlin and Altschul, 1990). That law gives each segment a
+maximal segments (Ruzzo and Tompa, 1999). In clean text their scores have an exponential tail, so
+the best in n words follows a Gumbel law (Karlin and Altschul, 1990). That law gives each segment a
 p-value that allows for the text's length, and the p-values together give the text's score.
 
 Learning reads a bounded sample of labelled documents. Scanning is one pass, without a shuffle.
@@ -24,6 +24,7 @@ from hazemill.llm import batches
 from hazemill.llm.batches import LETTER, Characters, Tokens
 from hazemill.llm.columns import in_steps, pack, unpack
 from hazemill.llm.labels import labelled_sample
+from hazemill.storage.files import Location
 from hazemill.storage.scratch import checkpoint, stored
 
 _STEM_LETTERS = 4
@@ -32,7 +33,7 @@ _SCAN = "n_words long, segments array<struct<start: long, end: long, log_odds: d
 
 
 class Segment(NamedTuple):
-    """A run of places, the running total before and after it, and the last one that starts lower."""
+    """A run of places, the running total before and after it, and the last that starts lower."""
 
     first: int
     last: int
@@ -75,7 +76,8 @@ class _Words:
         offsets = np.searchsorted(self.starts, characters.offsets)
         self.tokens = Tokens.of(characters.cut(cuts).filter(is_word), offsets)
         lowered = pc.utf8_lower(self.tokens.distinct)
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(lowered, 0, _STEM_LETTERS), "-", "")
+        beginnings = pc.utf8_slice_codeunits(lowered, 0, _STEM_LETTERS)
+        stems = pc.binary_join_element_wise(beginnings, "-", "")
         coded = pa.concat_arrays([lowered, stems]).dictionary_encode()
         self.forms, self.form_of = coded.dictionary, coded.indices.to_numpy().reshape(2, -1)
 
@@ -134,12 +136,14 @@ class Lexicon:
         others = places - places[0] - np.arange(len(places))
         highs = np.cumsum(scores[places]) - self.word_cost * others
         found = maximal_segments((highs - scores[places]).tolist(), highs.tolist())
-        starts, ends = (edge[places] - words.text_starts[text] for edge in (words.starts, words.ends))
+        starts, ends = (
+            edge[places] - words.text_starts[text] for edge in (words.starts, words.ends)
+        )
         return [(starts[s.first], ends[s.last], s.high - s.low) for s in found]
 
 
 def _learn_lexicon(sample: DataFrame, prior: float, word_cost: float, max_forms: int) -> Lexicon:
-    counted = sample.select("text", "label").mapInArrow(_count_forms, "form string, toxic long, clean long")
+    counted = sample.mapInArrow(_count_forms, "form string, toxic long, clean long")
     sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
     counts = checkpoint(counted.groupBy("form").agg(*sums))
     all_toxic, all_clean = ((total or 0) + 1 for total in counts.agg(*sums).first())
@@ -149,7 +153,7 @@ def _learn_lexicon(sample: DataFrame, prior: float, word_cost: float, max_forms:
         per_count = prior / (all_toxic + all_clean)
         toxic = F.greatest(F.col("toxic") - less_toxic, F.lit(0)) + per_count * all_toxic
         clean = F.greatest(F.col("clean") - less_clean, F.lit(0)) + per_count * all_clean
-        ratio = F.log(toxic / (all_toxic + prior - toxic)) - F.log(clean / (all_clean + prior - clean))
+        ratio = F.log((toxic / (all_toxic + prior - toxic)) / (clean / (all_clean + prior - clean)))
         return F.when(ratio - 2 * F.sqrt(1 / toxic + 1 / clean) >= np.log(2), ratio).otherwise(0.0)
 
     variants = F.array(log_odds(0, 1), log_odds(1, 0), log_odds(0, 0))
@@ -161,7 +165,7 @@ def _learn_lexicon(sample: DataFrame, prior: float, word_cost: float, max_forms:
 
 @dataclass(frozen=True)
 class Gumbel:
-    """In n clean words, ``n * rate * exp(-decay * (s - level))`` segments are expected to reach s."""
+    """In n clean words, ``n * rate * exp(-decay * (s - level))`` segments reach s by chance."""
 
     level: float
     rate: float
@@ -186,7 +190,9 @@ class Gumbel:
     @property
     def evidence(self) -> Column:
         """The surprises of all of a text's segments added up, as by Fisher, on a log scale."""
-        return F.log1p(F.aggregate("segments", F.lit(0.0), lambda t, s: t + self.surprise(s.log_odds)))
+        return F.log1p(
+            F.aggregate("segments", F.lit(0.0), lambda t, s: t + self.surprise(s.log_odds))
+        )
 
 
 def _fit_logistic(scanned: DataFrame, evidence: Column) -> tuple[float, float]:
@@ -198,7 +204,8 @@ def _fit_logistic(scanned: DataFrame, evidence: Column) -> tuple[float, float]:
     for _ in range(50):
         chance = (1 + np.tanh(line @ design / 2)) / 2
         curvature = design * (texts * chance * (1 - chance)) @ design.T + ridge
-        line -= np.linalg.solve(curvature, design @ (texts * chance - toxic) + ridge @ line).clip(-2, 2)
+        gradient = design @ (texts * chance - toxic) + ridge @ line
+        line -= np.linalg.solve(curvature, gradient).clip(-2, 2)
     return float(line[0]), float(line[1])
 
 
@@ -229,6 +236,23 @@ class ToxicityModel:
         judged = scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
         return unpack(judged, "score", "predicted", "passages")
 
+    def save(self, folder: Location) -> None:
+        words = self.lexicon
+        (folder / "toxicity.json").write_json(
+            {
+                "lexicon": [words.forms.to_pylist(), words.log_odds.tolist(), words.word_cost],
+                "chance": vars(self.chance),
+                "line": [self.intercept, self.slope],
+            }
+        )
+
+    @classmethod
+    def load(cls, folder: Location) -> "ToxicityModel":
+        saved = (folder / "toxicity.json").require_json()
+        forms, log_odds, word_cost = saved["lexicon"]
+        lexicon = Lexicon(pa.array(forms, pa.string()), np.array(log_odds), word_cost)
+        return cls(lexicon, Gumbel(**saved["chance"]), *saved["line"])
+
 
 def fit_toxicity(
     docs: DataFrame,
@@ -248,11 +272,15 @@ def fit_toxicity(
     """
     texts = docs.select("doc_id", batches.valid_text().alias("text"))
     picked = labelled_sample(texts, labels, label, max_labelled)
-    keyed = stored(batches.with_computed(picked, "kin", _kinship, "long", F.col("text")), "labelled")
+    keyed = stored(
+        batches.with_computed(picked, "kin", _kinship, "long", F.col("text")), "labelled"
+    )
     originals = keyed.groupBy("kin", "label").agg(F.min("doc_id").alias("doc_id"))
     sample = keyed.join(F.broadcast(checkpoint(originals.select("doc_id"))), "doc_id")
     lexicon = _learn_lexicon(sample, prior, word_cost, max_forms)
-    scans = batches.with_computed(sample, "scan", lexicon.scan, _SCAN, F.col("text"), F.col("label"))
+    scans = batches.with_computed(
+        sample, "scan", lexicon.scan, _SCAN, F.col("text"), F.col("label")
+    )
     scanned = checkpoint(scans.select("label", "scan.*"))
     chance = Gumbel.fit(scanned.where("label = 0"))
     return ToxicityModel(lexicon, chance, *_fit_logistic(scanned, chance.evidence))

@@ -53,14 +53,18 @@ def prose(seed: int, length: int = 120) -> str:
         invented = "".join(draw.choices(_SYLLABLES, k=draw.randint(1, 3)))
         word = draw.choice(_COMMON) if draw.random() < 0.3 else invented
         starts_sentence = not text or text[-1][-2] == "."
-        text.append((word.title() if starts_sentence else word) + draw.choice([" "] * 14 + [". ", ".\n"]))
+        text.append(
+            (word.title() if starts_sentence else word) + draw.choice([" "] * 14 + [". ", ".\n"])
+        )
     return "".join(text).strip()
 
 
 def junk(seed: int) -> str:
     """Prose that has been spoiled in one of three ways."""
     plain = prose(seed, 60 + seed % 90)
-    spoiled = plain.replace(" ", "### "), plain.replace(" ", "!! ").upper(), plain.replace(" ", " | ")
+    spoiled = plain.replace(
+        " ", "### "
+    ), plain.replace(" ", "!! ").upper(), plain.replace(" ", " | ")
     return spoiled[seed % 3]
 
 
@@ -97,4 +101,6 @@ def by_id(rows: DataFrame) -> list[dict]:
 
 
 def runs_python(rows: DataFrame) -> bool:
-    return bool(re.search("Python|Pandas|InArrow", rows._jdf.queryExecution().executedPlan().toString()))
+    return bool(
+        re.search("Python|Pandas|InArrow", rows._jdf.queryExecution().executedPlan().toString())
+    )

@@ -69,7 +69,9 @@ def test_counts_are_exact_wherever_the_head_ends(spark):
     scores = []
     for head_tokens in (0, 100, 10_000):
         settings = dataclasses.replace(SMALL, head_tokens=head_tokens)
-        rows = corpora.by_id(train_and_score(corpora.documents(spark, texts), F.expr(TRAINS), settings)[1])
+        rows = corpora.by_id(
+            train_and_score(corpora.documents(spark, texts), F.expr(TRAINS), settings)[1]
+        )
         for row, own in zip(rows, map(tokens, texts), strict=True):
             assert row["n_tokens"] == len(own)
             assert row["n_known"] == sum(token in counts for token in own)

@@ -18,14 +18,21 @@ STORY = corpora.prose(0)
 RESERVED = "LicenseRef-All-Rights-Reserved"
 CASES = [
     (MIT, True, ["MIT"], "permissive"),
-    (f"The MIT License (MIT)\n\nCopyright (c) 2031 Ada Example\n\n{MIT}", True, ["MIT"], "permissive"),
+    (
+        f"The MIT License (MIT)\n\nCopyright (c) 2031 Ada Example\n\n{MIT}",
+        True,
+        ["MIT"],
+        "permissive",
+    ),
     (textwrap.indent(textwrap.fill(MIT.upper(), 23), " * "), True, ["MIT"], "permissive"),
     (MIT.replace("sublicense", "sub-licence").replace(" and ", " & "), True, ["MIT"], "permissive"),
     (MIT.replace('"', "“").replace("\n", "\r\n"), True, ["MIT"], "permissive"),
     (MIT.replace("free of charge", "for a fee"), False, [], None),
     (f"{MIT} Not for evil.", False, [], None),
     (
-        "© Example Ltd\nAll rights reserved.\n\n" + BSD.replace("2.", "(b)").replace("holder", "owner"),
+        "© Example Ltd\nAll rights reserved.\n\n" + BSD.replace("2.", "(b)").replace(
+            "holder", "owner"
+        ),
         True,
         ["BSD-3-Clause", RESERVED],
         "permissive",
@@ -36,7 +43,12 @@ CASES = [
         ["Apache-2.0"],
         "permissive",
     ),
-    (f"{STORY}\n\nThis work is licensed under\nthe GNU GPL v3+.\n\n{STORY}", False, ["GPL-3.0-or-later"], "copyleft"),
+    (
+        f"{STORY}\n\nThis work is licensed under\nthe GNU GPL v3+.\n\n{STORY}",
+        False,
+        ["GPL-3.0-or-later"],
+        "copyleft",
+    ),
     (f"{STORY}\nCopyright 2031 Ada. Released under the MIT licence.", False, ["MIT"], "permissive"),
     (f"Copyright 2031 Ada. All rights reserved.\n{STORY}", False, [RESERVED], "reserved"),
     (
@@ -71,8 +83,12 @@ def test_no_wording_of_the_catalogue_stands_for_two_licences(spark):
 
 
 def test_a_catalogue_of_ones_own(spark):
-    rows = [("House", "internal", "Keep it, in the house!"), ("Blank", None, None), (None, None, "x")]
+    rows = [
+        ("House", "internal", "Keep it, in the house!"), ("Blank", None, None), (None, None, "x")
+    ]
     catalogue = spark.createDataFrame(rows, "licence string, terms string, text string")
     docs = corpora.documents(spark, ["KEEP IT IN\nTHE HOUSE", "", "x"])
-    found = [(row["licences"], row["terms"]) for row in corpora.by_id(scan_licences(docs, catalogue))]
+    found = [
+        (row["licences"], row["terms"]) for row in corpora.by_id(scan_licences(docs, catalogue))
+    ]
     assert found == [(["House"], "internal"), ([], None), ([], None)]

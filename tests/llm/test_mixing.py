@@ -57,7 +57,9 @@ def test_each_source_fills_its_quota_evenly_and_keeps_pace(docs):
         assert [by_epoch[epoch] for epoch in range(max(by_epoch))] == [size] * max(by_epoch)
         early = sum(row.n_tokens for row in mixed[: len(mixed) // 2] if row.source == source)
         assert early == pytest.approx(quota / 2, rel=0.1)
-    first, second = ([r.doc_id for r in mixed if r.source == "small" and r.epoch == e] for e in (0, 1))
+    first, second = (
+        [r.doc_id for r in mixed if r.source == "small" and r.epoch == e] for e in (0, 1)
+    )
     assert first != second and sorted(first) == sorted(second)
 
 

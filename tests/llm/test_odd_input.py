@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from hazemill.llm import bpe, language_model, queries, sharding, simhash, spotsigs
+from hazemill.llm import language_model, queries, sharding, simhash, spotsigs
 from hazemill.llm.columns import pack, unpack
 from hazemill.llm.licence_catalogue import known_licences
 from hazemill.llm.licences import scan_licences
@@ -14,6 +14,7 @@ from hazemill.llm.quality_model import Features, fit_classifier
 from hazemill.llm.quality_rules import apply_rules, learn_rules
 from hazemill.llm.text_statistics import with_statistics
 from hazemill.llm.toxicity import fit_toxicity
+from hazemill.storage.files import Location
 from tests.llm import corpora
 
 
@@ -28,7 +29,9 @@ def ruled(docs):
 
 def classified(docs):
     features = Features(["lang", "n_chars"])
-    return fit_classifier(docs, some_labels(docs, "quality"), features=features, steps=5).score(docs)
+    return fit_classifier(
+        docs, some_labels(docs, "quality"), features=features, steps=5
+    ).score(docs)
 
 
 def modelled(docs):
@@ -73,6 +76,28 @@ def test_no_rows_give_no_rows(spark, name):
     assert result in rows.columns and rows.collect() == []
 
 
+def test_saved_models_score_as_before(spark, tmp_path):
+    docs = corpora.documents(
+        spark, [corpora.prose(i) if i % 3 else corpora.junk(i) + " zork" for i in range(60)]
+    )
+    labels = corpora.labels(spark, "mark", ((i, int(i % 3 > 0)) for i in range(60)))
+    folder, settings = Location(spark, str(tmp_path)), language_model.Settings(20, 4)
+    models = [
+        fit_classifier(docs, labels, "mark", Features(["lang"], 64), steps=20),
+        fit_toxicity(docs, labels.selectExpr("doc_id", "1 - mark as toxic")),
+        language_model.train_and_score(docs, F.lit(True), settings)[0],
+    ]
+    for model in models:
+        with pytest.raises(FileNotFoundError):
+            type(model).load(folder)
+        model.save(folder)
+        before, after = (corpora.by_id(m.score(docs)) for m in (model, type(model).load(folder)))
+        assert before == after and len({row["score"] for row in after}) > 1
+    rules = learn_rules(with_statistics(docs), labels, "mark")
+    rules.save(folder)
+    assert rules.rules and type(rules).load(folder) == rules
+
+
 def test_packing_nests_and_keeps_columns_that_share_a_name(spark):
     rows = spark.sql("select 1 as a, 2 as a, 3 as b")
     inner = unpack(pack(pack(rows, b=F.col("b") + 1), b=F.col("b") * 2), "b")

@@ -35,7 +35,9 @@ def texts():
 def corpus_dir(tmp_path_factory, texts):
     sources = ["hot" if i % 5 < 3 else f"site{i % 5}" for i in range(len(texts))]
     quality = {i: int(i not in JUNK) for i in range(0, len(texts), 2)}
-    return write_corpus(tmp_path_factory.mktemp("corpus"), corpora.table(texts, None, sources), quality)
+    return write_corpus(
+        tmp_path_factory.mktemp("corpus"), corpora.table(texts, None, sources), quality
+    )
 
 
 def test_each_stage_takes_effect_and_run_chains_them(spark, corpus_dir, texts, tmp_path):
@@ -45,7 +47,9 @@ def test_each_stage_takes_effect_and_run_chains_them(spark, corpus_dir, texts, t
         stage(spark, docs, corpus_dir).write.parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
         results.append(corpora.by_id(docs))
-    classified, ruled, unique, mixed, encoded = ([row["doc_id"] for row in rows] for rows in results)
+    classified, ruled, unique, mixed, encoded = (
+        [row["doc_id"] for row in rows] for rows in results
+    )
     assert classified == [*GOOD, *SHORT, *COPIES]
     assert ruled == [*GOOD, *COPIES]
     assert unique == list(GOOD)

@@ -28,7 +28,9 @@ def test_the_linear_time_score_equals_the_sum_over_all_pairs(machine):
 
 
 def test_the_gradient_equals_finite_differences(machine):
-    rows, labels = machine.features.of(pa.array([corpora.prose(0), corpora.junk(0)])), np.array([1, 0])
+    rows, labels = machine.features.of(
+        pa.array([corpora.prose(0), corpora.junk(0)])
+    ), np.array([1, 0])
 
     def loss():
         return -np.log(np.abs(1 - labels - machine.forward(rows)[0])).mean()

@@ -16,7 +16,9 @@ def slow_counts(text):
     times = Counter(windows)
     repeated = {i + j for i, window in enumerate(windows) if times[window] > 1 for j in range(3)}
     symbols = re.findall("[#*$%&|<>]", text or "")
-    return [len(words), sum(map(len, words)), len(symbols), len(lines) - len(set(lines)), len(repeated)]
+    return [
+        len(words), sum(map(len, words)), len(symbols), len(lines) - len(set(lines)), len(repeated)
+    ]
 
 
 def test_counts_equal_brute_force(spark):
@@ -67,7 +69,9 @@ def test_junk_that_was_not_labelled_goes_and_prose_stays(spark):
     assert [row["kept"] for row in corpora.by_id(judged)] == [i % 5 > 0 for i in range(400)]
 
 
-@pytest.mark.parametrize("given", [[], [(0, 0), (1, 0), (2, 0)], [(0, 0), (0, 1), (1, None), (None, 0)]])
+@pytest.mark.parametrize(
+    "given", [[], [(0, 0), (1, 0), (2, 0)], [(0, 0), (0, 1), (1, None), (None, 0)]]
+)
 def test_nothing_is_learned_without_both_kinds_of_label(spark, given):
     measured = with_statistics(corpora.documents(spark, list(map(corpora.junk, range(3)))))
     assert learn_rules(measured, corpora.labels(spark, "quality", given)) == DecisionList()

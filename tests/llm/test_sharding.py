@@ -49,7 +49,9 @@ def test_a_hot_cell_is_cut_like_any_other_and_partitioning_changes_nothing(spark
     usual = sorted(sharding.assign_shards(docs, ["n_chars", "source"], 7).collect())
     assert_even_and_gapless(usual, 7)
     configure("spark.sql.adaptive.enabled", "false")
-    assert sorted(sharding.assign_shards(docs.repartition(3), ["n_chars", "source"], 7).collect()) == usual
+    assert sorted(
+        sharding.assign_shards(docs.repartition(3), ["n_chars", "source"], 7).collect()
+    ) == usual
 
 
 @pytest.mark.parametrize("shards", [1, 5, 40])

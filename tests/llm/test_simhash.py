@@ -83,7 +83,9 @@ def test_groups_and_survivors_equal_brute_force(spark, request, huge):
 
 def test_exactly_one_row_of_a_group_stays_whatever_the_ids(spark):
     a, b, c, d = (corpora.prose(seed) for seed in range(4))
-    docs = corpora.documents(spark, [a, a, a, b, c, c, d, d.upper()], [1, 1, None, 1, None, None, 2, 2])
+    docs = corpora.documents(
+        spark, [a, a, a, b, c, c, d, d.upper()], [1, 1, None, 1, None, None, 2, 2]
+    )
     kept = [(row.doc_id, row.text.lower()) for row in simhash.drop_near_duplicates(docs).collect()]
     assert len(kept) == 4
     assert set(kept) == {(1, a.lower()), (1, b.lower()), (None, c.lower()), (2, d.lower())}

@@ -42,7 +42,9 @@ def test_signatures_overlap_as_those_of_a_plain_version(spark, spots):
     assert not corpora.runs_python(signed)
     found = [set(row["signatures"]) for row in corpora.by_id(signed)]
     expected = [slow_signatures(text, spots) for text in texts]
-    assert [len(a & b) for a in found for b in found] == [len(a & b) for a in expected for b in expected]
+    assert [len(a & b) for a in found for b in found] == [
+        len(a & b) for a in expected for b in expected
+    ]
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.8, 1.0])
@@ -61,16 +63,22 @@ def test_the_pruned_search_finds_exactly_the_near_pairs(spark, monkeypatch, thre
 
 def test_pruning_by_length_never_changes_a_verdict(spark):
     sizes = [(a, b) for a in range(26) for b in range(26)]
-    pairs = spark.createDataFrame([(list(range(a)), list(range(b))) for a, b in sizes[::-1]], ["a", "b"])
+    pairs = spark.createDataFrame(
+        [(list(range(a)), list(range(b))) for a, b in sizes[::-1]], ["a", "b"]
+    )
     left, right = F.col("a"), F.col("b")
-    found = pairs.select(spotsigs.likeness(left, right), spotsigs.is_near(left, right, 0.8)).collect()
+    found = pairs.select(
+        spotsigs.likeness(left, right), spotsigs.is_near(left, right, 0.8)
+    ).collect()
     likenesses = [jaccard(set(range(a)), set(range(b))) for a, b in sizes[::-1]]
     assert list(map(tuple, found)) == [(likeness, likeness >= 0.8) for likeness in likenesses]
 
 
 def test_menus_case_and_punctuation_leave_the_fingerprint_alone(spark):
     story = corpora.prose(0) + " last words"
-    texts = [story, f"Home | News | Login\n{story.upper()}!\nContact | Imprint", corpora.prose(1), None]
+    texts = [
+        story, f"Home | News | Login\n{story.upper()}!\nContact | Imprint", corpora.prose(1), None
+    ]
     signed = spotsigs.with_signatures(corpora.documents(spark, texts))
     printed = signed.withColumn("print", spotsigs.fingerprint(F.col("signatures")))
     bare, framed, other, empty = (row["print"] for row in corpora.by_id(printed))
@@ -79,6 +87,8 @@ def test_menus_case_and_punctuation_leave_the_fingerprint_alone(spark):
 
 
 def test_the_search_takes_odd_ids_and_no_rows(spark):
-    signed = spotsigs.with_signatures(corpora.documents(spark, ["a b", "a b", "a b", None], [1, 1, None, 2]))
+    signed = spotsigs.with_signatures(
+        corpora.documents(spark, ["a b", "a b", "a b", None], [1, 1, None, 2])
+    )
     assert sorted(spotsigs.near_duplicates(signed)[0].collect()) == [(1, 1), (2, 2)]
     assert [part.count() for part in spotsigs.near_duplicates(signed.limit(0))] == [0, 0]
