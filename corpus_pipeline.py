@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hazemill.llm import queries
 from hazemill.llm.columns import pack, unpack
+from hazemill.llm.labels import narrowed_to
 from hazemill.llm.mixing import mix_sources
 from hazemill.llm.quality_rules import apply_rules, learn_rules
 from hazemill.llm.simhash import drop_near_duplicates
@@ -30,8 +31,9 @@ def keep_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that pass the base rule and the learned ones. Null and empty texts go."""
-    examples = with_statistics(queries.read_documents(spark, sf_dir).select("doc_id", "text"))
-    rules = learn_rules(examples, queries.read_labels(spark, sf_dir))
+    labels = queries.read_labels(spark, sf_dir)
+    examples = narrowed_to(labels, queries.read_documents(spark, sf_dir).select("doc_id", "text"))
+    rules = learn_rules(with_statistics(examples), labels)
     return unpack(apply_rules(with_statistics(_exposing(docs, "text")), rules).where("kept"))
 
 
@@ -46,7 +48,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, with their count and digests. A null text has none."""
+    """Replace each text by its ``token_ids``, their count and digests. A null text has none."""
     return queries.with_checked_tokens(docs, queries.vocabulary()).drop("text")
 
 
