@@ -80,8 +80,8 @@ def feed_extract_reconciliation(messages: DataFrame, deliveries: DataFrame) -> D
     """For each station-day: the readings that only one channel has, and whether the rest agree.
 
     A reading is a station and a real time, however often it comes. The channels conflict on it if
-    both have values for some measure, and not the same ones. ``pm25_recoverable`` counts those whose
-    PM2.5 only the feed has. Of the extracts for a station-day, only the newest counts.
+    both have values for some measure, and not the same ones. ``pm25_recoverable`` counts those
+    whose PM2.5 only the feed has. Of the extracts for a station-day, only the newest counts.
     """
     # Each distinct number of a reading is marked with a bit for every measure that a channel gives
     # it in. That compares the sets of values without gathering them, however many there are.

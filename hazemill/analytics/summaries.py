@@ -204,6 +204,8 @@ def standard_summaries(enriched: DataFrame) -> tuple[dict[str, DataFrame], DataF
     views = {
         DAILY_STATS.name: DAILY_STATS.of_tallies(days),
         HOURLY_PATTERNS.name: HOURLY_PATTERNS.of_enriched(enriched),
-        STATION_SUMMARY.name: STATION_SUMMARY.of_tallies(tallies.combine(days, STATION_SUMMARY.keys)),
+        STATION_SUMMARY.name: STATION_SUMMARY.of_tallies(
+            tallies.combine(days, STATION_SUMMARY.keys)
+        ),
     }
     return views, _network_figures(days)

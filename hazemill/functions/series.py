@@ -71,7 +71,9 @@ def cusum_alarms(values: str, warm_up: int, cap: float, slack: float, threshold:
     alarm = f"""named_struct('position', state.position,
         'direction', if({up} > {threshold}, 'up', 'down'), 'score', greatest({up}, {down}))"""
 
-    def state(up: str, down: str, alarms: str, position="state.position + 1", base="state.baseline"):
+    def state(
+        up: str, down: str, alarms: str, position="state.position + 1", base="state.baseline"
+    ):
         return f"""named_struct('baseline', {base}, 'position', {position},
                                 'up', {up}, 'down', {down}, 'alarms', {alarms})"""
 

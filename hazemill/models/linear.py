@@ -76,6 +76,4 @@ class LinearModel:
 
     @classmethod
     def load(cls, folder: Location) -> LinearModel:
-        if saved := (folder / "weights.json").read_json():
-            return cls(**saved)
-        raise FileNotFoundError(f"no model is saved in {folder}")
+        return cls(**(folder / "weights.json").require_json())

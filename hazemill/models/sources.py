@@ -14,7 +14,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazemill.errors import NotConverged
 from hazemill.functions import clock
 from hazemill.functions.numeric import percent_sql, row_count_sql
 from hazemill.models.by_type import EMITTED
@@ -36,9 +35,9 @@ DISTANT = (1.0, 1.2, 0.03, 0.01, 0.008)
 SMOKE_SHARE = 0.5
 # How strongly profiles are tied to their fingerprints, relative to the evidence of the data.
 ANCHOR = 0.25
-# The fit ends when no amount in any profile changes by more than this share in a pass.
+# The fit ends when no amount changes by more than this share of its pollutant's largest in a pass.
 SETTLED = 0.02
-MAX_PASSES = 40
+MAX_PASSES = 20
 
 
 def source_apportionment(
@@ -54,10 +53,10 @@ def source_apportionment(
     ``misfit_pct`` is how far the blend typically is from the station's measured mix. A high value
     means a source that has no profile, or a faulty instrument. A station without PM2.5, or with
     fewer than three of the five pollutants, cannot be apportioned: its figures are null, and
-    ``reason`` says so.
+    ``reason`` says so. ``profiles_settled`` is false if their fit ran out of passes.
     """
     samples = checkpoint(_samples(readings))
-    profiles = fit_profiles(samples, np.array([*fingerprints.values(), DISTANT], dtype=float))
+    profiles, settled = fit_profiles(samples, np.array([*fingerprints.values(), DISTANT], float))
 
     @F.pandas_udf("shares array<double>, distant double, misfit double")
     def apportion(mix: pd.DataFrame) -> pd.DataFrame:
@@ -93,6 +92,7 @@ def source_apportionment(
             f"{percent_sql('pm25', 'total')} as share_pct",
             "misfit_pct",
             "if(total is null, 'no PM2.5 beside two other pollutants', null) as reason",
+            f"{settled} as profiles_settled",
         )
     )
 
@@ -119,11 +119,11 @@ def _samples(readings: DataFrame) -> DataFrame:
     )
 
 
-def fit_profiles(samples: DataFrame, fingerprints: np.ndarray) -> np.ndarray:
+def fit_profiles(samples: DataFrame, fingerprints: np.ndarray) -> tuple[np.ndarray, bool]:
     """Adapt the fingerprints to samples of the emitted pollutants, by alternating least squares.
 
     In each pass the tasks blend their samples from the current profiles, and Spark adds up the
-    small normal equations from which the next profiles follow.
+    small normal equations from which the next profiles follow. Also tells whether they settled.
     """
     sources, pollutants = fingerprints.shape
     profiles = fingerprints
@@ -138,9 +138,9 @@ def fit_profiles(samples: DataFrame, fingerprints: np.ndarray) -> np.ndarray:
         solved = np.linalg.solve(tied, (moment + tie * fingerprints.T)[:, :, None])[:, :, 0].T
         solved = np.maximum(solved, 0.01 * fingerprints)
         previous, profiles = profiles, solved / solved[:, :1]
-        if np.abs(profiles / previous - 1).max() <= SETTLED:
-            return profiles
-    raise NotConverged(f"the source profiles still move after {MAX_PASSES} passes")
+        if (np.abs(profiles - previous) <= SETTLED * profiles.max(axis=0)).all():
+            return profiles, True
+    return profiles, False
 
 
 def _normal_equations(profiles: np.ndarray, mix: np.ndarray) -> np.ndarray:

@@ -60,7 +60,7 @@ def station_features(readings: DataFrame) -> DataFrame:
 
 
 def listed_features(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """The :func:`station_features` of the listed stations that report, with their ``listed_type``."""
+    """The :func:`station_features` of the listed stations that report, and ``listed_type``."""
     listed = stations.selectExpr("station_id", "station_type as listed_type")
     return checkpoint(station_features(readings).join(listed, "station_id"))
 
@@ -83,7 +83,7 @@ class TypeClassifier:
 
     @classmethod
     def fit(cls, stations: DataFrame, max_labelled: int = 100_000) -> TypeClassifier:
-        """Learn from at most ``max_labelled`` rows of :func:`listed_features`, whatever their types."""
+        """Learn from at most ``max_labelled`` rows of :func:`listed_features`."""
         means = ", ".join(f"coalesce(avg({name}), 0D)" for name in FEATURES)
         spreads = ", ".join(f"greatest(stddev_pop({name}), 1e-6)" for name in FEATURES)
         scaling = cls(*stations.selectExpr(f"array({means})", f"array({spreads})").first())
@@ -122,11 +122,14 @@ class TypeClassifier:
     def _likeliest(self, points: np.ndarray, own: np.ndarray) -> np.ndarray:
         """The number of each point's type, or -1, once it is taken out of its ``own`` (or -1).
 
-        In coordinates that turn the scatter into the identity, taking a point out subtracts one outer
-        product from it, and the Sherman-Morrison formula gives the distances under what is left.
+        In coordinates that turn the scatter into the identity, taking a point out subtracts one
+        outer product from it, and the Sherman-Morrison formula gives the distances under what is
+        left.
         """
         factor = np.linalg.cholesky(np.array(self.scatter) + _RIDGE * np.eye(len(FEATURES)))
-        points, centres = (np.linalg.solve(factor, np.transpose(x)).T for x in (points, self.centres))
+        points, centres = (
+            np.linalg.solve(factor, np.transpose(x)).T for x in (points, self.centres)
+        )
         sizes = np.array(list(self.counts.values()))
         is_own = own[:, None] == np.arange(len(sizes))
         left = sizes - is_own
@@ -144,9 +147,7 @@ class TypeClassifier:
 
     @classmethod
     def load(cls, folder: Location) -> TypeClassifier:
-        if saved := (folder / "classifier.json").read_json():
-            return cls(**saved)
-        raise FileNotFoundError(f"no model is saved in {folder}")
+        return cls(**(folder / "classifier.json").require_json())
 
     def _add_vector(self, stations: DataFrame) -> DataFrame:
         scaled = (

@@ -68,11 +68,15 @@ class Lookup:
         words = min(self.size // 128 + 1, FILTER_WORDS)
         hashed = f"xxhash64({', '.join(self.keys)})"
         word = F.expr(f"pmod({hashed}, {words})")
-        bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {n}) & 63))" for n in (40, 46, 52))
+        bits = " | ".join(
+            f"shiftleft(1L, int(shiftright({hashed}, {n}) & 63))" for n in (40, 46, 52)
+        )
         marks = self.table.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) as _marks"))
         tested = rows.join(F.broadcast(checkpoint(marks)), word == F.col("_word"), "left")
         passes = F.expr(f"(({bits}) & ~_marks) <=> 0")
-        candidates, others = (tested.where(test).drop("_word", "_marks") for test in (passes, ~passes))
+        candidates, others = (
+            tested.where(test).drop("_word", "_marks") for test in (passes, ~passes)
+        )
         return checkpoint(candidates), others
 
     def _join(

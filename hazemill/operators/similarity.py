@@ -118,7 +118,9 @@ def _search(
 
     exact = checkpoint(search(is_probe, 1.0))
     homes = homed.selectExpr("id as other", "cell as other_cell")
-    wanted = checkpoint(exact.drop("distance").join(homes, "other").join(seekers.where(is_probe), "id"))
+    wanted = checkpoint(
+        exact.drop("distance").join(homes, "other").join(seekers.where(is_probe), "id")
+    )
     while thoroughness < 1:
         is_found = F.array_contains(reached(thoroughness), F.col("other_cell")).cast("int")
         (found,) = wanted.select(is_found.alias("found")).selectExpr("nvl(avg(found), 1)").first()

@@ -92,7 +92,10 @@ def fill(tallies: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     means["pm25"] = f"least(greatest({means['pm25']}, {lowest}), {highest})"
     fills = tallies.selectExpr(
         "*",
-        *(f"if({eligible} and {m}_count < readings, {means[m]}, null) as {m}_fill" for m in measures),
+        *(
+            f"if({eligible} and {m}_count < readings, {means[m]}, null) as {m}_fill"
+            for m in measures
+        ),
     )
     changes = {
         "pm25_min": "least(pm25_min, pm25_fill)",

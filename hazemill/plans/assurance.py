@@ -67,7 +67,9 @@ def publish_assured_record(
 
 def _for_each(rows: DataFrame, **columns: str) -> DataFrame:
     """Add ``<measure>_<name>`` for each key pollutant, from SQL in which ``{m}`` stands for it."""
-    named = ((f"{m}_{name}", sql.format(m=m)) for m in KEY_POLLUTANTS for name, sql in columns.items())
+    named = (
+        (f"{m}_{name}", sql.format(m=m)) for m in KEY_POLLUTANTS for name, sql in columns.items()
+    )
     return rows.selectExpr("*", *(f"{sql} as {name}" for name, sql in named))
 
 
@@ -81,7 +83,9 @@ def _hours(
     figures = []
     for m, test in plausible.items():
         mean, low, high = (f"{how}({m}) filter (where {test})" for how in ("avg", "min", "max"))
-        figures += [f"{mean} as {m}_mean", f"if({low} = {high}, nullif({low}, 0), null) as {m}_level"]
+        figures += [
+            f"{mean} as {m}_mean", f"if({low} = {high}, nullif({low}, 0), null) as {m}_level"
+        ]
     keys = ["station_id", "hour_number"]
     measured = rows.withColumn("hour_number", clock.hour_number()).groupBy(*keys)
     each_hour = "explode(sequence(unix_date(date) * 24, unix_date(date) * 24 + 23)) as hour_number"
@@ -91,11 +95,10 @@ def _hours(
 
 def _withhold_stuck(hours: DataFrame) -> DataFrame:
     """Part each hour's mean into ``_stuck`` and ``_measured``, of which one is null."""
-    back, ahead = (
-        f"over ({_IN_ORDER} rows between {frame})"
-        for frame in (f"{STUCK_HOURS - 1} preceding and current row", f"current row and {STUCK_HOURS - 1} following")
-    )
-    ends_run = f"count({{m}}_level) {back} = {STUCK_HOURS} and min({{m}}_level) {back} = max({{m}}_level) {back}"
+    back = f"over ({_IN_ORDER} rows between {STUCK_HOURS - 1} preceding and current row)"
+    ahead = f"over ({_IN_ORDER} rows between current row and {STUCK_HOURS - 1} following)"
+    known, low, high = (f"{how}({{m}}_level) {back}" for how in ("count", "min", "max"))
+    ends_run = f"{known} = {STUCK_HOURS} and {low} = {high}"
     marked = _for_each(_for_each(hours, ends_run=ends_run), in_run=f"max({{m}}_ends_run) {ahead}")
     return _for_each(
         marked, stuck="if({m}_in_run, {m}_level, null)", measured="if({m}_in_run, null, {m}_mean)"
@@ -114,7 +117,9 @@ def _fill(hours: DataFrame) -> DataFrame:
     )
     span = "({m}_next.hour_number - {m}_last.hour_number)"
     rise = "({m}_next.value - {m}_last.value) * (hour_number - {m}_last.hour_number)"
-    bridged = _for_each(around, line=f"if({span} <= {BRIDGE_HOURS}, {{m}}_last.value + {rise} / {span}, null)")
+    bridged = _for_each(
+        around, line=f"if({span} <= {BRIDGE_HOURS}, {{m}}_last.value + {rise} / {span}, null)"
+    )
     flag = """case when {m}_measured is not null then 'measured'
                    when {m}_line is not null then 'interpolated'
                    when {m}_usual is not null then 'station_mean' else 'missing' end"""

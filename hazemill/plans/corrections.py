@@ -76,7 +76,9 @@ class CorrectedReadings:
         corrected = partition_names(days_of(add_date(corrections))).difference(changed)
         readings = self.table.read(corrected)
         if changed:
-            readings = readings.unionByName(self._raw.read(changed).to(readings.schema.toNullable()))
+            readings = readings.unionByName(
+                self._raw.read(changed).to(readings.schema.toNullable())
+            )
         return corrected.union(changed), readings
 
     def read(self) -> DataFrame:

@@ -1,8 +1,8 @@
 """The end-to-end jobs, from what has arrived to published analytics.
 
 The ``source`` of a full refresh is a folder of extracts, or readings that are first written as one.
-All three rebuild the enriched table: a new reading moves its station's mean, and with it every value
-that was ever filled for that station.
+All three rebuild the enriched table: a new reading moves its station's mean, and with it every
+value that was ever filled for that station.
 """
 
 import dataclasses
@@ -73,7 +73,8 @@ def run_scheduled(
         return dataclasses.asdict(report) | {"column_names": ",".join(report.columns)}
 
     def transform_stage() -> dict:
-        return transform.transform_scheduled(table.read(), warehouse, strict).summary.first().asDict()
+        result = transform.transform_scheduled(table.read(), warehouse, strict)
+        return result.summary.first().asDict()
 
     def validate_stage() -> dict:
         found = validate.validate_layers(warehouse, strict=True)
@@ -127,7 +128,9 @@ def run_incremental(
 
 def _log_run(warehouse: Warehouse, figures: dict) -> None:
     table = run_log(warehouse)
-    values = (F.lit(figures.get(name)).cast(kind).alias(name) for name, kind in _LOG_COLUMNS.items())
+    values = (
+        F.lit(figures.get(name)).cast(kind).alias(name) for name, kind in _LOG_COLUMNS.items()
+    )
     entries = table.with_stored(warehouse.spark.range(1).select(*values))
     table.rewrite(entries.coalesce(1), batch=figures["run_number"])
 

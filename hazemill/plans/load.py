@@ -66,7 +66,9 @@ def load_declared(folder: str, warehouse: Warehouse, strict: bool = False) -> Lo
     raise :class:`DataError`. That, like a folder without files, happens before any writing.
     """
     with _parsed_extracts(warehouse, folder, strict) as parsed:
-        return _store(warehouse, parsed, extracts.accepted(parsed), lambda: _all_columns(parsed, ()))
+        return _store(
+            warehouse, parsed, extracts.accepted(parsed), lambda: _all_columns(parsed, ())
+        )
 
 
 def load_inferred(

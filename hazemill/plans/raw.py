@@ -1,7 +1,8 @@
 """The one raw table, which every loader fills and the transform reads.
 
-A full load stores it as it comes, without a shuffle. The first loader that adds to it or merges into
-it partitions it by day, once, so that from then on each change costs only the days that it touches.
+A full load stores it as it comes, without a shuffle. The first loader that adds to it or merges
+into it partitions it by day, once, so that from then on each change costs only the days that it
+touches.
 """
 
 from pyspark.sql import DataFrame
@@ -31,7 +32,9 @@ def raw_table_by_day(warehouse: Warehouse, history: DataFrame | None = None) ->
     table = warehouse.table(_NAME, DAY_COLUMN)
     if table.stored_key() is None:
         if table.exists():
-            rows = table.read().withColumns({f.name: F.col(f.name).cast(f.dataType) for f in READINGS})
+            rows = table.read().withColumns(
+                {f.name: F.col(f.name).cast(f.dataType) for f in READINGS}
+            )
         else:
             rows = no_rows(warehouse.spark, READINGS) if history is None else as_declared(history)
         origin = {name: F.lit(None).cast(kind) for name, kind in _ORIGIN.items()}
@@ -54,5 +57,6 @@ def append_messages(warehouse: Warehouse, messages: DataFrame) -> None:
     """Add live messages to the raw table. Those that any earlier run has added are ignored."""
     table, writer = raw_table_by_day(warehouse), "feed"
     batch = table.last_batch(writer) + 1
-    fresh, _ = MessageLedger(warehouse, f"{_NAME}_messages", READINGS.toDDL()).admit(messages, batch)
+    ledger = MessageLedger(warehouse, f"{_NAME}_messages", READINGS.toDDL())
+    fresh, _ = ledger.admit(messages, batch)
     append_readings(table, fresh, batch, writer)

@@ -46,7 +46,8 @@ class TransformResult:
 def enriched_table(warehouse: Warehouse, rules: Rules = STANDARD) -> Table:
     """One scored row for each raw row, under the rules of the latest transform.
 
-    It is written by day if the ``rules`` derive a date, so that a query for one day reads only that.
+    It is written by day if the ``rules`` derive a date, so that a query for one day reads only
+    that.
     """
     return warehouse.table(export.ENRICHED, DAY_COLUMN if DAY_COLUMN in rules.derived else None)
 

@@ -33,13 +33,14 @@ def landing_name(file_name: str) -> str:
 
 
 def with_delivered_names(rows: DataFrame, folder: str) -> DataFrame:
-    """Turn each ``file_name`` in a landing folder back into the name that it was delivered under."""
+    """Turn each ``file_name`` in a landing folder back into the name it was delivered under."""
     names = Location(rows.sparkSession, f"{folder}/{_NAMES}")
     if not names.exists():
         return rows
     mapping = rows.sparkSession.read.json(names.uri, "file_name string, delivered_as string")
     named = Lookup(mapping, ["file_name"]).attach(rows)
-    return named.withColumn("file_name", F.coalesce("delivered_as", "file_name")).drop("delivered_as")
+    delivered = F.coalesce("delivered_as", "file_name")
+    return named.withColumn("file_name", delivered).drop("delivered_as")
 
 
 def unpack_deliveries(deliveries: DataFrame, folder: str) -> int:

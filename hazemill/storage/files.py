@@ -68,6 +68,12 @@ class Location:
                 return self._parse(self._draft())
         return {}
 
+    def require_json(self) -> dict:
+        """Like :meth:`read_json`, but raises ``FileNotFoundError`` if nothing was written."""
+        if content := self.read_json():
+            return content
+        raise FileNotFoundError(f"nothing is saved at {self}")
+
     def write_json(self, content: dict) -> None:
         """Write a small JSON file so that readers see its old content or its new, never a part."""
         if not self.exists() and self.read_json():

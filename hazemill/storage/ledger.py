@@ -48,8 +48,8 @@ class MessageLedger:
     ) -> tuple[DataFrame, list]:
         """Store and return the messages that no earlier batch had. They need a ``received_at``.
 
-        A batch that comes again replaces itself. Also returned are the new messages' distinct values
-        of ``touching``, such as their dates, which the calendar must bound.
+        A batch that comes again replaces itself. Also returned are the new messages' distinct
+        values of ``touching``, such as their dates, which the calendar must bound.
         """
         minute = F.floor(clock.second_number("received_at") / 60)
         arrived = messages.select(*self.columns, minute.alias("minute"))
@@ -61,7 +61,9 @@ class MessageLedger:
             fresh = fresh.join(seen.select("message_id"), "message_id", "left_anti")
         stored, touched = Observation(), F.lit(0) if touching is None else touching
         observed = fresh.observe(
-            stored, F.collect_set("minute").alias("minutes"), F.collect_set(touched).alias("touched")
+            stored,
+            F.collect_set("minute").alias("minutes"),
+            F.collect_set(touched).alias("touched"),
         )
         observed.drop("minute").write.parquet(self._folder_of(batch), mode="overwrite")
         for day, mask in _by_day(stored.get["minutes"]).items():

@@ -173,7 +173,7 @@ class Table:
         self._commit(journal, replaced | written.keys(), batch)
 
     def append(self, rows: DataFrame, batch: int | None = None, writer: str = "") -> None:
-        """Add rows, matching columns by name. A writer's ``batch`` that is already in is ignored."""
+        """Add rows, matching columns by name. A writer's ``batch`` is taken only once."""
         journal = self._journal()
         if batch is not None and batch <= journal.batches.get(writer, -1):
             return
@@ -215,7 +215,11 @@ class Table:
         return {partition: free.get(partition, 0) for partition in seen.get["names"]}
 
     def _commit(
-        self, journal: _Journal, changed: Collection[str], batch: int | None = None, writer: str = ""
+        self,
+        journal: _Journal,
+        changed: Collection[str],
+        batch: int | None = None,
+        writer: str = "",
     ) -> None:
         journal.version += 1
         journal.changed |= dict.fromkeys(changed, journal.version)

@@ -55,7 +55,8 @@ class Warehouse:
         if not self.database:
             rows.createOrReplaceTempView(table.name)
             return table.name
-        columns, files = ", ".join(map(quoted_name, rows.columns)), self._register(table, rows.schema)
+        files = self._register(table, rows.schema)
+        columns = ", ".join(map(quoted_name, rows.columns))
         return self.publish_view(table.name, f"select {columns} from {files}")
 
     def _register(self, table: Table, schema: StructType) -> str:

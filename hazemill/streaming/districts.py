@@ -69,7 +69,9 @@ class RollingLevels(DistrictJob):
 
 def _add_up(levels: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("readings", "total"))
-    return levels.groupBy("district_id", "hour_number").agg(*sums, F.max("max_pm25").alias("max_pm25"))
+    return levels.groupBy("district_id", "hour_number").agg(
+        *sums, F.max("max_pm25").alias("max_pm25")
+    )
 
 
 class Advisories(DistrictJob):

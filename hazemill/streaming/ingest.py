@@ -37,7 +37,9 @@ class ExtractIngest(StreamJob):
         if batch < table.last_batch(self.name):
             raise TableNotReady(f"{table.name} is ahead of its stream; was the checkpoint lost?")
         with extracts.held(extracts.parse_batch(rows, self._landing)) as parsed:
-            lines = extracts.accepted(parsed, "file_name").withColumnRenamed("file_name", "source_file")
+            lines = extracts.accepted(parsed, "file_name").withColumnRenamed(
+                "file_name", "source_file"
+            )
             rejects = extracts.rejected(parsed).withColumn(DAY_COLUMN, F.current_date())
             together(
                 rows.sparkSession,
@@ -93,7 +95,9 @@ class LiveEnrichment(StreamJob):
         )
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return parse_times(rows.select("message_id", "received_at", "station_id", "timestamp", "pm25"))
+        return parse_times(
+            rows.select("message_id", "received_at", "station_id", "timestamp", "pm25")
+        )
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
         filled = self._means.attach(rows).withColumns(

@@ -46,7 +46,9 @@ class HourlyStats(TableJob):
                           when received_at - time > interval {self.grace_hours} hours then 'late'
                      end"""
         parsed = rows.withColumn("time", clock.real_time())
-        return parsed.withColumns({"reason": F.expr(reason), "hour_number": clock.hour_number("time")})
+        return parsed.withColumns(
+            {"reason": F.expr(reason), "hour_number": clock.hour_number("time")}
+        )
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         (fresh, hours), _ = together(

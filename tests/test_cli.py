@@ -48,7 +48,9 @@ def test_a_forecast_comes_from_saved_models(spark, awkward_dir, tmp_path):
     assert main(["forecast", "--day", "2025-11-19", *folders]) == 0
     stations = spark.read.parquet(f"{tmp_path}/tables/day_warning").count()
     assert spark.read.parquet(f"{tmp_path}/tables/hourly_forecast").count() == 24 * stations > 0
-    for command, table in ("estimate-gaps", "gap_estimates"), ("classify-stations", "predicted_types"):
+    for command, table in ("estimate-gaps", "gap_estimates"), (
+        "classify-stations", "predicted_types"
+    ):
         assert main([command, *folders]) == 0
         rows = spark.read.parquet(f"{tmp_path}/tables/{table}").drop("stored_in")
         assert rows.count() == rows.dropna(subset=rows.columns[-1]).count() > 0

@@ -121,4 +121,6 @@ def test_arrivals_of_all_kinds_in_any_order_with_stops_give_the_same_analytics(
             elt.run_incremental(warehouse, messages=late)
     enriched = elt.run_incremental(warehouse, network.readings, early.union(late))
     assert_same_rows(enriched.toArrow(), run_sql(statement("elt_incremental"), awkward_dir))
-    assert sum(row.measurements for row in spark.table("hourly_patterns").collect()) == enriched.count()
+    assert sum(
+        row.measurements for row in spark.table("hourly_patterns").collect()
+    ) == enriched.count()

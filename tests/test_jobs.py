@@ -59,7 +59,9 @@ def test_a_load_sets_rejects_aside_and_replaces_the_table(
     load.load_declared(str(landing), warehouse)
     add_bad_files(landing)
     columns = tuple(sorted([*READING_COLUMNS, "volts"]))
-    assert load.load_declared(str(landing), warehouse) == load.LoadReport(3, 1, 1, 0, 5, 2, 3, columns)
+    assert load.load_declared(str(landing), warehouse) == load.LoadReport(
+        3, 1, 1, 0, 5, 2, 3, columns
+    )
     assert {row[:3] for row in load.rejects_table(warehouse).read().collect()} == {
         ("bad lines.csv", "line", "a measure is not a finite number"),
         ("bad lines.csv", "line", "has 2 fields, not 11"),
@@ -102,7 +104,9 @@ def test_all_readers_agree_on_odd_names_marks_and_blank_files(
     folder = write(tmp_path, {"extract_files": files})
     profile = quality.extract_profile(spark, folder).select("file_name", "accepted", "row_count")
     assert sorted(profile.collect()) == [("blank.csv", False, 0), (name, True, 1)]
-    assert [row.source_file for row in incremental.extract_upsert(spark, folder).collect()] == [name]
+    assert [
+        row.source_file for row in incremental.extract_upsert(spark, folder).collect()
+    ] == [name]
     for query in (jobs.csv_scan, incremental.stream_extract_ingest):
         assert [row.file_name for row in query(spark, folder).collect()] == [name]
     parsed = extracts.read_extracts(spark, jobs._landed(spark, folder)[0])
@@ -171,7 +175,9 @@ def test_tables_and_views_can_be_published_to_the_catalog(spark, tmp_path, landi
     assert other.table("air.landed_readings").count() == 4
     assert other.table("air.station_summary").count() == 3
     transform.store_enriched(frame(spark, [reading(), reading(timestamp=None)]), warehouse)
-    assert {row.date for row in spark.table("air.daily_stats").collect()} == {dt.date(2025, 11, 1), None}
+    assert {
+        row.date for row in spark.table("air.daily_stats").collect()
+    } == {dt.date(2025, 11, 1), None}
     transform.transform_scheduled(raw_table(warehouse).read(), warehouse)
     assert not other.catalog.tableExists("air.station_summary")
 

@@ -307,28 +307,33 @@ def test_each_station_is_classified_as_by_a_fit_without_it(spark, types, max_lab
     labels = np.arange(1200) % types
     points = chance.normal(size=(types, width))[labels] + chance.normal(size=(1200, width))
     rows = pd.DataFrame(points, columns=station_types.FEATURES)
-    stations = spark.createDataFrame(rows.assign(station_id=rows.index, listed_type=labels.astype(str)))
+    stations = spark.createDataFrame(
+        rows.assign(station_id=rows.index, listed_type=labels.astype(str))
+    )
     model = station_types.TypeClassifier.fit(stations, max_labelled)
     found = model.predict(stations).selectExpr("*", "xxhash64(station_id) as draw").toPandas()
-    fitted, scaled = (found.draw <= model.last_draw).to_numpy(), (points - model.means) / model.spreads
+    fitted, scaled = (
+        found.draw <= model.last_draw
+    ).to_numpy(), (points - model.means) / model.spreads
     assert fitted.sum() == min(1200, max_labelled) and found.predicted_type.notna().all()
     for station in [*range(0, 1200, 20), *np.flatnonzero(fitted)[:40]]:
         others = pd.DataFrame(scaled, index=labels)[fitted & (rows.index != station)]
         groups = others.groupby(level=0)
         spread = (others - groups.transform("mean")).to_numpy()
         offsets = groups.mean() - scaled[station]
-        squares = (offsets @ np.linalg.inv(spread.T @ spread + 0.5 * np.eye(width)) * offsets).sum(axis=1)
+        squares = (
+            offsets @ np.linalg.inv(spread.T @ spread + 0.5 * np.eye(width)) * offsets
+        ).sum(axis=1)
         costs = len(others) * squares - 2 * np.log(groups.size())
         assert found.predicted_type[station] == str(costs.idxmin())
 
 
-def test_a_fit_that_does_not_settle_raises(spark, sample_dir, monkeypatch):
+def test_a_fit_that_does_not_settle_says_so(spark, sample_dir, monkeypatch):
     monkeypatch.setattr("hazemill.models.linear._MAX_PASSES", 1)
     monkeypatch.setattr(sources, "MAX_PASSES", 1)
     with pytest.raises(NotConverged):
         LinearModel.fit(spark.range(9), "id > 3", ["id"], logistic=True)
-    with pytest.raises(NotConverged):
-        models.source_apportionment(spark, sample_dir)
+    assert not models.source_apportionment(spark, sample_dir).first().profiles_settled
     with pytest.raises(NotConverged):
         network_level._conjugate_gradients(lambda v: v + 9 * v[::-1] * [1, -1], np.copy, np.ones(2))
 
@@ -369,6 +374,7 @@ def test_apportionment_recovers_planted_shares(spark):
 
 def test_each_local_source_is_strongest_at_its_own_type_of_station(spark, sample_dir):
     found = models.source_apportionment(spark, sample_dir).toPandas()
+    assert found.profiles_settled.all()
     leaders = found.pivot_table("share_pct", "station_type", "source").idxmax()
     assert leaders[list(sources.FINGERPRINTS)].tolist() == ["traffic", "industrial", "residential"]
 
@@ -382,7 +388,8 @@ def test_each_local_source_is_strongest_at_its_own_type_of_station(spark, sample
     ],
 )
 def test_estimates_stay_finite_on_awkward_data(spark, awkward_dir, query):
-    figures = query(spark, awkward_dir).toPandas().select_dtypes(float)
+    rows = query(spark, awkward_dir).toPandas()
+    figures = (rows[rows.reason.isna()] if "reason" in rows else rows).select_dtypes(float)
     assert len(figures) and np.isfinite(figures).all(axis=None)
 
 

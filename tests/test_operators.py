@@ -219,5 +219,7 @@ def test_a_vector_search_that_starts_too_narrow_widens_itself(spark):
     shares = []
     for recall in (0, 0.95):
         found, distances = search(spark, vectors, thoroughness=0, recall=recall, probes=200)
-        shares.append((np.take_along_axis(distances, found, 1) <= np.sort(distances)[:, [4]]).mean())
+        shares.append(
+            (np.take_along_axis(distances, found, 1) <= np.sort(distances)[:, [4]]).mean()
+        )
     assert shares[0] < 0.7 and shares[1] >= 0.93

@@ -91,7 +91,9 @@ def test_a_failed_replacement_leaves_the_old_table(spark, warehouse, key):
     table = warehouse.table("numbers", key)
     table.replace(rows_of(spark, (DAYS[0], 1)))
     with pytest.raises(Exception, match="made to fail"):
-        table.replace(rows_of(spark, (DAYS[0], 8)).where("assert_true(n < 0, 'made to fail') is null"))
+        table.replace(
+            rows_of(spark, (DAYS[0], 8)).where("assert_true(n < 0, 'made to fail') is null")
+        )
     with stopping(Location, "write_json"):
         table.replace(rows_of(spark, (DAYS[0], 9)))
     assert numbers(table.read()) == [1]
@@ -107,7 +109,9 @@ def test_a_half_created_table_cannot_be_read_or_taken_for_new(spark, warehouse):
         table.create_if_absent(rows_of(spark).schema)
 
 
-def test_appends_count_once_for_each_writer_and_closed_days_are_compacted(spark, table, monkeypatch):
+def test_appends_count_once_for_each_writer_and_closed_days_are_compacted(
+    spark, table, monkeypatch
+):
     monkeypatch.setattr("hazemill.storage.tables._MAX_SLOTS", 2)
     for writer, batch, n in ("a", 0, 5), ("a", 0, 5), ("b", 0, 6):
         table.append(rows_of(spark, (DAYS[0], n)), batch, writer)

@@ -141,7 +141,9 @@ def test_each_extract_is_ingested_once(warehouse, landing):
     ]
 
 
-def test_a_batch_meets_only_the_few_batches_that_could_hold_its_copies(spark, warehouse, monkeypatch):
+def test_a_batch_meets_only_the_few_batches_that_could_hold_its_copies(
+    spark, warehouse, monkeypatch
+):
     ledger, compared = MessageLedger(warehouse, "ledger", "pm25 double"), []
     read = ledger.read
     monkeypatch.setattr(ledger, "read", lambda batches: compared.extend(batches) or read(batches))

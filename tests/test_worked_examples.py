@@ -38,12 +38,16 @@ def test_nowcast_halves_the_weight_with_each_hour_when_the_air_changes_fast(run)
     rows = [reading("A", hour, pm25) for hour, pm25 in [(0, 8.0), (1, 10.0), (3, 40.0), (7, 5.0)]]
     found = [row[2:] for row in run(analysis.nowcast_pm25, raw_readings=rows)]
     steady, rising = (10 + 0.8 * 8) / 1.8, (40 + 10 / 4 + 8 / 8) / (1 + 1 / 4 + 1 / 8)
-    assert found == [(1, None), (0.8, pytest.approx(steady)), (0.5, pytest.approx(rising)), (0.5, None)]
+    assert found == [
+        (1, None), (0.8, pytest.approx(steady)), (0.5, pytest.approx(rising)), (0.5, None)
+    ]
 
 
 def test_a_day_with_too_few_hours_breaks_a_streak_of_exceedances(run):
     days = [(18, 30.0), (24, 26.0), (17, 90.0), (18, 40.0), (24, 25.0)]
-    rows = [reading("A", 24 * d + h, pm25) for d, (hours, pm25) in enumerate(days) for h in range(hours)]
+    rows = [
+        reading("A", 24 * d + h, pm25) for d, (hours, pm25) in enumerate(days) for h in range(hours)
+    ]
     found = run(analysis.limit_exceedances, raw_readings=rows, measure_specs=[PM25_SPEC])
     assert found == [("A", "pm25", 4, 3, 40, 2)]
 
@@ -52,14 +56,19 @@ def test_the_map_weighs_stations_by_inverse_squared_distance(run):
     places = {"A": 0.01, "B": -0.02}
     stations = [{"station_id": s, "latitude": 0.0, "longitude": x} for s, x in places.items()]
     rows = [reading("A", 0, 10.0), reading("B", 0, 60.0)]
-    grid = {row[1:3]: row[3:] for row in run(analysis.pm25_map_grid, raw_readings=rows, stations=stations)}
+    grid = {
+        row[1:3]: row[3:]
+        for row in run(analysis.pm25_map_grid, raw_readings=rows, stations=stations)
+    }
     assert grid[0, 0] == (2, pytest.approx((4 * 10 + 60) / 5))
     assert grid[0, -2] == (1, pytest.approx(60)) and (0, 2) not in grid
 
 
 def test_feed_latency_counts_a_copy_once(run):
     delays = [(1, 0.5), (1, 0.5), (2, 3), (3, -0.5)]
-    [row] = run(quality.feed_latency, live_readings=[message(n, delay=hours) for n, hours in delays])
+    [row] = run(
+        quality.feed_latency, live_readings=[message(n, delay=hours) for n, hours in delays]
+    )
     assert (row.messages, row.copies, row.late, row.early) == (3, 1, 1, 1)
 
 
@@ -70,7 +79,9 @@ def test_the_fill_error_leaves_each_value_out_of_its_own_mean(run):
 
 
 def test_a_misdated_extract_is_reported_without_stretching_the_period(run):
-    files = [delivery("late", 31, ""), delivery("old", 0, "") | {"extract_date": dt.date(1970, 1, 1)}]
+    files = [
+        delivery("late", 31, ""), delivery("old", 0, "") | {"extract_date": dt.date(1970, 1, 1)}
+    ]
     tables = {"extract_files": files, "stations": [{"station_id": "A", "district_id": 1}]}
     found = run(quality.delivery_timeliness, Period(START.date(), 2), **tables)
     assert [row.status for row in found] == ["late", "late", "missing"]
@@ -79,7 +90,10 @@ def test_a_misdated_extract_is_reported_without_stretching_the_period(run):
 
 def test_the_feed_is_compared_with_the_newest_extract(run):
     newest = [line("A", 1, "10"), line("A", 2, "10"), line("A", 3, "NA"), line("A", 4, "10")]
-    files = [delivery("z", 30, f"{HEADER}\n{line('A', 0)}"), delivery("a", 31, "\n".join([HEADER, *newest]))]
+    files = [
+        delivery("z", 30, f"{HEADER}\n{line('A', 0)}"),
+        delivery("a", 31, "\n".join([HEADER, *newest])),
+    ]
     fed = enumerate([(0, 10.0), (1, 10.0), (2, 10.0), (2, 20.0), (3, 7.0)])
     messages = [message(number, "A", hour, pm25) for number, (hour, pm25) in fed]
     found = run(quality.feed_extract_reconciliation, live_readings=messages, extract_files=files)
@@ -87,7 +101,9 @@ def test_the_feed_is_compared_with_the_newest_extract(run):
 
 
 def test_the_assured_record_withholds_bridges_and_flags(spark, tmp_path, warehouse):
-    values = [(0, 1.0), (0, 1.0), (0, 3.0), (0, -999.0), *((h, 50.0) for h in range(1, 7)), (7, 16.0)]
+    values = [
+        (0, 1.0), (0, 1.0), (0, 3.0), (0, -999.0), *((h, 50.0) for h in range(1, 7)), (7, 16.0)
+    ]
     tables = {
         "raw_readings": [reading("A", hour, pm25) for hour, pm25 in [*values, (15, 0.0)]],
         "stations": [{"station_id": "A"}],
@@ -108,7 +124,9 @@ def test_the_assured_record_withholds_bridges_and_flags(spark, tmp_path, warehou
 
 
 def test_a_type_without_a_profile_fails_a_strict_lookup(spark, awkward_dir):
-    rows, profiles = frame(spark, [reading(station_type="harbour")]), Network(spark, awkward_dir).type_profiles
+    rows, profiles = frame(
+        spark, [reading(station_type="harbour")]
+    ), Network(spark, awkward_dir).type_profiles
     assert attach_profiles(rows, profiles).first().base_pm25 is None
     with pytest.raises(SparkRuntimeException, match="no profile for station type harbour"):
         attach_profiles(rows, profiles, strict=True).collect()
