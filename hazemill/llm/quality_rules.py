@@ -28,11 +28,10 @@ BASE_RULE = f"n_words < {MIN_WORDS} or 100 * n_repeat_words > 50 * n_words"
 # Thresholds are sought between bins about 4% wide, so a histogram's size is fixed by the range of
 # a double, not by the number of rows.
 _BIN = "signum(value) * ceil(24 * log1p(1e4 * abs(value)))"
-# In growing a rule, losing a good document weighs as much as keeping this many bad ones, and one
-# that is within this many bins of being lost counts as lost. Both favour thresholds with room to
-# spare.
+# In growing a rule, losing a good document weighs as much as keeping this many bad ones.
 _GOOD_WEIGHT = 10
-_MARGIN_BINS = 4
+# A row nearly meets a condition if it is within this many bins of one that does: a factor of two.
+_MARGIN_BINS = 16
 
 
 class Condition(NamedTuple):
@@ -80,8 +79,9 @@ class DecisionList:
 
 
 class _Split(NamedTuple):
-    """A candidate condition. Of two with equal gain, the one in the wider gap is the better."""
+    """A candidate condition. Its ``safe_gain`` counts the good rows that nearly meet it as lost."""
 
+    safe_gain: float
     gain: float
     gap: float
     condition: Condition
@@ -96,28 +96,38 @@ def _round_between(low: float, high: float) -> float:
 
 
 def _splits(bins: list[Row]) -> Iterator[_Split]:
-    """Both conditions at each gap of one feature's histogram, with their FOIL gain."""
+    """The conditions at the gaps of one feature's histogram that have a FOIL gain."""
+    all_bad, all_good = sum(b.bad for b in bins), sum(b.good for b in bins)
 
-    def precision(bad: int, good: int) -> float:
-        return bad / (bad + _GOOD_WEIGHT * good)
+    def gain(bad: int, good: int) -> float:
+        if not bad:
+            return 0.0
+        before, after = (1 + _GOOD_WEIGHT * odds for odds in (all_good / all_bad, good / bad))
+        return max(bad * math.log(before / after), 0.0)
 
-    prior = precision(sum(b.bad for b in bins), sum(b.good for b in bins))
     bins = sorted((b for b in bins if b.bin is not None), key=lambda b: b.bin)
     places = [b.bin for b in bins]
-    bad_before = [0, *accumulate(b.bad for b in bins)]
-    good_before = [0, *accumulate(b.good for b in bins)]
+    bads, goods = ([0, *accumulate(b[kind] for b in bins)] for kind in ("bad", "good"))
     for cut, (lower, upper) in enumerate(pairwise(bins), 1):
-        threshold = _round_between(lower.most, upper.least)
-        good_below = good_before[bisect_right(places, lower.bin + _MARGIN_BINS)]
-        good_above = good_before[-1] - good_before[bisect_left(places, upper.bin - _MARGIN_BINS)]
-        passed = good_before[cut]
-        below = "<=", bad_before[cut], good_below, passed == 0
-        above = ">", bad_before[-1] - bad_before[cut], good_above, passed == good_before[-1]
-        for comparison, bad, good, is_pure in (below, above):
-            if bad and precision(bad, good) > prior:
-                gain = bad * math.log(precision(bad, good) / prior)
+        nearly_below = goods[bisect_right(places, lower.bin + _MARGIN_BINS)]
+        nearly_above = goods[-1] - goods[bisect_left(places, upper.bin - _MARGIN_BINS)]
+        below = "<=", bads[cut], goods[cut], nearly_below
+        above = ">", bads[-1] - bads[cut], goods[-1] - goods[cut], nearly_above
+        threshold, gap = _round_between(lower.most, upper.least), upper.bin - lower.bin
+        for comparison, bad, good, nearly in (below, above):
+            if gain(bad, good):
                 condition = Condition(lower.feature, comparison, threshold)
-                yield _Split(gain, upper.bin - lower.bin, condition, is_pure)
+                yield _Split(gain(bad, nearly), gain(bad, good), gap, condition, good == 0)
+
+
+def _best_split(histogram: list[Row]) -> _Split | None:
+    """Each feature offers its threshold of greatest gain, and the one with room to spare wins."""
+    by_feature = groupby(sorted(histogram, key=lambda b: b.feature), key=lambda b: b.feature)
+    offers = (
+        max(_splits(list(bins)), key=lambda split: (split.gain, split.gap), default=None)
+        for _, bins in by_feature
+    )
+    return max(filter(None, offers), default=None)
 
 
 def _grow(examples: DataFrame, features: Sequence[str], max_conditions: int) -> list[Condition]:
@@ -134,9 +144,7 @@ def _grow(examples: DataFrame, features: Sequence[str], max_conditions: int) ->
             )
             .collect()
         )
-        by_feature = groupby(sorted(histogram, key=lambda b: b.feature), key=lambda b: b.feature)
-        best = max((split for _, bins in by_feature for split in _splits(list(bins))), default=None)
-        if best:
+        if best := _best_split(histogram):
             conditions.append(best.condition)
         if not best or best.is_pure:
             break
