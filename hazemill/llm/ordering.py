@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazemill.storage.scratch import checkpoint_counting
+from hazemill.storage.scratch import checkpoint
 
 # Keys looked at for each range. The sizes of the ranges then vary by about a sixth.
 _KEYS_PER_RANGE = 32
@@ -64,7 +64,7 @@ def with_running_total(
     """
     key = F.struct(*(part.alias(f"part_{i}") for i, part in enumerate(order)))
     keyed = rows.withColumns({"key": key, "amount": amount.cast("long")})
-    amounts, total = checkpoint_counting(keyed.select("key", "amount"), F.col("amount"))
+    amounts = checkpoint(keyed.select("key", "amount"))
     ranges = Ranges.of(amounts)
     sums = dict(amounts.groupBy(ranges.number).agg(F.sum("amount")).collect())
     offsets = [0]
@@ -74,4 +74,4 @@ def with_running_total(
     so_far = Window.partitionBy("range").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
     spread = keyed.withColumn("range", ranges.number).repartitionById(ranges.partitions, "range")
     before = offset + F.sum("amount").over(so_far) - F.col("amount")
-    return spread.withColumn("before", before).drop("key", "amount", "range"), total
+    return spread.withColumn("before", before).drop("key", "amount", "range"), offsets[-1]
