@@ -6,8 +6,9 @@ there is a segment from which every chain of k consecutive segments differs in a
 chain become the keys by which fingerprints meet, and the rest is tested before the full Hamming
 distance. No link is missed.
 
-Equal fingerprints are merged first, a crowded key is cut into tiles of bounded size, and each task
-reports only a spanning forest of the links that it finds.
+Equal fingerprints are merged first, and each task reports only a spanning forest of the links that
+it finds. A crowded key is worked through in groups of bounded size, in which the fingerprints that
+are already known to belong together do not meet again.
 """
 
 import math
@@ -30,6 +31,7 @@ from hazemill.operators.joins import Lookup
 from hazemill.storage.scratch import checkpoint, checkpoint_counting
 
 _SEED = 42
+_KEY = ["probe", "shared"]
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 # Chains in the keys grow until unrelated fingerprints share a key with about this many others.
 _CHANCE_COMPANIONS = 256
@@ -144,41 +146,77 @@ def _unite(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
         np.minimum.at(parent, b, a)
 
 
+def _links(ring: Ring, tiled: DataFrame) -> DataFrame:
+    """Links that span all those between the fingerprints of one key and ``tile``."""
+    batches.bound_batches(tiled.sparkSession)
+    # A group is far more work than its bytes suggest, so Spark must not merge these partitions.
+    partitions = int(tiled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = (
+        tiled.repartition(partitions, *_KEY, "tile")
+        .groupBy(*_KEY, "tile", "start")
+        .agg(F.collect_list("fingerprint").alias("members"))
+        .where("size(members) > 1")
+    )
+    links = groups.select("start", "members").mapInArrow(ring.spanning_links, "a long, b long")
+    return checkpoint(links.distinct())
+
+
+def _tiles_for_strays(crowds: DataFrame, tile_rows: int) -> DataFrame:
+    """Tiles in which each fingerprint outside its key's largest ``component`` meets all the others.
+
+    Those strays are dealt into the first blocks, and the rest into further ones. A tile is two
+    blocks, of which at least one holds strays.
+    """
+    largest = (
+        crowds.groupBy(*_KEY, "component")
+        .count()
+        .groupBy(*_KEY)
+        .agg(
+            F.expr("max(struct(count, component)).component as main"),
+            F.expr(f"ceil(max(count) / {tile_rows}) as main_blocks"),
+            F.expr(f"ceil((sum(count) - max(count)) / {tile_rows}) as stray_blocks"),
+        )
+    )
+    own = """if(component = main, stray_blocks + pmod(xxhash64(fingerprint), main_blocks),
+                pmod(xxhash64(fingerprint), stray_blocks))"""
+    blocks_to_meet = "stray_blocks + if(component = main, 0, main_blocks)"
+    return (
+        Lookup(largest.where("stray_blocks > 0"), _KEY)
+        .attach(crowds, "inner")
+        .withColumn("own", F.expr(own))
+        .withColumn("other", F.expr(f"explode(array_remove(sequence(0, {blocks_to_meet} - 1), own))"))
+        .withColumn("tile", F.expr("greatest(own, other) * stray_blocks + least(own, other)"))
+    )
+
+
 def link_fingerprints(nodes: DataFrame, max_distance: int = 4, tile_rows: int = 512) -> DataFrame:
     """Add ``component`` to rows with a distinct ``fingerprint``; it is equal for linked ones.
 
-    The members of a crowded key are dealt into blocks of about ``tile_rows``, and every two blocks
-    meet in a group of their own. That bounds a task's memory and changes no result.
+    A key with more than twice ``tile_rows`` members is crowded, as by a large family of near
+    copies. Its members first meet only their neighbours in sorted order and as many others at
+    random, which takes linear time and connects most of them. Those left over then meet all
+    others, so the result is still exact.
     """
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be from 0 to 63")
     ring = Ring(max_distance)
-    nodes, count = checkpoint_counting(nodes)
+    nodes, count = checkpoint_counting(nodes.withColumn("node", F.col("fingerprint")))
     keys = ", ".join(
         f"struct({number} as probe, {start} as start, fingerprint & {mask}L as shared)"
         for number, (start, mask) in enumerate(ring.keys_for(count))
     )
-    keyed = nodes.selectExpr("fingerprint", f"inline(array({keys}))")
-    blocks = keyed.groupBy("probe", "shared").agg(F.ceil(F.count("*") / tile_rows).alias("blocks"))
-    tiled = (
-        Lookup(blocks.where("blocks > 2"), ["probe", "shared"])
-        .attach(keyed)
-        .withColumn("own", F.expr("pmod(xxhash64(fingerprint), blocks)"))
-        .withColumn("other", F.expr("explode_outer(array_remove(sequence(0, blocks - 1), own))"))
-        .withColumn("tile", F.expr("least(own, other) * blocks + greatest(own, other)"))
-    )
-    # A group is far more work than its bytes suggest, so Spark must not merge these partitions.
-    partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    groups = (
-        tiled.repartition(partitions, "probe", "shared", "tile")
-        .groupBy("probe", "shared", "tile", "start")
-        .agg(F.collect_list("fingerprint").alias("members"))
-        .where("size(members) > 1")
-    )
-    batches.bound_batches(nodes.sparkSession)
-    links = groups.select("start", "members").mapInArrow(ring.spanning_links, "a long, b long")
-    named = nodes.withColumn("node", F.col("fingerprint"))
-    return label_components(named, checkpoint(links.distinct())).drop("node")
+    keyed = nodes.selectExpr("fingerprint", f"inline(array({keys}))", "0L as tile")
+    crowded = Lookup(keyed.groupBy(*_KEY).count().where(F.col("count") > 2 * tile_rows), _KEY)
+    if crowded.is_empty():
+        return label_components(nodes, _links(ring, keyed)).drop("node")
+    crowds = checkpoint(crowded.attach(keyed, "inner").orderBy(*_KEY, "fingerprint"))
+    in_order = f"monotonically_increasing_id() div {tile_rows}"
+    at_random = f"-1 - pmod(xxhash64(fingerprint, probe), count div {tile_rows})"
+    twice = crowds.withColumn("tile", F.expr(f"explode(array({in_order}, {at_random}))"))
+    links = _links(ring, crowded.attach(keyed, "left_anti").unionByName(twice.drop("count")))
+    labelled = label_components(crowds.withColumn("node", F.col("fingerprint")), links)
+    further = _links(ring, _tiles_for_strays(labelled, tile_rows))
+    return label_components(nodes, links.union(further)).drop("node")
 
 
 def _with_leaders(rows: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:

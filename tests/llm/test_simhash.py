@@ -63,6 +63,16 @@ def test_links_equal_brute_force_on_chains_crowds_and_near_misses(spark, tile_ro
     assert found == slow_components(signed, 4)
 
 
+def test_a_dense_family_costs_work_in_proportion_to_its_size(spark, monkeypatch):
+    links, dealt = simhash._links, []
+    monkeypatch.setattr(simhash, "_links", lambda r, t: dealt.append(t.count()) or links(r, t))
+    nodes = spark.range(1 << 13).selectExpr("shiftleft(id, 20) as fingerprint")
+    linked = simhash.link_fingerprints(nodes, tile_rows=32)
+    assert linked.select("component").distinct().count() == 1
+    first_pass, strays = dealt
+    assert first_pass <= 2 * len(simhash.Ring(4).keys(2)) * nodes.count() and strays == 0
+
+
 @pytest.mark.parametrize("huge", [False, True])
 def test_groups_and_survivors_equal_brute_force(spark, request, huge):
     if huge:
