@@ -67,7 +67,8 @@ class LogBilinear:
         return network
 
     def copy(self) -> "LogBilinear":
-        return LogBilinear(self.frequencies, self.state.copy())
+        # An unpickled array has a dtype object of its own, with which ufunc.at is ten times slower.
+        return LogBilinear(self.frequencies, self.state.astype(np.float32))
 
     def _parts(self, table: np.ndarray) -> list[np.ndarray]:
         """The units' vectors as context and as target, and the two position matrices, stacked."""
