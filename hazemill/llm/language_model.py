@@ -47,15 +47,17 @@ class Settings:
     """The model's size and training.
 
     ``words`` tokens are units of their own, beside ``families`` units for the rest. A task trains
-    on about ``shard_tokens``; a corpus smaller than that is gone through up to ``max_passes``
-    times. The counts of at most ``head_tokens`` frequent tokens are sent to every task and those of
-    all others are joined, which changes no result.
+    on about ``shard_tokens``, or on more if there would be over ``max_shards`` tasks. A corpus
+    smaller than a shard is gone through up to ``max_passes`` times. The counts of at most
+    ``head_tokens`` frequent tokens are sent to every task and those of all others are joined, which
+    changes no result.
     """
 
     words: int = 1536
     families: int = 512
     dimensions: int = 16
     shard_tokens: int = 1_000_000
+    max_shards: int = 30_000
     max_passes: int = 4
     head_tokens: int = 1 << 17
 
@@ -193,20 +195,19 @@ def _train(encoded: DataFrame, lexicon: Lexicon, settings: Settings) -> LogBilin
     """Deal the training texts into shards by hash, and train on each exactly once."""
     network = LogBilinear.untrained(lexicon.unit_counts + 1, settings.dimensions)
     tokens = int(lexicon.unit_counts.sum())
-    shards = math.ceil(tokens / settings.shard_tokens)
+    shards = min(math.ceil(tokens / settings.shard_tokens), settings.max_shards)
+    passes = min(max(settings.shard_tokens // max(tokens, 1), 1), settings.max_passes)
     texts = encoded.where("trains").select("units", F.xxhash64("doc_id", "units").alias("draw"))
     done, width = 0, 1
     while done < shards:
         width = min(width, shards - done)
         shard = (F.pmod("draw", F.lit(shards)) - done).cast("int")
-        passes = min(max(settings.shard_tokens // tokens, 1), settings.max_passes)
+        learn = partial(_train_shard, start=network, passes=passes)
         trained = (
             texts.where(shard.between(0, width - 1))
             .repartitionById(width, shard)
             .sortWithinPartitions("draw")
-            .mapInArrow(
-                partial(_train_shard, start=network, passes=passes), "place long, value float"
-            )
+            .mapInArrow(learn, "place long, value float")
         )
         mean = trained.groupBy("place").agg(F.avg("value").alias("value")).toArrow()
         network.state.ravel()[mean["place"].to_numpy()] = mean["value"].to_numpy()
@@ -224,9 +225,10 @@ class LanguageModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Replace each row's ``text`` by its scores, as base-10 logarithms of probabilities.
 
-        ``score`` is the model's. ``base_score`` is that of counting alone: the sum of log10((c + 1)
-        / (N + V + 1)), with c a token's count among the N ``train_tokens``, of which V are
-        distinct. ``n_known`` of the ``n_tokens`` have c > 0. A null or empty text is just an end.
+        ``score`` is the model's. ``base_score`` is that of counting alone: the sum of
+        ``log10((c + 1) / (N + V + 1))``, with c a token's count among the N ``train_tokens``, of
+        which V are distinct. ``n_known`` of the ``n_tokens`` have c > 0. A null or empty text is
+        just an end.
         """
         return self._scores(_encoded(docs, self.lexicon, F.lit(False)))
 
@@ -251,7 +253,8 @@ class LanguageModel:
             logs = network.log_probabilities(windows, totals)
             return pa.array(np.add.reduceat(logs, windows.offsets[:-1], dtype=float) / math.log(10))
 
-        # Tokens outside the head are rare by construction, so no key of this join is hot.
+        # The corpus's hot tokens are in the head and never reach this join. Should new texts bring
+        # another, this is the kind of join whose large partitions adaptive execution splits.
         tails = (
             encoded.select("serial", F.explode("tail").alias("token"))
             .join(self.counts.where("trained > 0"), "token")
