@@ -73,7 +73,7 @@ def known_licences(spark: SparkSession) -> DataFrame:
     """The built-in catalogue: a ``licence``, its ``terms`` and one ``text`` in each row.
 
     The texts are its SPDX tag, the notices that name it, and its short text or standard header with
-    or without a title. Add rows of your own for other licences, or for the full text of a long one.
+    or without a title. For the full texts of long licences, add :func:`read_licences`.
     """
     entries = json.dumps([_entry(licence, *facts) for licence, facts in _LICENCES.items()])
     fields = "licence string, terms string, titles array<string>, body string"
@@ -87,3 +87,14 @@ def known_licences(spark: SparkSession) -> DataFrame:
         .withColumn("title", F.explode("titles"))
         .select("licence", "terms", F.explode(F.array_compact(texts)).alias("text"))
     )
+
+
+def read_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalogue of the full texts in a folder, such as the SPDX licence list's ``text/``.
+
+    Each file is named for its licence. Its ``terms`` are null unless that is a built-in one.
+    """
+    terms = F.create_map(*(F.lit(x) for name, facts in _LICENCES.items() for x in (name, facts[0])))
+    licence = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    texts = spark.read.text(folder, wholetext=True).select(licence, terms[licence], "value")
+    return texts.toDF("licence", "terms", "text")

@@ -184,7 +184,9 @@ def _tiles_for_strays(crowds: DataFrame, tile_rows: int) -> DataFrame:
         Lookup(largest.where("stray_blocks > 0"), _KEY)
         .attach(crowds, "inner")
         .withColumn("own", F.expr(own))
-        .withColumn("other", F.expr(f"explode(array_remove(sequence(0, {blocks_to_meet} - 1), own))"))
+        .withColumn(
+            "other", F.expr(f"explode(array_remove(sequence(0, {blocks_to_meet} - 1), own))")
+        )
         .withColumn("tile", F.expr("greatest(own, other) * stray_blocks + least(own, other)"))
     )
 

@@ -6,7 +6,7 @@ from importlib import resources
 import pytest
 from pyspark.sql import functions as F
 
-from hazemill.llm.licence_catalogue import known_licences
+from hazemill.llm.licence_catalogue import known_licences, read_licences
 from hazemill.llm.licences import canonical_digest, scan_licences
 from tests.llm import corpora
 
@@ -92,3 +92,13 @@ def test_a_catalogue_of_ones_own(spark):
         (row["licences"], row["terms"]) for row in corpora.by_id(scan_licences(docs, catalogue))
     ]
     assert found == [(["House"], "internal"), ([], None), ([], None)]
+
+
+def test_full_texts_can_be_added_from_a_folder(spark, tmp_path):
+    texts = {"MPL-2.0": corpora.prose(5, 3000), "House": corpora.prose(6)}
+    for name, text in texts.items():
+        (tmp_path / f"{name}.txt").write_text(text)
+    catalogue = known_licences(spark).union(read_licences(spark, str(tmp_path)))
+    docs = corpora.documents(spark, [textwrap.fill(text) for text in texts.values()])
+    report = scan_licences(docs, catalogue).orderBy("doc_id").drop("doc_id", "digest")
+    assert report.collect() == [(True, ["MPL-2.0"], "copyleft"), (True, ["House"], None)]
