@@ -195,17 +195,12 @@ def network_summary(readings: DataFrame) -> DataFrame:
     return _network_figures(tallies.filled_tallies(dated, ["station_id", "date"]))
 
 
-def standard_summaries(enriched: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The standard views by name, and the network summary, of the enriched table.
-
-    All but the hourly view follow from one stored tally of station-days, so it takes two scans.
-    """
+def station_day_summaries(enriched: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The daily and station views by name, and the network summary, from one scan of the table."""
     days = checkpoint(tallies.tally_scored(enriched, DAILY_STATS.keys, DAILY_STATS.measures))
+    stations = tallies.combine(days, STATION_SUMMARY.keys)
     views = {
         DAILY_STATS.name: DAILY_STATS.of_tallies(days),
-        HOURLY_PATTERNS.name: HOURLY_PATTERNS.of_enriched(enriched),
-        STATION_SUMMARY.name: STATION_SUMMARY.of_tallies(
-            tallies.combine(days, STATION_SUMMARY.keys)
-        ),
+        STATION_SUMMARY.name: STATION_SUMMARY.of_tallies(stations),
     }
     return views, _network_figures(days)

@@ -66,19 +66,14 @@ class CorrectedReadings:
 
     def _to_restate(self, corrections: DataFrame) -> tuple[set[str] | None, DataFrame]:
         """The days to write, or None for all, and their readings before this call's corrections."""
-        if not isinstance(self._raw, Table):
-            changed = [] if self.table.exists() else None
-        else:
-            changed = self._raw.changed_since(self.table.last_batch())
-        if changed is None:
-            whole = self._raw.read() if isinstance(self._raw, Table) else self._raw
-            return None, add_date(as_declared(whole))
+        is_stored = isinstance(self._raw, Table)
+        changed = self._raw.changed_since(self.table.last_batch()) if is_stored else []
+        if changed is None or not self.table.exists():
+            return None, add_date(as_declared(self._raw.read() if is_stored else self._raw))
         corrected = partition_names(days_of(add_date(corrections))).difference(changed)
         readings = self.table.read(corrected)
         if changed:
-            readings = readings.unionByName(
-                self._raw.read(changed).to(readings.schema.toNullable())
-            )
+            readings = readings.union(self._raw.read(changed).to(readings.schema.toNullable()))
         return corrected.union(changed), readings
 
     def read(self) -> DataFrame:

@@ -30,8 +30,10 @@ def export_datasets(warehouse: Warehouse, datasets: Mapping[str, DataFrame], *fo
 
     def export(name: str, rows: DataFrame) -> None:
         rows = checkpoint(rows) if len(formats) > 1 else rows
-        for file_format in formats:
-            exports.WRITERS[file_format](rows, warehouse.export_path(file_format, name))
+        writes = (
+            partial(exports.WRITERS[f], rows, warehouse.export_path(f, name)) for f in formats
+        )
+        together(warehouse.spark, *writes)
 
     together(warehouse.spark, *(partial(export, *dataset) for dataset in datasets.items()))
 

@@ -77,17 +77,19 @@ def transform_standard(
     spark, enriched = warehouse.spark, enriched_table(warehouse).read()
 
     def export_summaries() -> DataFrame:
-        views, summary = summaries.standard_summaries(enriched)
+        views, summary = summaries.station_day_summaries(enriched)
         return together(
             spark,
             lambda: export.export_network_summary(warehouse, summary),
             lambda: export.export_datasets(warehouse, views, "parquet", "json"),
         )[0]
 
-    saved, (gaps,), _ = together(
+    hourly = {summaries.HOURLY_PATTERNS.name: summaries.HOURLY_PATTERNS.of_enriched(enriched)}
+    saved, (gaps,), *_ = together(
         spark,
         export_summaries,
         quality.null_audit(raw, _GAPS).first,
+        lambda: export.export_datasets(warehouse, hourly, "parquet", "json"),
         lambda: export.export_readings(warehouse, enriched),
     )
     if gaps != check.rows_with_gaps:

@@ -33,6 +33,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Extracts are a few kilobytes each, far less than Spark expects a file to cost.
     "spark.sql.files.openCostInBytes": "512k",
+    # Two months of daily folders are listed sooner than a job to list them can be started.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
     # A job or a streaming batch generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows the building of plans severalfold.

@@ -128,10 +128,12 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     """The parsed lines of files given as rows of ``file_name`` and ``content``.
 
     A long content is cut at line ends and dealt out, so that many tasks parse it. All others are
-    parsed where they are read.
+    parsed where they are read, unless so few tasks read them that most cores would stay idle.
     """
-    length = max(1, WHOLE_FILE_BYTES.of(deliveries.sparkSession) // 8)
-    is_long = F.octet_length("content") > length
+    spark = deliveries.sparkSession
+    length = max(1, WHOLE_FILE_BYTES.of(spark) // 8)
+    is_cramped = 2 * deliveries.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    is_long = F.lit(is_cramped) | (F.octet_length("content") > length)
     parts = rf"regexp_extract_all(content, r'(?s).{{1,{length}}}+[^\n]*+', 0)"
     cut = f"posexplode(if(file_problem is null, {parts}, array(''))) as (part, content)"
     dealt = _find_headers(deliveries.where(is_long)).selectExpr("file_name", *_LAYOUT, cut)
@@ -195,7 +197,7 @@ def parse_batch(files: DataFrame, folder: str) -> DataFrame:
     return with_delivered_names(parsed, folder)
 
 
-def _parse_empty(spark: SparkSession, uri: str) -> DataFrame:
+def _find_empty(spark: SparkSession, uri: str) -> DataFrame:
     def find(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = task_file_system(uri)
         entries = system.get_file_info(pyarrow.fs.FileSelector(base))
@@ -203,12 +205,13 @@ def _parse_empty(spark: SparkSession, uri: str) -> DataFrame:
         yield pa.record_batch({"file_name": pa.array(names, pa.string())})
 
     empty = spark.range(1, numPartitions=1).mapInArrow(find, "file_name string")
-    return _bind_contents(_find_headers(empty.withColumn("content", F.lit(""))))
+    return empty.withColumn("content", F.lit(""))
 
 
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed lines that reject the files of zero bytes. Spark scans none, so a task finds them."""
-    return with_delivered_names(_parse_empty(spark, Location(spark, folder).uri), folder)
+    empty = _find_empty(spark, Location(spark, folder).uri)
+    return with_delivered_names(_bind_contents(_find_headers(empty)), folder)
 
 
 def read_extracts(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,14 +219,15 @@ def read_extracts(spark: SparkSession, folder: str) -> DataFrame:
     location = Location(spark, folder)
     if not location.exists():
         raise NoExtracts(f"no folder {folder}")
-    files, empty = scan_files(spark.read, folder), _parse_empty(spark, location.uri)
+    files, empty = scan_files(spark.read, folder), _find_empty(spark, location.uri)
     listing = files._jdf.queryExecution().analyzed().collectLeaves().head()
     listed_bytes = int(listing.relation().sizeInBytes())
     if not listed_bytes and empty.isEmpty():
         raise NoExtracts(f"no extracts in {folder}")
     # Spark gives a task few files however small they are, which would make as many tiny outputs.
     tasks = spark.sparkContext.defaultParallelism + listed_bytes // _TASK_BYTES
-    parsed = _bind_contents(_find_headers(files.where("whole"))).coalesce(tasks).union(empty)
+    small = files.where("whole").drop("whole").coalesce(tasks)
+    parsed = _bind_contents(_find_headers(small.union(empty)))
     large = files.where("not whole").select("file_name")
     if not large.isEmpty():
         parsed = parsed.union(_parse_large(large, location.uri, [folder]))

@@ -78,11 +78,10 @@ def replay_messages(messages: DataFrame, folder: str, batches: int) -> int:
 
     Returns how many files the stream should take at a time to need about ``batches`` batches.
     """
-    files = max(1, messages.rdd.getNumPartitions())
     # A file stream takes the oldest files first, so the instalments are written one after another.
     for part in in_instalments(messages, "received_at", batches):
-        part.repartition(files, "message_id").write.parquet(folder, mode="append")
-    return files
+        part.write.parquet(folder, mode="append")
+    return max(1, Location(messages.sparkSession, folder).file_count() // batches)
 
 
 def in_instalments(rows: DataFrame, arrival: str, parts: int = 2) -> list[DataFrame]:

@@ -51,13 +51,13 @@ class Location:
         """The bytes in a file, or in all the files of a folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def file_count(self) -> int:
+        return self._system.getContentSummary(self._path).getFileCount()
+
     def make_folder(self) -> Location:
         self._system.mkdirs(self._path)
         return self
 
-    def set_modified(self, epoch_millis: int) -> None:
-        self._system.setTimes(self._path, epoch_millis, -1)
-
     def read_json(self) -> dict:
         """The object that :meth:`write_json` last wrote here; an empty one if it never did."""
         if self.exists():

@@ -204,15 +204,17 @@ class Table:
         if not journal.key:
             rows.write.parquet(f"{self.folder}/{SLOT_COLUMN}={free.get('', 0)}", mode="overwrite")
             return {"": free.get("", 0)}
-        name = F.coalesce(F.col(journal.key).cast("string"), F.lit(NULL_PARTITION))
-        taken = {partition: slot for partition, slot in free.items() if slot}
-        slots = F.from_json(F.lit(json.dumps(taken)), "map<string, int>")
-        slot = F.coalesce(slots[name], F.lit(0)) if taken else F.lit(0)
+        key, slot = F.col(journal.key), F.lit(0)
+        if moved := {name: number for name, number in free.items() if number}:
+            name = F.coalesce(key.cast("string"), F.lit(NULL_PARTITION))
+            slot = F.coalesce(F.from_json(F.lit(json.dumps(moved)), "map<string, int>")[name], slot)
         seen = Observation()
-        observed = rows.observe(seen, F.collect_set(name).alias("names"))
+        values = F.collect_set(key).cast("array<string>").alias("values")
+        observed = rows.observe(seen, values, F.max(key.isNull()).alias("has_null"))
         writer = observed.withColumn(SLOT_COLUMN, slot).write.partitionBy(journal.key, SLOT_COLUMN)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.uri, "overwrite")
-        return {partition: free.get(partition, 0) for partition in seen.get["names"]}
+        names = [*seen.get["values"], *([NULL_PARTITION] if seen.get["has_null"] else [])]
+        return {name: free.get(name, 0) for name in names}
 
     def _commit(
         self,
