@@ -99,6 +99,7 @@ def test_all_readers_agree_on_odd_names_marks_and_blank_files(
     spark, tmp_path, configure, whole_file_bytes
 ):
     configure(WHOLE_FILE_BYTES.key, whole_file_bytes)
+    # A name that is made up for the test, and that no file system would take.
     name = "показания/" * 40
     files = [delivery(name, 30, f"\ufeff{HEADER}\n{line()}"), delivery("blank.csv", 30, "\n\r\n\n")]
     folder = write(tmp_path, {"extract_files": files})

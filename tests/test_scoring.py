@@ -78,7 +78,7 @@ def test_only_the_scheduled_station_summary_counts_hazardous_as_unhealthy(readin
 def test_network_summary_and_null_audit(readings):
     summary = (6, 2, 3, 111.59, 400.4, 157.09, 400, 16.7, 16.7, 50)
     assert summaries.network_summary(readings).first() == summary
-    assert summaries.network_summary_of_enriched(enrich(readings)).first() == summary
+    assert summaries.station_day_summaries(enrich(readings))[1].first() == summary
     assert quality.null_audit(readings).first() == (6, 2, 2, 1, 4, 3, 4, True)
 
 
