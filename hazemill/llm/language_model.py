@@ -37,7 +37,7 @@ from hazemill.storage.tables import Table
 END = ""
 _ENDING_CHARACTERS = 3
 _HEAD_TOKEN_BYTES = 64
-# Each round of training has this many times the shards of the one before. Early rounds give the
+# Each wave of training has this many times the shards of the one before. Early waves give the
 # later ones a common start, without which their parameters could not be averaged.
 _ROUND_GROWTH = 8
 

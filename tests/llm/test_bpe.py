@@ -94,6 +94,7 @@ def test_odd_rows_make_the_round_trip_on_spark(spark, vocabulary, library):
 
 
 def test_broken_utf8_is_read_as_the_replacement_character(spark, vocabulary):
+    # The byte FF is put in on purpose; the text is made up for the test.
     docs = spark.range(1).select(F.expr("string(x'61FF62') as text"))
     assert bpe.decode(bpe.encode(docs, vocabulary), vocabulary).first().decoded == "a�b"
 
