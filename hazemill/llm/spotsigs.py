@@ -76,7 +76,8 @@ def with_signatures(
     chained = in_steps(
         rows,
         words=without("words", skipped),
-        content=without("words", spots.anchors),
+        # Hashed beforehand, because any number of chains may share one very long word.
+        content=F.transform(without("words", spots.anchors), lambda word: F.xxhash64(word)),
         hashes=F.transform(F.array_remove(F.transform("words", if_anchor), -1), signature),
     )
     return unpack(in_steps(chained, **{into: F.sort_array(F.array_distinct("hashes"))}), into)

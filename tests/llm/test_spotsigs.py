@@ -1,5 +1,6 @@
 import random
 import re
+import time
 from itertools import combinations
 
 import pytest
@@ -86,6 +87,12 @@ def test_menus_case_and_punctuation_leave_the_fingerprint_alone(spark):
     assert re.fullmatch("([0-9a-f]{16})+", bare)
 
 
+def test_many_anchors_before_one_very_long_word_take_linear_time(spark):
+    docs, began = corpora.documents(spark, ["the " * 300_000 + "x" * 3_000_000]), time.monotonic()
+    assert len(spotsigs.with_signatures(docs).select("signatures").first()[0]) == 1
+    assert time.monotonic() - began < 60
+
+
 def test_the_search_takes_odd_ids_and_no_rows(spark):
     signed = spotsigs.with_signatures(
         corpora.documents(spark, ["a b", "a b", "a b", None], [1, 1, None, 2])
