@@ -52,7 +52,7 @@ _RESERVATION = "allrightsreserved"
 
 def _canonical_lines(text: Column) -> Column:
     """The letters and digits of a text in lower case, with its line breaks and nothing else."""
-    plain = F.regexp_replace(text, f"(?m){_MARGIN}(?:{_COPYRIGHT}{_HOLDER}|{_LIST_NUMBER})", "")
+    plain = F.regexp_replace(text, f"(?md){_MARGIN}(?:{_COPYRIGHT}{_HOLDER}|{_LIST_NUMBER})", "")
     plain = F.replace(F.lower(plain), F.lit("&"), F.lit("and"))
     plain = F.regexp_replace(plain, r"\+(?<=\d\+)", "orlater")
     return F.regexp_replace(plain, r"[^a-z\n\p{L}\p{N}]+", "")

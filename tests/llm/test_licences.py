@@ -61,7 +61,7 @@ CASES = [
     ("This is not released under the MIT License.", False, [], None),
     ("Licensed under the Apache License, Version 1.0.", False, [], None),
     ("Copyright 2031 Ada", False, [], None),
-    *((text, False, [], None) for text in [STORY, *corpora.ODD_TEXTS]),
+    *((text, False, [], None) for text in [STORY, "\r" * 1_000_000, *corpora.ODD_TEXTS]),
 ]
 
 
