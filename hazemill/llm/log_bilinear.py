@@ -135,6 +135,9 @@ class LogBilinear:
     def log_probabilities(self, windows: Windows, log_totals: np.ndarray) -> np.ndarray:
         """The natural logarithm of each place's normalised probability."""
         _, targets, _ = self._parts(self.state[0])
-        _, predicted = self._predict(windows.before)
-        scores = np.einsum("ij,ij->i", predicted, targets.take(windows.units, axis=0))
-        return scores + np.log(self.noise)[windows.units] - log_totals[*windows.before.T]
+        scores = np.log(self.noise)[windows.units] - log_totals[*windows.before.T]
+        for start in range(0, len(scores), _STEP_PLACES):
+            places = slice(start, start + _STEP_PLACES)
+            _, predicted = self._predict(windows.before[places])
+            scores[places] += np.einsum("ij,ij->i", predicted, targets[windows.units[places]])
+        return scores
