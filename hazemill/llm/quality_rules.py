@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from hazemill.llm.labels import usable_labels
 from hazemill.llm.text_statistics import RATIOS
 from hazemill.storage.files import Location
-from hazemill.storage.scratch import checkpoint
+from hazemill.storage.scratch import checkpoint, checkpoint_counting
 
 FEATURES = ("n_words", *RATIOS)
 # Too short or mostly repetition: rejected whatever has been learned.
@@ -32,6 +32,7 @@ _BIN = "signum(value) * ceil(24 * log1p(1e4 * abs(value)))"
 _GOOD_WEIGHT = 10
 # A row nearly meets a condition if it is within this many bins of one that does: a factor of two.
 _MARGIN_BINS = 16
+_EXAMPLES_PER_TASK = 50_000
 
 
 class Condition(NamedTuple):
@@ -197,7 +198,7 @@ def learn_rules(
     """
     numbers = (F.col(name).cast("double") for name in features)
     values = measured.where(F.col("n_words") >= MIN_WORDS).select("doc_id", *numbers).distinct()
-    examples = checkpoint(
+    examples, count = checkpoint_counting(
         values.join(usable_labels(labels, label), "doc_id").select(
             *features,
             F.expr("1 - label as bad"),
@@ -205,6 +206,8 @@ def learn_rules(
             F.expr("pmod(xxhash64(doc_id), 3) > 0 as grows"),
         )
     )
+    # Many short jobs follow, so the number of tasks is fitted to the rows.
+    examples = checkpoint(examples.repartition(count // _EXAMPLES_PER_TASK + 1))
     learned = DecisionList()
     while len(learned.rules) < max_rules:
         uncovered = examples.where(F.expr(learned.sql()).isNull())

@@ -132,13 +132,18 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     """
     spark = deliveries.sparkSession
     length = max(1, WHOLE_FILE_BYTES.of(spark) // 8)
-    is_cramped = 2 * deliveries.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
-    is_long = F.lit(is_cramped) | (F.octet_length("content") > length)
     parts = rf"regexp_extract_all(content, r'(?s).{{1,{length}}}+[^\n]*+', 0)"
     cut = f"posexplode(if(file_problem is null, {parts}, array(''))) as (part, content)"
-    dealt = _find_headers(deliveries.where(is_long)).selectExpr("file_name", *_LAYOUT, cut)
+
+    def dealt(files: DataFrame) -> DataFrame:
+        pieces = _find_headers(files).selectExpr("file_name", *_LAYOUT, cut)
+        return pieces.repartition("file_name", "part").drop("part")
+
+    if 2 * deliveries.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism:
+        return _bind_contents(dealt(deliveries))
+    is_long = F.octet_length("content") > length
     short = _find_headers(deliveries.where(~is_long))
-    return _bind_contents(short.unionByName(dealt.repartition("file_name", "part").drop("part")))
+    return _bind_contents(short.unionByName(dealt(deliveries.where(is_long))))
 
 
 def _is_small(spark: SparkSession) -> Column:

@@ -212,7 +212,9 @@ class Table:
         values = F.collect_set(key).cast("array<string>").alias("values")
         observed = rows.observe(seen, values, F.max(key.isNull()).alias("has_null"))
         writer = observed.withColumn(SLOT_COLUMN, slot).write.partitionBy(journal.key, SLOT_COLUMN)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.uri, "overwrite")
+        # Overwriting moves the partitions into place one by one, which a new table can do without.
+        mode = "overwrite" if self.folder.exists() else "error"
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.uri, mode)
         names = [*seen.get["values"], *([NULL_PARTITION] if seen.get["has_null"] else [])]
         return {name: free.get(name, 0) for name in names}
 
