@@ -39,7 +39,7 @@ _ENDING_CHARACTERS = 3
 _HEAD_TOKEN_BYTES = 64
 # Each wave of training has this many times the shards of the one before. Early waves give the
 # later ones a common start, without which their parameters could not be averaged.
-_ROUND_GROWTH = 8
+_WAVE_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -211,7 +211,7 @@ def _train(encoded: DataFrame, lexicon: Lexicon, settings: Settings) -> LogBilin
         )
         mean = trained.groupBy("place").agg(F.avg("value").alias("value")).toArrow()
         network.state.ravel()[mean["place"].to_numpy()] = mean["value"].to_numpy()
-        done, width = done + width, width * _ROUND_GROWTH
+        done, width = done + width, width * _WAVE_GROWTH
     return network
 
 

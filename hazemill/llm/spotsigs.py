@@ -162,10 +162,7 @@ def near_duplicates(signed: DataFrame, threshold: float = 0.8) -> tuple[DataFram
     )
     by_id = Lookup(sets.drop("digest"), ["set_id"])
     with_left = by_id.attach(pairs, on=["left_id"]).withColumnRenamed("signatures", "left_set")
-    compared = in_steps(
-        by_id.attach(with_left, on=["right_id"]), likeness=likeness(
-            F.col("left_set"), F.col("signatures")
-        )
-    )
+    with_both = by_id.attach(with_left, on=["right_id"])
+    compared = in_steps(with_both, likeness=likeness(F.col("left_set"), F.col("signatures")))
     links = compared.where(F.col("likeness") >= threshold).select("left_id", "right_id", "likeness")
     return members.select("doc_id", "set_id"), links
