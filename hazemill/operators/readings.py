@@ -11,10 +11,11 @@ from hazemill.functions.planning import computed_once
 from hazemill.rules import PLAUSIBLE_PM25
 
 
-def as_declared(rows: DataFrame) -> DataFrame:
-    """The eleven reading columns, picked by name, in their declared order and types."""
+def as_declared(rows: DataFrame, *carried: str) -> DataFrame:
+    """The eleven reading columns, by name, in their declared order and types, then ``carried``."""
     return rows.selectExpr(
-        *(f"cast({f.name} as {f.dataType.simpleString()}) as {f.name}" for f in schema.READINGS)
+        *(f"cast({f.name} as {f.dataType.simpleString()}) as {f.name}" for f in schema.READINGS),
+        *carried,
     )
 
 

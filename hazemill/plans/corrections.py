@@ -58,17 +58,22 @@ class CorrectedReadings:
         else:
             candidates, untouched = winners.split(readings)
             rows = rows.unionByName(winners.attach(candidates, "left_anti"))
-        if days is None:
+        if days is None and not self._raw_lies_by_day():
             self.table.rewrite(rows.unionByName(untouched), batch=version)
         else:
             self.table.rewrite(rows, days, version, kept=untouched)
         log.info("applied corrections to %s", self.table.folder)
 
+    def _raw_lies_by_day(self) -> bool:
+        return isinstance(self._raw, Table) and self._raw.stored_key() == DAY_COLUMN
+
     def _to_restate(self, corrections: DataFrame) -> tuple[set[str] | None, DataFrame]:
         """The days to write, or None for all, and their readings before this call's corrections."""
         is_stored = isinstance(self._raw, Table)
         changed = self._raw.changed_since(self.table.last_batch()) if is_stored else []
         if changed is None or not self.table.exists():
+            if self._raw_lies_by_day():
+                return None, as_declared(self._raw.read(), DAY_COLUMN)
             return None, add_date(as_declared(self._raw.read() if is_stored else self._raw))
         corrected = partition_names(days_of(add_date(corrections))).difference(changed)
         readings = self.table.read(corrected)

@@ -121,7 +121,7 @@ def run_incremental(
         DeliveredReadings(warehouse).apply(deliveries)
     corrected = CorrectedReadings(warehouse, table)
     corrected.apply(corrections)
-    transform.store_enriched(corrected.read(), warehouse)
+    transform.store_enriched(corrected.read(), warehouse, by_day=True)
     validate.validate_layers(warehouse, strict=True, source=corrected.read())
     return transform.enriched_table(warehouse).read()
 

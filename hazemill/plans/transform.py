@@ -122,10 +122,12 @@ def store_enriched(
     rules: Rules = STANDARD,
     strict: bool = False,
     require_rows: bool = False,
+    by_day: bool = False,
 ) -> RawCheck:
     """Replace the enriched table and its views, without exporting anything.
 
     One scan of the raw rows checks them and finds the station means, and a second enriches them.
+    Rows from a table that is stored ``by_day`` are written where they are read, without a shuffle.
     """
     counts = {
         "rows": F.count("*"),
@@ -142,7 +144,7 @@ def store_enriched(
     if strict and check.malformed_times:
         raise DataError(f"{check.malformed_times} readings have a malformed timestamp")
     log.log(logging.WARNING if check.malformed_times else logging.INFO, "raw table: %s", check)
-    enriched_table(warehouse, rules).replace(enrich(raw, rules, means))
+    enriched_table(warehouse, rules).replace(enrich(raw, rules, means), gathered=by_day)
     publish_views(warehouse, [view for view in _VIEWS if view.rules == rules])
     return check
 

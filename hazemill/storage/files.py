@@ -4,11 +4,24 @@ from __future__ import annotations
 
 import json
 import uuid
-from contextlib import closing, suppress
+from contextlib import AbstractContextManager, closing, suppress
 
 import pyarrow.fs
 from pyspark.sql import SparkSession
 
+from hazemill.session import preferring
+
+# The partitions that a task may write to at once. If it meets more, it sorts its remaining rows.
+_OPEN_FILES = 16
+
+
+def writing_unsorted(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let partitioned writes stream each row to its file.
+
+    Spark otherwise sorts all of a task's rows first, and spills, even if they lie by partition.
+    """
+    return preferring(spark, {"spark.sql.maxConcurrentOutputFileWriters": _OPEN_FILES})
+
 
 def task_file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system and path by which Python code in a task reaches a :class:`Location`."""

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from hazemill.errors import TableNotReady
 from hazemill.functions.fields import quoted_name
-from hazemill.storage.files import Location
+from hazemill.storage.files import Location, writing_unsorted
 from hazemill.storage.scratch import checkpoint
 
 Day = dt.date | None
@@ -142,9 +142,15 @@ class Table:
         self._commit(_Journal(schema.jsonValue(), self.key), {""})
         return True
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace rows, schema and partitioning. If that fails, the old table is still there."""
-        self.rewrite(rows)
+    def replace(self, rows: DataFrame, gathered: bool = False) -> None:
+        """Replace rows, schema and partitioning. If that fails, the old table is still there.
+
+        Rows that are ``gathered`` already lie by partition, and are not shuffled again.
+        """
+        if gathered:
+            self.rewrite(rows.limit(0), kept=rows)
+        else:
+            self.rewrite(rows)
 
     def rewrite(
         self,
@@ -214,7 +220,8 @@ class Table:
         writer = observed.withColumn(SLOT_COLUMN, slot).write.partitionBy(journal.key, SLOT_COLUMN)
         # Overwriting moves the partitions into place one by one, which a new table can do without.
         mode = "overwrite" if self.folder.exists() else "error"
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.uri, mode)
+        with writing_unsorted(rows.sparkSession):
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.uri, mode)
         names = [*seen.get["values"], *([NULL_PARTITION] if seen.get["has_null"] else [])]
         return {name: free.get(name, 0) for name in names}
 

@@ -1,8 +1,10 @@
 """The merging jobs must not depend on the order of their input, on repeats or on stops."""
 
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hazemill.operators.joins import Lookup
 from hazemill.plans import elt, raw
@@ -124,3 +126,23 @@ def test_arrivals_of_all_kinds_in_any_order_with_stops_give_the_same_analytics(
     assert sum(
         row.measurements for row in spark.table("hourly_patterns").collect()
     ) == enriched.count()
+
+
+def test_readings_stored_by_day_reach_the_analytics_without_another_shuffle(
+    spark, warehouse, monkeypatch, capsys
+):
+    history = frame(spark, [reading("A", 24 * day, 1.0) for day in range(20)])
+    raw.raw_table_by_day(warehouse, history)
+    write, plans = DataFrameWriter.parquet, {}
+
+    def explaining(writer, path, *args, **options):
+        writer._df.explain()
+        plans[Path(path).name] = capsys.readouterr().out
+        write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explaining)
+    enriched = elt.run_incremental(warehouse)
+    assert sorted(row.date for row in enriched.collect()) == [at(24 * n).date() for n in range(20)]
+    assert "hashpartitioning" not in plans["enriched_readings"]
+    # Only the corrections' own branch of the union may be shuffled.
+    assert not re.search(r"(?s)hashpartitioning.*Union", plans["corrected_readings"])

@@ -1,5 +1,7 @@
 """The helpers around the session, and the comparison that the other tests rest on."""
 
+from contextlib import ExitStack
+
 import pyarrow as pa
 import pytest
 
@@ -14,6 +16,15 @@ def test_a_preference_yields_to_the_user_and_is_undone(spark):
     assert (spark.conf.get(chosen), spark.conf.get(free, None)) == ("8", None)
 
 
+def test_a_preference_lasts_until_the_last_overlapping_block_ends(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as longer:
+        with preferring(spark, {key: 5}):
+            longer.enter_context(preferring(spark, {key: 5}))
+        assert spark.conf.get(key, None) == "5"
+    assert spark.conf.get(key, None) is None
+
+
 def test_actions_together_keep_their_order_and_all_finish_before_a_failure(spark):
     assert together(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
     finished = []
