@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hazemill.functions import clock
 from hazemill.functions.numeric import TOLERANCE, double_sql
+from hazemill.functions.planning import task_count
 from hazemill.functions.series import cusum_alarms
 from hazemill.operators.joins import Lookup
 from hazemill.operators.percentiles import Distributions
@@ -84,14 +85,16 @@ def station_type_history(readings: DataFrame) -> DataFrame:
     Of several types at one instant, the first in code-point order counts.
     """
     # A day has at most 86,400 distinct times. If it has one type, its first time says it all.
-    types = F.count("*").over(Window.partitionBy("station_id", "date"))
+    types = F.count("*").over(Window.partitionBy("station_id", "day"))
     points = (
         timed(readings, "station_id", "station_type")
-        .groupBy("station_id", clock.date_of().alias("date"), "station_type")
+        .withColumn("day", clock.date_of())
+        .repartition(task_count(readings), "station_id", "day")
+        .groupBy("station_id", "day", "station_type")
         .agg(F.collect_set("timestamp").alias("times"))
         .withColumn("types", types)
         .withColumn("timestamp", F.expr("explode(if(types > 1, times, array(array_min(times))))"))
-        .groupBy("station_id", "timestamp")
+        .groupBy("station_id", "day", "timestamp")
         .agg(F.min("station_type").alias("value"))
     )
     return value_runs(points, "station_id").selectExpr(
@@ -106,7 +109,9 @@ def stuck_sensor_runs(readings: DataFrame, min_length: int = 6) -> DataFrame:
     """
     points = (
         timed(readings, "station_id", "pm25")
-        .groupBy("station_id", "timestamp")
+        .withColumn("day", clock.date_of())
+        .repartition(task_count(readings), "station_id", "day")
+        .groupBy("station_id", "day", "timestamp")
         .agg(F.max("pm25").alias("value"))
     )
     return value_runs(points, "station_id", min_length).selectExpr(

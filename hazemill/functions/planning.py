@@ -1,8 +1,12 @@
-"""Steering where Spark evaluates an expression."""
+"""Steering where Spark evaluates an expression, and in how many tasks."""
 
-from pyspark.sql import Column
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazemill.session import TASK_ROWS
+
 
 def computed_once(value: Column) -> Column:
     """A costly ``value`` as a column that later filters will not compute again.
@@ -12,3 +16,14 @@ def computed_once(value: Column) -> Column:
     the generator that makes its column.
     """
     return F.explode(F.array(value))
+
+
+def task_count(rows: DataFrame, times: int = 1) -> int:
+    """Enough tasks to sort or group ``times`` as many rows as these in memory. It counts them.
+
+    Spark sizes its tasks by compressed bytes, and readings take some thirty times that in memory.
+    Where a grouping hardly reduces them, they are best dealt out to this many tasks beforehand.
+    """
+    spark = rows.sparkSession
+    needed = math.ceil(rows.count() * times / TASK_ROWS.of(spark))
+    return max(needed, spark.sparkContext.defaultParallelism)

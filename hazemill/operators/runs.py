@@ -44,10 +44,12 @@ def value_runs(points: DataFrame, key: str, min_length: int = 1) -> DataFrame:
     the point after the run.
 
     A key may have a point in every second, so its history is never sorted in one task. Runs are
-    found within each day, and only a day's first and last are then joined up across days.
+    found within each day, and only a day's first and last are then joined up across days. Points
+    that bring their date as ``day``, and are partitioned by key and day, are not shuffled again.
     """
     in_day = Window.partitionBy(key, "day").orderBy("timestamp")
-    marked = points.withColumn("day", clock.date_of()).withColumns(
+    dated = points if "day" in points.columns else points.withColumn("day", clock.date_of())
+    marked = dated.withColumns(
         {
             "starts": F.col("value") != F.lag("value").over(in_day),
             "next_at": F.lead("timestamp").over(in_day),
