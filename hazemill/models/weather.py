@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.functions import clock
+from hazemill.functions.planning import task_count
 from hazemill.operators.joins import Lookup
 from hazemill.operators.readings import plausible_pm25, timed
 from hazemill.schema import WEATHER
@@ -36,7 +37,7 @@ def weather_normalised_pm25(readings: DataFrame) -> DataFrame:
     effect = """coalesce(per_degree * (temperature - typical_temperature[hour]), 0D)
                 + coalesce(per_percent * (humidity - typical_humidity[hour]), 0D)"""
     return (
-        Lookup(_fit_stations(usable), ["station_id"])
+        Lookup(_fit_stations(usable, task_count(readings)), ["station_id"])
         .attach(usable)
         .groupBy("station_id", clock.date_of().alias("date"))
         .agg(
@@ -48,20 +49,24 @@ def weather_normalised_pm25(readings: DataFrame) -> DataFrame:
     )
 
 
-def _fit_stations(usable: DataFrame) -> DataFrame:
-    """Each station's typical weather by hour of day, and the slopes of ln(PM2.5) on it."""
+def _fit_stations(usable: DataFrame, tasks: int) -> DataFrame:
+    """Each station's typical weather by hour of day, and the slopes of ln(PM2.5) on it.
+
+    The rows are dealt out before they are summed, or each task would hold sums for every station.
+    """
     fitted = {"t": "temperature", "h": "humidity", "y": "ln(pm25)"}
     complete = "temperature is not null and humidity is not null and pm25 > 0"
     like_hours = (
-        usable.selectExpr(
-            "*", *(f"if({complete}, {sql}, null) as {v}" for v, sql in fitted.items())
-        )
-        .groupBy("station_id", "hour", clock.is_weekend())
+        usable.withColumn("weekend", clock.is_weekend())
+        .repartition(tasks, "station_id", "hour")
+        .selectExpr("*", *(f"if({complete}, {sql}, null) as {v}" for v, sql in fitted.items()))
+        .groupBy("station_id", "hour", "weekend")
         .agg(
             F.count("y").alias("n"),
             *(F.expr(f"count(y) * covar_pop({a}, {b}) as {a}{b}") for a, b in _PRODUCTS),
             *(F.expr(f"{how}({w}) as {how}_{w}") for w in WEATHER for how in ("sum", "count")),
         )
+        .repartition(tasks, "station_id")
     )
 
     def typical(w: str) -> Column:

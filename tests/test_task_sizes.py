@@ -52,3 +52,8 @@ def shuffles_of(spark, data_dir, monkeypatch, capsys, configure):
 @pytest.mark.parametrize("name", ["stuck_sensor_runs", "station_type_history"])
 def test_runs_are_found_after_one_shuffle_into_bounded_tasks(shuffles_of, tasks, name):
     assert shuffles_of(name) == ["station_id, within_day, 8", f"station_id, day, {tasks}"]
+
+
+def test_no_task_sums_the_weather_of_every_station(shuffles_of, tasks):
+    fit = shuffles_of("weather_normalised_pm25")[:2]
+    assert fit == [f"station_id, {tasks}", f"station_id, hour, {tasks}"]
