@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hazemill.session import TASK_ROWS
 from hazemill.storage.files import Location
 
 # With these options any text survives: padding, quotes, commas and line breaks.
@@ -32,8 +33,15 @@ def _replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write CSV files with a header. Nulls and empty text both become an empty field."""
-    _replacing(rows, folder).options(**_CSV_OPTIONS, emptyValue="").csv(folder)
+    """Write CSV files with a header. Nulls and empty text both become an empty field.
+
+    A field may hold line breaks, so one task must read a whole file. None gets more rows than that
+    suits, or than the session allows a file.
+    """
+    spark = rows.sparkSession
+    limits = TASK_ROWS.of(spark), int(spark.conf.get("spark.sql.files.maxRecordsPerFile"))
+    writer = _replacing(rows, folder).option("maxRecordsPerFile", min(n for n in limits if n > 0))
+    writer.options(**_CSV_OPTIONS, emptyValue="").csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -57,3 +57,11 @@ def test_runs_are_found_after_one_shuffle_into_bounded_tasks(shuffles_of, tasks,
 def test_no_task_sums_the_weather_of_every_station(shuffles_of, tasks):
     fit = shuffles_of("weather_normalised_pm25")[:2]
     assert fit == [f"station_id, {tasks}", f"station_id, hour, {tasks}"]
+
+
+@pytest.mark.parametrize(("allowed", "most"), [(0, TASK_ROWS), (1000, TASK_ROWS), (15, 15)])
+def test_an_extract_is_cut_into_bounded_files(spark, data_dir, tasks, configure, allowed, most):
+    configure("spark.sql.files.maxRecordsPerFile", allowed)
+    rows = QUERIES["extract_to_csv"](spark, data_dir)
+    sizes = [n for _, n in rows.groupBy("_metadata.file_name").count().collect()]
+    assert (max(sizes), sum(sizes)) == (most, tasks * TASK_ROWS)
