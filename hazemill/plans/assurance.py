@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.functions import clock
+from hazemill.functions.planning import task_count
 from hazemill.operators.profiles import on_each_date
 from hazemill.operators.readings import as_declared, per_measure, timed
 from hazemill.schema import KEY_POLLUTANTS
 from hazemill.session import together
 from hazemill.sources.specs import MeasureSpec
-from hazemill.storage.scratch import checkpoint
+from hazemill.storage.scratch import stored
 from hazemill.storage.tables import Table
 from hazemill.storage.warehouse import Warehouse
 
@@ -50,7 +51,9 @@ def publish_assured_record(
     """
     rows = timed(as_declared(readings).where(period.covers()), "station_id")
     plausible = {m: specs[m].plausible_sql() if m in specs else "true" for m in KEY_POLLUTANTS}
-    hours = checkpoint(_fill(_withhold_stuck(_hours(rows.distinct(), stations, plausible, period))))
+    tasks = max(task_count(readings), task_count(stations, period.hours))
+    measured = _hours(rows, stations, plausible, period, tasks)
+    hours = stored(_fill(_withhold_stuck(measured)), "hours")
     record, withheld = warehouse.table("assured_record"), warehouse.table("withheld_values")
     published = (name for m in KEY_POLLUTANTS for name in (m, f"{m}_flag"))
     flags = per_measure(hours, [], KEY_POLLUTANTS, flag="{m}_flag").groupBy("measure_name", "flag")
@@ -74,10 +77,15 @@ def _for_each(rows: DataFrame, **columns: str) -> DataFrame:
 
 
 def _hours(
-    rows: DataFrame, stations: DataFrame, plausible: dict[str, str], period: clock.Period
+    rows: DataFrame,
+    stations: DataFrame,
+    plausible: dict[str, str],
+    period: clock.Period,
+    tasks: int,
 ) -> DataFrame:
     """Every station-hour, with the mean of its plausible values and, if they are all equal, that.
 
+    One shuffle of the readings serves to drop copies, to average and to meet the calendar.
     The calendar bounds a station's rows from here on, so all windows share one sort by station.
     """
     figures = []
@@ -87,10 +95,11 @@ def _hours(
             f"{mean} as {m}_mean", f"if({low} = {high}, nullif({low}, 0), null) as {m}_level"
         ]
     keys = ["station_id", "hour_number"]
-    measured = rows.withColumn("hour_number", clock.hour_number()).groupBy(*keys)
+    dealt = rows.withColumn("hour_number", clock.hour_number()).repartition(tasks, *keys)
+    measured = dealt.distinct().groupBy(*keys).agg(*map(F.expr, figures))
     each_hour = "explode(sequence(unix_date(date) * 24, unix_date(date) * 24 + 23)) as hour_number"
     grid = on_each_date(stations.select("station_id"), period).selectExpr("station_id", each_hour)
-    return grid.join(measured.agg(*map(F.expr, figures)), keys, "left")
+    return grid.join(measured, keys, "left").repartition(tasks, "station_id")
 
 
 def _withhold_stuck(hours: DataFrame) -> DataFrame:

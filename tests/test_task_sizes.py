@@ -65,3 +65,10 @@ def test_an_extract_is_cut_into_bounded_files(spark, data_dir, tasks, configure,
     rows = QUERIES["extract_to_csv"](spark, data_dir)
     sizes = [n for _, n in rows.groupBy("_metadata.file_name").count().collect()]
     assert (max(sizes), sum(sizes)) == (most, tasks * TASK_ROWS)
+
+
+def test_the_assured_record_shuffles_whole_readings_once(spark, shuffles_of, tasks):
+    hours, calendar, stations, readings, *_ = shuffles_of("quality_assured_record")
+    assert hours == f"station_id, {tasks}"
+    assert stations == f"station_id, {spark.sparkContext.defaultParallelism}"
+    assert calendar == readings == f"station_id, hour_number, {tasks}"
