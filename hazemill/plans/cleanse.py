@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hazemill.analytics.quality import add_faults
 from hazemill.errors import DataError
 from hazemill.functions import clock
+from hazemill.functions.planning import task_count
 from hazemill.operators import profiles
 from hazemill.operators.readings import as_declared, timed
 from hazemill.schema import MEASURES
@@ -45,11 +46,14 @@ def resample_hourly(readings: DataFrame, warehouse: Warehouse) -> Table:
     """Replace the table with one row of mean measures for each station and hour.
 
     Exact copies count once, so that neither they nor frequent reporters outweigh other stations.
+    They share their station and hour, so one shuffle serves both to drop them and to average.
     """
     hours = (
         timed(as_declared(readings), "station_id")
+        .withColumn("hour_number", clock.hour_number())
+        .repartition(task_count(readings), "station_id", "hour_number")
         .distinct()
-        .groupBy("station_id", clock.hour_number().alias("hour_number"))
+        .groupBy("station_id", "hour_number")
         .agg(F.count("*").alias("readings"), *(F.avg(m).alias(m) for m in MEASURES))
         .select("station_id", clock.hour_start().alias("hour_start"), "readings", *MEASURES)
     )

@@ -72,3 +72,7 @@ def test_the_assured_record_shuffles_whole_readings_once(spark, shuffles_of, tas
     assert hours == f"station_id, {tasks}"
     assert stations == f"station_id, {spark.sparkContext.defaultParallelism}"
     assert calendar == readings == f"station_id, hour_number, {tasks}"
+
+
+def test_resampling_is_one_shuffle_into_bounded_tasks(shuffles_of, tasks):
+    assert shuffles_of("hourly_resample") == [f"station_id, hour_number, {tasks}"]
