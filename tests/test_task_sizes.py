@@ -76,3 +76,17 @@ def test_the_assured_record_shuffles_whole_readings_once(spark, shuffles_of, tas
 
 def test_resampling_is_one_shuffle_into_bounded_tasks(shuffles_of, tasks):
     assert shuffles_of("hourly_resample") == [f"station_id, hour_number, {tasks}"]
+
+
+def test_enriched_readings_are_stored_and_exported_unsorted(spark, data_dir, tasks, monkeypatch):
+    setting, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def watching(writer, path, *args, **options):
+        write(writer, path, *args, **options)
+        if path.endswith("enriched_readings"):
+            seen.append((int(spark.conf.get(setting)) > 0, spark.read.parquet(path).count()))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watching)
+    QUERIES["transform_standard"](spark, data_dir)
+    assert seen == [(True, tasks * TASK_ROWS)] * 2
+    assert spark.conf.get(setting, None) is None
