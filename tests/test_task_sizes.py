@@ -90,3 +90,7 @@ def test_enriched_readings_are_stored_and_exported_unsorted(spark, data_dir, tas
     QUERIES["transform_standard"](spark, data_dir)
     assert seen == [(True, tasks * TASK_ROWS)] * 2
     assert spark.conf.get(setting, None) is None
+
+
+def test_duplicates_are_found_after_one_shuffle_into_bounded_tasks(shuffles_of, tasks):
+    assert shuffles_of("duplicate_readings") == [f"station_id, timestamp, {tasks}"]
