@@ -246,3 +246,21 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     ids = F.col("token_ids")
     return batches.with_computed(rows, "decoded", Decoder(vocabulary), "string", ids)
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``token_ids`` as :func:`encode` does, and ``decoded`` from them as :func:`decode` does.
+
+    A task then needs one Python worker, where the two calls would each keep their own in memory.
+    """
+    encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder(texts)
+        return pa.StructArray.from_arrays([ids, decoder(ids)], ["ids", "decoded"])
+
+    returns = "struct<ids: array<int>, decoded: string>"
+    both = batches.with_computed(docs, "token_ids", there_and_back, returns, batches.valid_text())
+    return both.withColumns(
+        {"token_ids": F.col("token_ids.ids"), "decoded": F.col("token_ids.decoded")}
+    )

@@ -1,6 +1,8 @@
+import hashlib
 import json
 import os
 import random
+import struct
 import time
 from pathlib import Path
 
@@ -102,3 +104,21 @@ def test_broken_utf8_is_read_as_the_replacement_character(spark, vocabulary):
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         bpe.Vocabulary(PATH.with_name("word_bpe_49k.json"))
+
+
+def test_checked_tokens_take_one_python_worker_for_a_task(spark, vocabulary, library, capsys):
+    checked = queries.with_checked_tokens(corpora.odd_documents(spark), vocabulary)
+    checked.explain()
+    assert capsys.readouterr().out.count("EvalPython") == 1
+    rows = checked.collect()
+    for row, ids in zip(rows, expected_ids(library, [row.text for row in rows])):
+        assert (row.token_ids, row.n_tokens) == (ids, len(ids))
+        assert row.ids_sha256 == hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest()
+        assert row.decoded_sha256 == hashlib.sha256((row.text or "").encode()).hexdigest()
+
+
+def test_the_digest_of_ids_takes_all_four_bytes_of_each(spark):
+    ids = [0, 255, 256, 65535, 65536, 0x01020380, 0x7FFFFFFF]
+    rows = spark.createDataFrame([(ids,)], "token_ids array<int>")
+    expected = hashlib.sha256(struct.pack("<7I", *ids)).hexdigest()
+    assert rows.select(queries._ids_sha256()).first() == (expected,)
