elt_incremental: stop rereading rows only to count them

Symptom: Every run read the corrected and enriched tables again in full to count their rows, and read its arrivals again to list their days and rejects.
Evidence: 90,869,915 rows were read for 6,766,186 returned on 0.12 GB. Validation made up 26.5 million of them, and parsed extract lines were scanned six times a run.
Fix: Validation takes each date's counts from the footers of the stored Parquet files. The days of messages and lines are noted during a pass that is made anyway, and one scan finds all rejects.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2710 -> 2525 s, shuffle 4.28 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 11.12 -> 8.90 GB, longest task 40 -> 32 s, peak JVM execution memory of a task 283 -> 283 MB; at 6 GB of input CPU 15354 -> 11877 s, shuffle 43.03 -> 42.44 GB, spill 0.00 -> 0.00 GB, read 85.40 -> 71.91 GB, longest task 40 -> 33 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2548 -> 2469 s, shuffle 4.32 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 11.62 -> 9.28 GB, longest task 30 -> 38 s, peak JVM execution memory of a task 283 -> 283 MB.

@@ -217,27 +217,33 @@ def transform_stats(enriched: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_layers(raw: DataFrame, enriched: DataFrame, by_date: bool = False) -> DataFrame:
+def reconcile_layers(
+    raw: DataFrame, enriched: DataFrame, by_date: bool = False, counted: bool = False
+) -> DataFrame:
     """The row counts of both layers side by side, overall or for each date, with a verdict.
 
-    The raw layer's gaps and the enriched layer's mean index come along.
+    The raw layer's gaps and the enriched layer's mean index come along. Layers that are already
+    ``counted`` give no index. They have a ``date`` and its ``rows``, in any number of parts, and
+    the raw one also has the number of values of each watched measure, under that measure's name.
     """
-    raw_rows = raw.select(
-        clock.real_time().cast("date").alias("date"), F.lit(True).alias("is_raw"), *WATCHED
-    )
-    enriched_rows = enriched.select(
-        clock.date_of().alias("date"), F.lit(False).alias("is_raw"), "aqi"
-    )
-    raw_nulls = [f"count_if(is_raw and {name} is null)" for name in WATCHED]
+    if counted:
+        enriched = enriched.withColumn("aqi", F.lit(None).cast("double"))
+    else:
+        one = F.lit(1).alias("rows")
+        values = (F.col(name).isNotNull().cast("int").alias(name) for name in WATCHED)
+        raw = raw.select(clock.real_time().cast("date").alias("date"), one, *values)
+        enriched = enriched.select(clock.date_of().alias("date"), one, "aqi")
+    raw_count, analytics_count = (f"coalesce(sum({name}), 0)" for name in ("rows", "scored"))
+    raw_nulls = [f"coalesce(sum(rows - {name}), 0)" for name in WATCHED]
     return (
-        raw_rows.unionByName(enriched_rows, allowMissingColumns=True)
+        raw.unionByName(enriched.withColumnRenamed("rows", "scored"), allowMissingColumns=True)
         .groupBy(*(["date"] if by_date else []))
         .agg(
-            F.expr("count_if(is_raw) as raw_count"),
+            F.expr(f"{raw_count} as raw_count"),
             F.expr(f"{raw_nulls[0]} as raw_pm25_nulls"),
             F.expr(f"{' + '.join(raw_nulls)} as raw_null_cells"),
-            F.expr("count_if(not is_raw) as analytics_count"),
-            F.expr("count_if(is_raw) = count_if(not is_raw) as counts_match"),
+            F.expr(f"{analytics_count} as analytics_count"),
+            F.expr(f"{raw_count} = {analytics_count} as counts_match"),
             rounded("avg(aqi)", 2).alias("avg_aqi"),
         )
     )

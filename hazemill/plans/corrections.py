@@ -1,6 +1,7 @@
 """Corrections to readings: applying them to a stored copy, and reporting what they change."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,6 +87,16 @@ class CorrectedReadings:
         visible = self.table.read().where("is_delete is not true")
         return visible.select(*READING_COLUMNS, "correction_id")
 
+    def counts(self, measures: Sequence[str]) -> DataFrame:
+        """Parts that add up to each date's corrected ``rows`` and their values of each measure.
+
+        The withdrawals are subtracted, since a filtered count cannot come from the files' footers.
+        """
+        counts = {"rows": F.count("*")} | {name: F.count(name) for name in measures}
+        stored = self.table.counts(*(count.alias(name) for name, count in counts.items()))
+        withdrawn = self.table.read().where("is_delete").groupBy(DAY_COLUMN)
+        return stored.union(withdrawn.agg(*(-count for count in counts.values())))
+
 
 def restated_days(readings: DataFrame, corrections: DataFrame) -> DataFrame:
     """The station-days whose count or two-decimal mean of PM2.5 the corrections change."""

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hazemill.functions import clock
@@ -12,11 +12,22 @@ from hazemill.plans.raw import raw_table_by_day
 from hazemill.schema import READING_COLUMNS
 from hazemill.session import together
 from hazemill.sources import extracts
-from hazemill.storage.tables import DAY_COLUMN, Day, days_of, gathered_by_day
+from hazemill.storage.scratch import checkpoint
+from hazemill.storage.tables import DAY_COLUMN, days_of, gathered_by_day
 from hazemill.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_PLACED = "station_id is not null and date is not null"
+
+
+def _days_and_leftovers(parsed: DataFrame) -> tuple[list[str], DataFrame]:
+    """From one scan: the days of the accepted lines with a station-day, and all other lines."""
+    usable, seen = F.expr(f"not is_header and problem is null and {_PLACED}"), Observation()
+    days = F.collect_set(F.when(usable, F.col("date"))).cast("array<string>").alias("days")
+    leftovers = checkpoint(add_date(parsed).observe(seen, days).where(~usable))
+    return list(seen.get["days"]), leftovers
+
 
 class DeliveredReadings:
     """The raw table, with each station-day taken from the newest delivery that covers it.
@@ -35,15 +46,15 @@ class DeliveredReadings:
         arrivals = Lookup(deliveries.select("file_name", "delivered_at"), ["file_name"])
         with extracts.held(extracts.parse_deliveries(deliveries)) as parsed:
             lines = add_date(extracts.accepted(parsed, "file_name"))
-            placed = F.expr("station_id is not null and date is not null")
-            rows = arrivals.attach(lines.where(placed)).selectExpr(
+            rows = arrivals.attach(lines.where(_PLACED)).selectExpr(
                 *READING_COLUMNS, "file_name as source_file", "delivered_at", "date"
             )
-            days = days_of(lines.where(placed))
+            days, leftovers = _days_and_leftovers(parsed)
+            unplaced = extracts.accepted(leftovers, "file_name")
             together(
                 self.table.spark,
                 lambda: self._merge(rows, days),
-                lambda: self._set_aside(extracts.rejected(parsed), lines.where(~placed), arrivals),
+                lambda: self._set_aside(extracts.rejected(leftovers), unplaced, arrivals),
             )
         log.info("merged deliveries into %d days of %s", len(days), self.table.folder)
 
@@ -51,7 +62,7 @@ class DeliveredReadings:
         """The readings, with the ``source_file`` of each. It is null in the starting history."""
         return self.table.read().select(*READING_COLUMNS, "source_file")
 
-    def _merge(self, rows: DataFrame, days: list[Day]) -> None:
+    def _merge(self, rows: DataFrame, days: list[str]) -> None:
         """Keep each station-day's rows from its newest file, whether stored or new.
 
         Only delivered rows are aggregated. The history streams past the winners unsorted.

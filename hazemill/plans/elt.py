@@ -122,7 +122,7 @@ def run_incremental(
     corrected = CorrectedReadings(warehouse, table)
     corrected.apply(corrections)
     transform.store_enriched(corrected.read(), warehouse, by_day=True)
-    validate.validate_layers(warehouse, strict=True, source=corrected.read())
+    validate.validate_layers(warehouse, strict=True, source=corrected)
     return transform.enriched_table(warehouse).read()
 
 

@@ -8,6 +8,7 @@ touches.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazemill.functions import clock
 from hazemill.operators.joins import Lookup
 from hazemill.operators.readings import add_date, as_declared
 from hazemill.schema import READINGS
@@ -42,13 +43,17 @@ def raw_table_by_day(warehouse: Warehouse, history: DataFrame | None = None) ->
     return table
 
 
-def append_readings(table: Table, readings: DataFrame, batch: int, writer: str) -> None:
+def append_readings(
+    table: Table, readings: DataFrame, batch: int, writer: str, days: list[str] | None = None
+) -> None:
     """Add a writer's batch once, less the station-days that a merged delivery has settled.
 
-    Those rows would have been replaced had they come first, so the order does not matter.
+    Those rows would have been replaced had they come first, so the order does not matter. A caller
+    that already has the ``days`` of the readings' real times saves a scan by passing them.
     """
     rows, station_day = add_date(readings), ["station_id", DAY_COLUMN]
-    delivered = table.read(days_of(rows)).where("delivered_at is not null")
+    days = days_of(rows) if days is None else days
+    delivered = table.read(days).where("delivered_at is not null")
     settled = Lookup(delivered.select(*station_day).distinct(), station_day)
     table.append(rows if settled.is_empty() else settled.attach(rows, "left_anti"), batch, writer)
 
@@ -58,5 +63,5 @@ def append_messages(warehouse: Warehouse, messages: DataFrame) -> None:
     table, writer = raw_table_by_day(warehouse), "feed"
     batch = table.last_batch(writer) + 1
     ledger = MessageLedger(warehouse, f"{_NAME}_messages", READINGS.toDDL())
-    fresh, _ = ledger.admit(messages, batch)
-    append_readings(table, fresh, batch, writer)
+    fresh, days = ledger.admit(messages, batch, clock.real_time().cast("date").cast("string"))
+    append_readings(table, fresh, batch, writer, days)

@@ -4,13 +4,17 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hazemill.analytics.quality import reconcile_layers
+from hazemill.analytics.quality import WATCHED, reconcile_layers
 from hazemill.errors import DataError
 from hazemill.operators.readings import as_declared
+from hazemill.plans.corrections import CorrectedReadings
 from hazemill.plans.raw import raw_table
 from hazemill.plans.transform import enriched_table
+from hazemill.storage.files import counting_from_footers
 from hazemill.storage.scratch import checkpoint
+from hazemill.storage.tables import DAY_COLUMN
 from hazemill.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,20 +38,32 @@ class Validation:
 
 
 def validate_layers(
-    warehouse: Warehouse, strict: bool = False, source: DataFrame | None = None
+    warehouse: Warehouse, strict: bool = False, source: DataFrame | CorrectedReadings | None = None
 ) -> Validation:
     """Compare the stored layers date by date, changing neither.
 
     With ``strict``, a date on which their row counts differ raises :class:`DataError`. ``source``
     takes the raw table's place if the transform read something else, such as corrected readings.
+    Their stored copy and an enriched table that lies by day are compared by their files' footers.
     """
-    raw = as_declared(raw_table(warehouse).read() if source is None else source)
-    enriched = enriched_table(warehouse).read()
-    days = reconcile_layers(raw, enriched, by_date=True).select("date", *_COUNTS, "counts_match")
-    days = checkpoint(days)
-    sums = (f"coalesce(sum({name}), 0)" for name in _COUNTS)
-    result = Validation(*days.selectExpr(*sums, "count_if(not counts_match)").first(), days)
+    enriched = enriched_table(warehouse)
+    if isinstance(source, CorrectedReadings) and enriched.stored_key() == DAY_COLUMN:
+        with counting_from_footers(warehouse.spark):
+            layers = source.counts(WATCHED), enriched.counts(F.count("*").alias("rows"))
+            result = _summed_up(reconcile_layers(*layers, by_date=True, counted=True))
+    else:
+        source = raw_table(warehouse) if source is None else source
+        raw = as_declared(source if isinstance(source, DataFrame) else source.read())
+        result = _summed_up(reconcile_layers(raw, enriched.read(), by_date=True))
     log.info("validation %s: %s", "passed" if result.passed else "failed", result)
     if strict and not result.passed:
         raise DataError(f"the raw and enriched layers differ: {result}")
     return result
+
+
+def _summed_up(days: DataFrame) -> Validation:
+    """Store the figures of each date, and add them up. The calendar bounds their number."""
+    days = checkpoint(days.select("date", *_COUNTS, "counts_match"))
+    found = days.drop("date").collect()
+    sums = (sum(day[name] for day in found) for name in _COUNTS)
+    return Validation(*sums, sum(not day.counts_match for day in found), days)

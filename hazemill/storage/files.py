@@ -23,6 +23,18 @@ def writing_unsorted(spark: SparkSession) -> AbstractContextManager[None]:
     return preferring(spark, {"spark.sql.maxConcurrentOutputFileWriters": _OPEN_FILES})
 
 
+def counting_from_footers(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let Parquet that is opened and counted in this block be counted without reading its rows.
+
+    Each file's footer has the counts, but only Spark's newer Parquet source takes them from there.
+    """
+    settings = {
+        "spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,orc,text",
+        "spark.sql.parquet.aggregatePushdown": "true",
+    }
+    return preferring(spark, settings)
+
+
 def task_file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system and path by which Python code in a task reaches a :class:`Location`."""
     scheme, _, path = uri.partition(":")

@@ -7,7 +7,7 @@ import json
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -127,6 +127,18 @@ class Table:
         rows = self.spark.read.schema(schema).option("basePath", self.folder.uri).parquet(*folders)
         return rows.selectExpr(*map(quoted_name, schema.names))
 
+    def counts(self, *counts: Column) -> DataFrame:
+        """The key of each current folder of a partitioned table, with ``counts`` of its rows.
+
+        Grouped like this, plain counts read no row while ``counting_from_footers``.
+        """
+        journal = self._journal()
+        if not (folders := self._folders(journal, None)):
+            return self.read().groupBy(journal.key).agg(*counts)
+        schema = StructType.fromJson(journal.schema)
+        rows = self.spark.read.schema(schema).option("basePath", self.folder.uri).parquet(*folders)
+        return rows.groupBy(journal.key, SLOT_COLUMN).agg(*counts).drop(SLOT_COLUMN)
+
     def with_stored(self, rows: DataFrame, partitions: Collection | None = None) -> DataFrame:
         """``rows`` together with the same columns of the stored rows, if there are any yet."""
         if not self.exists():

@@ -6,21 +6,24 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from hazemill.errors import DataError
 from hazemill.operators.joins import Lookup
-from hazemill.plans import elt, raw
+from hazemill.plans import elt, raw, transform, validate
 from hazemill.plans.corrections import CorrectedReadings, restated_days
 from hazemill.plans.deliveries import DeliveredReadings
 from hazemill.plans.refresh import DailyFigures
 from hazemill.queries.sql import statement
-from hazemill.schema import CORRECTIONS, MESSAGES
+from hazemill.rules import SCHEDULED, STANDARD
+from hazemill.schema import CORRECTIONS, DELIVERIES, MESSAGES
 from hazemill.sources import extracts
 from hazemill.sources.datasets import Network
 from hazemill.sources.landing import in_instalments
 from hazemill.storage.files import Location
 from hazemill.storage.tables import Table
 from tests.compare import assert_same_rows, run_sql
+from tests.costs import measuring
 from tests.faults import stopping
-from tests.networks import at, frame, message, reading
+from tests.networks import HEADER, at, delivery, frame, line, message, reading
 
 
 def test_deliveries_in_reverse_with_a_stop_and_a_repeat(spark, awkward_dir, warehouse):
@@ -146,3 +149,49 @@ def test_readings_stored_by_day_reach_the_analytics_without_another_shuffle(
     assert "hashpartitioning" not in plans["enriched_readings"]
     # Only the corrections' own branch of the union may be shuffled.
     assert not re.search(r"(?s)hashpartitioning.*Union", plans["corrected_readings"])
+
+
+def test_a_run_reads_the_readings_to_enrich_them_but_not_to_count_them(spark, warehouse):
+    history = [reading("A", n / 10, 1.0) for n in range(500)]
+    elt.run_incremental(warehouse, frame(spark, history))
+    with measuring(spark) as costs:
+        elt.run_incremental(warehouse)
+    assert 2 * len(history) <= costs["rows_read"] < 2.1 * len(history)
+    assert spark.conf.get("spark.sql.sources.useV1SourceList", None) is None
+
+
+@pytest.mark.parametrize("rules", [STANDARD, SCHEDULED])
+def test_stored_counts_equal_those_of_the_rows(spark, awkward_dir, warehouse, rules):
+    network = Network(spark, awkward_dir)
+    # Made-up faults: a value that is no number, and rows that lack everything.
+    odd = [reading("A", 0, float("nan")), *[dict.fromkeys(reading())] * 2]
+    job = CorrectedReadings(warehouse, network.readings.union(frame(spark, odd)))
+    job.apply(network.corrections)
+    assert not job.table.read().where("is_delete").isEmpty()
+    transform.store_enriched(job.read(), warehouse, rules)
+    stored, read = (validate.validate_layers(warehouse, True, rows) for rows in (job, job.read()))
+    assert repr(stored) == repr(read)
+    assert_same_rows(stored.by_date.toArrow(), read.by_date.toArrow())
+
+
+def test_stored_counts_show_a_lost_file(spark, warehouse):
+    elt.run_incremental(warehouse, frame(spark, [reading("A", 0, 1.0), reading("A", 24)]))
+    folder = Path(transform.enriched_table(warehouse).folders()[0].removeprefix("file:"))
+    next(folder.glob("part-*")).unlink()
+    corrected = CorrectedReadings(warehouse, raw.raw_table(warehouse))
+    with pytest.raises(DataError, match="raw_count=2, raw_pm25_nulls=1, analytics_count=1"):
+        validate.validate_layers(warehouse, strict=True, source=corrected)
+
+
+def test_arrivals_are_not_read_again_for_their_days_or_rejects(spark, warehouse):
+    # The last three lines are made-up faults.
+    lines = [HEADER, *(line("A", n / 10) for n in range(400)), HEADER, "torn", line("")]
+    job = DeliveredReadings(warehouse)
+    with measuring(spark) as costs:
+        job.apply(frame(spark, [delivery("a", 50, "\n".join(lines))], DELIVERIES))
+    assert costs["rows_read"] <= 3 * len(lines)
+    assert (job.read().count(), job.rejects.read().count()) == (400, 3)
+    messages = [message(n, "B", 48 + n / 10, 1.0) for n in range(100)]
+    with measuring(spark) as costs:
+        raw.append_messages(warehouse, frame(spark, messages * 2, MESSAGES))
+    assert costs["rows_read"] == len(messages)
