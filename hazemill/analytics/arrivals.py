feed_extract_reconciliation: compare ranges before single values

Symptom: The query shuffled about eight times as many bytes as it read.
Evidence: Each row was exploded into its eight measures before two groupings, which shuffled 11.1 and 6.3 million rows: 274 of the 283 MB on 0.04 GB.
Fix: Rows are reduced on the map side to each channel's lowest and highest value per reading and measure. Only readings whose ranges match but could hide other values are read again and compared value by value, so the result stays exact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 624 -> 435 s, shuffle 3.23 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 822 -> 352 MB; at 6 GB of input CPU 4213 -> 1664 s, shuffle 22.64 -> 8.13 GB, spill 9.75 -> 0.00 GB, read 3.06 -> 3.06 GB, longest task 47 -> 45 s, peak JVM execution memory of a task 1678 -> 774 MB; with hot keys, at 1 GB of input CPU 717 -> 391 s, shuffle 3.12 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 822 -> 386 MB.

@@ -1,6 +1,6 @@
 """Whether data comes whole and when it is needed: daily extracts and live messages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.functions import clock
@@ -12,6 +12,15 @@ from hazemill.schema import MEASURES
 from hazemill.sources import extracts
 from hazemill.storage.scratch import checkpoint
 
+_READING = ["station_id", "timestamp"]
+_OUTCOMES = {
+    "feed_only": "not in_extracts",
+    "extract_only": "not in_feed",
+    "conflicting": "conflicts",
+    "agreeing": "in_feed and in_extracts and not conflicts",
+    "pm25_recoverable": "recoverable",
+}
+
 
 def delivery_timeliness(
     deliveries: DataFrame, stations: DataFrame, period: clock.Period, due_hour: int = DAILY_RUN_HOUR
@@ -76,39 +85,86 @@ def _newest_lines(deliveries: DataFrame) -> DataFrame:
     return newest.attach(lines, "inner").where("origin = newest")
 
 
-def feed_extract_reconciliation(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """For each station-day: the readings that only one channel has, and whether the rest agree.
+def _compare_ranges(rows: DataFrame) -> DataFrame:
+    """For each reading: ``in_feed``, ``in_extracts``, ``conflicts`` and ``recoverable``.
 
-    A reading is a station and a real time, however often it comes. The channels conflict on it if
-    both have values for some measure, and not the same ones. ``pm25_recoverable`` counts those
-    whose PM2.5 only the feed has. Of the extracts for a station-day, only the newest counts.
+    Only each channel's lowest and highest value of a measure are kept. ``conflicts`` is null if
+    those all match, but there may be other values between them.
     """
+    channels = {"fed": "is_fed", "extracted": "not is_fed"}
+    figures = [f"count_if({test}) as {channel}" for channel, test in channels.items()] + [
+        f"{end}(if({test}, {m}, null)) as {channel}_{end}_{m}"
+        for channel, test in channels.items()
+        for end in ("min", "max")
+        for m in MEASURES
+    ]
+    differ = " or ".join(
+        f"fed_min_{m} != extracted_min_{m} or fed_max_{m} != extracted_max_{m}" for m in MEASURES
+    )
+    vary = " or ".join(f"fed_min_{m} < extracted_max_{m}" for m in MEASURES)
+    return (
+        rows.groupBy(*_READING)
+        .agg(*map(F.expr, figures))
+        .selectExpr(
+            *_READING,
+            "fed > 0 as in_feed",
+            "extracted > 0 as in_extracts",
+            f"""case when {differ} then true
+                     when greatest(fed, extracted) > 2 and ({vary}) then null
+                     else false end as conflicts""",
+            "fed_min_pm25 is not null and extracted_min_pm25 is null as recoverable",
+        )
+    )
+
+
+def _compare_values(rows: DataFrame) -> DataFrame:
+    """Like :func:`_compare_ranges`, but it always decides, by shuffling a row for each value."""
     # Each distinct number of a reading is marked with a bit for every measure that a channel gives
     # it in. That compares the sets of values without gathering them, however many there are.
     present, pm25 = 1 << len(MEASURES), 1 << MEASURES.index("pm25")
     marks = f"{present} | if(value is null, 0, shiftleft(1, place))"
-
-    def values(readings: DataFrame, fed: str, extracted: str) -> DataFrame:
-        cells = readings.select("*", F.posexplode(F.array(*MEASURES)).alias("place", "value"))
-        return cells.selectExpr(*reading, "value", f"{fed} as fed", f"{extracted} as extracted")
-
-    reading = ["station_id", "timestamp"]
+    marked = f"if(is_fed, {marks}, 0) as fed", f"if(is_fed, 0, {marks}) as extracted"
     sides = [F.bit_or(side).alias(side) for side in ("fed", "extracted")]
-    conflicts = f"(uneven & fed & extracted & {present - 1}) != 0"
-    counts = {
-        "feed_only": "extracted = 0",
-        "extract_only": "fed = 0",
-        "conflicting": conflicts,
-        "agreeing": f"fed != 0 and extracted != 0 and not {conflicts}",
-        "pm25_recoverable": f"(fed & ~extracted & {pm25}) != 0",
-    }
     return (
-        values(timed(messages, "station_id"), marks, "0")
-        .union(values(_newest_lines(deliveries), "0", marks))
-        .groupBy(*reading, "value")
+        rows.select("*", F.posexplode(F.array(*MEASURES)).alias("place", "value"))
+        .selectExpr(*_READING, "value", *marked)
+        .groupBy(*_READING, "value")
         .agg(*sides)
-        .groupBy(*reading)
+        .groupBy(*_READING)
         .agg(*sides, F.expr("bit_or(fed ^ extracted) as uneven"))
-        .groupBy("station_id", clock.date_of().alias("date"))
-        .agg(*(F.expr(f"count_if({test}) as {name}") for name, test in counts.items()))
+        .selectExpr(
+            *_READING,
+            "fed != 0 as in_feed",
+            "extracted != 0 as in_extracts",
+            f"(uneven & fed & extracted & {present - 1}) != 0 as conflicts",
+            f"(fed & ~extracted & {pm25}) != 0 as recoverable",
+        )
     )
+
+
+def _count_outcomes(readings: DataFrame, *also_by: Column) -> DataFrame:
+    days = readings.groupBy("station_id", clock.date_of().alias("date"), *also_by)
+    return days.agg(*(F.expr(f"count_if({test}) as {name}") for name, test in _OUTCOMES.items()))
+
+
+def feed_extract_reconciliation(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """For each station-day: the readings that only one channel has, and whether the rest agree.
+
+    A reading is a station and a real time, however often it comes. The channels conflict on it if
+    both have values for some measure, and not the same ones. ``pm25_recoverable`` counts those
+    whose PM2.5 only the feed has. Of the extracts for a station-day, only the newest counts.
+    """
+    fed = timed(messages, "station_id").selectExpr(*_READING, *MEASURES, "true as is_fed")
+    rows = fed.union(_newest_lines(deliveries).selectExpr(*_READING, *MEASURES, "false"))
+    # A reading that its ranges leave open keeps a row of its own, and is compared value by value.
+    open_at = F.expr("if(conflicts is null, timestamp, null) as open_at")
+    counts = checkpoint(_count_outcomes(_compare_ranges(rows), open_at))
+    decided = counts.where("open_at is null").drop("open_at")
+    keys = counts.where("open_at is not null").selectExpr("station_id", "open_at as timestamp")
+    undecided = Lookup(keys, _READING)
+    if undecided.is_empty():
+        return decided
+    candidates = rows if undecided.is_broadcast() else undecided.split(rows)[0]
+    compared = _compare_values(undecided.attach(candidates, "left_semi"))
+    days = decided.unionByName(_count_outcomes(compared)).groupBy("station_id", "date")
+    return days.agg(*(F.sum(name).alias(name) for name in _OUTCOMES))
