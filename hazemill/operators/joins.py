@@ -1,6 +1,6 @@
 """Joining many rows to a table with few rows per key, when one key may hold most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,11 +59,16 @@ class Lookup:
         joined = self._join(salted, [*on, "_salt"], copies, [*self.keys, "_salt"], how)
         return joined.drop("_hot", "_salt")
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def split(
+        self, rows: DataFrame, store: Callable[[DataFrame, str], tuple] | None = None
+    ) -> tuple:
         """The rows that may have a match, stored, and those that certainly have none.
 
         A Bloom filter of the keys tells them apart without a shuffle. That pays when the table is
         too large to broadcast and few rows match it.
+
+        Each part costs a scan of ``rows``. A caller that writes them anyway can part them in that
+        pass: ``store`` gets all rows and the column that marks the candidates, and returns the two.
         """
         words = min(self.size // 128 + 1, FILTER_WORDS)
         hashed = f"xxhash64({', '.join(self.keys)})"
@@ -74,6 +79,9 @@ class Lookup:
         marks = self.table.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) as _marks"))
         tested = rows.join(F.broadcast(checkpoint(marks)), word == F.col("_word"), "left")
         passes = F.expr(f"(({bits}) & ~_marks) <=> 0")
+        if store:
+            marked = tested.withColumn("_candidate", passes).drop("_word", "_marks")
+            return store(marked, "_candidate")
         candidates, others = (
             tested.where(test).drop("_word", "_marks") for test in (passes, ~passes)
         )

@@ -11,7 +11,14 @@ from hazemill.functions.numeric import rounded
 from hazemill.operators.joins import Lookup
 from hazemill.operators.readings import add_date, as_declared, timed
 from hazemill.schema import CORRECTIONS, READING_COLUMNS
-from hazemill.storage.tables import DAY_COLUMN, Table, days_of, no_rows, partition_names
+from hazemill.storage.tables import (
+    DAY_COLUMN,
+    Table,
+    days_of,
+    gathered_by_day,
+    no_rows,
+    partition_names,
+)
 from hazemill.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,6 +34,14 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
     return corrections.groupBy(*_KEY).agg(latest).select(*_KEY, "latest.*")
 
 
+def _spared(candidates: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The few candidates that no correction names. Only keys are shuffled to find them."""
+    named = corrections.dropna(subset=_KEY).selectExpr(*_KEY, "true as named")
+    keys = named.union(candidates.selectExpr(*_KEY, "false")).groupBy(*_KEY)
+    unnamed = keys.agg(F.bool_or("named").alias("named")).where("not named").drop("named")
+    return Lookup(unnamed, _KEY, match_nulls=True).attach(candidates, "left_semi")
+
+
 class CorrectedReadings:
     """A stored copy of the raw table with corrections applied. The raw table is only read.
 
@@ -55,27 +70,25 @@ class CorrectedReadings:
         rows = add_date(winners.table)
         readings = readings.to(rows.schema.toNullable())
         if winners.is_broadcast():
-            untouched = winners.attach(readings, "left_anti")
-        else:
-            candidates, untouched = winners.split(readings)
-            rows = rows.unionByName(winners.attach(candidates, "left_anti"))
-        if days is None and not self._raw_lies_by_day():
-            self.table.rewrite(rows.unionByName(untouched), batch=version)
+            self.table.rewrite(rows, days, version, kept=winners.attach(readings, "left_anti"))
         else:
-            self.table.rewrite(rows, days, version, kept=untouched)
+            candidates, untouched = winners.split(readings, self.table.stage)
+            rows = rows.unionByName(_spared(candidates, winners.table))
+            self.table.rewrite_staged(untouched, rows, days, version)
         log.info("applied corrections to %s", self.table.folder)
 
     def _raw_lies_by_day(self) -> bool:
         return isinstance(self._raw, Table) and self._raw.stored_key() == DAY_COLUMN
 
     def _to_restate(self, corrections: DataFrame) -> tuple[set[str] | None, DataFrame]:
-        """The days to write, or None for all, and their readings before this call's corrections."""
+        """The days to write, or None for all, and by day their readings before this call."""
         is_stored = isinstance(self._raw, Table)
         changed = self._raw.changed_since(self.table.last_batch()) if is_stored else []
         if changed is None or not self.table.exists():
             if self._raw_lies_by_day():
                 return None, as_declared(self._raw.read(), DAY_COLUMN)
-            return None, add_date(as_declared(self._raw.read() if is_stored else self._raw))
+            readings = as_declared(self._raw.read() if is_stored else self._raw)
+            return None, gathered_by_day(add_date(readings))
         corrected = partition_names(days_of(add_date(corrections))).difference(changed)
         readings = self.table.read(corrected)
         if changed:

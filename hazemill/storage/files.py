@@ -23,6 +23,11 @@ def writing_unsorted(spark: SparkSession) -> AbstractContextManager[None]:
     return preferring(spark, {"spark.sql.maxConcurrentOutputFileWriters": _OPEN_FILES})
 
 
+def writing_unsorted_pairs(spark: SparkSession) -> AbstractContextManager[None]:
+    """Like :func:`writing_unsorted`, where each partition's rows are parted into two files."""
+    return preferring(spark, {"spark.sql.maxConcurrentOutputFileWriters": 2 * _OPEN_FILES})
+
+
 def counting_from_footers(spark: SparkSession) -> AbstractContextManager[None]:
     """Let Parquet that is opened and counted in this block be counted without reading its rows.
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from hazemill.errors import TableNotReady
 from hazemill.functions.fields import quoted_name
-from hazemill.storage.files import Location, writing_unsorted
+from hazemill.storage.files import Location, writing_unsorted, writing_unsorted_pairs
 from hazemill.storage.scratch import checkpoint
 
 Day = dt.date | None
@@ -23,6 +23,8 @@ SLOT_COLUMN = "stored_in"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A partition that appends have left in more folders than this is put into one when they move on.
 _MAX_SLOTS = 16
+# The slot for rows that a staged change holds back. It never becomes current.
+_HELD_SLOT = -1
 
 
 def days_of(rows: DataFrame) -> list[Day]:
@@ -190,6 +192,55 @@ class Table:
         journal.slots = others | {name: [slot] for name, slot in written.items()}
         self._commit(journal, replaced | written.keys(), batch)
 
+    def stage(self, rows: DataFrame, held: str) -> tuple[DataFrame, dict[str, list[int]]]:
+        """Write rows that lie by partition, holding back those whose column ``held`` is true.
+
+        One pass gives both: the rows held back, and the slots of the others. The table stays as it
+        is until :meth:`rewrite_staged` is given those slots.
+        """
+        name = F.coalesce(F.col(self.key).cast("string"), F.lit(NULL_PARTITION))
+        used = self._journal().slots
+        free = {n: min(set(range(len(slots) + 1)) - set(slots)) for n, slots in used.items()}
+        slot = F.when(F.col(held), _HELD_SLOT)
+        for number in set(free.values()) - {0}:
+            slot = slot.when(name.isin([n for n in free if free[n] == number]), number)
+        placed, seen = rows.withColumn(SLOT_COLUMN, slot.otherwise(0)).drop(held), Observation()
+        places = F.collect_set(F.struct(self.key, SLOT_COLUMN))
+        places = places.cast("array<struct<value string, slot int>>").alias("places")
+        writer = placed.observe(seen, places).write.partitionBy(self.key, SLOT_COLUMN)
+        with writing_unsorted_pairs(rows.sparkSession):
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.uri, "overwrite")
+        aside, staged = {}, {}
+        for value, number in seen.get["places"]:
+            (aside if number == _HELD_SLOT else staged)[value or NULL_PARTITION] = [number]
+        schema = rows.drop(held).schema
+        if not (folders := self._folders(_Journal(key=self.key, slots=aside), None)):
+            return no_rows(self.spark, schema), staged
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.uri)
+        return reader.parquet(*folders).drop(SLOT_COLUMN), staged
+
+    def rewrite_staged(
+        self,
+        staged: dict[str, list[int]],
+        rows: DataFrame,
+        partitions: Collection | None = None,
+        batch: int | None = None,
+    ) -> None:
+        """Like :meth:`rewrite`, with the rows that stay already written by :meth:`stage`."""
+        journal = self._journal()
+        used = journal.slots | {n: journal.slots.get(n, []) + new for n, new in staged.items()}
+        written = self._write(_Journal(key=self.key, slots=used), rows)
+        slots = staged | {name: [*staged.get(name, ()), slot] for name, slot in written.items()}
+        if whole := partitions is None or journal.schema is None:
+            journal.schema, journal.key = rows.schema.jsonValue(), self.key
+            journal.slots, journal.changed = {}, {}
+        replaced = {""} if whole else partition_names(partitions)
+        others = {name: old for name, old in journal.slots.items() if name not in replaced}
+        if clashes := others.keys() & slots:
+            raise ValueError(f"rows would replace {sorted(clashes)} of {self.name} unasked")
+        journal.slots = others | slots
+        self._commit(journal, replaced | slots.keys(), batch)
+
     def append(self, rows: DataFrame, batch: int | None = None, writer: str = "") -> None:
         """Add rows, matching columns by name. A writer's ``batch`` is taken only once."""
         journal = self._journal()

@@ -69,6 +69,17 @@ def test_a_stop_after_the_journal_entry_leaves_the_new_table(spark, table):
     assert numbers(spark.read.parquet(*table.folders())) == [4, 11, 40]
 
 
+def test_a_staged_change_shows_at_once_and_without_the_rows_of_an_abandoned_one(spark, table):
+    table.stage(table.read().selectExpr("date", "-n as n", "n % 2 = 1 as held"), "held")
+    held, staged = table.stage(table.read().selectExpr("*", "n % 2 = 0 as held"), "held")
+    assert (numbers(held), numbers(table.read())) == ([2, 4], [1, 2, 3, 4])
+    rows = held.selectExpr("date", "n * 10 as n").union(rows_of(spark, (DAYS[0], 5)))
+    with pytest.raises(ValueError, match="unasked"):
+        table.rewrite_staged(staged, rows, DAYS)
+    table.rewrite_staged(staged, rows, [*DAYS, None], batch=7)
+    assert (numbers(table.read()), table.last_batch()) == ([1, 3, 5, 20, 40], 7)
+
+
 def test_a_journal_survives_a_stop_in_the_middle_of_its_rename(spark, tmp_path):
     journal, draft = Location(spark, str(tmp_path / "state.json")), tmp_path / "state.json.draft"
     draft.write_text('{"batch"')
